@@ -1,0 +1,18 @@
+"""Dated tables are stored by calendar quarter, so that a day's changes rewrite only the newest part."""
+
+import datetime as dt
+
+from pyspark.sql import DataFrame
+
+from lotbook.functions.dates import quarter_of
+from lotbook.sources.warehouse import partitioned
+
+
+def by_quarter(rows: DataFrame) -> DataFrame:
+    """Mark rows to be stored by the quarter of their `date`."""
+    return partitioned(rows, quarter_of("date"))
+
+
+def quarters_of(rows: DataFrame) -> set[dt.date | None]:
+    """The quarters in which some row's `date` falls: four a year at most, and None for undated rows."""
+    return {quarter for (quarter,) in rows.selectExpr(quarter_of("date")).distinct().collect()}
