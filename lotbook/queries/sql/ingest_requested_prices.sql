@@ -1,0 +1,5 @@
+-- Spark names the landed files, so metafile_name only stands in for them.
+SELECT *, 'landed file' AS metafile_name, TIMESTAMP '2024-06-29 01:00:00' AS metafile_modified
+FROM ${provider_bars} bar
+SEMI JOIN ${fetch_plan} request
+    ON request.ticker = bar.ticker AND date BETWEEN coalesce(window_start, '-infinity') AND window_end
