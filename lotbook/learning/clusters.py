@@ -88,7 +88,7 @@ def _refined(points: DataFrame, centres: list[tuple[float, float]]) -> list[tupl
         previous_error, error = error, sum(group.error for group in groups)
         if len(groups) < PROFILES and distance > 0:
             centres = [*in_use, tuple(farthest)]
-        elif error >= previous_error * (1 - SETTLED_GAIN):
+        elif error == 0 or error >= previous_error * (1 - SETTLED_GAIN):
             break
         else:
             centres = [(group.x, group.y) for group in groups]

@@ -12,8 +12,8 @@ from lotbook.operators.joins import union_all
 from lotbook.operators.staging import STAGE_LOTS_SQL, STAGE_PRICES_SQL
 from lotbook.operators.valuation import value_lots
 from lotbook.plans.audit import store_failures
-from lotbook.plans.history_table import rebuild_history
-from lotbook.plans.price_table import store_prices
+from lotbook.plans.history_table import rebuild_history, refresh_history
+from lotbook.plans.price_table import rebuild_prices, refresh_prices
 from lotbook.relations import (
     EXCLUSIONS,
     LOT_HISTORY,
@@ -52,11 +52,13 @@ class BuildReport:
     """Per checked table, the failing rows of each broken rule; and the tables that were left as they were."""
 
     failures: Mapping[str, Mapping[str, int]]
-    skipped: Sequence[str] = ()
+    skipped: Sequence[str]
+    blocking: bool
 
     @property
     def succeeded(self) -> bool:
-        return not any(self.failures.values())
+        """A broken rule fails the run only where rules are blocking."""
+        return not (self.blocking and any(self.failures.values()))
 
     def status(self, relation: str) -> str:
         if relation in self.skipped:
@@ -65,27 +67,35 @@ class BuildReport:
 
 
 def build_models(
-    warehouse: Warehouse, exclusion_csv: str, as_of: dt.date, benchmark: str = BENCHMARK, *, blocking: bool = False
+    warehouse: Warehouse,
+    exclusion_csv: str,
+    as_of: dt.date,
+    benchmark: str = BENCHMARK,
+    *,
+    blocking: bool = False,
+    incremental: bool = False,
 ) -> BuildReport:
     """Load the exclusion list, define the staging views, rebuild the entity tables and check them.
 
     Broken rules are reported and their rows stored. With `blocking`, a price table that breaks a rule
-    also keeps the two valuations, which depend on it, from being rebuilt.
+    also keeps the two valuations, which depend on it, from being rebuilt. With `incremental`, the
+    price table and the history are updated only where their inputs have changed since the last build.
     """
     seed = warehouse.draft(EXCLUSIONS, read_exclusions(warehouse.spark, exclusion_csv))
     warehouse.publish(warehouse.table(RAW_PRICES, RAW_PRICE), warehouse.table(RAW_LOTS, LOT), seed, *STAGING_VIEWS)
 
-    prices = store_prices(warehouse, warehouse.read(STAGED_PRICES))
+    prices = refresh_prices(warehouse) if incremental else rebuild_prices(warehouse)
     failures = {PRICE_FACT: _check(warehouse, PRICE_FACT, prices)}
     skipped = (LOT_VALUES, LOT_HISTORY) if blocking and failures[PRICE_FACT] else ()
     if not skipped:
         values = value_lots(warehouse.read(STAGED_LOTS), prices.where("is_latest_price"))
         failures[LOT_VALUES] = _check(warehouse, LOT_VALUES, warehouse.store(LOT_VALUES, values))
-        rebuild_history(warehouse, as_of, benchmark)
+        build_history = refresh_history if incremental else rebuild_history
+        build_history(warehouse, as_of, benchmark)
     attach(warehouse)
 
-    report = BuildReport(failures, skipped)
-    if blocking and not report.succeeded:
+    report = BuildReport(failures, skipped, blocking)
+    if not report.succeeded:
         log.error("the build failed its rules; skipped: %s", ", ".join(skipped) or "nothing")
     return report
 

@@ -23,6 +23,10 @@ class DailyReport:
     ingest: IngestReport | None
     build: BuildReport | None
 
+    @property
+    def succeeded(self) -> bool:
+        return all(report.succeeded for report in (self.ingest, self.build) if report)
+
 
 def run_jobs(
     warehouse: Warehouse,
@@ -35,6 +39,7 @@ def run_jobs(
     benchmark: str = BENCHMARK,
     extra_tickers: Sequence[str] = (),
     blocking: bool = False,
+    incremental: bool = False,
 ) -> DailyReport:
     """Run the named jobs, by default both: ingest the missing prices, then rebuild the models.
 
@@ -46,5 +51,6 @@ def run_jobs(
     if "ingest" in jobs:
         ingest = ingest_prices(warehouse, zone, offered, run_time, extra_tickers=extra_tickers)
     if "build" in jobs:
-        build = build_models(warehouse, exclusion_csv, utc_wall_time(run_time).date(), benchmark, blocking=blocking)
+        as_of = utc_wall_time(run_time).date()
+        build = build_models(warehouse, exclusion_csv, as_of, benchmark, blocking=blocking, incremental=incremental)
     return DailyReport(ingest, build)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from lotbook.functions.dates import utc_wall_time
 from lotbook.operators import fetching
 from lotbook.operators.prices import price_marks
-from lotbook.operators.quality import batch_problems
+from lotbook.operators.quality import batch_problems, missing_bar_columns
 from lotbook.operators.staging import stage_lots
 from lotbook.plans.load import PRICE_FILES, LoadReport, load_files
 from lotbook.relations import EXCLUSIONS, RAW_LOTS, RAW_PRICES
@@ -35,6 +35,10 @@ class IngestReport:
     landed_in: str | None
     load: LoadReport
 
+    @property
+    def succeeded(self) -> bool:
+        return not self.problems and not self.load.refused
+
 
 def ingest_prices(
     warehouse: Warehouse,
@@ -64,7 +68,7 @@ def ingest_prices(
         if skipped := invalid_runs.count():
             log.warning("%d runs give neither two dates nor a valid period and are not served", skipped)
 
-    batch = checkpoint(fetching.requested_bars(offered, plan))
+    batch = offered if missing_bar_columns(offered) else checkpoint(fetching.requested_bars(offered, plan))
     tickers = plan.select("ticker").distinct()
     row_count, preview = batch.count(), batch.take(fetching.PREVIEW_ROWS)
     if log.isEnabledFor(logging.INFO):

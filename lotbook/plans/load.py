@@ -117,7 +117,7 @@ def load_overview(warehouse: Warehouse, zone: LandingZone, targets: Sequence[Tar
             stored = warehouse.read_or_empty(table, LINEAGE).groupBy(F.expr("metafile_name AS file_path"))
             files = files.join(stored.agg(F.expr(f"count(*) AS {name}")), "file_path", "left").fillna({name: 0})
         columns = ", ".join(column.simpleString() for column in _stored_columns(warehouse, target) or ())
-        return files.withColumn("target_columns", F.lit(columns))
+        return files.selectExpr("target_table", "* EXCEPT (target_table)").withColumn("target_columns", F.lit(columns))
 
     return union_all(map(overview_of, targets))
 

@@ -53,7 +53,7 @@ def stage_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored price table, with each ticker's newest bar flagged."""
     data = Inputs(spark, data_dir)
-    return store_prices(data.warehouse(), data.prices)
+    return store_prices(data.warehouse(), data.read("raw_prices"))
 
 
 def position_gain_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +137,7 @@ def query_stored_layers(
     data = Inputs(spark, data_dir)
     warehouse = data.warehouse()
     warehouse.store(STAGED_LOTS, stage_positions(spark, data_dir))
-    store_prices(warehouse, data.prices)
+    store_prices(warehouse, data.read("raw_prices"))
     return run_sql(warehouse, BOUGHT_SHARE_OF_VOLUME, {"first_day": first_day, "last_day": last_day})
 
 
@@ -145,7 +145,7 @@ def merge_price_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored price table after merging the newly landed bars, with what happened to each row."""
     data = Inputs(spark, data_dir)
     warehouse = data.warehouse()
-    store_prices(warehouse, data.prices)
+    store_prices(warehouse, data.read("raw_prices"))
     changed = merge_prices(warehouse, data.unloaded_prices(RUN_TIME))
     return changes.with_actions(warehouse.read(PRICE_FACT), changed)
 
@@ -154,7 +154,7 @@ def refresh_history_incrementally(spark: SparkSession, data_dir: str, run_time:
     """Totals per lot of a stored history after it was refreshed for a lot edit and newly landed bars."""
     data = Inputs(spark, data_dir)
     warehouse = data.warehouse(RAW_LOTS, EXCLUSIONS)
-    store_prices(warehouse, data.prices)
+    store_prices(warehouse, data.read("raw_prices"))
     rebuild_history(warehouse, run_time.date())
     try:
         positions.save_positions(warehouse, data.read("edited_positions"), run_time)

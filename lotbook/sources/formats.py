@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from py4j.protocol import Py4JJavaError
 
 from lotbook.functions.parsing import quoted
 from lotbook.sources.inference import infer_csv_schema, infer_json_schema
@@ -15,6 +15,9 @@ from lotbook.sources.landing import LandingZone
 from lotbook.sources.scratch import checkpoint
 from lotbook.sources.text_files import CsvLines, parse_csv, parse_json
 
+# How Spark reports footers that conflict or are damaged, as opposed to trouble with the cluster.
+CONTENT_ERRORS = ("CANNOT_MERGE_SCHEMAS", "is not a Parquet file")
+
 
 @dataclass(frozen=True)
 class Content:
@@ -48,14 +51,15 @@ class Parquet:
         """Merge the files' footers in one Spark job, and halve the list only if the result is off."""
         try:
             merged = _columns_of(zone.spark.read.parquet(*zone.addresses(files), mergeSchema=True).schema)
+            if merged == expected:
+                return {}
+            reason = f"differs in columns: {', '.join(sorted(merged ^ expected))}"
         except (PySparkException, Py4JJavaError) as error:
-            if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            if not any(sign in str(error) for sign in CONTENT_ERRORS):
                 raise
-            merged = set()
-        if merged == expected:
-            return {}
+            reason = "is no readable Parquet"
         if len(files) == 1:
-            return {files[0]: f"differs in columns: {', '.join(sorted(merged ^ expected))}"}
+            return {files[0]: reason}
         middle = len(files) // 2
         return self._unlike(zone, files[:middle], expected) | self._unlike(zone, files[middle:], expected)
 

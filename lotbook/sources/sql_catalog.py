@@ -36,15 +36,15 @@ def attach(warehouse: Warehouse) -> None:
 
 
 def _create_table(warehouse: Warehouse, table: Table) -> None:
-    """An external table, or a view where the folders lie on several file systems."""
-    patterns = _location_patterns(table) or [warehouse.folder.path("_empty")]
-    if len(patterns) == 1:
+    """An external table if one location covers its folders, and otherwise a view over all of them."""
+    location = _one_location(list(table.folders) or [warehouse.folder.path("_empty")])
+    if location:
         warehouse.spark.catalog.createTable(
-            _sql_name(table.name), patterns[0], "parquet", table.schema, OWN_ENTRY, recursiveFileLookup="true"
+            _sql_name(table.name), location, "parquet", table.schema, OWN_ENTRY, recursiveFileLookup="true"
         )
     else:
         columns = ", ".join(map(quoted, table.schema.names))
-        scans = [f"SELECT {columns} FROM parquet.{quoted(pattern)}" for pattern in patterns]
+        scans = [f"SELECT {columns} FROM parquet.{quoted(literal_path(folder))}" for folder in table.folders]
         _create_view(warehouse.spark, table.name, " UNION ALL ".join(scans))
 
 
@@ -52,15 +52,14 @@ def _create_view(spark: SparkSession, name: str, query: str) -> None:
     spark.sql(f"CREATE VIEW {_sql_name(name)} COMMENT '{OWN_ENTRY}' AS {query}")
 
 
-def _location_patterns(table: Table) -> list[str]:
-    """One path pattern per file system, which together match exactly the table's folders."""
-    if len(table.folders) == 1:
-        return [literal_path(*table.folders)]
-    paths = defaultdict(list)
-    for folder in table.folders:
-        file_system, path = re.fullmatch(r"([^:]+:(?://[^/]*)?)/(.*)", folder).groups()
-        paths[file_system].append(literal_path(path).replace(",", r"\,"))
-    return [f"{file_system}/{{{','.join(choices)}}}" for file_system, choices in paths.items()]
+def _one_location(folders: list[str]) -> str | None:
+    """A pattern for exactly these folders. Its alternatives cannot span file systems or hold escapes."""
+    if len(folders) == 1:
+        return literal_path(folders[0])
+    file_systems, paths = zip(*(re.fullmatch(r"([^:]+:(?://[^/]*)?)/(.*)", folder).groups() for folder in folders))
+    if len(set(file_systems)) > 1 or any("," in path or literal_path(path) != path for path in paths):
+        return None
+    return f"{file_systems[0]}/{{{','.join(paths)}}}"
 
 
 def _forget_own_entry(spark: SparkSession, name: str) -> None:

@@ -31,6 +31,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
+    def create_folder(self, name: str) -> None:
+        self._files.mkdirs(self._at(name))
+
     def matching(self, pattern: str) -> list[str]:
         """The relative names that match a wildcard pattern, ascending."""
         return [self._name_of(status) for status in self._glob(pattern)]

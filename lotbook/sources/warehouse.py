@@ -53,6 +53,10 @@ class Table:
         own = {path: part for path, part in self.folders.items() if path not in other.folders}
         return replace(self, folders=own)
 
+    def named(self, name: str) -> "Table":
+        """The same stored rows under another name, which keeps this state readable once the table moves on."""
+        return replace(self, name=name)
+
     def noting(self, **notes: str | int) -> "Table":
         return replace(self, notes={**self.notes, **notes})
 

@@ -1,5 +1,6 @@
 """Comparing a Spark result with the same result stated in SQL for DuckDB."""
 
+import functools
 from pathlib import Path
 
 import duckdb
@@ -15,12 +16,18 @@ ABSOLUTE_TOLERANCE = 1e-9
 
 def run_duckdb(sql: str, data_dir: str) -> pa.Table:
     """The result of SQL over the input tables of a folder."""
-    with duckdb.connect() as connection:
-        connection.execute("SET TimeZone = 'UTC'")
-        for table in INPUT_TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return pa.table(connection.sql(sql))
+    return pa.table(_database(data_dir).cursor().sql(sql))
+
+
+@functools.cache
+def _database(data_dir: str):
+    """The tables are copied in, because DuckDB takes Parquet statistics as proof that a column has no NaN."""
+    database = duckdb.connect()
+    database.execute("SET GLOBAL TimeZone = 'UTC'")
+    for table in INPUT_TABLES:
+        path = Path(data_dir, f"{table}.parquet")
+        database.execute(f"CREATE TABLE {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    return database
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
@@ -50,7 +57,8 @@ def _in_order(table: pa.Table) -> pa.Table:
 def _equal(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
     if pa.types.is_list(left.type):
         return np.array([a == b for a, b in zip(left.to_pylist(), right.to_pylist())], dtype=bool)
-    both_null = pc.and_(left.is_null(), right.is_null()).to_numpy().astype(bool)
+    same_nulls = pc.equal(left.is_null(), right.is_null()).to_numpy().astype(bool)
     if pa.types.is_floating(left.type):
-        return both_null | np.isclose(left.to_numpy(), right.to_numpy(), RELATIVE_TOLERANCE, ABSOLUTE_TOLERANCE)
-    return both_null | pc.equal(left, right).fill_null(False).to_numpy().astype(bool)
+        close = np.isclose(left.to_numpy(), right.to_numpy(), RELATIVE_TOLERANCE, ABSOLUTE_TOLERANCE, equal_nan=True)
+        return same_nulls & close
+    return same_nulls & pc.equal(left, right).fill_null(True).to_numpy().astype(bool)
