@@ -1,23 +1,10 @@
 """Statistics of the tickers' own prices. `closes` are always positive and dated."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotbook.conventions import TRADING_DAYS_PER_YEAR
 from lotbook.operators.numbering import with_row_numbers
 from lotbook.operators.prices import TICKER_BY_DATE, dated_bars, with_returns
-from lotbook.operators.series import ticker_series
-
-MEAN_WINDOWS = (20, 50, 200)
-VOLATILITY_WINDOW = 20
-DAYS_IN_52_WEEKS = 364
-
-# The weight that an exponential average keeps from one bar to the next.
-CLOSE_DECAY = 0.9
-VARIANCE_DECAY = 0.94
 
 
 def daily_returns(closes: DataFrame) -> DataFrame:
@@ -28,40 +15,6 @@ def daily_returns(closes: DataFrame) -> DataFrame:
     return ranked.selectExpr("* EXCEPT (place)", "IF(daily_return IS NULL, NULL, place) AS day_rank")
 
 
-def rolling_figures(closes: DataFrame) -> DataFrame:
-    """Moving averages, the 52-week range and recent yearly volatility, each ending with the bar itself."""
-    year = f"PARTITION BY ticker ORDER BY date RANGE {DAYS_IN_52_WEEKS} PRECEDING"
-    recent = f"{TICKER_BY_DATE} ROWS {VOLATILITY_WINDOW - 1} PRECEDING"
-    running = with_returns(closes).selectExpr(
-        "*",
-        f"row_number() OVER ({TICKER_BY_DATE}) AS bars",
-        f"sum(close) OVER ({TICKER_BY_DATE} ROWS UNBOUNDED PRECEDING) AS total",
-    )
-    means = (
-        f"IF(bars < {size}, NULL, (total - lag(total, {size}, 0D) OVER ({TICKER_BY_DATE})) / {size}) AS mean_{size}"
-        for size in MEAN_WINDOWS
-    )
-    volatility = f"stddev_samp(daily_return) OVER ({recent}) * sqrt({TRADING_DAYS_PER_YEAR})"
-    return running.selectExpr(
-        "ticker",
-        "date",
-        *means,
-        f"max(close) OVER ({year}) AS high_52w",
-        f"min(close) OVER ({year}) AS low_52w",
-        f"IF(bars > {VOLATILITY_WINDOW}, {volatility}, NULL) AS volatility_{VOLATILITY_WINDOW}",
-    )
-
-
-def smoothed_figures(closes: DataFrame) -> DataFrame:
-    """Exponential averages of the close and of the squared return, the latter as yearly volatility.
-
-    Each value builds on the one before, which no window function expresses, so pandas runs the
-    recursion over batches of whole tickers.
-    """
-    columns = "ticker string, date date, smoothed_close double, smoothed_volatility double"
-    return ticker_series(closes).mapInArrow(_smooth, columns)
-
-
 def resampled_bars(prices: DataFrame) -> DataFrame:
     """Weekly and monthly bars. The close is that of the period's last bar that has one."""
     periods = "stack(2, 'week', date - weekday(date), 'month', trunc(date, 'month')) AS (grain, period_start)"
@@ -78,20 +31,3 @@ def resampled_bars(prices: DataFrame) -> DataFrame:
             F.expr("sum(traded_volume) AS volume"),
         )
     )
-
-
-def _smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for series in batches:
-        owners = series["date"].value_parent_indices()
-        tickers = owners.to_numpy()
-        closes = series["close"].flatten().to_pandas().groupby(tickers)
-        squares = (closes.pct_change() ** 2).groupby(tickers)
-        variance = squares.ewm(alpha=1 - VARIANCE_DECAY, adjust=False).mean()
-        yield pa.record_batch(
-            {
-                "ticker": series["ticker"].take(owners),
-                "date": series["date"].flatten(),
-                "smoothed_close": pa.array(closes.ewm(alpha=1 - CLOSE_DECAY, adjust=False).mean()),
-                "smoothed_volatility": pa.array((TRADING_DAYS_PER_YEAR * variance) ** 0.5),
-            }
-        )

@@ -17,7 +17,9 @@ from lotbook.operators.series import gathered_by_holder, held_series, unpacked
 ENTRY_GRACE_DAYS = 5
 
 PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
-PERCENTILE_ACCURACY = 500
+
+# A KLL sketch of this size is off by about 0.1% in rank.
+SKETCH_SIZE = 2048
 
 
 def portfolio_daily_value(history: DataFrame) -> DataFrame:
@@ -139,18 +141,15 @@ def benchmark_ranking(lot_values: DataFrame, prices: DataFrame, benchmark: str =
 
 
 def gain_percentiles(history: DataFrame) -> DataFrame:
-    """Daily percentiles of value over cost, from mergeable summaries, within 1/PERCENTILE_ACCURACY in rank."""
+    """Daily percentiles of value over cost. Each task shuffles one small sketch per day, not its rows."""
     usable = history.where("last_date IS NOT NULL AND market_value IS NOT NULL AND cost_basis > 0")
-    wanted = ", ".join(map(str, PERCENTILES.values()))
     days = (
         usable.selectExpr("last_date AS date", "market_value / cost_basis AS multiple")
         .groupBy("date")
-        .agg(
-            F.expr("count(*) AS lots"),
-            F.expr(f"percentile_approx(multiple, array({wanted}), {PERCENTILE_ACCURACY}) AS estimates"),
-        )
+        .agg(F.expr("count(*) AS lots"), F.expr(f"kll_sketch_agg_double(multiple, {SKETCH_SIZE}) AS sketch"))
     )
-    return days.selectExpr("date", "lots", *(f"estimates[{place}] AS {name}" for place, name in enumerate(PERCENTILES)))
+    estimates = (f"kll_sketch_get_quantile_double(sketch, {share}D) AS {name}" for name, share in PERCENTILES.items())
+    return days.selectExpr("date", "lots", *estimates)
 
 
 def _spans(held: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
-"""Strict reading of text cells and JSON values: whatever does not fit its type becomes null.
+"""Strict reading of text cells: whatever does not fit its type becomes null.
 
-Spark's own casts forgive too much for hand-typed data. They read '2024' as a date, 'NaN' and '1d' as
-numbers, and the JSON string "12" as 12.
+Spark's own casts forgive too much for hand-typed data: they read '2024' as a date and '1d' as a number.
 """
 
 # What a text cell must look like to be read as each type.
@@ -19,6 +18,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """A SQL string that holds exactly this text, safe also from Spark's ${variable} substitution."""
+    return "'" + "".join(f"\\u{ord(char):04x}" if char in "\\'$" else char for char in text) + "'"
+
+
 def cell_as(cell: str, kind: str) -> str:
     """A text cell as the SQL type `kind`. Timestamps are read as UTC."""
     if kind == "string":
@@ -32,50 +36,9 @@ def csv_cells(line: str, separator: str = ",") -> str:
     gap = rf"\x{{{ord(separator):x}}}"
     inside_quotes = '[^"]*+(?:""[^"]*+)*+'
     cell = rf'{gap}((?:"{inside_quotes}"?)?+[^{gap}]*+)'
-    cells = f"regexp_extract_all(concat('\\u{ord(separator):04x}', {line}), r'{cell}', 1)"
+    cells = f"regexp_extract_all(concat({text_literal(separator)}, {line}), r'{cell}', 1)"
     unquoted = rf"""replace(regexp_replace(cell, r'\A"({inside_quotes})"?', '$1'), '""', '"')"""
     return f"""
         CASE WHEN contains({line}, '"')
              THEN transform({cells}, cell -> IF(startswith(cell, '"'), {unquoted}, cell))
              ELSE split({line}, r'{gap}') END"""
-
-
-def json_document(text: str) -> str:
-    """The text as a variant; null unless all of it is exactly one well-formed JSON value.
-
-    Spark's parser stops after the first value and ignores the rest, so the text is parsed inside an
-    array whose second and last element must be the end mark.
-    """
-    wrapped = f"""try_cast(try_parse_json(concat('[', {text}, ',"end of text"]')) AS ARRAY<VARIANT>)"""
-    is_whole = "size(parts) = 2 AND try_cast(parts[1] AS STRING) = 'end of text'"
-    return f"transform(array({wrapped}), parts -> CASE WHEN {is_whole} THEN parts[0] END)[0]"
-
-
-def json_elements(value: str) -> str:
-    """The elements of a JSON array as variants; null for any other value."""
-    return f"try_cast({value} AS ARRAY<VARIANT>)"
-
-
-def json_members(value: str) -> str:
-    """The members of a JSON object as a map of variants; null for any other value."""
-    return f"try_cast({value} AS MAP<STRING, VARIANT>)"
-
-
-def is_json_filled(value: str) -> str:
-    """False for an absent value and for JSON's null."""
-    return f"({value} IS NOT NULL AND NOT is_variant_null({value}))"
-
-
-def json_as(value: str, kind: str) -> str:
-    """A variant as the SQL type `kind`. Numbers must be JSON numbers; text and dates JSON strings."""
-    found = f"schema_of_variant({value})"
-    is_number = f"substring_index({found}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
-    conditions = {
-        "variant": is_json_filled(value),
-        "boolean": f"{found} = 'BOOLEAN'",
-        "double": is_number,
-        "bigint": f"{is_number} AND try_cast({value} AS DOUBLE) % 1 = 0",
-    }
-    if kind in conditions:
-        return f"CASE WHEN {conditions[kind]} THEN try_cast({value} AS {kind}) END"
-    return f"CASE WHEN {found} = 'STRING' THEN {cell_as(f'try_cast({value} AS STRING)', kind)} END"

@@ -11,8 +11,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotbook.learning.matrices import Batches, day_numbers, kept_returns, return_matrix
-from lotbook.operators.series import ticker_series, unpacked
+from lotbook.learning.matrices import day_numbers, kept_returns, return_matrix
+from lotbook.operators.series import Batches, ticker_series, unpacked
 from lotbook.sources.frames import small_frame
 from lotbook.sources.scratch import checkpoint
 

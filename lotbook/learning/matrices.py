@@ -1,7 +1,5 @@
 """Return series as matrices, for the linear algebra that runs inside tasks."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,8 +7,6 @@ from pyspark.sql import DataFrame
 
 from lotbook.operators.prices import plausible_returns
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def kept_returns(closes: DataFrame) -> DataFrame:
     """(ticker, date, daily_return) of the plausible returns."""

@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotbook.learning.matrices import Batches, calendar_of, kept_returns, return_matrix
+from lotbook.learning.matrices import calendar_of, kept_returns, return_matrix
 from lotbook.operators.numbering import with_row_numbers
-from lotbook.operators.series import ticker_series
+from lotbook.operators.series import Batches, ticker_series
 from lotbook.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)

@@ -5,8 +5,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotbook.learning.matrices import Batches, kept_returns, return_matrix
-from lotbook.operators.series import held_series
+from lotbook.learning.matrices import kept_returns, return_matrix
+from lotbook.operators.series import Batches, held_series
 
 # Added to each ticker's own sum of squared returns, so that one without returns still has some risk.
 RISK_FLOOR = 1e-4

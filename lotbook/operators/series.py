@@ -5,11 +5,17 @@ day. Here a lot travels as one row that carries its days in arrays, and becomes
 task that sums them. An array holds at most one entry per calendar day.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.operators.joins import Salting
 
+# What a function that runs inside a task takes and yields.
+Batches = Iterator[pa.RecordBatch]
+
 
 def ticker_series(bars: DataFrame) -> DataFrame:
     """One row per ticker, in which `date` and each other column is an array in date order."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotbook.analytics import markets, risk
+from lotbook.analytics import indicators, markets, risk
 from lotbook.conventions import BENCHMARK
 from lotbook.queries.inputs import Inputs
 
@@ -14,12 +14,12 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_price_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving averages, 52-week range and recent volatility for every ticker and day."""
-    return markets.rolling_figures(Inputs(spark, data_dir).closes)
+    return indicators.rolling_figures(Inputs(spark, data_dir).closes)
 
 
 def smoothed_price_and_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponentially smoothed close and volatility for every ticker and day."""
-    return markets.smoothed_figures(Inputs(spark, data_dir).closes)
+    return indicators.smoothed_figures(Inputs(spark, data_dir).closes)
 
 
 def resampled_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,6 +125,6 @@ def _columns_of(schema: StructType) -> set[str]:
 def _sorted_out(parsed_lines: DataFrame) -> Content:
     parsed = checkpoint(parsed_lines)
     return Content(
-        rows=parsed.where("problem IS NULL").select("row.*", "file_path"),
-        bad_lines=parsed.where("problem IS NOT NULL").select("line", "problem", "file_path"),
+        rows=parsed.where("bad_line IS NULL").select("row.*", "file_path"),
+        bad_lines=parsed.where("bad_line IS NOT NULL").selectExpr("bad_line AS line", "file_path"),
     )

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotbook.functions.parsing import cell_as, is_json_filled, json_as, quoted
-from lotbook.sources.text_files import CsvLines, json_objects
+from lotbook.functions.json import is_json_filled, json_as, json_document, json_members
+from lotbook.functions.parsing import cell_as, quoted
+from lotbook.sources.text_files import CsvLines
 
 NARROWEST_FIRST = ("boolean", "bigint", "double", "date", "timestamp", "string")
 FITTING_SHARE = 0.9
@@ -34,7 +35,7 @@ def infer_csv_schema(lines: CsvLines) -> StructType:
 
 def infer_json_schema(lines: DataFrame) -> StructType:
     """Every key that some line has, by name. Nested and mixed values are kept as variants."""
-    members = json_objects(lines).selectExpr("explode(members) AS (name, value)")
+    members = lines.selectExpr(f"explode({json_members(json_document('line'))}) AS (name, value)")
     kinds = (*NARROWEST_FIRST, "variant")
     return _schema_of(_fit_counts(members, is_json_filled("value"), json_as, kinds).orderBy("name"), kinds)
 

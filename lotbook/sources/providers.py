@@ -4,14 +4,36 @@ The wide provider answers for many tickers at once, side by side. The end-of-day
 one ticker with a JSON array.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
+from lotbook.functions.json import (
+    json_as,
+    json_document,
+    json_elements,
+    json_field,
+    json_members,
+    json_of_type,
+    json_record_type,
+)
 from lotbook.functions.market import is_eod_ticker
 from lotbook.functions.numbers import is_set
-from lotbook.functions.parsing import cell_as, json_as, json_document, json_elements, json_members
-from lotbook.schemas import BAR, BAR_VALUES
+from lotbook.functions.parsing import cell_as
+from lotbook.schemas import BAR_VALUES
+
+# The keys taken from each record of an end-of-day reply, with their types.
+EOD_RECORD = {
+    "date": "date",
+    "open": "double",
+    "high": "double",
+    "low": "double",
+    "adjusted_close": "double",
+    "volume": "bigint",
+}
 
-EOD_RECORDS = json_elements(json_document("body"))
+# Nearly all replies have nothing wrong in them, and are read several times faster in one typed parse.
+FLAWLESS_RECORDS = json_of_type("body", f"ARRAY<{json_record_type(EOD_RECORD)}>")
 
 
 def wide_bars(replies: DataFrame) -> DataFrame:
@@ -35,19 +57,20 @@ def eod_bars(replies: DataFrame) -> DataFrame:
 
     The other values stay unadjusted. One that is missing or of the wrong type is null, and the bar stays.
     """
-    records = replies.selectExpr("reply_id", "ticker", f"explode({EOD_RECORDS}) AS record")
-    objects = records.selectExpr("*", f"{json_members('record')} AS bar").where("bar IS NOT NULL")
-    keys = {**{name: name for name in ("date", *BAR_VALUES)}, "close": "adjusted_close"}
-    values = (f"{json_as(f'bar.{key}', BAR[name].dataType.simpleString())} AS {name}" for name, key in keys.items())
-    return objects.selectExpr("reply_id", "ticker", *values)
+    objects = f"transform({json_elements(json_document('body'))}, item -> {json_members('item')})"
+    typed = f"coalesce({_eod_records(FLAWLESS_RECORDS, json_field)}, {_eod_records(objects, json_as)})"
+    records = replies.selectExpr("reply_id", "ticker", f"explode({typed}) AS bar")
+    return records.select("reply_id", "ticker", "bar.*").withColumnRenamed("adjusted_close", "close")
 
 
 def unreadable_replies(replies: DataFrame) -> DataFrame:
     """The end-of-day replies whose body is no well-formed JSON array, with the `reason`."""
+    document = json_document("body")
     reason = f"""CASE WHEN coalesce(trim(body), '') = '' THEN 'no_body'
-                      WHEN {json_document('body')} IS NULL THEN 'malformed'
+                      WHEN {document} IS NULL THEN 'malformed'
                       ELSE 'not_an_array' END AS reason"""
-    return replies.where(f"{EOD_RECORDS} IS NULL").selectExpr("reply_id", "ticker", "body", reason)
+    unreadable = replies.where(f"{FLAWLESS_RECORDS} IS NULL AND {json_elements(document)} IS NULL")
+    return unreadable.selectExpr("reply_id", "ticker", "body", reason)
 
 
 def provider_bars(wide_replies: DataFrame, eod_replies: DataFrame) -> DataFrame:
@@ -71,3 +94,8 @@ def listings(documents: DataFrame) -> DataFrame:
         f"{cell_as(cell('cik'), 'bigint')} AS cik",
         *(f"{cell(name)} AS {name}" for name in ("name", "ticker", "exchange")),
     )
+
+
+def _eod_records(records: str, read_as: Callable[[str, str], str]) -> str:
+    fields = ", ".join(f"{read_as(f'record.{name}', kind)} AS {name}" for name, kind in EOD_RECORD.items())
+    return f"transform(array_compact({records}), record -> struct({fields}))"

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotbook.functions.parsing import cell_as, csv_cells, is_json_filled, json_as, json_document, json_members, quoted
+from lotbook.functions.json import is_json_field_filled, json_field, json_of_type, json_record_type
+from lotbook.functions.parsing import cell_as, csv_cells, quoted
 from lotbook.operators.joins import lookup
 
 
@@ -67,35 +68,25 @@ class CsvLines:
 
 
 def parse_csv(lines: CsvLines, schema: StructType) -> DataFrame:
-    """Each record as (file_path, row, problem, line); the line is kept only beside a problem."""
-    cells = [f"picked[{index}]" for index in range(len(schema))]
-    values = [cell_as(cell, field.dataType.simpleString()) for cell, field in zip(cells, schema)]
-    filled = [f"{cell} IS NOT NULL" for cell in cells]
-    return _judged(lines.picked(schema.names), schema, values, filled, "size(cells) != size(header)")
-
-
-def json_objects(lines: DataFrame) -> DataFrame:
-    """Each non-empty line with its `members`, which are null unless it is one well-formed JSON object."""
-    return lines.where("line != ''").selectExpr("file_path", "line", f"{json_members(json_document('line'))} AS members")
+    """Each record as (file_path, row, bad_line). A line is bad if its cells do not match its header."""
+    cells = {field.name: (f"picked[{index}]", field.dataType.simpleString()) for index, field in enumerate(schema)}
+    values = {name: cell_as(cell, kind) for name, (cell, kind) in cells.items()}
+    filled = {name: f"{cell} IS NOT NULL" for name, (cell, _) in cells.items()}
+    return _judged(lines.picked(schema.names), values, filled, malformed="size(cells) != size(header)")
 
 
 def parse_json(lines: DataFrame, schema: StructType) -> DataFrame:
     """Each non-empty line as `parse_csv` returns it. Missing keys are null and extra keys ignored."""
-    named = json_objects(lines).withColumn("names", F.lit(schema.names))
-    picked = named.selectExpr("*", "transform(names, name -> members[name]) AS picked")
-    members = [f"picked[{index}]" for index in range(len(schema))]
-    values = [json_as(member, field.dataType.simpleString()) for member, field in zip(members, schema)]
-    return _judged(picked, schema, values, [is_json_filled(member) for member in members], "members IS NULL")
-
-
-def _judged(records: DataFrame, schema: StructType, values: list[str], filled: list[str], malformed: str) -> DataFrame:
-    """Type each record, and fault it if it is `malformed` or if a `filled` field gave no value."""
-    names = [quoted(name) for name in schema.names]
-    row = ", ".join(f"{value} AS {name}" for value, name in zip(values, names))
-    misfit = " OR ".join(f"({given} AND row.{name} IS NULL)" for given, name in zip(filled, names))
-    return records.selectExpr("*", f"struct({row}) AS row").selectExpr(
-        "file_path",
-        "row",
-        f"CASE WHEN {malformed} THEN 'malformed' WHEN {misfit} THEN 'wrong_type' END AS problem",
-        "IF(problem IS NULL, NULL, line) AS line",
-    )
+    kinds = {field.name: field.dataType.simpleString() for field in schema}
+    records = lines.where("line != ''").selectExpr("*", f"{json_of_type('line', json_record_type(kinds))} AS record")
+    values = {name: json_field(f"record.{quoted(name)}", kind) for name, kind in kinds.items()}
+    filled = {name: is_json_field_filled(f"record.{quoted(name)}", kind) for name, kind in kinds.items()}
+    return _judged(records, values, filled, malformed="record IS NULL")
+
+
+def _judged(records: DataFrame, values: dict[str, str], filled: dict[str, str], malformed: str) -> DataFrame:
+    """Type each record, and keep its line if it is `malformed` or if a `filled` field gave no value."""
+    row = ", ".join(f"{value} AS {quoted(name)}" for name, value in values.items())
+    misfits = (f"({given} AND row.{quoted(name)} IS NULL)" for name, given in filled.items())
+    bad_line = f"CASE WHEN {' OR '.join([malformed, *misfits])} THEN line END AS bad_line"
+    return records.selectExpr("*", f"struct({row}) AS row").selectExpr("file_path", "row", bad_line)

@@ -45,16 +45,17 @@ def test_an_unknown_table_is_an_error_unless_a_schema_is_given(warehouse):
     assert warehouse.read_or_empty("one.a", BAR).schema == BAR
 
 
-def test_sql_reaches_tables_and_views_by_layer_and_follows_changes(spark, warehouse, tmp_path):
-    write_parquet(tmp_path / "older, [kept].parquet", [bar("OLD", "01-02")])
-    older = warehouse.existing("one.bars", str(tmp_path / "older, [kept].parquet"), BAR)
+@pytest.mark.parametrize("file, kind", [("older.parquet", "EXTERNAL"), ("older, [kept].parquet", "VIEW")])
+def test_sql_reaches_tables_and_views_by_layer_and_follows_changes(spark, warehouse, tmp_path, file, kind):
+    write_parquet(tmp_path / file, [bar("OLD", "01-02")])
+    older = warehouse.existing("one.bars", str(tmp_path / file), BAR)
     view = View("two.tickers", "SELECT ticker FROM {a} UNION ALL SELECT ticker FROM {b}", {"a": "one.bars", "b": "one.none"})
     warehouse.publish(older, Table("one.none", BAR), view)
     question = "SELECT * FROM two.tickers WHERE ticker != :unwanted"
     assert rows(run_sql(warehouse, question, {"unwanted": "'"})) == [("OLD",)]
     warehouse.publish(warehouse.draft("one.bars", frame(spark, [bar("NEW", "01-03"), bar("'", "01-03")], BAR), onto=older))
     assert rows(run_sql(warehouse, question, {"unwanted": "'"})) == [("NEW",), ("OLD",)]
-    assert [spark.catalog.getTable(name).tableType for name in ("one.bars", "two.tickers")] == ["EXTERNAL", "VIEW"]
+    assert [spark.catalog.getTable(name).tableType for name in ("one.bars", "two.tickers")] == [kind, "VIEW"]
 
 
 def test_sql_access_never_replaces_someone_elses_table(spark, warehouse):
