@@ -104,7 +104,7 @@ def lot_peak_and_trough(lots: DataFrame, closes: DataFrame, as_of: dt.date) -> D
         "array_max(close) AS peak_close",
         "date[array_position(close, array_min(close)) - 1] AS trough_date",
         "array_min(close) AS trough_close",
-        f"{worst_ratio} AS worst_ratio",
+        f"IF(peak_date <= trough_date, trough_close / peak_close, {worst_ratio}) AS worst_ratio",
     )
 
 

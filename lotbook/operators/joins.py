@@ -52,6 +52,13 @@ class Salting:
             .selectExpr(f"{key} AS _hot_key", f"least(ceil(count / {ROWS_PER_SALT}), {MOST_SALTS}) AS _salts")
         )
 
+    def dealt(self, salted: DataFrame, *leading_keys: str) -> DataFrame:
+        """Shuffle by key and salt into a fixed number of tasks, which a small input does not shrink."""
+        spark = salted.sparkSession
+        configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+        tasks = max(configured, spark.sparkContext.defaultParallelism)
+        return salted.repartition(tasks, *leading_keys, self.key, "salt")
+
     def spread(self, rows: DataFrame, by: str) -> DataFrame:
         """Give each row one `salt` of its key, chosen by the columns `by` so that retries agree."""
         return self._with_salt(rows, f"pmod(xxhash64({by}), coalesce(_salts, 1))")

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from lotbook.conventions import LARGEST_PLAUSIBLE_RETURN
 from lotbook.functions.dates import date_literal, days_between
-from lotbook.operators.staging import HAS_OPEN, VERSION_ORDER
+from lotbook.operators.joins import lookup
+from lotbook.operators.staging import HAS_OPEN, VERSION_ORDER, stage_prices
 from lotbook.schemas import PRICE_VALUES
 
 # Once staged, a ticker has one row per day, so the calendar bounds this window whatever the skew.
 TICKER_BY_DATE = "PARTITION BY ticker ORDER BY date"
 
 
-def flag_latest(prices: DataFrame) -> DataFrame:
-    """Staged prices with each ticker's newest bar flagged. An undated bar is newest only when alone."""
-    flag = "date <=> max(date) OVER (PARTITION BY ticker) AS is_latest_price"
-    return prices.selectExpr("ticker", "date", *PRICE_VALUES, flag)
+def price_table(raw_prices: DataFrame) -> DataFrame:
+    """The staged bars with each ticker's newest one flagged. An undated bar is newest only when alone."""
+    bars = lookup(stage_prices(raw_prices), price_marks(raw_prices), ["ticker"], match_nulls=True)
+    return bars.selectExpr("ticker", "date", *PRICE_VALUES, "date <=> max_date AS is_latest_price")
 
 
 def latest_versions(raw_prices: DataFrame) -> DataFrame:
@@ -28,14 +29,13 @@ def latest_versions(raw_prices: DataFrame) -> DataFrame:
 
 
 def latest_bars(raw_prices: DataFrame) -> DataFrame:
-    """(ticker, date, close_price) of the bars that `flag_latest` marks."""
+    """(ticker, date, close_price) of the bars that `price_table` flags."""
     return latest_versions(raw_prices).selectExpr("ticker", "date", "close AS close_price")
 
 
 def price_marks(raw_prices: DataFrame) -> DataFrame:
     """The last date with a usable bar, as `max_date`, for each ticker that has such a bar."""
-    usable = raw_prices.where(f"ticker IS NOT NULL AND {HAS_OPEN}")
-    return usable.groupBy("ticker").agg(F.expr("max(date) AS max_date"))
+    return raw_prices.where(HAS_OPEN).groupBy("ticker").agg(F.expr("max(date) AS max_date"))
 
 
 def bars_of(prices: DataFrame, ticker: str) -> DataFrame:

@@ -25,7 +25,7 @@ def ticker_series(bars: DataFrame) -> DataFrame:
 
 
 def held_series(
-    lots: DataFrame, bars: DataFrame, since: str | None = None, until: str | None = None, key: str = "id"
+    lots: DataFrame, bars: DataFrame, since: str | None = None, until: str = "NULL", key: str = "id"
 ) -> DataFrame:
     """Add to each lot its ticker's series, null if it has none.
 
@@ -34,15 +34,14 @@ def held_series(
     lots of one ticker. `bars` must have at most one row per ticker and date, and no null in either.
     """
     salting = Salting(lots, "ticker")
-    # A broadcast would leave the fan-out to the few tasks that read the lots.
-    series = salting.replicate(ticker_series(bars)).hint("merge")
-    joined = salting.spread(lots, by=key).join(series, ["ticker", "salt"], "left").drop("salt")
+    series = salting.dealt(salting.replicate(ticker_series(bars))).hint("merge")
+    joined = salting.dealt(salting.spread(lots, by=key)).join(series, ["ticker", "salt"], "left").drop("salt")
     if since is None:
         return joined
     bounded = joined.selectExpr(
         "*",
-        f"size(filter(date, day -> (day >= {since}) IS NOT TRUE)) AS _before",
-        f"size(filter(date, day -> (day > {until}) IS NOT TRUE)) AS _through",
+        f"IF({since} IS NULL, size(date), {_count_dates(f'< {since}')}) AS _before",
+        f"IF({until} IS NULL, size(date), {_count_dates(f'<= {until}')}) AS _through",
     )
     arrays = ["date", *_value_columns(bars)]
     cut = (f"slice({name}, _before + 1, greatest(_through - _before, 0)) AS {name}" for name in arrays)
@@ -54,7 +53,8 @@ def gathered_by_holder(held: DataFrame, lots: DataFrame, key: str = "id") -> Dat
 
     `lots` supplies the holders' sizes; a large holder is split over several tasks.
     """
-    return Salting(lots, "holder").spread(held, by=key).repartition("holder", "salt").drop("salt")
+    salting = Salting(lots, "holder")
+    return salting.dealt(salting.spread(held, by=key)).drop("salt")
 
 
 def unpacked(held: DataFrame, *arrays: str, keep_empty: bool = False) -> DataFrame:
@@ -64,5 +64,12 @@ def unpacked(held: DataFrame, *arrays: str, keep_empty: bool = False) -> DataFra
     return held.selectExpr(f"* EXCEPT ({names})", entries).selectExpr("* EXCEPT (_entry)", "_entry.*")
 
 
+def _count_dates(comparison: str) -> str:
+    """How many leading entries of the ascending `date` array meet the comparison, by binary search."""
+    bits = "sequence(CAST(log2(size(date)) AS INT) + 1, 0, -1)"
+    more = "found + shiftleft(1, bit)"
+    return f"aggregate({bits}, 0, (found, bit) -> IF(get(date, {more} - 1) {comparison}, {more}, found))"
+
+
 def _value_columns(bars: DataFrame) -> list[str]:
     return [name for name in bars.columns if name not in ("ticker", "date")]

@@ -12,6 +12,7 @@ from lotbook.operators.joins import union_all
 from lotbook.operators.staging import STAGE_LOTS_SQL, STAGE_PRICES_SQL
 from lotbook.operators.valuation import value_lots
 from lotbook.plans.audit import store_failures
+from lotbook.plans.concurrency import side_by_side
 from lotbook.plans.history_table import rebuild_history, refresh_history
 from lotbook.plans.price_table import rebuild_prices, refresh_prices
 from lotbook.relations import (
@@ -85,13 +86,23 @@ def build_models(
     warehouse.publish(warehouse.table(RAW_PRICES, RAW_PRICE), warehouse.table(RAW_LOTS, LOT), seed, *STAGING_VIEWS)
 
     prices = refresh_prices(warehouse) if incremental else rebuild_prices(warehouse)
-    failures = {PRICE_FACT: _check(warehouse, PRICE_FACT, prices)}
-    skipped = (LOT_VALUES, LOT_HISTORY) if blocking and failures[PRICE_FACT] else ()
-    if not skipped:
+    failures = {}
+
+    def check_prices() -> None:
+        failures[PRICE_FACT] = _check(warehouse, PRICE_FACT, prices)
+
+    def build_values() -> None:
         values = value_lots(warehouse.read(STAGED_LOTS), prices.where("is_latest_price"))
         failures[LOT_VALUES] = _check(warehouse, LOT_VALUES, warehouse.store(LOT_VALUES, values))
-        build_history = refresh_history if incremental else rebuild_history
-        build_history(warehouse, as_of, benchmark)
+
+    def build_history() -> None:
+        (refresh_history if incremental else rebuild_history)(warehouse, as_of, benchmark)
+
+    if blocking:
+        check_prices()
+    skipped = (LOT_VALUES, LOT_HISTORY) if failures.get(PRICE_FACT) else ()
+    if not skipped:
+        side_by_side(warehouse.spark, build_history, build_values, *([] if blocking else [check_prices]))
     attach(warehouse)
 
     report = BuildReport(failures, skipped, blocking)

@@ -14,7 +14,7 @@ from lotbook.operators.joins import union_all
 from lotbook.operators.ledger import is_entry_of, ledger_entries, load_status, with_lineage
 from lotbook.relations import LOAD_LEDGER, RAW_PRICES
 from lotbook.schemas import BAR, LEDGER, LINEAGE, layout
-from lotbook.sources.formats import file_format
+from lotbook.sources.formats import FORMATS
 from lotbook.sources.frames import small_frame
 from lotbook.sources.landing import LandingZone
 from lotbook.sources.warehouse import Table, Warehouse
@@ -36,10 +36,15 @@ class Target:
     separator: str = ","
 
     def __post_init__(self):
-        file_format(self.file_format)
+        if self.ending not in FORMATS:
+            raise ValueError(f"cannot load {self.file_format!r} files; the formats are {', '.join(FORMATS)}")
         if not re.fullmatch(r"[A-Za-z]\w*\.[A-Za-z]\w*", self.table):
             raise ValueError(f"a target is named layer.name, not {self.table!r}")
 
+    @property
+    def ending(self) -> str:
+        return self.file_format.lower()
+
     @property
     def quarantine(self) -> str:
         """The table of the lines that could not be loaded."""
@@ -67,25 +72,25 @@ def load_files(
     With `full_refresh`, replace the target and its ledger rows from all files instead. Rows,
     quarantined lines and ledger are published together; without a file to load, no row changes.
     """
-    reader = file_format(target.file_format, target.separator)
     _create_if_absent(warehouse, target)
-    found = zone.discover(target.subfolder, reader.ending)
+    found = zone.discover(target.subfolder, target.ending)
     wanted = found if full_refresh else load_status(found, warehouse.read(LOAD_LEDGER), target.table).where("is_new")
     # Only names leave the executors: Spark needs the file list at hand to plan any scan.
     files = sorted(row.file_path for row in wanted.select("file_path").collect())
     if not files:
         return LoadReport()
 
+    landed = FORMATS[target.ending](zone, files, target.separator)
     known_columns = target.columns or (None if full_refresh else _stored_columns(warehouse, target))
-    columns = known_columns or reader.infer_schema(zone, files)
-    refused = reader.misfits(zone, files, columns)
+    columns = known_columns or landed.infer_schema()
+    refused = landed.misfits(columns)
     for file, reason in refused.items():
         log.warning("%s refuses %s, which %s", target.table, file, reason)
     accepted = [file for file in files if file not in refused]
     if not accepted:
         return LoadReport(refused=refused)
 
-    content = reader.read(zone, accepted, columns)
+    content = landed.read(accepted, columns)
     stored = {} if full_refresh else warehouse.relations()
     drafts = [
         warehouse.draft(name, with_lineage(rows, load_time), onto=stored.get(name))
@@ -101,7 +106,7 @@ def dry_run(zone: LandingZone, ledger: DataFrame, targets: Sequence[Target]) ->
     """Each target's landed files and whether a load would take them. Nothing is changed."""
 
     def status_of(target: Target) -> DataFrame:
-        found = zone.discover(target.subfolder, file_format(target.file_format).ending)
+        found = zone.discover(target.subfolder, target.ending)
         name = F.lit(target.table.split(".")[1]).alias("target_table")
         return load_status(found, ledger, target.table).select(name, "*")
 

@@ -9,7 +9,7 @@ from lotbook.conventions import BENCHMARK
 from lotbook.operators import changes, quality, staging, valuation
 from lotbook.operators.history import history_totals
 from lotbook.operators.joins import union_all
-from lotbook.operators.prices import flag_latest
+from lotbook.operators.prices import price_table
 from lotbook.plans import build, positions
 from lotbook.plans.audit import store_failures
 from lotbook.plans.daily import run_jobs
@@ -171,7 +171,7 @@ def _built(data: Inputs, as_of: dt.date, benchmark: str, blocking: bool) -> Data
 
 
 def _checked_relations(data: Inputs) -> dict[str, DataFrame]:
-    return {LOT_VALUES: data.lot_values, PRICE_FACT: flag_latest(data.prices)}
+    return {LOT_VALUES: data.lot_values, PRICE_FACT: price_table(data.read("raw_prices"))}
 
 
 def _relation(name: str) -> str:

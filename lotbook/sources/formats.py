@@ -1,7 +1,9 @@
-"""The file formats that the loader reads. Each can find its files' columns, vet files, and read them."""
+"""Sets of landed files by format. Each can find its columns, name the files that do not fit, and be read."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,8 +14,8 @@ from pyspark.sql.types import StructType
 from lotbook.functions.parsing import quoted
 from lotbook.sources.inference import infer_csv_schema, infer_json_schema
 from lotbook.sources.landing import LandingZone
-from lotbook.sources.scratch import checkpoint
-from lotbook.sources.text_files import CsvLines, parse_csv, parse_json
+from lotbook.sources.scratch import checkpoint, written
+from lotbook.sources.text_files import CsvLines, first_lines, parse_csv, parse_json
 
 # How Spark reports footers that conflict or are damaged, as opposed to trouble with the cluster.
 CONTENT_ERRORS = ("CANNOT_MERGE_SCHEMAS", "is not a Parquet file")
@@ -27,95 +29,105 @@ class Content:
     bad_lines: DataFrame | None = None
 
 
-@dataclass(frozen=True)
-class Parquet:
-    ending = "parquet"
-
-    def infer_schema(self, zone: LandingZone, files: Sequence[str]) -> StructType:
-        return zone.spark.read.parquet(*zone.addresses(files[:1])).schema
-
-    def misfits(self, zone: LandingZone, files: Sequence[str], schema: StructType) -> dict[str, str]:
-        """The files whose columns differ from `schema` in name or type, with what they hold instead."""
-        expected = _columns_of(schema)
-        found = self._unlike(zone, files, expected)
-        fitting = [file for file in files if file not in found]
-        for file in self._with_blank_column(zone, fitting, schema) if fitting else []:
-            found |= self._unlike(zone, [file], expected)
+@dataclass
+class LandedFiles(ABC):
+    """Files of one format, by their paths in the zone. `separator` matters only to CSV."""
+
+    zone: LandingZone
+    paths: Sequence[str]
+    separator: str = ","
+
+    @abstractmethod
+    def infer_schema(self) -> StructType:
+        """The columns of a new table for these files."""
+
+    def misfits(self, schema: StructType) -> dict[str, str]:
+        """The files that cannot go into a table of this schema, with the reason."""
+        return {}
+
+    @abstractmethod
+    def read(self, paths: Sequence[str], schema: StructType) -> Content:
+        """The content of some of the files, none of them a misfit."""
+
+
+class ParquetFiles(LandedFiles):
+    """A file must have exactly the target's columns and types, in any order."""
+
+    def infer_schema(self) -> StructType:
+        return self._merged_schema(self.paths[:1])
+
+    def misfits(self, schema: StructType) -> dict[str, str]:
+        found = self._unlike(self.paths, schema)
+        remaining = [path for path in self.paths if path not in found]
+        for path in self._with_blank_column(remaining, schema) if remaining else []:
+            found |= self._unlike([path], schema)
         return found
 
-    def read(self, zone: LandingZone, files: Sequence[str], schema: StructType) -> Content:
-        scan = zone.spark.read.schema(schema).parquet(*zone.addresses(files), recursiveFileLookup=True)
-        return Content(scan.select("*", zone.file_path().alias("file_path")))
+    def read(self, paths: Sequence[str], schema: StructType) -> Content:
+        scan = self.zone.spark.read.schema(schema).parquet(*self.zone.addresses(paths), recursiveFileLookup=True)
+        return Content(scan.select("*", self.zone.file_path))
+
+    def _merged_schema(self, paths: Sequence[str]) -> StructType:
+        return self.zone.spark.read.parquet(*self.zone.addresses(paths), mergeSchema=True).schema
 
-    def _unlike(self, zone: LandingZone, files: Sequence[str], expected: set[str]) -> dict[str, str]:
+    def _unlike(self, paths: Sequence[str], schema: StructType) -> dict[str, str]:
         """Merge the files' footers in one Spark job, and halve the list only if the result is off."""
         try:
-            merged = _columns_of(zone.spark.read.parquet(*zone.addresses(files), mergeSchema=True).schema)
-            if merged == expected:
+            differing = _columns_of(self._merged_schema(paths)) ^ _columns_of(schema)
+            if not differing:
                 return {}
-            reason = f"differs in columns: {', '.join(sorted(merged ^ expected))}"
+            reason = f"differs in columns: {', '.join(sorted(differing))}"
         except (PySparkException, Py4JJavaError) as error:
             if not any(sign in str(error) for sign in CONTENT_ERRORS):
                 raise
             reason = "is no readable Parquet"
-        if len(files) == 1:
-            return {files[0]: reason}
-        middle = len(files) // 2
-        return self._unlike(zone, files[:middle], expected) | self._unlike(zone, files[middle:], expected)
+        if len(paths) == 1:
+            return {paths[0]: reason}
+        middle = len(paths) // 2
+        return self._unlike(paths[:middle], schema) | self._unlike(paths[middle:], schema)
 
-    def _with_blank_column(self, zone: LandingZone, files: Sequence[str], schema: StructType) -> list[str]:
+    def _with_blank_column(self, paths: Sequence[str], schema: StructType) -> list[str]:
         """A merged schema hides a column that only some files lack, but those read as all null in it."""
         counts = ", ".join(f"count({quoted(name)})" for name in schema.names)
         blank = F.expr(f"array_contains(array({counts}), 0) AS blank")
-        suspects = self.read(zone, files, schema).rows.groupBy("file_path").agg(blank).where("blank")
+        suspects = self.read(paths, schema).rows.groupBy("file_path").agg(blank).where("blank")
         return [suspect.file_path for suspect in suspects.collect()]
 
 
-@dataclass(frozen=True)
-class Csv:
-    separator: str = ","
-    ending = "csv"
+class CsvFiles(LandedFiles):
+    """A file's header must name all the target's columns; their order and extra columns do not matter."""
 
-    def lines(self, zone: LandingZone, files: Sequence[str]) -> CsvLines:
-        return CsvLines.from_scan(zone.lines(files), self.separator)
+    def infer_schema(self) -> StructType:
+        return infer_csv_schema(self.lines(self.paths))
 
-    def infer_schema(self, zone: LandingZone, files: Sequence[str]) -> StructType:
-        return infer_csv_schema(self.lines(zone, files))
+    def misfits(self, schema: StructType) -> dict[str, str]:
+        missing = F.array_except(F.lit(schema.names), "header").alias("missing")
+        lacking = self.lines(self.paths).headers.select("file_path", missing).where("size(missing) > 0")
+        return {path: f"lacks columns: {', '.join(names)}" for path, names in lacking.collect()}
 
-    def misfits(self, zone: LandingZone, files: Sequence[str], schema: StructType) -> dict[str, str]:
-        """The files whose header lacks a column of `schema`. Order and extra columns do not matter."""
-        headers = self.lines(zone, files).headers
-        compared = headers.select("file_path", F.array_except(F.lit(schema.names), "header").alias("missing"))
-        lacking = compared.where("size(missing) > 0").collect()
-        return {file: f"lacks columns: {', '.join(missing)}" for file, missing in lacking}
+    def read(self, paths: Sequence[str], schema: StructType) -> Content:
+        return _sorted_out(parse_csv(self.lines(paths), schema))
 
-    def read(self, zone: LandingZone, files: Sequence[str], schema: StructType) -> Content:
-        return _sorted_out(parse_csv(self.lines(zone, files), schema))
+    def lines(self, paths: Sequence[str]) -> CsvLines:
+        return CsvLines.from_scan(self.zone.lines(paths), self._first_lines, self.separator)
 
+    @cached_property
+    def _first_lines(self) -> DataFrame:
+        return written(first_lines(self.zone.lines(self.paths)))
 
-@dataclass(frozen=True)
-class JsonLines:
-    ending = "json"
-
-    def infer_schema(self, zone: LandingZone, files: Sequence[str]) -> StructType:
-        return infer_json_schema(zone.lines(files))
-
-    def misfits(self, zone: LandingZone, files: Sequence[str], schema: StructType) -> dict[str, str]:
-        """None: every line names its own keys, so lines are judged and not files."""
-        return {}
 
-    def read(self, zone: LandingZone, files: Sequence[str], schema: StructType) -> Content:
-        return _sorted_out(parse_json(zone.lines(files), schema))
+class JsonFiles(LandedFiles):
+    """One object per line. Every line names its own keys, so lines are judged and never whole files."""
 
+    def infer_schema(self) -> StructType:
+        return infer_json_schema(self.zone.lines(self.paths))
 
-FileFormat = Parquet | Csv | JsonLines
+    def read(self, paths: Sequence[str], schema: StructType) -> Content:
+        return _sorted_out(parse_json(self.zone.lines(paths), schema))
 
 
-def file_format(name: str, separator: str = ",") -> FileFormat:
-    formats = {known.ending: known for known in (Parquet(), Csv(separator), JsonLines())}
-    if name.lower() not in formats:
-        raise ValueError(f"cannot load {name!r} files; the formats are {', '.join(formats)}")
-    return formats[name.lower()]
+# The formats that can be loaded, by their file ending.
+FORMATS: dict[str, type[LandedFiles]] = {"parquet": ParquetFiles, "csv": CsvFiles, "json": JsonFiles}
 
 
 def _columns_of(schema: StructType) -> set[str]:

@@ -3,6 +3,7 @@
 import datetime as dt
 import uuid
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,12 @@ class LandingZone:
         self.spark = spark
         self.folder = Folder(spark, root)
 
+    @cached_property
     def file_path(self) -> Column:
         """For a scan of this zone, the relative path of each row's file, with Spark's URL encoding undone."""
         address, prefix = F.col("_metadata.file_path"), self.folder.uri_prefix()
         relative = F.substr(address, F.instr(address, prefix) + len(prefix))
-        return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+        return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_path")
 
     def addresses(self, file_paths: Sequence[str]) -> list[str]:
         """What to hand to a Spark reader for exactly these files."""
@@ -38,12 +40,12 @@ class LandingZone:
         if not self.folder.exists(subfolder):
             return empty_frame(self.spark, layout(file_path=STRING))
         reader = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*.{ending}")
-        return reader.load(self.addresses([subfolder])).select(self.file_path().alias("file_path"))
+        return reader.load(self.addresses([subfolder])).select(self.file_path)
 
     def lines(self, file_paths: Sequence[str]) -> DataFrame:
         """(file_path, block_start, line) for every line of the text files."""
         return self.spark.read.text(self.addresses(file_paths), recursiveFileLookup=True).select(
-            self.file_path().alias("file_path"), F.expr("_metadata.file_block_start AS block_start"), F.expr("value AS line")
+            self.file_path, F.expr("_metadata.file_block_start AS block_start"), F.expr("value AS line")
         )
 
     def bars(self, subfolder: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotbook.sources.storage import literal_path
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -36,6 +38,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet. The planner then knows their size and broadcasts them if it is small."""
+    path = fresh_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
 @functools.cache
 def _own_temporary_folder() -> tempfile.TemporaryDirectory:
     """Made on first use and removed when the process ends."""

@@ -31,23 +31,17 @@ class CsvLines:
         return cls(headers, lines.where("line_no > 1 AND line != ''").select("file_path", "line"), separator)
 
     @classmethod
-    def from_scan(cls, lines: DataFrame, separator: str = ",") -> "CsvLines":
-        """From a text scan (file_path, block_start, line), which delivers each block's lines in order.
+    def from_scan(cls, lines: DataFrame, first: DataFrame, separator: str = ",") -> "CsvLines":
+        """From a text scan (file_path, block_start, line) and the `first_lines` of its files.
 
         Two scans may be split differently, so the header is taken out by its text and not by its
         position, and later lines with the same text are put back.
         """
-        first_lines = (
-            lines.where("block_start = 0")
-            .selectExpr("file_path", "line", "monotonically_increasing_id() AS position")
-            .groupBy("file_path")
-            .agg(F.expr("min_by(line, position) AS first_line"))
-        )
-        beside = lookup(lines.where("line != ''"), first_lines, ["file_path"], "inner")
+        beside = lookup(lines.where("line != ''"), first, ["file_path"], "inner")
         copies = beside.where("line = first_line").groupBy("file_path", "block_start", "line").count()
         again = "explode(array_repeat(line, CAST(count AS INT) - IF(block_start = 0, 1, 0)))"
         records = beside.where("line != first_line").select("file_path", "line")
-        headers = first_lines.selectExpr("file_path", f"{csv_cells('first_line', separator)} AS header")
+        headers = first.selectExpr("file_path", f"{csv_cells('first_line', separator)} AS header")
         return cls(headers, records.union(copies.selectExpr("file_path", again)), separator)
 
     def cells(self) -> DataFrame:
@@ -67,6 +61,12 @@ class CsvLines:
         return self.picked(names).selectExpr("file_path", *columns)
 
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """(file_path, first_line) from a text scan, which delivers each block's lines in order."""
+    placed = lines.where("block_start = 0").selectExpr("*", "monotonically_increasing_id() AS position")
+    return placed.groupBy("file_path").agg(F.expr("min_by(line, position) AS first_line"))
+
+
 def parse_csv(lines: CsvLines, schema: StructType) -> DataFrame:
     """Each record as (file_path, row, bad_line). A line is bad if its cells do not match its header."""
     cells = {field.name: (f"picked[{index}]", field.dataType.simpleString()) for index, field in enumerate(schema)}

@@ -7,6 +7,7 @@ again; tables published in one call change together. A warehouse takes one writi
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
@@ -77,6 +78,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
+        self._publishing = threading.Lock()
 
     def relations(self) -> dict[str, Table | View]:
         """Everything that is published, by name."""
@@ -120,12 +122,13 @@ class Warehouse:
 
     def publish(self, *relations: Table | View) -> None:
         """Make the relations visible, all of them at once."""
-        number, catalog = self._catalog()
-        catalog.update({relation.name: relation for relation in relations})
-        entries = [{"kind": relation.kind, **vars(relation)} for relation in catalog.values()]
-        pending = f"_catalog/{uuid.uuid4().hex}.pending"
-        self.folder.write_text(pending, json.dumps(entries, default=StructType.jsonValue))
-        self.folder.rename(pending, f"_catalog/{number + 1:012d}.json")
+        with self._publishing:
+            number, catalog = self._catalog()
+            catalog.update({relation.name: relation for relation in relations})
+            entries = [{"kind": relation.kind, **vars(relation)} for relation in catalog.values()]
+            pending = f"_catalog/{uuid.uuid4().hex}.pending"
+            self.folder.write_text(pending, json.dumps(entries, default=StructType.jsonValue))
+            self.folder.rename(pending, f"_catalog/{number + 1:012d}.json")
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with the rows and return them as stored."""

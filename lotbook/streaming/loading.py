@@ -31,7 +31,7 @@ def load_landed_files(
     or by the batch loader, not by both.
     """
     bars = parquet_stream(zone, subfolder, BAR, files_per_batch)
-    rows = bars.select("*", zone.file_path().alias("metafile_name"), F.expr(f"{BATCH_TIME} AS metafile_modified"))
+    rows = bars.select("*", zone.file_path.alias("metafile_name"), F.expr(f"{BATCH_TIME} AS metafile_modified"))
 
     def append(batch: DataFrame, _batch_id: int) -> list[Table]:
         return [warehouse.draft(table, batch, onto=warehouse.table(table, RAW_PRICE))]

@@ -4,7 +4,7 @@ import pytest
 
 from lotbook.operators import exposure, fetching, quality
 from lotbook.operators.history import gain_loss_history, history_by_quarter
-from lotbook.operators.prices import flag_latest, latest_bars, price_marks
+from lotbook.operators.prices import latest_bars, price_marks, price_table
 from lotbook.operators.staging import stage_lots, stage_prices
 from lotbook.operators.tickers import company_profiles
 from lotbook.operators.valuation import value_lots
@@ -74,7 +74,7 @@ def test_rival_versions_of_one_load_are_ranked_by_file_and_then_by_value(spark):
 
 def test_each_ticker_has_one_latest_bar(raw_prices):
     expected = [("AAA", day("01-08")), ("BBB", day("01-03")), ("CSPX.AS", day("01-08"))]
-    assert rows(flag_latest(stage_prices(raw_prices)).where("is_latest_price"), "ticker", "date") == expected
+    assert rows(price_table(raw_prices).where("is_latest_price"), "ticker", "date") == expected
     assert rows(latest_bars(raw_prices), "ticker", "date") == expected
 
 
