@@ -24,9 +24,10 @@ def monthly_sketches(raw_lots: DataFrame) -> DataFrame:
 
 def activity_by_period(sketches: DataFrame) -> DataFrame:
     """Lots, holders and symbols per month, per year and overall."""
-    periods = sketches.selectExpr("*", "stack(2, 'month', month, 'year', trunc(month, 'year')) AS (level, period_start)")
+    levels = "stack(2, 'month', month, 'year', trunc(month, 'year')) AS (level, period_start)"
+    periods = sketches.selectExpr("*", levels).groupBy("level", "period_start").agg(*_estimates())
     overall = sketches.agg(F.expr("'total' AS level"), *_estimates())
-    return periods.groupBy("level", "period_start").agg(*_estimates()).unionByName(overall, allowMissingColumns=True)
+    return periods.unionByName(overall, allowMissingColumns=True)
 
 
 def activity_between(sketches: DataFrame, first: dt.date, last: dt.date) -> DataFrame:

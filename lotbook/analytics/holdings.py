@@ -64,7 +64,7 @@ def month_end_holdings(lots: DataFrame, closes: DataFrame, first_end: dt.date, l
     """What each account held of each ticker at each month end in a span, valued at the last close by then."""
     first_month = f"trunc(greatest(buy_date, {date_literal(first_end)}), 'month')"
     last_month = f"trunc(least(add_months(close_date, -1), {date_literal(last_end)}), 'month')"
-    held = lots.where(f"buy_date IS NOT NULL AND buy_price IS NOT NULL AND shares > 0 AND {first_month} <= {last_month}")
+    held = lots.dropna(subset=["buy_date", "buy_price"]).where(f"shares > 0 AND {first_month} <= {last_month}")
     positions = (
         held.selectExpr("*", f"explode(sequence({first_month}, {last_month}, INTERVAL 1 MONTH)) AS month")
         .groupBy(F.expr("last_day(month) AS month_end"), "holder", "account", "ticker")

@@ -62,7 +62,8 @@ class _Bars:
 
     def beside(self, figures: dict[str, np.ndarray]) -> pa.RecordBatch:
         """Ticker, date and the figures, with NaN as null."""
-        return pa.record_batch(self.keys | {name: pa.array(values, from_pandas=True) for name, values in figures.items()})
+        columns = {name: pa.array(values, from_pandas=True) for name, values in figures.items()}
+        return pa.record_batch(self.keys | columns)
 
 
 def _roll(batches: Batches) -> Batches:

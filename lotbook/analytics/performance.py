@@ -12,6 +12,7 @@ from lotbook.operators.joins import lookup
 from lotbook.operators.numbering import with_row_numbers
 from lotbook.operators.prices import TICKER_BY_DATE, bars_of, carried_closes
 from lotbook.operators.series import gathered_by_holder, held_series, unpacked
+from lotbook.sources.scratch import checkpoint
 
 # How many calendar days after a purchase the benchmark may be bought, to bridge weekends and holidays.
 ENTRY_GRACE_DAYS = 5
@@ -137,7 +138,7 @@ def benchmark_ranking(lot_values: DataFrame, prices: DataFrame, benchmark: str =
         F.expr("sum(cost_basis / entry * exit) AS benchmark_value"),
     )
     relative = holders.selectExpr("*", "try_divide(market_value, benchmark_value) AS relative_value")
-    return with_row_numbers(relative, "rank", [F.desc("relative_value"), "holder"])
+    return with_row_numbers(checkpoint(relative), "rank", [F.desc("relative_value"), "holder"])
 
 
 def gain_percentiles(history: DataFrame) -> DataFrame:

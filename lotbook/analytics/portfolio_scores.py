@@ -7,6 +7,7 @@ from lotbook.conventions import TRADING_DAYS_PER_YEAR
 from lotbook.functions.market import label_or_unclassified
 from lotbook.operators.joins import lookup
 from lotbook.operators.numbering import with_row_numbers
+from lotbook.sources.scratch import checkpoint
 
 MOST_PEER_GROUPS = 10
 SMALLEST_PEER_GROUP = 20
@@ -41,7 +42,8 @@ def portfolio_figures(holdings: DataFrame, losses: DataFrame, profiles: DataFram
         F.expr("try_divide(pow(sum(value), 2), sum(value * value)) AS effective_sectors"),
     )
     variance = "try_divide(aggregate(losses, 0D, (total, loss) -> total + loss * loss), size(losses))"
-    risks = losses.selectExpr("holder", f"nullif(sqrt({TRADING_DAYS_PER_YEAR} * {variance}), 0D) / market_value AS volatility")
+    swing = f"nullif(sqrt({TRADING_DAYS_PER_YEAR} * {variance}), 0D)"
+    risks = losses.selectExpr("holder", f"{swing} / market_value AS volatility")
     return holders.join(risks, "holder", "left")
 
 
@@ -50,7 +52,7 @@ def score_portfolios(figures: DataFrame) -> DataFrame:
 
     Peer groups are equally large, from 0 for the smallest portfolios. Equal figures get equal scores.
     """
-    by_size = with_row_numbers(figures, "place", ["market_value", "holder"])
+    by_size = with_row_numbers(checkpoint(figures), "place", ["market_value", "holder"])
     count = max(by_size.count(), 1)
     groups = min(max(count // SMALLEST_PEER_GROUP, 1), MOST_PEER_GROUPS)
     peers = by_size.selectExpr("* EXCEPT (place)", f"CAST((place - 1) * {groups} DIV {count} AS INT) AS peer_group")

@@ -83,7 +83,8 @@ def scenario_losses(lot_values: DataFrame, closes: DataFrame, benchmark: str = B
     totals = holdings.groupBy("holder").agg(F.expr("sum(market_value) AS market_value"))
     moved = "coalesce(moved, array())"
     padded = f"concat({moved}, array_repeat(0D, {scenarios.count()} - size({moved})))"
-    return totals.join(losses, "holder", "left").selectExpr("holder", "market_value", f"sort_array({padded}, false) AS losses")
+    holders = totals.join(losses, "holder", "left")
+    return holders.selectExpr("holder", "market_value", f"sort_array({padded}, false) AS losses")
 
 
 def value_at_risk(losses: DataFrame) -> DataFrame:

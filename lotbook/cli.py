@@ -2,7 +2,6 @@
 
 import argparse
 import datetime as dt
-import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -18,7 +17,7 @@ from lotbook.plans.daily import JOBS, run_jobs
 from lotbook.plans.ingest import ingest_prices
 from lotbook.plans.load import Target, load_files, load_overview
 from lotbook.plans.positions import SaveRefused, read_positions, save_positions
-from lotbook.queries import audits, companies, ingestion, learning, markets, models, portfolios, positions
+from lotbook.queries.index import QUERIES
 from lotbook.schemas import FETCH_CONFIG
 from lotbook.session import build_session
 from lotbook.sources.dataset import Dataset
@@ -31,13 +30,6 @@ from lotbook.streaming.loading import load_landed_files
 
 log = logging.getLogger(__name__)
 
-QUERIES = {
-    name: function
-    for module in (ingestion, models, positions, companies, audits, portfolios, markets, learning)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 # Every argument that some command takes.
 ARGUMENTS = {
     "name": dict(choices=QUERIES, metavar="name", help=", ".join(QUERIES)),

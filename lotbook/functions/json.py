@@ -4,6 +4,9 @@ from collections.abc import Mapping
 
 from lotbook.functions.parsing import cell_as, quoted, text_literal
 
+STRICT_OPTIONS = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"""
+
 # How a typed parse takes the types that it would otherwise read too leniently.
 CHECKED_AFTERWARDS = {"string": "variant", "date": "string", "timestamp": "string"}
 
@@ -14,9 +17,8 @@ def json_of_type(text: str, kind: str) -> str:
     Spark's parsers stop after the first value and ignore the rest, so the text is parsed inside an
     array in which just one more element must follow it.
     """
-    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
     layout = text_literal(f"parts ARRAY<{kind}>, fault STRING")
-    parsed = f"""from_json(concat('{{"parts":[', {text}, ',null]}}'), {layout}, {strict})"""
+    parsed = f"""from_json(concat('{{"parts":[', {text}, ',null]}}'), {layout}, {STRICT_OPTIONS})"""
     return _once(parsed, "it", "CASE WHEN it.fault IS NULL AND size(it.parts) = 2 THEN it.parts[0] END")
 
 

@@ -19,6 +19,8 @@ SIGNALS = {
     "volume": "log1p(traded_volume)",
 }
 
+IMPOSSIBLE = "least(open_price, high_price, low_price, close_price) <= 0 OR traded_volume < 0 OR high_price < low_price"
+
 # The least spread assumed of a signal, so that a ticker that never moves does not make every tick an error.
 SMALLEST_SPREAD = 0.002
 
@@ -35,9 +37,8 @@ def bar_signals(prices: DataFrame) -> DataFrame:
         f"ln(lead(close_price) OVER ({TICKER_BY_DATE})) AS after",
         f"{values} <=> lag({values}) OVER ({TICKER_BY_DATE}) AS is_repeat",
     )
-    impossible = "least(open_price, high_price, low_price, close_price) <= 0 OR traded_volume < 0 OR high_price < low_price"
     signals = (f"{measure} AS {name}" for name, measure in SIGNALS.items())
-    return surrounded.selectExpr("ticker", "date", *signals, "is_repeat", f"({impossible}) IS TRUE AS is_impossible")
+    return surrounded.selectExpr("ticker", "date", *signals, "is_repeat", f"({IMPOSSIBLE}) IS TRUE AS is_impossible")
 
 
 def fit_habits(signals: DataFrame) -> DataFrame:
@@ -51,8 +52,8 @@ def score_bars(signals: DataFrame, habits: DataFrame) -> DataFrame:
     spread = f"greatest((usual_{{0}}[2] - usual_{{0}}[0]) / 2, {SMALLEST_SPREAD}D)".format
     deviations = {name: f"abs({name} - usual_{name}[1]) / {spread(name)}" for name in SIGNALS}
     deviations["repeat"] = "IF(is_repeat, -2 * ln(greatest(repeat_rate, 1e-4)), 0D)"
-    choices = ", ".join(f"struct(coalesce({size}, 0D) AS deviation, '{name}' AS signal)" for name, size in deviations.items())
-    strayed = lookup(signals, habits, ["ticker"]).selectExpr("*", f"greatest({choices}) AS worst")
+    choices = (f"struct(coalesce({size}, 0D) AS deviation, '{name}' AS signal)" for name, size in deviations.items())
+    strayed = lookup(signals, habits, ["ticker"]).selectExpr("*", f"greatest({', '.join(choices)}) AS worst")
     return strayed.selectExpr(
         "ticker",
         "date",

@@ -102,7 +102,8 @@ def _sort_keys(pivot_sets: Sequence[np.ndarray], calendar: np.ndarray):
             for line_up, pivots in enumerate(pivot_sets):
                 closest = np.argsort(-returns @ pivots.T, axis=1)[:, :PIVOTS_IN_SORT_KEY]
                 sort_key = closest @ PIVOTS ** np.arange(closest.shape[1])[::-1]
-                yield pa.record_batch({"ticker": batch["ticker"], "line_up": np.full(len(batch), line_up), "sort_key": sort_key})
+                line_ups = np.full(len(batch), line_up)
+                yield pa.record_batch({"ticker": batch["ticker"], "line_up": line_ups, "sort_key": sort_key})
 
     return keys
 

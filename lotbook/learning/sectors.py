@@ -48,7 +48,8 @@ def predict_sectors(tickers: DataFrame, model: DataFrame) -> DataFrame:
     """
     names = ("move", "excess", "market")
     products = [F.expr(f"sum({a} * {b}) AS {a}_{b}") for place, a in enumerate(names) for b in names[place:]]
-    sums = unpacked(tickers, "date", "move").join(model, "date").groupBy("ticker", "sector").agg(F.expr("count(*) AS days"), *products)
+    shared_days = unpacked(tickers, "date", "move").join(model, "date")
+    sums = shared_days.groupBy("ticker", "sector").agg(F.expr("count(*) AS days"), *products)
     net = "({0}_{1} - try_divide({0}_market * {1}_market, market_market))".format
     fits = sums.selectExpr(
         "ticker",
@@ -61,7 +62,8 @@ def predict_sectors(tickers: DataFrame, model: DataFrame) -> DataFrame:
         .groupBy("ticker")
         .agg(F.expr("min(struct(-evidence, sector)).sector AS best_sector"), F.expr("1 / sum(odds) AS confidence"))
     )
-    largest = model.groupBy("sector").agg(F.expr("sum(tickers) AS size")).selectExpr("min(struct(-size, sector)).sector")
+    sizes = model.groupBy("sector").agg(F.expr("sum(tickers) AS size"))
+    largest = sizes.selectExpr("min(struct(-size, sector)).sector")
     return tickers.join(best, "ticker", "left").select(
         "ticker",
         "known_sector",

@@ -5,6 +5,7 @@ start asks for the ticker's whole past.
 """
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from lotbook.functions.dates import date_literal
 from lotbook.functions.market import provider_of
 from lotbook.operators.joins import Salting, lookup
-from lotbook.schemas import BAR, BAR_VALUES
+from lotbook.schemas import BAR_VALUES
 
 DEFAULT_PERIOD = "5d"
 PREVIEW_ROWS = 5
@@ -111,13 +112,24 @@ def requested_bars(bars: DataFrame, plan: DataFrame) -> DataFrame:
     return lookup(bars, windows, ["ticker"], "inner").where(covered).drop("windows")
 
 
-def batch_summaries(bars: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per run, how many tickers it names and how many bars, over which days, it would bring."""
-    days = bars.where("date IS NOT NULL").groupBy("ticker", "date").agg(F.expr("count(*) AS bars"))
-    per_request = (
-        _within_windows(requests, days, "left")
-        .groupBy("run_id", "ticker", "salt")
-        .agg(F.expr("sum(bars) AS bars"), F.expr("min(date) AS first_date"), F.expr("max(date) AS last_date"))
+@dataclass(frozen=True)
+class Outlook:
+    """What explicit runs would bring: one row of `summaries` each, and a few bars each as `previews`."""
+
+    summaries: DataFrame
+    previews: DataFrame
+
+
+def batch_outlook(bars: DataFrame, requests: DataFrame) -> Outlook:
+    """Count each run's tickers and bars without fetching them, and show one bar of each of its first days."""
+    days = (
+        bars.where("date IS NOT NULL")
+        .groupBy("ticker", "date")
+        .agg(F.expr("count(*) AS bars"), F.expr(f"max(struct({', '.join(BAR_VALUES)})) AS bar"))
+    )
+    covered = _within_windows(requests, days)
+    per_request = covered.groupBy("run_id", "ticker", "salt").agg(
+        F.expr("sum(bars) AS bars"), F.expr("min(date) AS first_date"), F.expr("max(date) AS last_date")
     )
     per_run = per_request.groupBy("run_id").agg(
         F.expr("count(*) AS ticker_count"),
@@ -125,20 +137,14 @@ def batch_summaries(bars: DataFrame, requests: DataFrame) -> DataFrame:
         F.expr("min(first_date) AS first_date"),
         F.expr("max(last_date) AS last_date"),
     )
-    return per_run.selectExpr("*", "bar_count > 0 AS passed")
-
-
-def batch_previews(bars: DataFrame, requests: DataFrame) -> DataFrame:
-    """The first few days that each run would bring, by ticker and date, one bar for each."""
-    days = bars.groupBy("ticker", "date").agg(F.expr(f"max(struct({', '.join(BAR_VALUES)})) AS bar"))
     place = "row_number() OVER (PARTITION BY run_id ORDER BY ticker, date) AS place"
-    placed = _within_windows(requests, days, "inner").selectExpr("run_id", place, "ticker", "date", "bar.*")
-    return placed.where(f"place <= {PREVIEW_ROWS}").select("run_id", "place", *BAR.names)
+    placed = covered.where("date IS NOT NULL").selectExpr("run_id", place, "ticker", "date", "bar.*")
+    return Outlook(per_run.selectExpr("*", "bar_count > 0 AS passed"), placed.where(f"place <= {PREVIEW_ROWS}"))
 
 
-def _within_windows(requests: DataFrame, days: DataFrame, how: str) -> DataFrame:
+def _within_windows(requests: DataFrame, days: DataFrame) -> DataFrame:
     """Pair each request with its ticker's days in its window; `days` has one row per ticker and date."""
     salting = Salting(requests, "ticker")
-    offered = salting.replicate(days).withColumnsRenamed({"ticker": "bar_ticker", "salt": "bar_salt"})
+    offered = salting.dealt(salting.replicate(days)).withColumnsRenamed({"ticker": "bar_ticker", "salt": "bar_salt"})
     covers = "ticker = bar_ticker AND salt = bar_salt AND date BETWEEN coalesce(window_start, date) AND window_end"
-    return salting.spread(requests, by="run_id").join(offered, F.expr(covers), how)
+    return salting.dealt(salting.spread(requests, by="run_id")).join(offered, F.expr(covers), "left")

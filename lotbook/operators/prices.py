@@ -72,4 +72,4 @@ def carried_closes(closes: DataFrame, first_day: dt.date, last_day: dt.date) ->
     covered = days_between(
         f"greatest(date, {date_literal(first_day)})", f"least(next_date - 1, {date_literal(last_day)})"
     )
-    return followed.selectExpr("ticker", "date AS price_date", "close", f"explode({covered}) AS day").withColumnRenamed("day", "date")
+    return followed.selectExpr("ticker", "date AS price_date", "close", f"explode({covered}) AS date")

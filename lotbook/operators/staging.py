@@ -33,6 +33,7 @@ FROM (SELECT ticker, date, max(struct({VERSION_ORDER})) AS bar
       GROUP BY ticker, date)
 """
 
+# Spark broadcasts the list behind NOT IN. It is kept by hand and does not grow with the data.
 STAGE_LOTS_SQL = f"""
 SELECT CAST(id AS BIGINT) AS id,
        CAST(holder AS STRING) AS holder,

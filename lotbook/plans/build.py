@@ -103,7 +103,7 @@ def build_models(
     skipped = (LOT_VALUES, LOT_HISTORY) if failures.get(PRICE_FACT) else ()
     if not skipped:
         side_by_side(warehouse.spark, build_history, build_values, *([] if blocking else [check_prices]))
-    attach(warehouse)
+    attach(warehouse, [RAW_PRICES, RAW_LOTS, *CONTROL_COLUMNS])
 
     report = BuildReport(failures, skipped, blocking)
     if not report.succeeded:

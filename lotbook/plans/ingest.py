@@ -12,8 +12,8 @@ from lotbook.operators import fetching
 from lotbook.operators.prices import price_marks
 from lotbook.operators.quality import batch_problems, missing_bar_columns
 from lotbook.operators.staging import stage_lots
-from lotbook.plans.load import PRICE_FILES, LoadReport, load_files
-from lotbook.relations import EXCLUSIONS, RAW_LOTS, RAW_PRICES
+from lotbook.plans.load import PRICE_FILES, LoadReport, Target, load_files
+from lotbook.relations import EXCLUSIONS, RAW_LOTS
 from lotbook.schemas import EXCLUSION, LOT, RAW_PRICE
 from lotbook.sources.frames import small_frame
 from lotbook.sources.landing import LandingZone
@@ -49,6 +49,7 @@ def ingest_prices(
     requests: DataFrame | None = None,
     full_refresh: bool = False,
     extra_tickers: Sequence[str] = (),
+    target: Target = PRICE_FILES,
 ) -> IngestReport:
     """Take bars from those the providers have `offered`, land them and load them into the raw table.
 
@@ -61,7 +62,7 @@ def ingest_prices(
     today = utc_wall_time(run_time).date()
     if requests is None:
         label, invalid_runs = "full" if full_refresh else "daily", None
-        plan = checkpoint(_held_ticker_plan(warehouse, today, full_refresh, extra_tickers))
+        plan = checkpoint(_held_ticker_plan(warehouse, target, today, full_refresh, extra_tickers))
     else:
         planned = checkpoint(fetching.request_plan(requests, today))
         label, plan, invalid_runs = "requested", fetching.valid_requests(planned), fetching.invalid_runs(planned)
@@ -78,15 +79,17 @@ def ingest_prices(
     if problems := batch_problems(batch, row_count):
         log.warning("nothing is landed: %s", "; ".join(problems))
     else:
-        landed_in = zone.land_bars(batch, PRICE_FILES.subfolder, run_time, label)
-        load = load_files(warehouse, zone, PRICE_FILES, run_time, full_refresh=full_refresh)
+        landed_in = zone.land_bars(batch, target.subfolder, run_time, label)
+        load = load_files(warehouse, zone, target, run_time, full_refresh=full_refresh)
     return IngestReport(tickers, invalid_runs, row_count, preview, problems, landed_in, load)
 
 
-def _held_ticker_plan(warehouse: Warehouse, today: dt.date, whole_past: bool, extra_tickers: Sequence[str]) -> DataFrame:
+def _held_ticker_plan(
+    warehouse: Warehouse, target: Target, today: dt.date, whole_past: bool, extra_tickers: Sequence[str]
+) -> DataFrame:
     lots = stage_lots(warehouse.read_or_empty(RAW_LOTS, LOT), warehouse.read_or_empty(EXCLUSIONS, EXCLUSION))
     extra = small_frame(warehouse.spark, zip(extra_tickers), "ticker string")
     tickers = fetching.held_tickers(lots.select("ticker").union(extra))
     if whole_past:
         return fetching.whole_past_plan(tickers, today)
-    return fetching.catch_up_plan(tickers, price_marks(warehouse.read_or_empty(RAW_PRICES, RAW_PRICE)), today)
+    return fetching.catch_up_plan(tickers, price_marks(warehouse.read_or_empty(target.table, RAW_PRICE)), today)

@@ -13,7 +13,7 @@ from lotbook.operators.quality import csv_file_checks
 from lotbook.plans.ingest import ingest_prices
 from lotbook.plans.load import CSV_PRICE_FILES
 from lotbook.queries.inputs import AS_OF, RUN_TIME, STARTING_TABLES, Inputs
-from lotbook.relations import RAW_PRICES
+from lotbook.relations import RAW_PRICES, UNREADABLE_REPLIES
 from lotbook.schemas import BAR, LINEAGE, LOT, RAW_PRICE
 from lotbook.sources import providers
 from lotbook.sources.text_files import CsvLines
@@ -58,15 +58,13 @@ def fetch_plan(spark: SparkSession, data_dir: str, today: dt.date = AS_OF) -> Da
 
 
 def fetch_batch_summary(spark: SparkSession, data_dir: str, today: dt.date = AS_OF) -> DataFrame:
-    """What each valid run would bring and whether that is anything; `fetch_batch_preview` shows samples."""
-    requests = fetching.valid_requests(fetch_plan(spark, data_dir, today))
-    return fetching.batch_summaries(Inputs(spark, data_dir).offered, requests)
+    """How many bars each valid run would bring, and so whether it would pass the not-empty check."""
+    return _outlook(spark, data_dir, today).summaries
 
 
 def fetch_batch_preview(spark: SparkSession, data_dir: str, today: dt.date = AS_OF) -> DataFrame:
     """Up to five of the bars that each valid run would bring."""
-    requests = fetching.valid_requests(fetch_plan(spark, data_dir, today))
-    return fetching.batch_previews(Inputs(spark, data_dir).offered, requests)
+    return _outlook(spark, data_dir, today).previews
 
 
 def wide_quotes_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +73,11 @@ def wide_quotes_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eod_payloads_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The end-of-day provider's JSON replies as bars; how many replies are unreadable is logged."""
-    replies = Inputs(spark, data_dir).read("eod_payloads")
-    if reasons := dict(providers.unreadable_replies(replies).groupBy("reason").count().collect()):
-        log.warning("replies that are no JSON array give no bars: %s", reasons)
+    """The end-of-day provider's JSON replies as bars. Unreadable replies are quarantined and reported."""
+    data = Inputs(spark, data_dir)
+    replies, warehouse = data.read("eod_payloads"), data.warehouse()
+    if count := warehouse.store(UNREADABLE_REPLIES, providers.unreadable_replies(replies)).count():
+        log.warning("%d replies are no JSON array; see %s in %s", count, UNREADABLE_REPLIES, warehouse.folder.root)
     return providers.eod_bars(replies)
 
 
@@ -105,5 +104,10 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_ledger(data.read("raw_prices"), data.read("load_ledger"), RAW_PRICES)
 
 
+def _outlook(spark: SparkSession, data_dir: str, today: dt.date) -> fetching.Outlook:
+    requests = fetching.valid_requests(fetch_plan(spark, data_dir, today))
+    return fetching.batch_outlook(Inputs(spark, data_dir).offered, requests)
+
+
 def _csv_lines(data: Inputs, subfolder: str) -> DataFrame:
     return data.read("landed_lines").where(f"startswith(file_path, '{subfolder}/') AND endswith(file_path, '.csv')")

@@ -72,8 +72,9 @@ class Inputs(Dataset):
         """A new warehouse in which the named tables start as their input tables, without a copy."""
         warehouse = Warehouse(self.spark, fresh_folder(self.spark, "warehouse"))
         sources = {name: STARTING_TABLES[name] for name in starting_with}
-        if sources:
-            warehouse.publish(*(warehouse.existing(name, self.path(table), INPUT_TABLES[table]) for name, table in sources.items()))
+        tables = [warehouse.existing(name, self.path(table), INPUT_TABLES[table]) for name, table in sources.items()]
+        if tables:
+            warehouse.publish(*tables)
         return warehouse
 
     def exclusion_csv(self) -> str:

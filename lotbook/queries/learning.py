@@ -11,6 +11,7 @@ from lotbook.analytics.risk import ticker_betas
 from lotbook.learning import bad_bars, clusters, factor, neighbours, risk_parity, sectors, volatility
 from lotbook.queries.inputs import Inputs
 from lotbook.sources.scratch import checkpoint
+from lotbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -52,9 +53,10 @@ def sector_imputation(spark: SparkSession, data_dir: str, hold_out_before: str =
     data = Inputs(spark, data_dir)
     tickers = checkpoint(sectors.labelled_moves(data.closes, data.profiles))
     trains = F.col("known_sector").isNotNull() & (F.col("ticker") >= hold_out_before)
-    model = data.warehouse().store("model.sector_moves", sectors.fit_sector_model(tickers.where(trains)))
+    warehouse = data.warehouse()
+    model = warehouse.store("model.sector_moves", sectors.fit_sector_model(tickers.where(trains)))
     predictions = checkpoint(sectors.predict_sectors(tickers.where(~trains), model))
-    log.info("sector model: %s", sectors.accuracy_report(predictions, tickers.where(trains)).first().asDict())
+    _report(warehouse, "model.sector_accuracy", sectors.accuracy_report(predictions, tickers.where(trains)))
     return predictions
 
 
@@ -63,9 +65,10 @@ def volatility_forecast(spark: SparkSession, data_dir: str, test_from: dt.date =
     data = Inputs(spark, data_dir)
     months = checkpoint(volatility.monthly_movements(data.closes))
     is_tested = F.col("month") >= test_from.replace(day=1)
-    model = data.warehouse().store("model.movement_blend", volatility.fit_movement_model(months.where(~is_tested)))
+    warehouse = data.warehouse()
+    model = warehouse.store("model.movement_blend", volatility.fit_movement_model(months.where(~is_tested)))
     forecasts = volatility.forecast_movements(months.where(is_tested), model)
-    log.info("movement model: %s", volatility.error_report(forecasts).first().asDict())
+    _report(warehouse, "model.movement_errors", volatility.error_report(forecasts))
     return forecasts
 
 
@@ -75,3 +78,8 @@ def bad_bar_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     signals = checkpoint(bad_bars.bar_signals(data.prices))
     habits = data.warehouse().store("model.ticker_habits", bad_bars.fit_habits(signals))
     return bad_bars.score_bars(signals, habits)
+
+
+def _report(warehouse: Warehouse, name: str, figures: DataFrame) -> None:
+    """Keep a model's one row of test figures beside it, and log them."""
+    log.info("%s: %s", name, warehouse.store(name, figures).first().asDict())

@@ -62,7 +62,9 @@ def position_gain_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.warehouse().store(LOT_VALUES, data.lot_values)
 
 
-def gain_loss_history(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, benchmark: str = BENCHMARK) -> DataFrame:
+def gain_loss_history(
+    spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, benchmark: str = BENCHMARK
+) -> DataFrame:
     """The stored history: each lot on every trading day it was held, beside the benchmark."""
     data = Inputs(spark, data_dir)
     prices = checkpoint(data.prices.select("ticker", "date", "open_price", "close_price"))
@@ -116,7 +118,9 @@ def build_models(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, ben
     return summary.select("relation", "kind", "row_count", "control_total", "rule_failures")
 
 
-def build_models_blocking(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, benchmark: str = BENCHMARK) -> DataFrame:
+def build_models_blocking(
+    spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, benchmark: str = BENCHMARK
+) -> DataFrame:
     """Build the models, skipping those that depend on a table that breaks a rule."""
     summary = _built(Inputs(spark, data_dir), as_of, benchmark, blocking=True)
     return summary.select("relation", "status", "row_count", "broken_rules")

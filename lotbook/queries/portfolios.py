@@ -103,5 +103,5 @@ def portfolio_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holder's open portfolio scored on return, risk and diversification among its peers."""
     data = Inputs(spark, data_dir)
     values = checkpoint(data.lot_values.where("is_open_position"))
-    figures = portfolio_figures(holdings.open_holdings(values), risk.scenario_losses(values, data.closes), data.profiles)
-    return score_portfolios(checkpoint(figures))
+    losses = risk.scenario_losses(values, data.closes)
+    return score_portfolios(portfolio_figures(holdings.open_holdings(values), losses, data.profiles))

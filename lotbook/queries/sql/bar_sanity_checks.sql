@@ -10,7 +10,8 @@ verdicts AS (
         if(high_price < low_price, 'high_below_low', NULL),
         if(close_price < low_price OR close_price > high_price, 'close_outside_range', NULL),
         if((c >= 5 * b AND c >= 5 * d) OR (b >= 5 * c AND d >= 5 * c), 'spike', NULL),
-        if(a + d > 0 AND (least(a, b) >= 1.8 * greatest(c, d) OR least(c, d) >= 1.8 * greatest(a, b)), 'level_shift', NULL)
+        if(a + d > 0 AND (least(a, b) >= 1.8 * greatest(c, d) OR least(c, d) >= 1.8 * greatest(a, b)),
+           'level_shift', NULL)
     ]) AS problem
     FROM ${stage_prices} LEFT JOIN neighbours USING (ticker, date)
     WHERE ticker IS NOT NULL AND date IS NOT NULL

@@ -10,6 +10,7 @@ compared AS (
                IF NOT list_contains(header, name)] AS missing
     FROM files
 )
-SELECT file_path, data_lines, data_lines > 0 AS not_empty, coalesce(array_to_string(missing, ', '), '') AS missing_columns,
+SELECT file_path, data_lines, data_lines > 0 AS not_empty,
+       coalesce(array_to_string(missing, ', '), '') AS missing_columns,
        data_lines > 0 AND len(missing) = 0 AS passed
 FROM compared

@@ -1,5 +1,6 @@
 WITH documents AS (
-    SELECT payload_id, json_extract_string(document, '$.fields[*]') AS fields, json_extract(document, '$.data[*]') AS entries
+    SELECT payload_id, json_extract_string(document, '$.fields[*]') AS fields,
+           json_extract(document, '$.data[*]') AS entries
     FROM (SELECT payload_id, if(json_valid(body), body, NULL) AS document FROM listing_payloads)
     WHERE json_type(document, '$.fields') = 'ARRAY'
 ),

@@ -1,4 +1,6 @@
-WITH ends AS (SELECT last_day(month) AS month_end FROM range(DATE '2023-01-01', DATE '2024-07-01', INTERVAL 1 MONTH) months(month)),
+WITH ends AS (
+    SELECT last_day(month) AS month_end FROM range(DATE '2023-01-01', DATE '2024-07-01', INTERVAL 1 MONTH) months(month)
+),
 held AS (
     SELECT month_end, holder, account, ticker, sum(shares) AS shares, sum(shares * buy_price) AS cost_basis
     FROM ${lots_with_ticker} JOIN ends ON buy_date <= month_end AND (close_date IS NULL OR close_date > month_end)

@@ -1,5 +1,6 @@
 WITH bars AS (
-    SELECT ticker, date, contains(ticker, '.AS') AS market, lag(date) OVER (PARTITION BY ticker ORDER BY date) AS earlier
+    SELECT ticker, date, contains(ticker, '.AS') AS market,
+           lag(date) OVER (PARTITION BY ticker ORDER BY date) AS earlier
     FROM ${stage_prices}
     WHERE ticker IS NOT NULL AND date IS NOT NULL
 )

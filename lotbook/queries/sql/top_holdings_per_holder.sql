@@ -1,5 +1,6 @@
 WITH holdings AS (
-    SELECT holder, ticker, count(*) AS lots, sum(shares) AS shares, sum(cost_basis) AS cost, sum(market_value) AS market_value
+    SELECT holder, ticker, count(*) AS lots, sum(shares) AS shares, sum(cost_basis) AS cost,
+           sum(market_value) AS market_value
     FROM ${position_gain_loss}
     WHERE is_open_position AND holder IS NOT NULL AND cost_basis IS NOT NULL AND shares > 0 AND last_price > 0
     GROUP BY holder, ticker

@@ -1,5 +1,6 @@
 WITH most_held AS (
-    SELECT ticker FROM ${lots_with_ticker} WHERE close_date IS NULL GROUP BY ticker ORDER BY count(*) DESC, ticker LIMIT 50
+    SELECT ticker
+    FROM ${lots_with_ticker} WHERE close_date IS NULL GROUP BY ticker ORDER BY count(*) DESC, ticker LIMIT 50
 ),
 returns AS (SELECT ticker, date, daily_return AS r FROM ${plausible_returns} JOIN most_held USING (ticker))
 SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS days,

@@ -28,7 +28,8 @@ def infer_csv_schema(lines: CsvLines) -> StructType:
         .agg(F.expr("count(*) AS files"), F.expr("min(struct(file_path, place)) AS first_seen"))
         .where(F.expr("2 * files") > lines.headers.selectExpr("count(*)").scalar())
     )
-    cells = lines.cells().where("size(cells) = size(header)").selectExpr("inline(arrays_zip(header, cells)) AS (name, value)")
+    whole_lines = lines.cells().where("size(cells) = size(header)")
+    cells = whole_lines.selectExpr("inline(arrays_zip(header, cells)) AS (name, value)")
     fits = _fit_counts(cells, "value != ''", cell_as, NARROWEST_FIRST)
     return _schema_of(common.join(fits, "name", "left").orderBy("first_seen"), NARROWEST_FIRST)
 

@@ -1,6 +1,7 @@
 """The landing zone: a folder tree in which batches of rows wait as files until they are loaded."""
 
 import datetime as dt
+import posixpath
 import uuid
 from collections.abc import Sequence
 from functools import cached_property
@@ -63,7 +64,7 @@ class LandingZone:
         just as if the batch were one file; the source partition spreads copies of a single bar.
         """
         moment = utc_wall_time(run_time).replace(tzinfo=dt.UTC)
-        batch = f"{subfolder}/{moment:year=%Y/month=%m/day=%d}/{int(moment.timestamp())}-{label}"
+        batch = posixpath.join(subfolder, f"{moment:year=%Y/month=%m/day=%d}", f"{int(moment.timestamp())}-{label}")
         if not self.folder.exists(batch):
             unfinished = f"_incoming/{uuid.uuid4().hex}"
             ordered = bars.selectExpr(*BAR.names, "spark_partition_id() AS source").orderBy(*BAR.names, "source")

@@ -1,38 +1,43 @@
 """SQL access to a warehouse: its relations under `layer.name` in Spark's own catalog."""
 
 import re
-from collections import defaultdict
-from collections.abc import Mapping
+import threading
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotbook.functions.parsing import quoted
+from lotbook.functions.parsing import quoted, text_literal
 from lotbook.sources.storage import literal_path
 from lotbook.sources.warehouse import Table, View, Warehouse
 
 OWN_ENTRY = "Points into a lotbook warehouse"
 
+# The names are shared by the whole session, so threads take turns at pointing and resolving them.
+_NAMES = threading.RLock()
+
 
 def run_sql(warehouse: Warehouse, text: str, parameters: Mapping | list | None = None) -> DataFrame:
     """Answer any SQL over the published relations; `parameters` fill its `:name` or `?` markers."""
-    attach(warehouse)
-    return warehouse.spark.sql(text, args=parameters)
+    with _NAMES:
+        attach(warehouse, warehouse.relations())
+        return warehouse.spark.sql(text, args=parameters)
 
 
-def attach(warehouse: Warehouse) -> None:
-    """Create the missing layers as databases and point `layer.name` at each published relation."""
+def attach(warehouse: Warehouse, names: Collection[str]) -> None:
+    """Create the missing layers as databases and point each `layer.name` at its published relation, if any."""
     spark = warehouse.spark
-    relations = warehouse.relations().values()
-    for layer in {relation.name.split(".")[0] for relation in relations}:
-        statement = f"CREATE DATABASE IF NOT EXISTS {quoted(layer)} LOCATION {{location}}"
-        spark.sql(statement, location=warehouse.folder.path(layer))
-    for relation in sorted(relations, key=lambda relation: isinstance(relation, View)):
-        _forget_own_entry(spark, _sql_name(relation.name))
-        if isinstance(relation, View):
-            inputs = {alias: _sql_name(name) for alias, name in relation.inputs.items()}
-            _create_view(spark, relation.name, relation.sql.format(**inputs))
-        else:
-            _create_table(warehouse, relation)
+    relations = [relation for name, relation in warehouse.relations().items() if name in names]
+    with _NAMES:
+        for layer in {relation.name.split(".")[0] for relation in relations}:
+            location = text_literal(warehouse.folder.path(layer))
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(layer)} LOCATION {location}")
+        for relation in sorted(relations, key=lambda relation: isinstance(relation, View)):
+            _forget_own_entry(spark, _sql_name(relation.name))
+            if isinstance(relation, View):
+                inputs = {alias: _sql_name(name) for alias, name in relation.inputs.items()}
+                _create_view(spark, relation.name, relation.sql.format(**inputs))
+            else:
+                _create_table(warehouse, relation)
 
 
 def _create_table(warehouse: Warehouse, table: Table) -> None:

@@ -14,7 +14,8 @@ class Folder:
     """A root folder whose contents are named by relative paths. It never deletes or overwrites."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark.sparkContext._jvm
+        self._new_path = self._jvm.org.apache.hadoop.fs.Path
         given = self._new_path(str(root))
         self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._files.makeQualified(given)
@@ -46,7 +47,7 @@ class Folder:
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lotbook.operators.joins import union_all
 from lotbook.plans.load import PRICE_FILES
+from lotbook.relations import UNREADABLE_REPLIES
 from lotbook.schemas import BAR, RAW_PRICE
 from lotbook.sources.landing import LandingZone
 from lotbook.sources.providers import eod_bars, unreadable_replies
@@ -12,8 +13,6 @@ from lotbook.sources.scratch import checkpoint
 from lotbook.sources.warehouse import Table, Warehouse
 from lotbook.streaming.runner import parquet_stream, run_stream
 
-UNREADABLE_REPLIES = "quarantine.eod_replies"
-
 # In a stream this is the time of the batch, which Spark records and keeps when it replays one.
 BATCH_TIME = "convert_timezone('UTC', localtimestamp())"
 

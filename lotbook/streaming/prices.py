@@ -33,8 +33,8 @@ def monitor_loads(warehouse: Warehouse, raw_rows: DataFrame) -> DataFrame:
 
     The figures are accumulated per day and file, so a file that spans batches still counts once.
     """
-    totals = [F.expr(f"sum({name}) AS {name}") for name in ("row_count", "null_open_rows", "late_rows")]
-    newest = F.expr("max(newest_bar_date) AS newest_bar_date")
+    row_count, *others = [F.expr(f"sum({name}) AS {name}") for name in ("row_count", "null_open_rows", "late_rows")]
+    others.append(F.expr("max(newest_bar_date) AS newest_bar_date"))
 
     def accumulate(batch: DataFrame, _batch_id: int) -> list[Table]:
         arrived = batch.selectExpr(
@@ -46,8 +46,8 @@ def monitor_loads(warehouse: Warehouse, raw_rows: DataFrame) -> DataFrame:
             "date AS newest_bar_date",
         )
         so_far = warehouse.read_or_empty(FILE_LOADS, arrived.schema).unionByName(arrived)
-        files = warehouse.draft(FILE_LOADS, so_far.groupBy("load_day", "metafile_name").agg(*totals, newest))
-        days = warehouse.read(files).groupBy("load_day").agg(totals[0], F.expr("count(*) AS files"), *totals[1:], newest)
+        files = warehouse.draft(FILE_LOADS, so_far.groupBy("load_day", "metafile_name").agg(row_count, *others))
+        days = warehouse.read(files).groupBy("load_day").agg(row_count, F.expr("count(*) AS files"), *others)
         return [warehouse.draft(DAILY_LOADS, days), files]
 
     return run_stream(raw_rows, warehouse, DAILY_LOADS, accumulate)

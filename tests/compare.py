@@ -37,7 +37,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:
         wrong = np.flatnonzero(~_equal(actual[name], expected[name]))
-        assert not len(wrong), (name, len(wrong), actual.take(wrong[:1]).to_pylist(), expected.take(wrong[:1]).to_pylist())
+        assert not len(wrong), (name, len(wrong), [table.take(wrong[:1]).to_pylist() for table in (actual, expected)])
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

@@ -29,7 +29,7 @@ def day(text: str | None) -> dt.date | None:
 
 
 def bar(ticker, date, open=10.0, close=10.0, **others) -> dict:
-    return {"ticker": ticker, "date": day(date), "open": open, "high": 99.0, "low": 1.0, "close": close, "volume": 100} | others
+    return dict(zip(BAR.names, (ticker, day(date), open, 99.0, 1.0, close, 100))) | others
 
 
 def loaded(ticker, date, open=10.0, close=10.0, load=1, **others) -> dict:
@@ -116,15 +116,16 @@ class _Awkward:
 
     def bar(self, ticker, date) -> dict:
         prices = {name: 8.0 if ticker == "FLAT" else self.price() for name in ("open", "high", "low", "close")}
-        return {"ticker": ticker, "date": date, **prices, "volume": self.sometimes(self.pick([100, 2**40]), None, 0, -5)}
+        volume = self.sometimes(self.pick([100, 2**40]), None, 0, -5)
+        return {"ticker": ticker, "date": date, **prices, "volume": volume}
 
     def any_bar(self) -> dict:
         return self.bar(self.pick(self.SYMBOLS), self.date())
 
     def raw_prices(self) -> list[dict]:
-        load_times = [dt.datetime(2023, 12, 31, 23, 59), dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)]
+        loads = [dt.datetime(2023, 12, 31, 23, 59), dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)]
         versions = [
-            self.bar(ticker, date) | {"metafile_name": self.pick(self.FILES), "metafile_modified": self.pick(load_times)}
+            self.bar(ticker, date) | {"metafile_name": self.pick(self.FILES), "metafile_modified": self.pick(loads)}
             for ticker in self.TICKERS
             for date in [*self.DAYS, None]
             for _ in range(self.pick([0, 1, 1, 1, 1, 1, 2, 3]))
@@ -150,7 +151,7 @@ class _Awkward:
 
     def json_record(self) -> dict:
         record = {**self.any_bar(), "adjusted_close": self.price(10), "date": str(self.date()), "note": {"a": [1]}}
-        odd = (None, "12", "2024-02-30", True, [1], 2.5)
+        odd = (None, "12", "NaN", "", "2024-02-30", True, [1], 2.5)
         return {key: self.sometimes(value, *odd) for key, value in record.items() if value == value}
 
     def csv_line(self, record: dict, header: list[str]) -> str:
@@ -164,9 +165,12 @@ class _Awkward:
         for place, header in enumerate(headers):
             records = (json.dumps(self.json_record()) for _ in range(40))
             columns = self.random.sample(LOT.names, 10 - place % 2)
-            files[f"csv_prices/{place} x.csv"] = [",".join(header), *(self.csv_line(self.any_bar(), header) for _ in range(60))]
-            files[f"json_prices/{place} x.json"] = [self.sometimes(text, "", text[:-1], text * 2, "[]", "7") for text in records]
-            files[f"positions/{place}.csv"] = [",".join(columns), *(self.csv_line(self.lot(5), columns) for _ in range(60))]
+            bars = (self.csv_line(self.any_bar(), header) for _ in range(60))
+            objects = (self.sometimes(text, "", text[:-1], text * 2, "[]", "7") for text in records)
+            lots = (self.csv_line(self.lot(5), columns) for _ in range(60))
+            files[f"csv_prices/{place} x.csv"] = [",".join(header), *bars]
+            files[f"json_prices/{place} x.json"] = list(objects)
+            files[f"positions/{place}.csv"] = [",".join(columns), *lots]
         return [
             {"file_path": path, "line_no": line_no, "line": line}
             for path, lines in files.items()
@@ -181,7 +185,8 @@ class _Awkward:
     def eod_reply(self, reply_id: int) -> dict:
         body = json.dumps([self.sometimes(self.json_record(), None, 3, "{}", []) for _ in range(self.pick([1, 1, 9]))])
         broken = (None, "", "[]", body[:-1], f"{body} trailing", f"{body}]", "<html>", '{"error": "quota"}', "null")
-        return {"reply_id": reply_id, "ticker": self.pick([BENCHMARK, "X.ASX", "AAA"]), "body": self.pick([body] * 12 + [*broken])}
+        ticker = self.pick([BENCHMARK, "X.ASX", "AAA"])
+        return {"reply_id": reply_id, "ticker": ticker, "body": self.pick([body] * 12 + [*broken])}
 
     def listing(self) -> str | None:
         fields = self.random.sample(["cik", "name", "ticker", "exchange", "tier"], self.pick([4, 5, 5]))
@@ -193,7 +198,8 @@ class _Awkward:
     def profile(self, ticker: str) -> dict:
         caps = [None, NAN, -1.0, 250e6, 250e6 - 1, 2e9, 10e9, 200e9]
         labels = {name: self.pick(["Power", "Food", "", None]) for name in ("sector", "industry")}
-        return {"ticker": ticker, "fast_market_cap": self.pick([None, *caps]), "info_market_cap": self.pick(caps)} | labels
+        sizes = {"fast_market_cap": self.pick([None, *caps]), "info_market_cap": self.pick(caps)}
+        return {"ticker": ticker} | sizes | labels
 
     def settings(self, run_id: int) -> dict:
         return {

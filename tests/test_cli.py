@@ -24,7 +24,8 @@ def test_from_typed_lots_to_an_answer_in_sql(spark, data_dirs, stored_in, landin
     assert main(["build", *stored_in, *exclusions, "--incremental"]) == 0
 
     question = "SELECT DISTINCT ticker FROM entity.price_fact WHERE date > :since"
-    assert main(["sql", question, *stored_in, "--parameter", "since", "2024-01-01", "--out", str(tmp_path / "answer")]) == 0
+    options = ["--parameter", "since", "2024-01-01", "--out", str(tmp_path / "answer")]
+    assert main(["sql", question, *stored_in, *options]) == 0
     assert rows(spark.read.parquet(str(tmp_path / "answer"))) == [("AAB",), ("ZED",)]
     assert main(["dashboard", *stored_in]) == 0 and "$10" in capsys.readouterr().out
     assert main(["unused", *stored_in]) == 0 and "position_gain_loss" in capsys.readouterr().out

@@ -125,7 +125,8 @@ def test_a_stopped_build_leaves_only_whole_tables(stocked, exclusions):
 def test_a_save_numbers_stamps_and_deletes(spark, warehouse):
     warehouse.store(RAW_LOTS, frame(spark, [lot(1), lot(2), lot(3), lot(9)], LOT))
     edit = edit_of(spark, lot(None, sym="FIRST"), lot(2, shares=7), lot(1, sale_price=NAN), lot(None, sym="SECOND"))
-    saved = [(row.id, row.sym, row.last_edited.astimezone(dt.UTC)) for row in save_positions(warehouse, edit, NOW).collect()]
+    listed = save_positions(warehouse, edit, NOW).collect()
+    saved = [(row.id, row.sym, row.last_edited.astimezone(dt.UTC)) for row in listed]
     assert saved == [(1, "AAA", EDITED), (2, "AAA", NOW), (3, "FIRST", NOW), (4, "SECOND", NOW)]
     before = rows(read_positions(warehouse))
     assert rows(save_positions(warehouse, read_positions(warehouse).selectExpr("id AS row_no", "*"), LATER)) == before

@@ -9,9 +9,9 @@ import pytest
 
 from lotbook.analytics import activity, cash_flows
 from lotbook.analytics.portfolio_scores import CRITERIA
-from lotbook.cli import QUERIES
 from lotbook.learning import bad_bars, clusters, factor, neighbours, sectors, volatility
 from lotbook.learning.risk_parity import RISK_FLOOR, equal_risk_weights
+from lotbook.queries.index import QUERIES
 from lotbook.queries.sql import statements
 from lotbook.schemas import LOT
 from lotbook.sources.frames import small_frame
@@ -73,7 +73,8 @@ def test_rates_at_the_edges(spark):
     start = dt.date(2023, 1, 1)
     cases = {"at the top": (1100, 365), "beyond": (5000, 365), "centuries": (100, 200_000), "wiped out": (0, 365)}
     lots = [(name, 100, value, start, start + dt.timedelta(days=days)) for name, (value, days) in cases.items()]
-    values = small_frame(spark, lots, "holder string, cost_basis double, market_value double, buy_date date, last_date date")
+    columns = "holder string, cost_basis double, market_value double, buy_date date, last_date date"
+    values = small_frame(spark, lots, columns)
     rates = [rate for _, rate in rows(cash_flows.money_weighted_returns(values), "holder", "rate")]
     assert rates == [pytest.approx(10), None, pytest.approx(0), None]
 
@@ -176,7 +177,8 @@ def test_clusters_are_near_the_best_of_many_runs_and_ordered_by_volatility(spark
 def test_few_or_crowded_points_get_a_cluster_each_however_they_are_partitioned(spark, volatilities, expected):
     points = [(str(place), 1.0, value) for place, value in enumerate(volatilities)]
     for arrangement in (points, points[::-1]):
-        fitted = clusters.fit_risk_profiles(small_frame(spark, arrangement, "ticker string, beta double, volatility double"))
+        betas = small_frame(spark, arrangement, "ticker string, beta double, volatility double")
+        fitted = clusters.fit_risk_profiles(betas)
         assert [cluster for _, cluster in rows(fitted.members, "ticker", "cluster")] == expected
 
 
@@ -189,7 +191,8 @@ def test_held_out_sectors_beat_the_commonest_guess(spark, data_dirs):
 
 def test_sectors_are_judged_from_prices_alone(spark):
     labels = [(f"T{n:04}", "misleading" if n < 8 else f"group {n % 4}") for n in range(40)]
-    tickers = sectors.labelled_moves(closes_of(spark, market(40, 150)), small_frame(spark, labels, "ticker string, sector string"))
+    profiles = small_frame(spark, labels, "ticker string, sector string")
+    tickers = sectors.labelled_moves(closes_of(spark, market(40, 150)), profiles)
     tested, training = tickers.where("ticker < 'T0008'"), tickers.where("ticker >= 'T0008'")
     predicted = sectors.predict_sectors(tested, sectors.fit_sector_model(training))
     assert rows(predicted, "ticker", "predicted_sector") == [(f"T{n:04}", f"group {n % 4}") for n in range(8)]
@@ -209,7 +212,8 @@ def test_forecasts_cover_the_later_months_and_beat_repeating_the_last(spark, dat
     found = result(spark, "volatility_forecast", data_dir).sort_values(["ticker", "month"])
     assert list(found.drop(columns="forecast").itertuples(index=False, name=None)) == expected
     assert np.isfinite(found.forecast).all() and (found.forecast >= 0).all()
-    assert len(found) < 200 or (found.forecast - found.actual).abs().mean() < (found.previous - found.actual).abs().mean()
+    errors = found[["forecast", "previous"]].sub(found.actual, axis=0).abs().mean()
+    assert len(found) < 200 or errors.forecast < errors.previous
 
 
 def test_a_forecast_ignores_its_own_and_later_months(spark):

@@ -65,7 +65,8 @@ def test_a_full_refresh_reloads_recorded_files_and_leaves_other_targets(warehous
     land(landing, "a.parquet", "NEW")
     load_files(warehouse, zone, PRICE_FILES, LATER, full_refresh=True)
     assert rows(warehouse.read(RAW_PRICES), "ticker") == [("NEW",)]
-    assert rows(warehouse.read(LOAD_LEDGER), "target_schema", "metafile_modified") == [("raw", SECOND), ("trial", FIRST)]
+    entries = rows(warehouse.read(LOAD_LEDGER), "target_schema", "metafile_modified")
+    assert entries == [("raw", SECOND), ("trial", FIRST)]
     assert not load_files(warehouse, zone, PRICE_FILES, LATER).loaded
 
 
@@ -127,7 +128,8 @@ def test_a_csv_file_that_is_split_over_tasks_keeps_its_header(warehouse, zone, l
 def test_json_values_must_have_their_own_type(warehouse, zone, landing):
     # The broken lines are made up for the test.
     bad = ['{"ticker": 5}', '{"close": "5"}', '{"volume": 1.5}', '{"date": "2024-1-2"}', '{"open": 1', "{} {}", "[{}]"]
-    write_lines(landing / "json_prices/a.json", '{"volume": 5, "Close": 1, "extra": [1], "ticker": "A"}', "", "{}", *bad)
+    good = ['{"volume": 5, "Close": 1, "extra": [1], "ticker": "A"}', "{}"]
+    write_lines(landing / "json_prices/a.json", *good, "", *bad)
     load_files(warehouse, zone, JSON_PRICE_FILES, NOW)
     assert rows(warehouse.read(JSON_PRICE_FILES.table), "ticker", "close", "volume") == [("A", None, 5), (None,) * 3]
     assert rows(warehouse.read(JSON_PRICE_FILES.quarantine), "line") == list(zip(sorted(bad)))

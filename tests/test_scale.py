@@ -6,11 +6,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from lotbook.cli import QUERIES
 from lotbook.operators.history import gain_loss_history, history_by_quarter
 from lotbook.operators.joins import ROWS_PER_SALT, Salting, lookup
 from lotbook.operators.numbering import with_row_numbers
 from lotbook.operators.staging import stage_lots, stage_prices
+from lotbook.queries.index import QUERIES
 from lotbook.schemas import EXCLUSION, LOT, RAW_PRICE
 from lotbook.sources.frames import small_frame
 from tests.samples import frame, loaded, lot, rows
@@ -79,7 +79,14 @@ def test_row_numbers_equal_a_sorted_list_and_use_many_tasks(spark, set_conf):
 
 @pytest.mark.parametrize(
     "name",
-    ["stage_prices", "lot_weights", "fetch_batch_summary", "symbol_typo_matches", "time_weighted_returns", "price_gaps"],
+    [
+        "stage_prices",
+        "lot_weights",
+        "fetch_batch_summary",
+        "symbol_typo_matches",
+        "time_weighted_returns",
+        "price_gaps",
+    ],
 )
 def test_core_plans_stay_in_the_jvm_and_join_on_keys(spark, data_dirs, capsys, name):
     plan = plan_of(QUERIES[name](spark, data_dirs["realistic"]), capsys)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lotbook.cli import QUERIES
+from lotbook.queries.index import QUERIES
 from lotbook.queries.sql import statements
 from tests.compare import assert_same_rows, run_duckdb
 

@@ -48,7 +48,8 @@ def test_landed_files_are_appended_once_even_if_they_are_old(warehouse, zone, la
 
 
 def test_a_correction_wins_and_an_older_version_does_not(warehouse, arrive):
-    keep_current_bars(warehouse, arrive(loaded("A", "01-02", close=1, load=2), loaded("A", "05-02"), loaded(None, None)))
+    first = [loaded("A", "01-02", close=1, load=2), loaded("A", "05-02"), loaded(None, None)]
+    keep_current_bars(warehouse, arrive(*first))
     arrive(loaded("A", "01-02", close=2, load=1), loaded(None, None, close=3, load=2))
     current = keep_current_bars(warehouse, arrive(loaded("A", "05-02", open=None, load=3)))
     assert rows(current, "date", "close") == [(day("01-02"), 1), (day("05-02"), 10), (None, 3)]
@@ -71,7 +72,8 @@ def test_a_batch_replayed_after_it_was_published_counts_once(warehouse, arrive,
 def test_a_late_correction_of_an_older_day_does_not_revalue_a_lot(warehouse, arrive, lots):
     values = keep_lot_values(warehouse, arrive(loaded("AAA", "01-04", close=12)), lots)
     assert rows(values, "id", "gain_loss") == [(1, 2), (2, None)]
-    values = keep_lot_values(warehouse, arrive(loaded("AAA", "01-03", close=50, load=9), loaded("BBB", None, close=7)), lots)
+    late = [loaded("AAA", "01-03", close=50, load=9), loaded("BBB", None, close=7)]
+    values = keep_lot_values(warehouse, arrive(*late), lots)
     assert rows(values, "id", "last_date", "gain_loss") == [(1, day("01-04"), 2), (2, None, -3)]
 
 
@@ -87,7 +89,7 @@ def test_an_alert_moves_to_an_earlier_breach_and_is_never_withdrawn(warehouse, a
 def test_replies_land_or_are_quarantined_once_across_a_stop(warehouse, zone, arrive):
     # Both replies, the cut one too, are made up for the test.
     body = json.dumps([{"date": "2024-01-02", "close": 12, "adjusted_close": 6}])
-    replies = [{"reply_id": place, "ticker": "A.AS", "body": text} for place, text in enumerate([body, body[:-1], "[]"])]
+    replies = [{"reply_id": n, "ticker": "A.AS", "body": text} for n, text in enumerate([body, body[:-1], "[]"])]
     with stopped_at(warehouse, "publish"):
         land_eod_replies(warehouse, zone, arrive(*replies, schema=EOD_REPLY))
     quarantine = land_eod_replies(warehouse, zone, arrive(replies[0], schema=EOD_REPLY))

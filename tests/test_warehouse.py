@@ -28,7 +28,8 @@ def test_one_partition_can_be_read_and_replaced_alone(spark, warehouse):
     warehouse.store("one.a", partitioned(spark.range(6), "nullif(id % 3, 0)"))
     stored = warehouse.table("one.a")
     assert rows(warehouse.read(stored.only([None]))) == [(0,), (3,)]
-    warehouse.publish(warehouse.draft("one.a", partitioned(spark.range(7, 8), "id % 3"), onto=stored.without([1, None])))
+    replacement = partitioned(spark.range(7, 8), "id % 3")
+    warehouse.publish(warehouse.draft("one.a", replacement, onto=stored.without([1, None])))
     assert rows(warehouse.read("one.a")) == [(2,), (5,), (7,)]
 
 
@@ -49,11 +50,13 @@ def test_an_unknown_table_is_an_error_unless_a_schema_is_given(warehouse):
 def test_sql_reaches_tables_and_views_by_layer_and_follows_changes(spark, warehouse, tmp_path, file, kind):
     write_parquet(tmp_path / file, [bar("OLD", "01-02")])
     older = warehouse.existing("one.bars", str(tmp_path / file), BAR)
-    view = View("two.tickers", "SELECT ticker FROM {a} UNION ALL SELECT ticker FROM {b}", {"a": "one.bars", "b": "one.none"})
+    both = "SELECT ticker FROM {a} UNION ALL SELECT ticker FROM {b}"
+    view = View("two.tickers", both, {"a": "one.bars", "b": "one.none"})
     warehouse.publish(older, Table("one.none", BAR), view)
     question = "SELECT * FROM two.tickers WHERE ticker != :unwanted"
     assert rows(run_sql(warehouse, question, {"unwanted": "'"})) == [("OLD",)]
-    warehouse.publish(warehouse.draft("one.bars", frame(spark, [bar("NEW", "01-03"), bar("'", "01-03")], BAR), onto=older))
+    added = frame(spark, [bar("NEW", "01-03"), bar("'", "01-03")], BAR)
+    warehouse.publish(warehouse.draft("one.bars", added, onto=older))
     assert rows(run_sql(warehouse, question, {"unwanted": "'"})) == [("NEW",), ("OLD",)]
     assert [spark.catalog.getTable(name).tableType for name in ("one.bars", "two.tickers")] == [kind, "VIEW"]
 
@@ -68,9 +71,9 @@ def test_sql_access_never_replaces_someone_elses_table(spark, warehouse):
 
 
 def test_the_exclusion_list_survives_its_csv_file(spark, tmp_path):
-    symbols = sorted(["", " PAD ", "A,B", 'Q"Q', "two\nlines", "back\\slash", "#1", "TWICE", "TWICE", "delisted_tickers"])
+    symbols = ["", " PAD ", "A,B", 'Q"Q', "two\nlines", "back\\slash", "#1", "TWICE", "TWICE", "delisted_tickers"]
     write_exclusions(small_frame(spark, zip(symbols), EXCLUSION), str(tmp_path / "list"))
-    assert rows(read_exclusions(spark, str(tmp_path / "list"))) == list(zip(symbols))
+    assert rows(read_exclusions(spark, str(tmp_path / "list"))) == sorted(zip(symbols))
 
 
 def test_working_space_is_in_the_folder_that_the_session_names(spark):
