@@ -16,10 +16,14 @@ def daily_returns(closes: DataFrame) -> DataFrame:
 
 
 def resampled_bars(prices: DataFrame) -> DataFrame:
-    """Weekly and monthly bars. The close is that of the period's last bar that has one."""
+    """Weekly and monthly bars. The close is that of the period's last bar that has one.
+
+    A ticker's days are gathered first, so each is shuffled once and not once per grain.
+    """
     periods = "stack(2, 'week', date - weekday(date), 'month', trunc(date, 'month')) AS (grain, period_start)"
     return (
         dated_bars(prices)
+        .repartition("ticker")
         .selectExpr("*", periods)
         .groupBy("ticker", "grain", "period_start")
         .agg(

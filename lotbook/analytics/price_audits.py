@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lotbook.functions.dates import date_literal
 from lotbook.functions.market import is_eod_ticker
-from lotbook.operators.prices import TICKER_BY_DATE, dated_bars
+from lotbook.operators.prices import dated_bars
 from lotbook.operators.staging import HAS_OPEN
+from lotbook.sources.scratch import checkpoint
 
 DRIFT_TOLERANCE = 0.001
 STALE_AFTER_DAYS = 30
@@ -48,25 +49,33 @@ def bar_problems(prices: DataFrame) -> DataFrame:
 def price_gaps(raw_prices: DataFrame) -> DataFrame:
     """The runs of days between two bars of a ticker on which others of its market traded.
 
-    The calendar of the two markets has two rows per day at most, so it is broadcast.
+    The calendar of the two markets has at most two rows per day, so it is broadcast. A ticker's
+    trading days are packed 64 to a word before the shuffle, and only the edges of its runs are unpacked.
     """
     bars = dated_bars(raw_prices).where(HAS_OPEN).selectExpr("ticker", f"{is_eod_ticker('ticker')} AS market", "date")
     in_order = "PARTITION BY market ORDER BY date"
-    calendar = (
-        bars.select("market", "date")
-        .distinct()
-        .selectExpr(
-            "*",
-            f"row_number() OVER ({in_order}) AS day_no",
-            f"lag(date) OVER ({in_order}) AS day_before",
-            f"lead(date) OVER ({in_order}) AS day_after",
-        )
+    calendar = bars.select("market", "date").distinct().selectExpr(
+        "*",
+        f"row_number() OVER ({in_order}) AS day_no",
+        f"lag(date) OVER ({in_order}) AS day_before",
+        f"lead(date) OVER ({in_order}) AS day_after",
+    )
+    calendar = F.broadcast(checkpoint(calendar))
+    edges = (
+        bars.join(calendar, ["market", "date"])
+        .groupBy("ticker", "market", F.expr("day_no DIV 64 AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, day_no % 64)) AS days"))
+        .selectExpr("*", "days & ~shiftleft(days, 1) AS starts", "days & ~shiftrightunsigned(days, 1) AS ends")
+        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .where("getbit(starts | ends, bit) = 1")
+        .selectExpr("ticker", "market", "64 * word + bit AS day_no", "getbit(starts, bit) = 1 AS is_start")
     )
-    steps = bars.distinct().join(F.broadcast(calendar), ["market", "date"]).selectExpr(
+    by_day = "PARTITION BY ticker ORDER BY day_no"
+    steps = edges.join(calendar, ["market", "day_no"]).selectExpr(
         "ticker",
-        f"lag(day_after) OVER ({TICKER_BY_DATE}) AS gap_start",
+        f"lag(day_after) OVER ({by_day}) AS gap_start",
         "day_before AS gap_end",
-        f"day_no - lag(day_no) OVER ({TICKER_BY_DATE}) - 1L AS missing_days",
+        f"IF(is_start, day_no - lag(day_no) OVER ({by_day}) - 1, 0) AS missing_days",
     )
     return steps.where("missing_days > 0")
 

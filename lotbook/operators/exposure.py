@@ -53,8 +53,10 @@ def dashboard(
         "count(DISTINCT holder) AS holders",
     )
     largest = _totals(lots.where("sym IS NOT NULL"), "sym").orderBy(F.desc("open_market_value"), "sym").limit(top_n)
-    top_symbols = largest.withColumn("headline", figures.selectExpr("struct(*)").scalar()).selectExpr(
-        "row_number() OVER (ORDER BY open_market_value DESC, sym) AS rank",
+    in_order = "sort_array(collect_list(struct(-open_market_value AS sort_key, sym, open_market_value)))"
+    placed = largest.selectExpr(f"posexplode({in_order}) AS (place, symbol)").select("place", "symbol.*")
+    top_symbols = placed.withColumn("headline", figures.selectExpr("struct(*)").scalar()).selectExpr(
+        "place + 1 AS rank",
         "sym",
         "open_market_value",
         f"{percent('open_market_value', 'headline.total_value')} AS pct_of_portfolio",

@@ -1,5 +1,6 @@
 """SQL access to a warehouse: its relations under `layer.name` in Spark's own catalog."""
 
+import posixpath
 import re
 import threading
 from collections.abc import Collection, Mapping
@@ -7,8 +8,8 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from lotbook.functions.parsing import quoted, text_literal
-from lotbook.sources.storage import literal_path
-from lotbook.sources.warehouse import Table, View, Warehouse
+from lotbook.sources.storage import Folder, literal_path
+from lotbook.sources.warehouse import PARTITION, Table, View, Warehouse
 
 OWN_ENTRY = "Points into a lotbook warehouse"
 
@@ -42,7 +43,7 @@ def attach(warehouse: Warehouse, names: Collection[str]) -> None:
 
 def _create_table(warehouse: Warehouse, table: Table) -> None:
     """An external table if one location covers its folders, and otherwise a view over all of them."""
-    location = _one_location(list(table.folders) or [warehouse.folder.path("_empty")])
+    location = _one_location(warehouse.spark, sorted(table.folders) or [warehouse.folder.path("_empty")])
     if location:
         warehouse.spark.catalog.createTable(
             _sql_name(table.name), location, "parquet", table.schema, OWN_ENTRY, recursiveFileLookup="true"
@@ -57,10 +58,13 @@ def _create_view(spark: SparkSession, name: str, query: str) -> None:
     spark.sql(f"CREATE VIEW {_sql_name(name)} COMMENT '{OWN_ENTRY}' AS {query}")
 
 
-def _one_location(folders: list[str]) -> str | None:
+def _one_location(spark: SparkSession, folders: list[str]) -> str | None:
     """A pattern for exactly these folders. Its alternatives cannot span file systems or hold escapes."""
     if len(folders) == 1:
         return literal_path(folders[0])
+    parent = Folder(spark, posixpath.dirname(folders[0]))
+    if folders == sorted(map(parent.path, parent.matching(f"{PARTITION}=*"))):
+        return literal_path(parent.root)
     file_systems, paths = zip(*(re.fullmatch(r"([^:]+:(?://[^/]*)?)/(.*)", folder).groups() for folder in folders))
     if len(set(file_systems)) > 1 or any("," in path or literal_path(path) != path for path in paths):
         return None
