@@ -16,31 +16,38 @@ STALE_AFTER_DAYS = 30
 SPIKE_FACTOR = 5
 LEVEL_SHIFT_FACTOR = 1.8
 
-# Each problem that a bar can have. before_n and after_n are the positive closes around a positive close.
+SPIKE = f"""close > 0 AND before_1 IS NOT NULL AND after_1 IS NOT NULL AND (
+    close >= {SPIKE_FACTOR} * greatest(before_1, after_1) OR least(before_1, after_1) >= {SPIKE_FACTOR} * close)"""
+
+LEVEL_SHIFT = f"""close > 0 AND before_2 IS NOT NULL AND after_1 IS NOT NULL AND (
+    least(close, after_1) >= {LEVEL_SHIFT_FACTOR}D * greatest(before_1, before_2)
+    OR least(before_1, before_2) >= {LEVEL_SHIFT_FACTOR}D * greatest(close, after_1))"""
+
+# Each problem that a bar can have, as a condition on the bar `with_neighbours`.
 BAR_PROBLEMS = {
     "non_positive_price": "least(open_price, high_price, low_price, close) <= 0",
     "negative_volume": "traded_volume < 0",
     "high_below_low": "high_price < low_price",
     "close_outside_range": "close < low_price OR close > high_price",
-    "spike": f"""close > 0 AND before_1 IS NOT NULL AND after_1 IS NOT NULL AND (
-        close >= {SPIKE_FACTOR} * greatest(before_1, after_1)
-        OR least(before_1, after_1) >= {SPIKE_FACTOR} * close)""",
-    "level_shift": f"""close > 0 AND before_2 IS NOT NULL AND after_1 IS NOT NULL AND (
-        least(close, after_1) >= {LEVEL_SHIFT_FACTOR}D * greatest(before_1, before_2)
-        OR least(before_1, before_2) >= {LEVEL_SHIFT_FACTOR}D * greatest(close, after_1))""",
+    "spike": SPIKE,
+    "level_shift": LEVEL_SHIFT,
 }
 
 
-def bar_problems(prices: DataFrame) -> DataFrame:
-    """One row per bar and problem: impossible values, one-day spikes, and jumps that last, as splits do."""
-    alike = "PARTITION BY ticker, close_price > 0 ORDER BY date"
-    surrounded = dated_bars(prices).selectExpr(
+def with_neighbours(bars: DataFrame) -> DataFrame:
+    """Add to each positive `close` the ticker's positive closes around it: `before_2`, `before_1`, `after_1`."""
+    alike = "PARTITION BY ticker, close > 0 ORDER BY date"
+    return bars.repartition("ticker").selectExpr(
         "*",
-        "close_price AS close",
-        f"lag(close_price, 2) OVER ({alike}) AS before_2",
-        f"lag(close_price) OVER ({alike}) AS before_1",
-        f"lead(close_price) OVER ({alike}) AS after_1",
+        f"lag(close, 2) OVER ({alike}) AS before_2",
+        f"lag(close) OVER ({alike}) AS before_1",
+        f"lead(close) OVER ({alike}) AS after_1",
     )
+
+
+def bar_problems(prices: DataFrame) -> DataFrame:
+    """One row per bar and problem: impossible values, one-day spikes, and jumps that last, as splits do."""
+    surrounded = with_neighbours(dated_bars(prices).withColumnRenamed("close_price", "close"))
     names = ", ".join(f"CASE WHEN {test} THEN '{name}' END" for name, test in BAR_PROBLEMS.items())
     found = surrounded.selectExpr("ticker", "date", f"explode(array({names})) AS problem", "close")
     return found.where("problem IS NOT NULL")

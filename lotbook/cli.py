@@ -14,7 +14,7 @@ from lotbook.operators import exposure
 from lotbook.operators.fetching import DEFAULT_PERIOD
 from lotbook.plans.build import build_models
 from lotbook.plans.daily import JOBS, run_jobs
-from lotbook.plans.ingest import ingest_prices
+from lotbook.plans.ingest import ingest_prices, repair_prices
 from lotbook.plans.load import Target, load_files, load_overview
 from lotbook.plans.positions import SaveRefused, read_positions, save_positions
 from lotbook.queries.index import QUERIES
@@ -34,7 +34,7 @@ log = logging.getLogger(__name__)
 ARGUMENTS = {
     "name": dict(choices=QUERIES, metavar="name", help=", ".join(QUERIES)),
     "data_dir": dict(help="folder of input tables"),
-    "table": dict(help="target table, as layer.name"),
+    "table": dict(help="as layer.name"),
     "subfolder": dict(help="folder of the landing zone to take files from"),
     "edit": dict(help="Parquet table of all lots, with their row_no"),
     "text": dict(help="SQL over layer.name relations"),
@@ -55,6 +55,7 @@ ARGUMENTS = {
     "--period": dict(default=DEFAULT_PERIOD, help="such as 5d, 3mo, 1y or max"),
     "--format": dict(default="parquet", help="parquet, csv or json"),
     "--separator": dict(default=",", help="between the cells of CSV files"),
+    "--multi-line": dict(action="store_true", help="each JSON file is one object or one array of objects"),
     "--dry-run": dict(action="store_true", help="only show which files are new"),
     "--holders": dict(nargs="+", help="by default all"),
     "--top": dict(type=int, default=exposure.DEFAULT_TOP_SYMBOLS),
@@ -93,6 +94,11 @@ def ingest(spark: SparkSession, given: Namespace) -> bool:
     return report.succeeded
 
 
+def repair(spark: SparkSession, given: Namespace) -> bool:
+    """Fetch the gaps inside the stored prices, and the whole past of tickers that were restated."""
+    return repair_prices(*_places(spark, given), _offered(spark, given), given.run_time).succeeded
+
+
 def build(spark: SparkSession, given: Namespace) -> bool:
     """Build the staging views and entity tables and run the quality rules."""
     report = build_models(
@@ -109,7 +115,7 @@ def build(spark: SparkSession, given: Namespace) -> bool:
 def load(spark: SparkSession, given: Namespace) -> bool:
     """Load new Parquet, CSV or JSON files into a table, creating it from the first files."""
     warehouse, zone = _places(spark, given)
-    target = Target(given.table, given.subfolder, given.format, separator=given.separator)
+    target = Target(given.table, given.subfolder, given.format, separator=given.separator, multi_line=given.multi_line)
     if given.dry_run:
         return _deliver(load_overview(warehouse, zone, [target]), given)
     return not load_files(warehouse, zone, target, given.run_time, full_refresh=given.full_refresh).refused
@@ -149,6 +155,12 @@ def query(spark: SparkSession, given: Namespace) -> bool:
     return _deliver(QUERIES[given.name](spark, given.data_dir), given)
 
 
+def compact(spark: SparkSession, given: Namespace) -> bool:
+    """Rewrite a table that has grown by many appends into evenly sized files."""
+    Warehouse(spark, given.warehouse).compact(given.table)
+    return True
+
+
 def unused(spark: SparkSession, given: Namespace) -> bool:
     """List the warehouse's folders that no published table needs any more."""
     print(*Warehouse(spark, given.warehouse).unused_folders(), sep="\n")
@@ -158,13 +170,15 @@ def unused(spark: SparkSession, given: Namespace) -> bool:
 COMMANDS: dict[Callable[[SparkSession, Namespace], bool], str] = {
     daily: "--warehouse --landing --replies --exclusions --run-time --jobs --also --benchmark --blocking --incremental",
     ingest: "--warehouse --landing --replies --run-time --full-refresh --also --tickers --start --end --period",
+    repair: "--warehouse --landing --replies --run-time",
     build: "--warehouse --exclusions --run-time --benchmark --blocking --incremental",
-    load: "table subfolder --warehouse --landing --run-time --format --separator --full-refresh --dry-run --out",
+    load: "table subfolder --warehouse --landing --format --separator --multi-line --full-refresh --dry-run --out",
     stream: "table subfolder --warehouse --landing",
     save: "edit --warehouse --run-time",
     dashboard: "--warehouse --holders --top",
     sql: "text --warehouse --parameter --out",
     query: "name data_dir --out",
+    compact: "table --warehouse",
     unused: "--warehouse",
 }
 

@@ -28,7 +28,7 @@ from lotbook.relations import (
 from lotbook.schemas import LOT, RAW_PRICE
 from lotbook.sources.seeds import read_exclusions
 from lotbook.sources.sql_catalog import attach
-from lotbook.sources.warehouse import View, Warehouse
+from lotbook.sources.warehouse import Table, View, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -83,7 +83,8 @@ def build_models(
     price table and the history are updated only where their inputs have changed since the last build.
     """
     seed = warehouse.draft(EXCLUSIONS, read_exclusions(warehouse.spark, exclusion_csv))
-    warehouse.publish(warehouse.table(RAW_PRICES, RAW_PRICE), warehouse.table(RAW_LOTS, LOT), seed, *STAGING_VIEWS)
+    warehouse.create_if_absent(Table(RAW_PRICES, RAW_PRICE), Table(RAW_LOTS, LOT))
+    warehouse.publish(seed, *STAGING_VIEWS)
 
     prices = refresh_prices(warehouse) if incremental else rebuild_prices(warehouse)
     failures = {}

@@ -3,15 +3,17 @@
 import datetime as dt
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 
+from lotbook.analytics.price_audits import price_gaps, provider_drift
+from lotbook.analytics.repairs import repair_plan
 from lotbook.functions.dates import utc_wall_time
 from lotbook.operators import fetching
-from lotbook.operators.prices import price_marks
+from lotbook.operators.prices import positive_closes, price_marks
 from lotbook.operators.quality import batch_problems, missing_bar_columns
-from lotbook.operators.staging import stage_lots
+from lotbook.operators.staging import stage_lots, stage_prices
 from lotbook.plans.load import PRICE_FILES, LoadReport, Target, load_files
 from lotbook.relations import EXCLUSIONS, RAW_LOTS
 from lotbook.schemas import EXCLUSION, LOT, RAW_PRICE
@@ -28,12 +30,12 @@ class IngestReport:
     """What a run asked for and got. With `problems`, the batch was blocked and nothing changed."""
 
     tickers: DataFrame
-    invalid_runs: DataFrame | None
     row_count: int
     preview: Sequence[Row]
     problems: Sequence[str]
-    landed_in: str | None
-    load: LoadReport
+    landed_in: str | None = None
+    load: LoadReport = LoadReport()
+    invalid_runs: DataFrame | None = None
 
     @property
     def succeeded(self) -> bool:
@@ -59,37 +61,60 @@ def ingest_prices(
 
     `run_time` identifies the run: repeating it after a stop finishes the work without doubling it.
     """
-    today = utc_wall_time(run_time).date()
-    if requests is None:
-        label, invalid_runs = "full" if full_refresh else "daily", None
-        plan = checkpoint(_held_ticker_plan(warehouse, target, today, full_refresh, extra_tickers))
-    else:
-        planned = checkpoint(fetching.request_plan(requests, today))
-        label, plan, invalid_runs = "requested", fetching.valid_requests(planned), fetching.invalid_runs(planned)
+    run = _Run(warehouse, zone, offered, run_time, target, full_refresh)
+    if requests is not None:
+        planned = fetching.request_plan(requests, run.today)
+        invalid_runs = fetching.invalid_runs(planned)
         if skipped := invalid_runs.count():
             log.warning("%d runs give neither two dates nor a valid period and are not served", skipped)
+        return replace(run.serve(fetching.valid_requests(planned), "requested"), invalid_runs=invalid_runs)
 
-    batch = offered if missing_bar_columns(offered) else checkpoint(fetching.requested_bars(offered, plan))
-    tickers = plan.select("ticker").distinct()
-    row_count, preview = batch.count(), batch.take(fetching.PREVIEW_ROWS)
-    if log.isEnabledFor(logging.INFO):
-        log.info("%d requested tickers brought %d bars, among them %s", tickers.count(), row_count, preview)
-
-    landed_in, load = None, LoadReport()
-    if problems := batch_problems(batch, row_count):
-        log.warning("nothing is landed: %s", "; ".join(problems))
-    else:
-        landed_in = zone.land_bars(batch, target.subfolder, run_time, label)
-        load = load_files(warehouse, zone, target, run_time, full_refresh=full_refresh)
-    return IngestReport(tickers, invalid_runs, row_count, preview, problems, landed_in, load)
-
-
-def _held_ticker_plan(
-    warehouse: Warehouse, target: Target, today: dt.date, whole_past: bool, extra_tickers: Sequence[str]
-) -> DataFrame:
     lots = stage_lots(warehouse.read_or_empty(RAW_LOTS, LOT), warehouse.read_or_empty(EXCLUSIONS, EXCLUSION))
     extra = small_frame(warehouse.spark, zip(extra_tickers), "ticker string")
     tickers = fetching.held_tickers(lots.select("ticker").union(extra))
-    if whole_past:
-        return fetching.whole_past_plan(tickers, today)
-    return fetching.catch_up_plan(tickers, price_marks(warehouse.read_or_empty(target.table, RAW_PRICE)), today)
+    if full_refresh:
+        return run.serve(fetching.whole_past_plan(tickers, run.today), "full")
+    return run.serve(fetching.catch_up_plan(tickers, price_marks(run.stored_prices()), run.today), "daily")
+
+
+def repair_prices(
+    warehouse: Warehouse, zone: LandingZone, offered: DataFrame, run_time: dt.datetime, target: Target = PRICE_FILES
+) -> IngestReport:
+    """Ingest the gaps inside the stored prices, and the whole past of tickers that the providers have restated."""
+    run = _Run(warehouse, zone, offered, run_time, target)
+    stored = run.stored_prices()
+    drift = checkpoint(provider_drift(positive_closes(stage_prices(stored)), offered))
+    return run.serve(repair_plan(price_gaps(stored), drift, run.today), "repair")
+
+
+@dataclass(frozen=True)
+class _Run:
+    warehouse: Warehouse
+    zone: LandingZone
+    offered: DataFrame
+    time: dt.datetime
+    target: Target
+    full_refresh: bool = False
+
+    @property
+    def today(self) -> dt.date:
+        return utc_wall_time(self.time).date()
+
+    def stored_prices(self) -> DataFrame:
+        return self.warehouse.read_or_empty(self.target.table, RAW_PRICE)
+
+    def serve(self, plan: DataFrame, label: str) -> IngestReport:
+        """Fetch what the plan asks for, and land and load it unless it fails a check."""
+        plan, batch = checkpoint(plan), self.offered
+        if not missing_bar_columns(batch):
+            batch = checkpoint(fetching.requested_bars(batch, plan))
+        tickers, row_count, preview = plan.select("ticker").distinct(), batch.count(), batch.take(fetching.PREVIEW_ROWS)
+        report = IngestReport(tickers, row_count, preview, batch_problems(batch, row_count))
+        if log.isEnabledFor(logging.INFO):
+            log.info("%d requested tickers brought %d bars, among them %s", tickers.count(), row_count, preview)
+        if report.problems:
+            log.warning("nothing is landed: %s", "; ".join(report.problems))
+            return report
+        landed_in = self.zone.land_bars(batch, self.target.subfolder, self.time, label)
+        load = load_files(self.warehouse, self.zone, self.target, self.time, full_refresh=self.full_refresh)
+        return replace(report, landed_in=landed_in, load=load)

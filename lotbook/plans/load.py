@@ -27,6 +27,7 @@ class Target:
     """A table, `layer.name`, fed by the files of one format at any depth under `subfolder`.
 
     Without `columns`, the table takes the columns and types of the first files loaded into it.
+    `separator` parts the cells of CSV files, and `multi_line` takes each JSON file as one document.
     """
 
     table: str
@@ -34,6 +35,7 @@ class Target:
     file_format: str = "parquet"
     columns: StructType | None = None
     separator: str = ","
+    multi_line: bool = False
 
     def __post_init__(self):
         if self.ending not in FORMATS:
@@ -72,7 +74,8 @@ def load_files(
     With `full_refresh`, replace the target and its ledger rows from all files instead. Rows,
     quarantined lines and ledger are published together; without a file to load, no row changes.
     """
-    _create_if_absent(warehouse, target)
+    declared = [Table(target.table, layout(target.columns, LINEAGE))] if target.columns else []
+    warehouse.create_if_absent(Table(LOAD_LEDGER, LEDGER), *declared)
     found = zone.discover(target.subfolder, target.ending)
     wanted = found if full_refresh else load_status(found, warehouse.read(LOAD_LEDGER), target.table).where("is_new")
     # Only names leave the executors: Spark needs the file list at hand to plan any scan.
@@ -80,7 +83,7 @@ def load_files(
     if not files:
         return LoadReport()
 
-    landed = FORMATS[target.ending](zone, files, target.separator)
+    landed = FORMATS[target.ending](zone, files, target.separator, target.multi_line)
     known_columns = target.columns or (None if full_refresh else _stored_columns(warehouse, target))
     columns = known_columns or landed.infer_schema()
     refused = landed.misfits(columns)
@@ -127,15 +130,6 @@ def load_overview(warehouse: Warehouse, zone: LandingZone, targets: Sequence[Tar
     return union_all(map(overview_of, targets))
 
 
-def _create_if_absent(warehouse: Warehouse, target: Target) -> None:
-    needed = [Table(LOAD_LEDGER, LEDGER)]
-    if target.columns:
-        needed.append(Table(target.table, layout(target.columns, LINEAGE)))
-    present = warehouse.relations()
-    if absent := [table for table in needed if table.name not in present]:
-        warehouse.publish(*absent)
-
-
 def _stored_columns(warehouse: Warehouse, target: Target) -> StructType | None:
     stored = warehouse.relations().get(target.table)
     return stored and StructType([column for column in stored.schema if column.name not in LINEAGE.names])

@@ -4,9 +4,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotbook.analytics import lot_audits, price_audits
+from lotbook.analytics import lot_audits, price_audits, repairs
 from lotbook.operators.prices import price_marks
 from lotbook.queries.inputs import AS_OF, Inputs
+from lotbook.sources.scratch import checkpoint
 
 
 def provider_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +21,16 @@ def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_audits.price_gaps(Inputs(spark, data_dir).read("raw_prices"))
 
 
+def price_repair_plan(spark: SparkSession, data_dir: str, today: dt.date = AS_OF) -> DataFrame:
+    """What a repair run would request to fill those gaps and to catch up with that drift."""
+    return repairs.repair_plan(price_gaps(spark, data_dir), checkpoint(provider_drift(spark, data_dir)), today)
+
+
+def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every close, restated for the splits that show in the stored prices as lasting jumps by a whole ratio."""
+    return repairs.split_adjusted_closes(Inputs(spark, data_dir).closes)
+
+
 def stale_prices(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Held tickers with no price or an old one: candidates for the exclusion list."""
     data = Inputs(spark, data_dir)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lotbook.functions.json import json_of_type
 from lotbook.functions.parsing import quoted
 from lotbook.sources.inference import infer_csv_schema, infer_json_schema
 from lotbook.sources.landing import LandingZone
@@ -31,11 +32,12 @@ class Content:
 
 @dataclass
 class LandedFiles(ABC):
-    """Files of one format, by their paths in the zone. `separator` matters only to CSV."""
+    """Files of one format, by their paths in the zone, with the options of the text formats."""
 
     zone: LandingZone
     paths: Sequence[str]
     separator: str = ","
+    multi_line: bool = False
 
     @abstractmethod
     def infer_schema(self) -> StructType:
@@ -117,13 +119,22 @@ class CsvFiles(LandedFiles):
 
 
 class JsonFiles(LandedFiles):
-    """One object per line. Every line names its own keys, so lines are judged and never whole files."""
+    """One object per line, or with `multi_line` one object or array of objects per file.
+
+    Every object names its own keys, so objects are set aside one by one and no file is a misfit.
+    """
 
     def infer_schema(self) -> StructType:
-        return infer_json_schema(self.zone.lines(self.paths))
+        return infer_json_schema(self._records(self.paths))
 
     def read(self, paths: Sequence[str], schema: StructType) -> Content:
-        return _sorted_out(parse_json(self.zone.lines(paths), schema))
+        return _sorted_out(parse_json(self._records(paths), schema))
+
+    def _records(self, paths: Sequence[str]) -> DataFrame:
+        if not self.multi_line:
+            return self.zone.lines(paths)
+        elements = f"coalesce({json_of_type('line', 'ARRAY<STRING>')}, array(line))"
+        return self.zone.lines(paths, whole_files=True).selectExpr("file_path", f"explode({elements}) AS line")
 
 
 # The formats that can be loaded, by their file ending.

@@ -43,11 +43,10 @@ class LandingZone:
         reader = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*.{ending}")
         return reader.load(self.addresses([subfolder])).select(self.file_path)
 
-    def lines(self, file_paths: Sequence[str]) -> DataFrame:
-        """(file_path, block_start, line) for every line of the text files."""
-        return self.spark.read.text(self.addresses(file_paths), recursiveFileLookup=True).select(
-            self.file_path, F.expr("_metadata.file_block_start AS block_start"), F.expr("value AS line")
-        )
+    def lines(self, file_paths: Sequence[str], whole_files: bool = False) -> DataFrame:
+        """(file_path, block_start, line) for every line of the text files, or with each file as one line."""
+        scan = self.spark.read.text(self.addresses(file_paths), wholetext=whole_files, recursiveFileLookup=True)
+        return scan.select(self.file_path, F.expr("_metadata.file_block_start AS block_start"), F.expr("value AS line"))
 
     def bars(self, subfolder: str) -> DataFrame:
         """All bars that lie in Parquet files under a folder."""

@@ -43,14 +43,15 @@ def attach(warehouse: Warehouse, names: Collection[str]) -> None:
 
 def _create_table(warehouse: Warehouse, table: Table) -> None:
     """An external table if one location covers its folders, and otherwise a view over all of them."""
-    location = _one_location(warehouse.spark, sorted(table.folders) or [warehouse.folder.path("_empty")])
+    folders = sorted(warehouse.addresses(table)) or [warehouse.folder.path("_empty")]
+    location = _one_location(warehouse.spark, folders)
     if location:
         warehouse.spark.catalog.createTable(
             _sql_name(table.name), location, "parquet", table.schema, OWN_ENTRY, recursiveFileLookup="true"
         )
     else:
         columns = ", ".join(map(quoted, table.schema.names))
-        scans = [f"SELECT {columns} FROM parquet.{quoted(literal_path(folder))}" for folder in table.folders]
+        scans = [f"SELECT {columns} FROM parquet.{quoted(literal_path(folder))}" for folder in folders]
         _create_view(warehouse.spark, table.name, " UNION ALL ".join(scans))
 
 

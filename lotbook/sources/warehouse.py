@@ -19,6 +19,7 @@ from lotbook.sources.frames import empty_frame
 from lotbook.sources.storage import Folder, literal_path
 
 PARTITION = "_partition"
+WRITE_PATTERN = "[0-9a-f]" * 32
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -34,7 +35,10 @@ def partitioned(rows: DataFrame, by: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
-    """One state of a table. `folders` maps each of its Parquet folders to a partition label, if any."""
+    """One state of a table. `folders` maps each of its Parquet folders to a partition label, if any.
+
+    Folders are named relative to the warehouse's root; only data that lies elsewhere has a full address.
+    """
 
     name: str
     schema: StructType
@@ -102,7 +106,10 @@ class Warehouse:
             return self.spark.sql(relation.sql, **inputs)
         if not relation.folders:
             return empty_frame(self.spark, relation.schema)
-        return self.spark.read.schema(relation.schema).parquet(*map(literal_path, relation.folders))
+        return self.spark.read.schema(relation.schema).parquet(*map(literal_path, self.addresses(relation)))
+
+    def addresses(self, table: Table) -> list[str]:
+        return [folder if ":/" in folder else self.folder.path(folder) for folder in table.folders]
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         return self.read(self.table(name, schema))
@@ -113,10 +120,10 @@ class Warehouse:
         if PARTITION in rows.columns:
             rows.write.partitionBy(PARTITION).parquet(self.folder.path(batch))
             parts = self.folder.matching(f"{literal_path(batch)}/{PARTITION}=*")
-            written = {self.folder.path(part): part.rpartition("=")[2] for part in parts}
+            written = {part: part.rpartition("=")[2] for part in parts}
         else:
             rows.write.parquet(self.folder.path(batch))
-            written = {self.folder.path(batch): None}
+            written = {batch: None}
         base = onto or Table(name, StructType([column for column in rows.schema if column.name != PARTITION]))
         return replace(base, folders={**base.folders, **written})
 
@@ -136,6 +143,17 @@ class Warehouse:
         self.publish(table)
         return self.read(table)
 
+    def create_if_absent(self, *tables: Table) -> None:
+        present = self.relations()
+        if absent := [table for table in tables if table.name not in present]:
+            self.publish(*absent)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that has grown by many appends as one folder of evenly sized files."""
+        table = self.table(name)
+        if len(table.folders) > 1 and not any(table.folders.values()):
+            self.publish(self.draft(name, self.read(table).hint("rebalance"), onto=replace(table, folders={})))
+
     def existing(self, name: str, path: str, schema: StructType) -> Table:
         """Parquet data that lies elsewhere, as a table to publish. It is read in place, never changed."""
         return Table(name, schema, {Folder(self.spark, path).root: None})
@@ -144,7 +162,7 @@ class Warehouse:
         """Writes that no published table needs. They may be expired once no running job uses them."""
         tables = [relation for relation in self.relations().values() if isinstance(relation, Table)]
         used = {path.split(f"/{PARTITION}=")[0] for table in tables for path in table.folders}
-        return sorted(set(map(self.folder.path, self.folder.matching("[^_]*/*/*"))) - used)
+        return [write for write in self.folder.matching(f"[^_]*/*/{WRITE_PATTERN}") if write not in used]
 
     def _catalog(self) -> tuple[int, dict[str, Table | View]]:
         newest = self.folder.last_matching("_catalog/*.json")

@@ -4,10 +4,11 @@ import datetime as dt
 
 import pytest
 
+from lotbook.operators.staging import stage_prices
 from lotbook.plans.audit import read_failures
 from lotbook.plans.build import build_models
 from lotbook.plans.daily import run_jobs
-from lotbook.plans.ingest import ingest_prices
+from lotbook.plans.ingest import ingest_prices, repair_prices
 from lotbook.plans.positions import SaveRefused, read_positions, save_positions
 from lotbook.relations import LOT_HISTORY, LOT_VALUES, PRICE_FACT, RAW_LOTS, RAW_PRICES, STAGED_PRICES
 from lotbook.schemas import BAR, EDITED_LOT, FETCH_CONFIG, LOT, RAW_PRICE
@@ -80,6 +81,15 @@ def test_invalid_runs_are_reported_and_overlapping_ones_add_no_copies(spark, war
     assert rows(warehouse.read(RAW_PRICES), "ticker", "date") == [("AAA", day(f"01-0{n}")) for n in (2, 3, 4)]
 
 
+def test_a_repair_fills_gaps_and_restates_a_drifted_past(spark, warehouse, zone, offered):
+    stored = [loaded("AAA", "01-03", close=24), loaded("NEW", "01-02", close=12), loaded("NEW", "01-04", close=12)]
+    warehouse.store(RAW_PRICES, frame(spark, stored, RAW_PRICE))
+    assert repair_prices(warehouse, zone, offered, NOW).row_count == 4
+    mended = stage_prices(warehouse.read(RAW_PRICES))
+    assert rows(mended, "ticker", "close_price") == [("AAA", 12)] * 3 + [("NEW", 12)] * 3
+    assert repair_prices(warehouse, zone, offered, LATER).tickers.isEmpty()
+
+
 def test_a_batch_of_several_files_ranks_its_versions_like_one_file(spark, stocked, zone, exclusions, set_conf):
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rivals = frame(spark, [bar("AAA", "01-04", open=price) for price in range(40, 0, -1)], BAR)

@@ -157,6 +157,17 @@ def test_a_json_target_keeps_nested_values(warehouse, zone, landing):
     assert rows(notes.selectExpr("n", "to_json(tags)")) == [(1, '["x"]'), (2, None)]
 
 
+def test_json_files_may_be_whole_documents(warehouse, zone, landing):
+    target = Target("raw.notes", "notes", "json", multi_line=True)
+    write_lines(landing / "notes/array.json", "[", '  {"n": 1.0},', '  {"n": 2}', "]")
+    write_lines(landing / "notes/object.json", "{", '  "n": 3', "}")
+    # A cut upload, made up for the test.
+    write_lines(landing / "notes/cut.json", "[", '  {"n": 4},')
+    load_files(warehouse, zone, target, NOW)
+    assert rows(warehouse.read(target.table), "n") == [(1,), (2,), (3,)]
+    assert rows(warehouse.read(target.quarantine), "metafile_name") == [("notes/cut.json",)]
+
+
 def test_a_parquet_target_keeps_the_columns_of_its_first_file(warehouse, zone, landing):
     target = Target("raw.counts", "counts")
     write_parquet(landing / "counts/b.parquet", [{"n": 1}], layout(n=BIGINT))

@@ -2,6 +2,7 @@
 
 import pytest
 
+from lotbook.analytics.repairs import split_adjusted_closes
 from lotbook.operators import exposure, fetching, quality
 from lotbook.operators.history import gain_loss_history, history_by_quarter
 from lotbook.operators.prices import latest_bars, price_marks, price_table
@@ -167,6 +168,14 @@ def test_fetch_groups_come_newest_first_and_can_be_cut_into_parts(lots, raw_pric
     assert rows(parts, "tickers") == [(["AAA"],), (["BBB"],), (["CCC"],)]
 
 
+def test_the_past_is_adjusted_for_splits_but_not_for_spikes_or_crashes(spark):
+    path = [80, 80, 40, 40, 400, 40, 40, 16, 16, 48, 48]
+    bars = [("A", day(f"01-{10 + step}"), close) for step, close in enumerate(path)]
+    adjusted = split_adjusted_closes(small_frame(spark, bars, "ticker string, date date, close double"))
+    expected = [120, 120, 120, 120, 1200, 120, 120, 48, 48, 48, 48]
+    assert [close for _, close in rows(adjusted, "date", "adjusted_close")] == pytest.approx(expected)
+
+
 def test_market_cap_bounds_are_inclusive(spark):
     caps = [None, NAN, -1, 249_999_999, 250e6, 2e9, 10e9, 200e9]
     info = frame(spark, [{"ticker": str(n), "fast_market_cap": cap} for n, cap in enumerate(caps)], COMPANY_PROFILE)

@@ -40,6 +40,15 @@ def test_unused_folders_are_those_replaced_or_never_published(spark, warehouse):
     assert warehouse.unused_folders() == sorted(unused)
 
 
+def test_compacting_keeps_rows_and_notes(spark, warehouse):
+    first = warehouse.draft("one.a", spark.range(2))
+    warehouse.publish(warehouse.draft("one.a", spark.range(1), onto=first).noting(batch_id=7))
+    warehouse.compact("one.a")
+    compacted = warehouse.table("one.a")
+    assert (len(compacted.folders), compacted.notes) == (1, {"batch_id": 7})
+    assert rows(warehouse.read(compacted)) == [(0,), (0,), (1,)]
+
+
 def test_an_unknown_table_is_an_error_unless_a_schema_is_given(warehouse):
     with pytest.raises(LookupError):
         warehouse.read("one.a")
