@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lotbook.conventions import TRADING_DAYS_PER_YEAR
-from lotbook.operators.series import Batches, ticker_series
+from lotbook.operators.series import Batches, in_slices, ticker_series
 
 MEAN_WINDOWS = (20, 50, 200)
 VOLATILITY_WINDOW = 20
@@ -67,7 +67,7 @@ class _Bars:
 
 
 def _roll(batches: Batches) -> Batches:
-    for bars in map(_Bars, batches):
+    for bars in map(_Bars, in_slices(batches)):
         # Tickers are set far apart on one time axis, so that a single search finds every year's first bar.
         time = (bars.owner << 33) + bars.keys["date"].cast(pa.int32()).to_numpy()
         year_starts = np.searchsorted(time, time - DAYS_IN_52_WEEKS)
@@ -84,7 +84,7 @@ def _roll(batches: Batches) -> Batches:
 
 
 def _smooth(batches: Batches) -> Batches:
-    for bars in map(_Bars, batches):
+    for bars in map(_Bars, in_slices(batches)):
         close = bars.smoothed(bars.close, CLOSE_DECAY, first_step=0)
         variance = bars.smoothed(bars.returns**2, VARIANCE_DECAY, first_step=1)
         yield bars.beside({"smoothed_close": close, "smoothed_volatility": _yearly(variance)})

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.learning.matrices import day_numbers, kept_returns, return_matrix
-from lotbook.operators.series import Batches, ticker_series, unpacked
+from lotbook.operators.series import Batches, in_slices, ticker_series, unpacked
 from lotbook.sources.frames import small_frame
 from lotbook.sources.scratch import checkpoint
 
@@ -72,7 +72,7 @@ def _gram_product(series: DataFrame, calendar: np.ndarray, basis: np.ndarray) ->
 
     def task_product(batches: Batches) -> Batches:
         product = np.zeros_like(basis)
-        for batch in batches:
+        for batch in in_slices(batches):
             returns = return_matrix(batch, calendar)
             product += returns.T @ (returns @ basis)
         yield pa.record_batch({"day": np.arange(len(calendar)), "product": list(product)})

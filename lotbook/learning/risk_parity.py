@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.learning.matrices import kept_returns, return_matrix
-from lotbook.operators.series import Batches, held_series
+from lotbook.operators.series import Batches, held_series, in_slices
 
 # Added to each ticker's own sum of squared returns, so that one without returns still has some risk.
 RISK_FLOOR = 1e-4
@@ -40,7 +40,7 @@ def equal_risk_weights(joint_risk: np.ndarray) -> np.ndarray:
 
 
 def _weigh(batches: Batches) -> Batches:
-    for holders in batches:
+    for holders in in_slices(batches):
         owners = holders["holdings"].value_parent_indices().to_numpy()
         holdings = pa.RecordBatch.from_struct_array(holders["holdings"].flatten())
         portfolios = np.split(return_matrix(holdings), np.bincount(owners).cumsum()[:-1])

@@ -16,6 +16,8 @@ from lotbook.operators.joins import Salting
 # What a function that runs inside a task takes and yields.
 Batches = Iterator[pa.RecordBatch]
 
+SERIES_PER_SLICE = 256
+
 
 def ticker_series(bars: DataFrame) -> DataFrame:
     """One row per ticker, in which `date` and each other column is an array in date order."""
@@ -64,6 +66,12 @@ def unpacked(held: DataFrame, *arrays: str, keep_empty: bool = False) -> DataFra
     return held.selectExpr(f"* EXCEPT ({names})", entries).selectExpr("* EXCEPT (_entry)", "_entry.*")
 
 
+def in_slices(batches: Batches) -> Batches:
+    """The batches cut to a few series each, since a row of arrays needs hundreds of times a plain row's memory."""
+    for batch in batches:
+        yield from (batch.slice(start, SERIES_PER_SLICE) for start in range(0, len(batch), SERIES_PER_SLICE))
+
+
 def _count_dates(comparison: str) -> str:
     """How many leading entries of the ascending `date` array meet the comparison, by binary search."""
     bits = "sequence(CAST(log2(size(date)) AS INT) + 1, 0, -1)"

@@ -87,23 +87,15 @@ def build_models(
     warehouse.publish(seed, *STAGING_VIEWS)
 
     prices = refresh_prices(warehouse) if incremental else rebuild_prices(warehouse)
-    failures = {}
-
-    def check_prices() -> None:
-        failures[PRICE_FACT] = _check(warehouse, PRICE_FACT, prices)
-
-    def build_values() -> None:
-        values = value_lots(warehouse.read(STAGED_LOTS), prices.where("is_latest_price"))
-        failures[LOT_VALUES] = _check(warehouse, LOT_VALUES, warehouse.store(LOT_VALUES, values))
-
-    def build_history() -> None:
-        (refresh_history if incremental else rebuild_history)(warehouse, as_of, benchmark)
-
-    if blocking:
-        check_prices()
-    skipped = (LOT_VALUES, LOT_HISTORY) if failures.get(PRICE_FACT) else ()
+    failures = {PRICE_FACT: _check(warehouse, PRICE_FACT, prices)}
+    skipped = (LOT_VALUES, LOT_HISTORY) if blocking and failures[PRICE_FACT] else ()
     if not skipped:
-        side_by_side(warehouse.spark, build_history, build_values, *([] if blocking else [check_prices]))
+        build_history = refresh_history if incremental else rebuild_history
+        failures[LOT_VALUES], _ = side_by_side(
+            warehouse.spark,
+            lambda: _check(warehouse, LOT_VALUES, _build_values(warehouse, prices)),
+            lambda: build_history(warehouse, as_of, benchmark),
+        )
     attach(warehouse, [RAW_PRICES, RAW_LOTS, *CONTROL_COLUMNS])
 
     report = BuildReport(failures, skipped, blocking)
@@ -133,6 +125,10 @@ def build_summary(warehouse: Warehouse, report: BuildReport) -> DataFrame:
     return union_all(map(summary_of, CONTROL_COLUMNS))
 
 
+def _build_values(warehouse: Warehouse, prices: DataFrame) -> DataFrame:
+    return warehouse.store(LOT_VALUES, value_lots(warehouse.read(STAGED_LOTS), prices.where("is_latest_price")))
+
+
 def _check(warehouse: Warehouse, relation: str, rows: DataFrame) -> dict[str, int]:
     failures = dict(store_failures(warehouse, relation, rows).groupBy("rule").count().collect())
     if failures:
