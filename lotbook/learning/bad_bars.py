@@ -43,8 +43,10 @@ def bar_signals(prices: DataFrame) -> DataFrame:
 
 def fit_habits(signals: DataFrame) -> DataFrame:
     """Per ticker, the 10th, 50th and 90th percentile of each signal, and how often a bar repeats."""
-    deciles = (F.expr(f"percentile({name}, array(0.1, 0.5, 0.9)) AS usual_{name}") for name in SIGNALS)
-    return signals.groupBy("ticker").agg(*deciles, F.expr("avg(CAST(is_repeat AS INT)) AS repeat_rate"))
+    in_order = (F.expr(f"sort_array(collect_list({name})) AS {name}") for name in SIGNALS)
+    tickers = signals.groupBy("ticker").agg(*in_order, F.expr("avg(CAST(is_repeat AS INT)) AS repeat_rate"))
+    deciles = "transform(array(1, 5, 9), tenths -> get({0}, CAST(size({0}) * tenths DIV 10 AS INT))) AS usual_{0}"
+    return tickers.selectExpr("ticker", *map(deciles.format, SIGNALS), "repeat_rate")
 
 
 def score_bars(signals: DataFrame, habits: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def day_numbers(dates: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def calendar_of(series: pa.RecordBatch | pa.Table) -> np.ndarray:
     """The ascending day numbers on which any of the packed series has a return."""
-    return np.unique(day_numbers(pc.list_flatten(series["date"])))
+    return np.sort(day_numbers(pc.list_flatten(series["date"]).unique()))
 
 
 def return_matrix(series: pa.RecordBatch | pa.Table, calendar: np.ndarray | None = None) -> np.ndarray:
@@ -28,7 +28,8 @@ def return_matrix(series: pa.RecordBatch | pa.Table, calendar: np.ndarray | None
     days = day_numbers(pc.list_flatten(series["date"]))
     owners = pc.list_parent_indices(series["date"]).to_numpy()
     returns = pc.list_flatten(series["daily_return"]).to_numpy()
-    known = np.isin(days, calendar)
+    columns = np.searchsorted(calendar, days)
+    known = calendar.take(columns, mode="clip") == days
     matrix = np.zeros((len(series), len(calendar)))
-    matrix[owners[known], np.searchsorted(calendar, days[known])] = returns[known]
+    matrix[owners[known], columns[known]] = returns[known]
     return matrix

@@ -6,9 +6,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MOST_STEPS_AT_ONCE = 8
+
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run the steps at once and return their results in order. All have ended before an error is raised."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(MOST_STEPS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -58,6 +58,9 @@ class Table:
         own = {path: part for path, part in self.folders.items() if path not in other.folders}
         return replace(self, folders=own)
 
+    def plus(self, *others: "Table") -> "Table":
+        return replace(self, folders={path: part for table in (self, *others) for path, part in table.folders.items()})
+
     def named(self, name: str) -> "Table":
         """The same stored rows under another name, which keeps this state readable once the table moves on."""
         return replace(self, name=name)

@@ -1,7 +1,10 @@
 """Every query that SQL can state returns what its SQL says, on realistic, awkward and empty tables."""
 
+from functools import partial
+
 import pytest
 
+from lotbook.plans.concurrency import side_by_side
 from lotbook.queries.index import QUERIES
 from lotbook.queries.sql import statements
 from tests.compare import assert_same_rows, run_duckdb
@@ -12,10 +15,20 @@ STATEMENTS = statements()
 NAMING_NEW_FILES = ("ingest_daily_prices", "ingest_requested_prices")
 
 
+@pytest.fixture(scope="module", params=[name for name in QUERIES if name in STATEMENTS])
+def results(request, spark, data_dirs):
+    """A query's name and its rows on each set of tables. The runs are mostly waiting, so they overlap."""
+
+    def run(data_dir):
+        return QUERIES[request.param](spark, data_dir).toArrow()
+
+    found = side_by_side(spark, *(partial(run, data_dir) for data_dir in data_dirs.values()))
+    return request.param, dict(zip(data_dirs, found))
+
+
 @pytest.mark.parametrize("tables", ["realistic", "awkward", "empty"])
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENTS])
-def test_query_matches_its_sql(spark, data_dirs, name, tables):
-    actual = QUERIES[name](spark, data_dirs[tables]).toArrow()
+def test_query_matches_its_sql(results, data_dirs, tables):
+    name, actual = results[0], results[1][tables]
     expected = run_duckdb(STATEMENTS[name], data_dirs[tables])
     if name in NAMING_NEW_FILES:
         assert all(file.endswith(".snappy.parquet") for file in actual["metafile_name"].to_pylist())
