@@ -16,6 +16,8 @@ STALE_AFTER_DAYS = 30
 SPIKE_FACTOR = 5
 LEVEL_SHIFT_FACTOR = 1.8
 
+NEIGHBOURING = "PARTITION BY ticker, close > 0 ORDER BY date"
+
 SPIKE = f"""close > 0 AND before_1 IS NOT NULL AND after_1 IS NOT NULL AND (
     close >= {SPIKE_FACTOR} * greatest(before_1, after_1) OR least(before_1, after_1) >= {SPIKE_FACTOR} * close)"""
 
@@ -36,12 +38,11 @@ BAR_PROBLEMS = {
 
 def with_neighbours(bars: DataFrame) -> DataFrame:
     """Add to each positive `close` the ticker's positive closes around it: `before_2`, `before_1`, `after_1`."""
-    alike = "PARTITION BY ticker, close > 0 ORDER BY date"
     return bars.repartition("ticker").selectExpr(
         "*",
-        f"lag(close, 2) OVER ({alike}) AS before_2",
-        f"lag(close) OVER ({alike}) AS before_1",
-        f"lead(close) OVER ({alike}) AS after_1",
+        f"lag(close, 2) OVER ({NEIGHBOURING}) AS before_2",
+        f"lag(close) OVER ({NEIGHBOURING}) AS before_1",
+        f"lead(close) OVER ({NEIGHBOURING}) AS after_1",
     )
 
 

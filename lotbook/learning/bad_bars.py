@@ -4,41 +4,44 @@ Fixed rules catch what is impossible. A close that is 15% off for one day is pos
 ticker it is almost surely a provider error. Habits are quantiles, which the errors themselves barely move.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotbook.analytics.price_audits import BAR_PROBLEMS, NEIGHBOURING, with_neighbours
 from lotbook.operators.joins import lookup
-from lotbook.operators.prices import TICKER_BY_DATE, dated_bars
-from lotbook.schemas import PRICE_VALUES
+from lotbook.operators.prices import dated_bars
 
-# What is watched on each bar, on a log scale. `before` and `after` are the neighbouring log closes.
+# What is watched on each bar, on a log scale. A true move stays, so a price counts by its nearer neighbour.
 SIGNALS = {
-    "close": "least(abs(ln(close_price) - before), abs(ln(close_price) - after))",
-    "open": "least(abs(ln(open_price) - before), abs(ln(open_price) - ln(close_price)))",
+    "close": "least(abs(ln(close) - ln(before_1)), abs(ln(close) - ln(after_1)))",
+    "open": "least(abs(ln(open_price) - ln(before_1)), abs(ln(open_price) - ln(close)))",
     "range": "ln(high_price) - ln(low_price)",
     "volume": "log1p(traded_volume)",
 }
 
-IMPOSSIBLE = "least(open_price, high_price, low_price, close_price) <= 0 OR traded_volume < 0 OR high_price < low_price"
+# These leave no doubt, and no logarithm to measure by.
+IMPOSSIBLE = ("non_positive_price", "negative_volume", "high_below_low")
 
 # The least spread assumed of a signal, so that a ticker that never moves does not make every tick an error.
 SMALLEST_SPREAD = 0.002
 
-# At this many spreads from the habit, an error is taken to be as likely as not.
-EVEN_ODDS_DEVIATION = 4
+# At this many spreads from the habit, an error is taken to be as likely as not. True moves have heavy tails.
+EVEN_ODDS_DEVIATION = 6
 
 
 def bar_signals(prices: DataFrame) -> DataFrame:
-    """Each dated bar's SIGNALS, whether it `is_repeat` of the bar before, and whether it `is_impossible`."""
-    values = f"struct({', '.join(PRICE_VALUES)})"
-    surrounded = dated_bars(prices).selectExpr(
-        "*",
-        f"ln(lag(close_price) OVER ({TICKER_BY_DATE})) AS before",
-        f"ln(lead(close_price) OVER ({TICKER_BY_DATE})) AS after",
-        f"{values} <=> lag({values}) OVER ({TICKER_BY_DATE}) AS is_repeat",
+    """Each dated bar's SIGNALS, whether it `is_repeat` of the bar before, and what the fixed rules say of it."""
+    values = "struct(open_price, high_price, low_price, close, traded_volume)"
+    return with_neighbours(dated_bars(prices).withColumnRenamed("close_price", "close")).selectExpr(
+        "ticker",
+        "date",
+        f"{values} <=> lag({values}) OVER ({NEIGHBOURING}) AS is_repeat",
+        f"{_has_any(IMPOSSIBLE)} AS is_impossible",
+        f"{_has_any(BAR_PROBLEMS)} AS breaks_fixed_rule",
+        *(f"{measure} AS {name}" for name, measure in SIGNALS.items()),
     )
-    signals = (f"{measure} AS {name}" for name, measure in SIGNALS.items())
-    return surrounded.selectExpr("ticker", "date", *signals, "is_repeat", f"({IMPOSSIBLE}) IS TRUE AS is_impossible")
 
 
 def fit_habits(signals: DataFrame) -> DataFrame:
@@ -50,7 +53,10 @@ def fit_habits(signals: DataFrame) -> DataFrame:
 
 
 def score_bars(signals: DataFrame, habits: DataFrame) -> DataFrame:
-    """Each bar's `score` from 0 to 1, with the `signal` that strays most and its `deviation` in spreads."""
+    """Each bar's `score` from 0 to 1, with the `signal` that strays most and its `deviation` in spreads.
+
+    High scores without `breaks_fixed_rule` are the errors that would otherwise go unnoticed.
+    """
     spread = f"greatest((usual_{{0}}[2] - usual_{{0}}[0]) / 2, {SMALLEST_SPREAD}D)".format
     deviations = {name: f"abs({name} - usual_{name}[1]) / {spread(name)}" for name in SIGNALS}
     deviations["repeat"] = "IF(is_repeat, -2 * ln(greatest(repeat_rate, 1e-4)), 0D)"
@@ -62,4 +68,9 @@ def score_bars(signals: DataFrame, habits: DataFrame) -> DataFrame:
         f"IF(is_impossible, 1D, 1 - 1 / (1 + pow(worst.deviation / {EVEN_ODDS_DEVIATION}, 4))) AS score",
         "IF(is_impossible, 'impossible', worst.signal) AS signal",
         "worst.deviation",
+        "breaks_fixed_rule",
     )
+
+
+def _has_any(problems: Iterable[str]) -> str:
+    return f"({' OR '.join(f'({BAR_PROBLEMS[name]})' for name in problems)}) IS TRUE"

@@ -21,7 +21,7 @@ MOST_STEPS = 50
 SETTLED_GAIN = 1e-3
 
 # Cells per standard deviation near the mean. They widen further out, which keeps their number small.
-GRID_DENSITY = 24
+GRID_DENSITY = 8
 
 MODEL = """cluster int, beta_centre double, volatility_centre double,
            beta_mean double, beta_deviation double, volatility_mean double, volatility_deviation double"""

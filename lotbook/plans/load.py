@@ -76,16 +76,17 @@ def load_files(
     """
     declared = [Table(target.table, layout(target.columns, LINEAGE))] if target.columns else []
     warehouse.create_if_absent(Table(LOAD_LEDGER, LEDGER), *declared)
+    published = warehouse.relations()
+    ledger, kept = published[LOAD_LEDGER], {} if full_refresh else published
     found = zone.discover(target.subfolder, target.ending)
-    wanted = found if full_refresh else load_status(found, warehouse.read(LOAD_LEDGER), target.table).where("is_new")
+    wanted = found if full_refresh else load_status(found, warehouse.read(ledger), target.table).where("is_new")
     # Only names leave the executors: Spark needs the file list at hand to plan any scan.
     files = sorted(row.file_path for row in wanted.select("file_path").collect())
     if not files:
         return LoadReport()
 
     landed = FORMATS[target.ending](zone, files, target.separator, target.multi_line)
-    known_columns = target.columns or (None if full_refresh else _stored_columns(warehouse, target))
-    columns = known_columns or landed.infer_schema()
+    columns = target.columns or _file_columns(kept.get(target.table)) or landed.infer_schema()
     refused = landed.misfits(columns)
     for file, reason in refused.items():
         log.warning("%s refuses %s, which %s", target.table, file, reason)
@@ -94,13 +95,15 @@ def load_files(
         return LoadReport(refused=refused)
 
     content = landed.read(accepted, columns)
-    stored = {} if full_refresh else warehouse.relations()
     drafts = [
-        warehouse.draft(name, with_lineage(rows, load_time), onto=stored.get(name))
+        warehouse.draft(name, with_lineage(rows, load_time), onto=kept.get(name))
         for name, rows in {target.table: content.rows, target.quarantine: content.bad_lines}.items()
         if rows is not None
     ]
-    warehouse.publish(*drafts, _draft_ledger(warehouse, target, accepted, load_time, full_refresh))
+    entries = ledger_entries(small_frame(warehouse.spark, zip(accepted), "file_path string"), target.table, load_time)
+    if full_refresh:
+        entries, ledger = entries.union(warehouse.read(ledger).where(~is_entry_of(target.table))), ledger.emptied()
+    warehouse.publish(*drafts, warehouse.draft(LOAD_LEDGER, entries.hint("rebalance"), onto=ledger))
     log.info("loaded %d files into %s", len(accepted), target.table)
     return LoadReport(accepted, refused)
 
@@ -124,24 +127,12 @@ def load_overview(warehouse: Warehouse, zone: LandingZone, targets: Sequence[Tar
         for table, name in {target.table: "table_rows", target.quarantine: "bad_lines"}.items():
             stored = warehouse.read_or_empty(table, LINEAGE).groupBy(F.expr("metafile_name AS file_path"))
             files = files.join(stored.agg(F.expr(f"count(*) AS {name}")), "file_path", "left").fillna({name: 0})
-        columns = ", ".join(column.simpleString() for column in _stored_columns(warehouse, target) or ())
+        schema = _file_columns(warehouse.relations().get(target.table))
+        columns = ", ".join(column.simpleString() for column in schema or ())
         return files.selectExpr("target_table", "* EXCEPT (target_table)").withColumn("target_columns", F.lit(columns))
 
     return union_all(map(overview_of, targets))
 
 
-def _stored_columns(warehouse: Warehouse, target: Target) -> StructType | None:
-    stored = warehouse.relations().get(target.table)
-    return stored and StructType([column for column in stored.schema if column.name not in LINEAGE.names])
-
-
-def _draft_ledger(
-    warehouse: Warehouse, target: Target, files: Sequence[str], load_time: dt.datetime, full_refresh: bool
-) -> Table:
-    ledger = warehouse.table(LOAD_LEDGER)
-    names = small_frame(warehouse.spark, zip(files), "file_path string")
-    entries = ledger_entries(names, target.table, load_time)
-    if not full_refresh:
-        return warehouse.draft(LOAD_LEDGER, entries.hint("rebalance"), onto=ledger)
-    others = warehouse.read(ledger).where(~is_entry_of(target.table))
-    return warehouse.draft(LOAD_LEDGER, others.unionByName(entries).hint("rebalance"))
+def _file_columns(table: Table | None) -> StructType | None:
+    return table and StructType([column for column in table.schema if column.name not in LINEAGE.names])

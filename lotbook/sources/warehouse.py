@@ -3,7 +3,7 @@
 Spark cannot change a plain Parquet table in a transaction, so nothing here is changed in place. Every
 write goes to a new folder, and publishing adds a small catalog file that says which folders make up
 each table. A job that stops before publishing leaves readers on the old state and can simply run
-again; tables published in one call change together. A warehouse takes one writing job at a time.
+again; tables published in one call change together.
 """
 
 import json
@@ -23,6 +23,10 @@ WRITE_PATTERN = "[0-9a-f]" * 32
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class ConcurrentChange(RuntimeError):
+    """Publishing would undo what another job has published to the same table in the meantime."""
+
+
 def partition_label(value: object) -> str:
     """The text under which Spark files a partition value: a date, a plain word or None."""
     return NULL_PARTITION if value is None else str(value)
@@ -38,12 +42,14 @@ class Table:
     """One state of a table. `folders` maps each of its Parquet folders to a partition label, if any.
 
     Folders are named relative to the warehouse's root; only data that lies elsewhere has a full address.
+    `revision` is the publication that this state derives from, or None for one that replaces any other.
     """
 
     name: str
     schema: StructType
     folders: Mapping[str, str | None] = field(default_factory=dict)
     notes: Mapping[str, str | int] = field(default_factory=dict)
+    revision: int | None = field(default=None, compare=False)
     kind = "table"
 
     def only(self, partitions: Collection[object]) -> "Table":
@@ -58,12 +64,15 @@ class Table:
         own = {path: part for path, part in self.folders.items() if path not in other.folders}
         return replace(self, folders=own)
 
+    def emptied(self) -> "Table":
+        return replace(self, folders={})
+
     def plus(self, *others: "Table") -> "Table":
         return replace(self, folders={path: part for table in (self, *others) for path, part in table.folders.items()})
 
     def named(self, name: str) -> "Table":
         """The same stored rows under another name, which keeps this state readable once the table moves on."""
-        return replace(self, name=name)
+        return replace(self, name=name, revision=None)
 
     def noting(self, **notes: str | int) -> "Table":
         return replace(self, notes={**self.notes, **notes})
@@ -98,7 +107,7 @@ class Warehouse:
             return found
         if found or default_schema is None:
             raise LookupError(f"{self.folder.root} has no table {name}")
-        return Table(name, default_schema)
+        return Table(name, default_schema, revision=0)
 
     def read(self, relation: str | Table | View) -> DataFrame:
         """The rows of a published name, or of one particular state of a table."""
@@ -131,10 +140,11 @@ class Warehouse:
         return replace(base, folders={**base.folders, **written})
 
     def publish(self, *relations: Table | View) -> None:
-        """Make the relations visible, all of them at once."""
+        """Make the relations visible, all at once, or none if one derives from a state that is outdated."""
         with self._publishing:
             number, catalog = self._catalog()
-            catalog.update({relation.name: relation for relation in relations})
+            for relation in relations:
+                catalog[relation.name] = _succeeding(catalog.get(relation.name), relation, number + 1)
             entries = [{"kind": relation.kind, **vars(relation)} for relation in catalog.values()]
             pending = f"_catalog/{uuid.uuid4().hex}.pending"
             self.folder.write_text(pending, json.dumps(entries, default=StructType.jsonValue))
@@ -155,7 +165,7 @@ class Warehouse:
         """Rewrite a table that has grown by many appends as one folder of evenly sized files."""
         table = self.table(name)
         if len(table.folders) > 1 and not any(table.folders.values()):
-            self.publish(self.draft(name, self.read(table).hint("rebalance"), onto=replace(table, folders={})))
+            self.publish(self.draft(name, self.read(table).hint("rebalance"), onto=table.emptied()))
 
     def existing(self, name: str, path: str, schema: StructType) -> Table:
         """Parquet data that lies elsewhere, as a table to publish. It is read in place, never changed."""
@@ -176,6 +186,14 @@ class Warehouse:
         return number, {entry["name"]: _relation(**entry) for entry in entries}
 
 
+def _succeeding(current: Table | View | None, new: Table | View, revision: int) -> Table | View:
+    if isinstance(new, View):
+        return new
+    if isinstance(current, Table) and new.revision not in (None, current.revision):
+        raise ConcurrentChange(f"another job has changed {new.name}; run this one again")
+    return replace(new, revision=revision)
+
+
 def _relation(kind: str, **entry) -> Table | View:
     if kind == View.kind:
         return View(**entry)

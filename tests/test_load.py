@@ -7,6 +7,8 @@ import pytest
 from lotbook.plans.load import CSV_PRICE_FILES, JSON_PRICE_FILES, PRICE_FILES, Target, dry_run, load_files
 from lotbook.relations import LOAD_LEDGER, RAW_PRICES
 from lotbook.schemas import BAR, BIGINT, LEDGER, RAW_PRICE, STRING, layout
+from lotbook.sources.landing import LandingZone
+from lotbook.sources.warehouse import ConcurrentChange, Warehouse
 from tests.samples import LATER, NOW, bar, day, rows, write_lines, write_parquet
 from tests.stops import stopped_at
 
@@ -58,6 +60,20 @@ def test_a_stopped_load_shows_nothing_and_can_be_run_again(warehouse, zone, land
     assert warehouse.read(LOAD_LEDGER).count() == 2
 
 
+def test_a_load_that_another_has_overtaken_fails_and_doubles_nothing(spark, warehouse, zone, landing, monkeypatch):
+    land(landing, "a.parquet", "A")
+    discover = zone.discover
+
+    def overtaken(*arguments):
+        load_files(Warehouse(spark, warehouse.folder.root), LandingZone(spark, str(landing)), PRICE_FILES, NOW)
+        return discover(*arguments)
+
+    monkeypatch.setattr(zone, "discover", overtaken)
+    with pytest.raises(ConcurrentChange):
+        load_files(warehouse, zone, PRICE_FILES, LATER)
+    assert rows(warehouse.read(RAW_PRICES), "ticker", "metafile_modified") == [("A", FIRST)]
+
+
 def test_a_full_refresh_reloads_recorded_files_and_leaves_other_targets(warehouse, zone, landing):
     land(landing, "a.parquet", "OLD")
     for target in (PRICE_FILES, replace(PRICE_FILES, table="trial.copy")):

@@ -1,9 +1,12 @@
 """A small portfolio worked out by hand, through staging, valuation, rules, exposure and fetch planning."""
 
+import datetime as dt
+
 import pytest
 
 from lotbook.analytics.repairs import split_adjusted_closes
 from lotbook.operators import exposure, fetching, quality
+from lotbook.operators.changes import price_versions
 from lotbook.operators.history import gain_loss_history, history_by_quarter
 from lotbook.operators.prices import latest_bars, price_marks, price_table
 from lotbook.operators.staging import stage_lots, stage_prices
@@ -73,6 +76,18 @@ def test_rival_versions_of_one_load_are_ranked_by_file_and_then_by_value(spark):
         assert rows(stage_prices(frame(spark, arrangement, RAW_PRICE)), "close_price") == [(-3,)]
 
 
+def test_a_version_starts_with_each_change_within_or_across_days_of_loading(spark):
+    times = [dt.datetime(2024, 2, 1) + dt.timedelta(hours=8 * step) for step in range(8)]
+    closes = [1, 1, 2, 2, 1, None, None, None]
+    loads = [loaded("AAA", "01-02", close=close, metafile_modified=time) for close, time in zip(closes, times)]
+    assert rows(price_versions(frame(spark, loads, RAW_PRICE)), "version", "close", "valid_from", "valid_to") == [
+        (1, 1, times[0], times[2]),
+        (2, 2, times[2], times[4]),
+        (3, 1, times[4], times[5]),
+        (4, None, times[5], None),
+    ]
+
+
 def test_each_ticker_has_one_latest_bar(raw_prices):
     expected = [("AAA", day("01-08")), ("BBB", day("01-03")), ("CSPX.AS", day("01-08"))]
     assert rows(price_table(raw_prices).where("is_latest_price"), "ticker", "date") == expected
