@@ -7,6 +7,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lotbook.conventions import BENCHMARK
 from lotbook.functions.dates import utc_wall_time
@@ -18,7 +19,8 @@ from lotbook.plans.ingest import ingest_prices, repair_prices
 from lotbook.plans.load import Target, load_files, load_overview
 from lotbook.plans.positions import SaveRefused, read_positions, save_positions
 from lotbook.queries.index import QUERIES
-from lotbook.schemas import FETCH_CONFIG
+from lotbook.relations import STAGED_LOTS
+from lotbook.schemas import EOD_REPLY, FETCH_CONFIG, RAW_PRICE
 from lotbook.session import build_session
 from lotbook.sources.dataset import Dataset
 from lotbook.sources.frames import small_frame
@@ -26,7 +28,10 @@ from lotbook.sources.landing import LandingZone
 from lotbook.sources.providers import provider_bars
 from lotbook.sources.sql_catalog import run_sql
 from lotbook.sources.warehouse import Warehouse
-from lotbook.streaming.loading import load_landed_files
+from lotbook.streaming.loading import land_eod_replies, load_landed_files
+from lotbook.streaming.lots import keep_lot_values, raise_loss_alerts
+from lotbook.streaming.prices import keep_current_bars, monitor_loads
+from lotbook.streaming.runner import parquet_stream
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +39,10 @@ log = logging.getLogger(__name__)
 ARGUMENTS = {
     "name": dict(choices=QUERIES, metavar="name", help=", ".join(QUERIES)),
     "data_dir": dict(help="folder of input tables"),
+    "stream": dict(
+        choices=("load", "replies", "bars", "monitor", "values", "alerts"),
+        help="load takes landed bars, replies takes end-of-day replies, and the others take raw price rows",
+    ),
     "table": dict(help="as layer.name"),
     "subfolder": dict(help="folder of the landing zone to take files from"),
     "edit": dict(help="Parquet table of all lots, with their row_no"),
@@ -122,8 +131,25 @@ def load(spark: SparkSession, given: Namespace) -> bool:
 
 
 def stream(spark: SparkSession, given: Namespace) -> bool:
-    """Load new Parquet price files as a stream, which keeps a checkpoint in place of the ledger."""
-    load_landed_files(*_places(spark, given), given.subfolder, given.table)
+    """Run a stream over the Parquet files that have arrived in a folder since its last run."""
+    warehouse, zone = _places(spark, given)
+
+    def arrivals(schema: StructType = RAW_PRICE) -> DataFrame:
+        return parquet_stream(zone, given.subfolder, schema)
+
+    match given.stream:
+        case "load":
+            load_landed_files(warehouse, zone, given.subfolder)
+        case "replies":
+            land_eod_replies(warehouse, zone, arrivals(EOD_REPLY))
+        case "bars":
+            keep_current_bars(warehouse, arrivals())
+        case "monitor":
+            monitor_loads(warehouse, arrivals())
+        case "values":
+            keep_lot_values(warehouse, arrivals(), warehouse.read(STAGED_LOTS))
+        case "alerts":
+            raise_loss_alerts(warehouse, arrivals(), warehouse.read(STAGED_LOTS))
     return True
 
 
@@ -173,7 +199,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], bool], str] = {
     repair: "--warehouse --landing --replies --run-time",
     build: "--warehouse --exclusions --run-time --benchmark --blocking --incremental",
     load: "table subfolder --warehouse --landing --format --separator --multi-line --full-refresh --dry-run --out",
-    stream: "table subfolder --warehouse --landing",
+    stream: "stream subfolder --warehouse --landing",
     save: "edit --warehouse --run-time",
     dashboard: "--warehouse --holders --top",
     sql: "text --warehouse --parameter --out",

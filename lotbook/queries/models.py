@@ -17,7 +17,7 @@ from lotbook.plans.history_table import rebuild_history, refresh_history, store_
 from lotbook.plans.price_table import merge_prices, store_prices
 from lotbook.queries.inputs import AS_OF, RUN_TIME, STARTING_TABLES, Inputs
 from lotbook.relations import EXCLUSIONS, LOT_VALUES, PRICE_FACT, PRICE_VERSIONS, RAW_LOTS, RAW_PRICES, STAGED_LOTS
-from lotbook.sources.scratch import checkpoint
+from lotbook.sources.scratch import written
 from lotbook.sources.sql_catalog import run_sql
 
 log = logging.getLogger(__name__)
@@ -67,7 +67,7 @@ def gain_loss_history(
 ) -> DataFrame:
     """The stored history: each lot on every trading day it was held, beside the benchmark."""
     data = Inputs(spark, data_dir)
-    prices = checkpoint(data.prices.select("ticker", "date", "open_price", "close_price"))
+    prices = written(data.prices.select("ticker", "date", "open_price", "close_price"))
     return store_history(data.warehouse(), data.lots, prices, as_of, benchmark)
 
 
@@ -95,9 +95,10 @@ def price_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the valuation and of the price table break each quality rule."""
+    data = Inputs(spark, data_dir)
     return union_all(
         quality.rule_report(rows, quality.RULES[name]).selectExpr(_relation(name), "*")
-        for name, rows in _checked_relations(Inputs(spark, data_dir)).items()
+        for name, rows in {LOT_VALUES: data.lot_values, PRICE_FACT: data.prices}.items()
     )
 
 
@@ -107,7 +108,7 @@ def quality_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = data.warehouse()
     failures = union_all(
         store_failures(warehouse, name, rows).selectExpr(_relation(name), "*")
-        for name, rows in _checked_relations(data).items()
+        for name, rows in {LOT_VALUES: data.lot_values, PRICE_FACT: price_table(data.read("raw_prices"))}.items()
     )
     return failures.select("relation", "rule", "id", "ticker", "date", "close_price")
 
@@ -174,9 +175,5 @@ def _built(data: Inputs, as_of: dt.date, benchmark: str, blocking: bool) -> Data
     return build.build_summary(warehouse, report)
 
 
-def _checked_relations(data: Inputs) -> dict[str, DataFrame]:
-    return {LOT_VALUES: data.lot_values, PRICE_FACT: price_table(data.read("raw_prices"))}
-
-
 def _relation(name: str) -> str:
     return f"'{name.split('.')[1]}' AS relation"

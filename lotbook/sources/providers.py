@@ -35,6 +35,8 @@ EOD_RECORD = {
 # Nearly all replies have nothing wrong in them, and are read several times faster in one typed parse.
 FLAWLESS_RECORDS = json_of_type("body", f"ARRAY<{json_record_type(EOD_RECORD)}>")
 
+LISTING = "STRUCT<fields ARRAY<STRING>, data ARRAY<ARRAY<STRING>>>"
+
 
 def wide_bars(replies: DataFrame) -> DataFrame:
     """One bar per complete quote. A ticker that did not trade has a quote of NaNs, which is dropped."""
@@ -84,11 +86,10 @@ def listings(documents: DataFrame) -> DataFrame:
 
     Documents that are malformed or lack either key give nothing; a field that is absent is null.
     """
-    parsed = documents.selectExpr("payload_id", f"explode(array({json_members(json_document('body'))})) AS document")
-    headed = parsed.selectExpr("*", "try_cast(document.fields AS ARRAY<STRING>) AS fields").where("fields IS NOT NULL")
-    rows = headed.selectExpr("payload_id", "fields", f"posexplode({json_elements('document.data')}) AS (place, entry)")
+    typed = f"coalesce({json_of_type('body', LISTING)}, try_cast({json_document('body')} AS {LISTING}))"
+    parsed = documents.selectExpr("payload_id", f"inline(array({typed}))").where("fields IS NOT NULL")
     cell = "get(cells, CAST(array_position(fields, '{}') AS INT) - 1)".format
-    return rows.selectExpr("*", "try_cast(entry AS ARRAY<STRING>) AS cells").selectExpr(
+    return parsed.selectExpr("payload_id", "fields", "posexplode(data) AS (place, cells)").selectExpr(
         "payload_id",
         "place + 1L AS row_no",
         f"{cell_as(cell('cik'), 'bigint')} AS cik",

@@ -1,6 +1,6 @@
 """Tables about the prices themselves, kept current from a stream of raw price rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.operators.staging import HAS_OPEN, current_versions
@@ -33,8 +33,6 @@ def monitor_loads(warehouse: Warehouse, raw_rows: DataFrame) -> DataFrame:
 
     The figures are accumulated per day and file, so a file that spans batches still counts once.
     """
-    row_count, *others = [F.expr(f"sum({name}) AS {name}") for name in ("row_count", "null_open_rows", "late_rows")]
-    others.append(F.expr("max(newest_bar_date) AS newest_bar_date"))
 
     def accumulate(batch: DataFrame, _batch_id: int) -> list[Table]:
         arrived = batch.selectExpr(
@@ -46,8 +44,14 @@ def monitor_loads(warehouse: Warehouse, raw_rows: DataFrame) -> DataFrame:
             "date AS newest_bar_date",
         )
         so_far = warehouse.read_or_empty(FILE_LOADS, arrived.schema).unionByName(arrived)
-        files = warehouse.draft(FILE_LOADS, so_far.groupBy("load_day", "metafile_name").agg(row_count, *others))
-        days = warehouse.read(files).groupBy("load_day").agg(row_count, F.expr("count(*) AS files"), *others)
-        return [warehouse.draft(DAILY_LOADS, days), files]
+        files = warehouse.draft(FILE_LOADS, so_far.groupBy("load_day", "metafile_name").agg(*_totals()))
+        days = warehouse.read(files).groupBy("load_day").agg(F.expr("count(*) AS files"), *_totals())
+        figures = days.select("load_day", "row_count", "files", "null_open_rows", "late_rows", "newest_bar_date")
+        return [warehouse.draft(DAILY_LOADS, figures), files]
 
     return run_stream(raw_rows, warehouse, DAILY_LOADS, accumulate)
+
+
+def _totals() -> list[Column]:
+    sums = [F.expr(f"sum({name}) AS {name}") for name in ("row_count", "null_open_rows", "late_rows")]
+    return [*sums, F.expr("max(newest_bar_date) AS newest_bar_date")]

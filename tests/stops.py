@@ -1,11 +1,13 @@
-"""Stopping a job at a chosen step, as a lost machine would."""
+"""Disturbing jobs as lost machines would: stopping them at a chosen step, or losing their shuffle output."""
 
 import contextlib
 import itertools
+import threading
 from collections.abc import Iterator
 from unittest import mock
 
 import pytest
+from pyspark.sql import SparkSession
 
 
 class Stopped(Exception):
@@ -24,3 +26,23 @@ def stopped_at(owner: object, method: str, call: int = 1) -> Iterator[None]:
 
     with mock.patch.object(owner, method, stopping), pytest.raises(Exception, match="stopped on purpose"):
         yield
+
+
+@contextlib.contextmanager
+def losing_executors(spark: SparkSession) -> Iterator[None]:
+    """Make Spark forget all shuffle output again and again, at growing intervals so that jobs can still end."""
+    environment, ended = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def lose():
+        for pause in itertools.count(0.3, 0.02):
+            if ended.wait(pause):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        ended.set()
+        thread.join()

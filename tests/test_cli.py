@@ -3,8 +3,8 @@
 import pytest
 
 from lotbook.cli import main
-from lotbook.schemas import EDITED_LOT
-from tests.samples import lot, rows, write_lines, write_parquet
+from lotbook.schemas import EDITED_LOT, RAW_PRICE
+from tests.samples import loaded, lot, rows, write_lines, write_parquet
 
 
 @pytest.fixture
@@ -39,6 +39,15 @@ def test_a_dry_run_shows_what_a_load_then_takes(stored_in, landing, capsys):
     assert main([*command, "--dry-run"]) == 0 and "id:bigint, fee:double" in capsys.readouterr().out
 
 
+def test_a_stream_watches_the_saved_lots(stored_in, landing, tmp_path, capsys):
+    write_parquet(tmp_path / "edit.parquet", [lot(7, "Ada") | {"row_no": 1}], EDITED_LOT)
+    write_parquet(landing / "rows/a.parquet", [loaded("AAA", "01-05", close=5)], RAW_PRICE)
+    assert main(["save", str(tmp_path / "edit.parquet"), *stored_in]) == 0
+    assert main(["build", *stored_in, "--exclusions", write_lines(tmp_path / "none.csv", "delisted_tickers")]) == 0
+    assert main(["stream", "alerts", "rows", *stored_in, "--landing", str(landing)]) == 0
+    assert main(["sql", "SELECT * FROM live.loss_alerts", *stored_in]) == 0 and "Ada" in capsys.readouterr().out
+
+
 def test_a_refused_save_fails_the_command(stored_in, tmp_path):
     write_parquet(tmp_path / "edit.parquet", [lot(1) | {"row_no": place} for place in (1, 2)], EDITED_LOT)
     assert main(["save", str(tmp_path / "edit.parquet"), *stored_in]) == 1

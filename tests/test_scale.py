@@ -11,9 +11,12 @@ from lotbook.operators.joins import ROWS_PER_SALT, Salting, lookup
 from lotbook.operators.numbering import with_row_numbers
 from lotbook.operators.staging import stage_lots, stage_prices
 from lotbook.queries.index import QUERIES
+from lotbook.queries.sql import statements
 from lotbook.schemas import EXCLUSION, LOT, RAW_PRICE
 from lotbook.sources.frames import small_frame
+from tests.compare import assert_same_rows, run_duckdb
 from tests.samples import frame, loaded, lot, rows
+from tests.stops import losing_executors
 
 
 def plan_of(table, capsys) -> str:
@@ -77,6 +80,14 @@ def test_row_numbers_equal_a_sorted_list_and_use_many_tasks(spark, set_conf):
     assert largest_task_share(numbered) < 0.3
 
 
+@pytest.mark.parametrize("name", ["daily_returns", "save_positions", "gain_loss_history"])
+def test_results_survive_lost_executors(spark, data_dirs, set_conf, name):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "24"})
+    with losing_executors(spark):
+        actual = QUERIES[name](spark, data_dirs["awkward"]).toArrow()
+    assert_same_rows(actual, run_duckdb(statements()[name], data_dirs["awkward"]))
+
+
 @pytest.mark.parametrize(
     "name",
     [
