@@ -13,20 +13,25 @@ TRADE_LOOKBACK_DAYS = 5
 BELOW_LOW = 0.9
 ABOVE_HIGH = 1.1
 
+# Spreads lots that are alike over join keys; there are as many salts as a mask has bits.
+SALTS = 64
+SALT = f"CAST(pmod(xxhash64(id), {SALTS}) AS INT) AS salt"
+
 
 def trade_price_problems(lots: DataFrame, prices: DataFrame) -> DataFrame:
     """The buys and sales whose typed price is far outside the market's range, or that have no bar near."""
     sides = "stack(2, 'buy', buy_date, buy_price, 'sell', close_date, close_price) AS (side, trade_date, trade_price)"
-    trades = lots.selectExpr("id", "ticker", sides).dropna(subset=["ticker", "trade_date", "trade_price"])
+    trades = lots.selectExpr("id", "ticker", SALT, sides).dropna(subset=["ticker", "trade_date", "trade_price"])
+    key = ["ticker", "trade_date", "salt"]
     nearby_days = (
-        trades.select("ticker", "trade_date")
+        trades.select(*key)
         .distinct()
         .selectExpr("*", f"explode(sequence(0, {TRADE_LOOKBACK_DAYS})) AS days_back")
-        .selectExpr("ticker", "trade_date", "trade_date - days_back AS date")
+        .selectExpr(*key, "trade_date - days_back AS date")
     )
     nearest = (
         nearby_days.join(prices.dropna(subset=["low_price", "high_price"]), ["ticker", "date"])
-        .groupBy("ticker", "trade_date")
+        .groupBy(*key)
         .agg(
             F.expr("max(date) AS bar_date"),
             F.expr("max_by(low_price, date) AS low"),
@@ -36,7 +41,7 @@ def trade_price_problems(lots: DataFrame, prices: DataFrame) -> DataFrame:
     problem = f"""CASE WHEN bar_date IS NULL THEN 'no_bar'
                        WHEN trade_price < {BELOW_LOW}D * low THEN 'below_range'
                        WHEN trade_price > {ABOVE_HIGH}D * high THEN 'above_range' END AS problem"""
-    judged = lookup(trades, nearest, ["ticker", "trade_date"]).selectExpr("id", "side", "* EXCEPT (id, side)", problem)
+    judged = lookup(trades, nearest, key).selectExpr("id", "side", "* EXCEPT (id, side, salt)", problem)
     return judged.where("problem IS NOT NULL")
 
 
@@ -46,10 +51,15 @@ def duplicate_lots(raw_lots: DataFrame) -> DataFrame:
     purchases = (
         typed_lots(raw_lots)
         .dropna(subset=["sym", *figures])
-        .selectExpr("id", *(f"lower(trim({name})) AS {name}" for name in texts), *figures)
+        .selectExpr("id", SALT, *(f"lower(trim({name})) AS {name}" for name in texts), *figures)
+    )
+    groups = (
+        purchases.groupBy(*texts, *figures)
+        .agg(*map(F.expr, ["min(id) AS first_id", "count(*) AS group_size", "bit_or(shiftleft(1L, salt)) AS salts"]))
+        .where("group_size > 1")
+        .selectExpr("*", f"explode(filter(sequence(0, {SALTS - 1}), bit -> getbit(salts, bit) = 1)) AS salt")
     )
-    groups = purchases.groupBy(*texts, *figures).agg(F.expr("min(id) AS first_id"), F.expr("count(*) AS group_size"))
-    repeated = lookup(purchases, groups.where("group_size > 1"), [*texts, *figures], "inner", match_nulls=True)
+    repeated = lookup(purchases, groups, [*texts, *figures, "salt"], "inner", match_nulls=True)
     return repeated.select("id", "first_id", "group_size")
 
 

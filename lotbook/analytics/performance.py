@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotbook.conventions import BENCHMARK
 from lotbook.functions.dates import date_literal
 from lotbook.functions.market import label_or_unclassified
-from lotbook.operators.joins import lookup
+from lotbook.operators.joins import salted_lookup
 from lotbook.operators.numbering import with_row_numbers
 from lotbook.operators.prices import TICKER_BY_DATE, bars_of, carried_closes
 from lotbook.operators.series import gathered_by_holder, held_series, unpacked
@@ -79,7 +79,7 @@ def time_weighted_returns(lots: DataFrame, closes: DataFrame) -> DataFrame:
 
 def sector_gain_attribution(lots: DataFrame, closes: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each month's close-to-close gains and losses on held lots, by sector."""
-    labelled = lookup(lots.where("shares IS NOT NULL"), profiles.select("ticker", "sector"), ["ticker"])
+    labelled = salted_lookup(lots.where("shares IS NOT NULL"), profiles.select("ticker", "sector"), "ticker")
     labelled = labelled.withColumn("sector", F.expr(label_or_unclassified("sector")))
     moves = _spans(held_series(labelled, closes, "buy_date", "close_date")).selectExpr(
         "trunc(date, 'month') AS month", "sector", "shares * (close - earlier_close) AS move"

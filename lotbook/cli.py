@@ -210,6 +210,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], bool], str] = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
     parser = argparse.ArgumentParser(prog="lotbook")
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, names in COMMANDS.items():

@@ -37,6 +37,7 @@ def json_field(field: str, kind: str) -> str:
 
 
 def is_json_field_filled(field: str, kind: str) -> str:
+    """Whether a field of a `json_record_type` held anything but JSON's null."""
     return is_json_filled(field) if CHECKED_AFTERWARDS.get(kind, kind) == "variant" else f"{field} IS NOT NULL"
 
 

@@ -21,4 +21,5 @@ def market_cap_class(cap: str) -> str:
 
 
 def label_or_unclassified(label: str) -> str:
+    """The label, with null and empty text counted as unclassified."""
     return f"coalesce(nullif({label}, ''), '{UNCLASSIFIED}')"

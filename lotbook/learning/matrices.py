@@ -14,6 +14,7 @@ def kept_returns(closes: DataFrame) -> DataFrame:
 
 
 def day_numbers(dates: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Dates as days since 1970."""
     return dates.cast(pa.int32()).to_numpy()
 
 

@@ -34,6 +34,7 @@ def catch_up_plan(tickers: DataFrame, marks: DataFrame, today: dt.date) -> DataF
 
 
 def whole_past_plan(tickers: DataFrame, today: dt.date) -> DataFrame:
+    """Ask for all that the providers have of each ticker."""
     return tickers.selectExpr("ticker", "CAST(NULL AS DATE) AS window_start", f"{date_literal(today)} AS window_end")
 
 
@@ -88,6 +89,7 @@ def request_plan(configs: DataFrame, today: dt.date) -> DataFrame:
 
 
 def valid_requests(plan: DataFrame) -> DataFrame:
+    """The rows of a `request_plan` that name a ticker and a window."""
     return plan.where("mode IN ('dates', 'period')")
 
 

@@ -33,12 +33,18 @@ def lookup(
     return rows.join(table.withColumnsRenamed(table_keys), same_key, how).drop(*table_keys.values())
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, by: str = "id") -> DataFrame:
+    """A left `lookup` that salts the hot keys itself, for rows that are cheap to read twice."""
+    salting = Salting(rows, key)
+    return salting.spread(rows, by).join(salting.replicate(table), [key, "salt"], "left").drop("salt")
+
+
 class Salting:
     """Splits the frequent values of one key by a salt, in proportion to their rows.
 
-    Adaptive execution judges skew by a step's input, so it misses a key that is hot only after each of
-    its rows has grown into hundreds. Only the most frequent keys are salted, which bounds the list
-    that is broadcast; every other key has at most 1 / MOST_SALTED_KEYS of the rows and keeps salt 0.
+    Adaptive execution judges skew by the compressed bytes that enter a step, so it underrates rows that
+    are much alike or that each grow into hundreds. Only the most frequent keys are salted, which bounds
+    the list that is broadcast; any other key has at most 1 / MOST_SALTED_KEYS of the rows and keeps salt 0.
     """
 
     def __init__(self, rows: DataFrame, key: str):

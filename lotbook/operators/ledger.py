@@ -33,6 +33,7 @@ def with_lineage(rows: DataFrame, load_time: dt.datetime) -> DataFrame:
 
 
 def ledger_entries(files: DataFrame, target: str, load_time: dt.datetime) -> DataFrame:
+    """The ledger rows that record each `file_path` as loaded into the target."""
     layer, name = target.split(".")
     named = files.select(F.lit(layer).alias("target_schema"), F.lit(name).alias("target_table"), "file_path")
     return with_lineage(named, load_time)

@@ -48,6 +48,7 @@ def bars_of(prices: DataFrame, ticker: str) -> DataFrame:
 
 
 def dated_bars(prices: DataFrame) -> DataFrame:
+    """The rows that have both a ticker and a date."""
     return prices.where("ticker IS NOT NULL AND date IS NOT NULL")
 
 

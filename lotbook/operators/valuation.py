@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotbook.functions.dates import date_literal, wall_time_literal
 from lotbook.functions.numbers import percent
-from lotbook.operators.joins import lookup
+from lotbook.operators.joins import salted_lookup
 from lotbook.operators.staging import HAS_OPEN, VERSION_ORDER
 
 
@@ -41,7 +41,7 @@ def value_lots(lots: DataFrame, latest_bars: DataFrame) -> DataFrame:
     """
     latest = latest_bars.selectExpr("ticker", "date AS bar_date", "close_price AS bar_close")
     columns = valuation_columns("coalesce(close_price, bar_close)", "coalesce(close_date, bar_date)")
-    return lookup(lots.where("ticker IS NOT NULL"), latest, ["ticker"]).selectExpr(*columns)
+    return salted_lookup(lots.where("ticker IS NOT NULL"), latest, "ticker").selectExpr(*columns)
 
 
 def lot_weights(lot_values: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def valuation_as_known_at(lots: DataFrame, raw_prices: DataFrame, day: dt.date,
         )
     )
     held = lots.where(f"buy_date <= {end} AND (close_date IS NULL OR close_date > {end})")
-    return lookup(held, bars, ["ticker"]).selectExpr(
+    return salted_lookup(held, bars, "ticker").selectExpr(
         "id",
         "ticker",
         "known.date AS known_bar_date",

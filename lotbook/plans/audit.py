@@ -7,6 +7,7 @@ from lotbook.sources.warehouse import Warehouse, partitioned
 
 
 def failure_table(relation: str) -> str:
+    """The name of the table that holds a relation's failing rows."""
     return f"audit.{relation.split('.')[1]}_failures"
 
 

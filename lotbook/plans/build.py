@@ -62,6 +62,7 @@ class BuildReport:
         return not (self.blocking and any(self.failures.values()))
 
     def status(self, relation: str) -> str:
+        """'skipped', 'failed' if the relation breaks one of its own rules, or 'passed'."""
         if relation in self.skipped:
             return "skipped"
         return "failed" if self.failures.get(relation) else "passed"

@@ -45,18 +45,22 @@ class Inputs(Dataset):
 
     @cached_property
     def prices(self) -> DataFrame:
+        """The staged bars."""
         return stage_prices(self.read("raw_prices"))
 
     @cached_property
     def closes(self) -> DataFrame:
+        """The dated, positive closes."""
         return positive_closes(self.prices)
 
     @cached_property
     def lot_values(self) -> DataFrame:
+        """The staged lots valued at the latest prices."""
         return value_lots(self.lots, latest_bars(self.read("raw_prices")))
 
     @cached_property
     def profiles(self) -> DataFrame:
+        """Each company's sector, industry and size."""
         return company_profiles(self.read("company_info"))
 
     @cached_property
@@ -66,6 +70,7 @@ class Inputs(Dataset):
 
     @cached_property
     def zone(self) -> LandingZone:
+        """A landing zone that starts empty."""
         return LandingZone(self.spark, fresh_folder(self.spark, "landing"))
 
     def warehouse(self, *starting_with: str) -> Warehouse:

@@ -25,6 +25,8 @@ INPUT_TABLES = {
 
 @dataclass(frozen=True)
 class Dataset:
+    """The input tables that lie in `folder`."""
+
     spark: SparkSession
     folder: str
 

@@ -52,6 +52,7 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """Write a new file; an existing one is an error."""
         stream = self._files.create(self._at(name), False)
         try:
             stream.write(text.encode())

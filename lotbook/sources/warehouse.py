@@ -53,10 +53,12 @@ class Table:
     kind = "table"
 
     def only(self, partitions: Collection[object]) -> "Table":
+        """The part of this table that is filed under the given partition values."""
         labels = {partition_label(value) for value in partitions}
         return replace(self, folders={path: part for path, part in self.folders.items() if part in labels})
 
     def without(self, partitions: Collection[object]) -> "Table":
+        """The part of this table that is filed under other partition values."""
         return self.beyond(self.only(partitions))
 
     def beyond(self, other: "Table") -> "Table":
@@ -65,9 +67,11 @@ class Table:
         return replace(self, folders=own)
 
     def emptied(self) -> "Table":
+        """This table without rows, to draft a replacement onto."""
         return replace(self, folders={})
 
     def plus(self, *others: "Table") -> "Table":
+        """This table with the rows of the others added."""
         return replace(self, folders={path: part for table in (self, *others) for path, part in table.folders.items()})
 
     def named(self, name: str) -> "Table":
@@ -75,6 +79,7 @@ class Table:
         return replace(self, name=name, revision=None)
 
     def noting(self, **notes: str | int) -> "Table":
+        """This table with notes, such as a stream's progress, that are published together with its rows."""
         return replace(self, notes={**self.notes, **notes})
 
 
@@ -121,9 +126,11 @@ class Warehouse:
         return self.spark.read.schema(relation.schema).parquet(*map(literal_path, self.addresses(relation)))
 
     def addresses(self, table: Table) -> list[str]:
+        """The full paths of a table's folders."""
         return [folder if ":/" in folder else self.folder.path(folder) for folder in table.folders]
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
+        """The rows of a table, or none under `schema` if it does not exist yet."""
         return self.read(self.table(name, schema))
 
     def draft(self, name: str, rows: DataFrame, onto: Table | None = None) -> Table:
@@ -157,6 +164,7 @@ class Warehouse:
         return self.read(table)
 
     def create_if_absent(self, *tables: Table) -> None:
+        """Publish those of the tables whose names are still free."""
         present = self.relations()
         if absent := [table for table in tables if table.name not in present]:
             self.publish(*absent)

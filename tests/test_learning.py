@@ -189,6 +189,16 @@ def test_held_out_sectors_beat_the_commonest_guess(spark, data_dirs):
     assert (held_out.predicted_sector == held_out.known_sector).mean() > held_out.known_sector.value_counts(True).max()
 
 
+def test_every_held_out_or_unlabelled_ticker_gets_a_training_sector(spark, data_dir):
+    counts = stated("positive_closes", data_dir).groupby("ticker").daily_return.count()
+    labels = stated("company_profiles", data_dir).set_index("ticker").sector
+    known = {ticker: labels.get(ticker) or None for ticker in counts[counts >= 60].index}
+    training = {ticker: sector for ticker, sector in known.items() if sector and ticker >= "G"}
+    found = result(spark, "sector_imputation", data_dir)
+    assert sorted(zip(found.ticker, found.known_sector)) == sorted(known.items() - training.items())
+    assert set(found.predicted_sector) <= (set(training.values()) or {None})
+
+
 def test_sectors_are_judged_from_prices_alone(spark):
     labels = [(f"T{n:04}", "misleading" if n < 8 else f"group {n % 4}") for n in range(40)]
     profiles = small_frame(spark, labels, "ticker string, sector string")
