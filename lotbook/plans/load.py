@@ -3,7 +3,7 @@
 import datetime as dt
 import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -21,6 +21,8 @@ from lotbook.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
+FILES_PER_SCAN = 20_000
+
 
 @dataclass(frozen=True)
 class Target:
@@ -60,9 +62,9 @@ JSON_PRICE_FILES = Target("raw.json_prices", "json_prices", "json", BAR)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The files that went in, and those refused, with why. Refused files are tried again next time."""
+    """How many files went in, and which were refused and why. Refused files are tried again next time."""
 
-    loaded: Sequence[str] = ()
+    loaded: int = 0
     refused: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -77,35 +79,38 @@ def load_files(
     declared = [Table(target.table, layout(target.columns, LINEAGE))] if target.columns else []
     warehouse.create_if_absent(Table(LOAD_LEDGER, LEDGER), *declared)
     published = warehouse.relations()
-    ledger, kept = published[LOAD_LEDGER], {} if full_refresh else published
-    found = zone.discover(target.subfolder, target.ending)
-    wanted = found if full_refresh else load_status(found, warehouse.read(ledger), target.table).where("is_new")
-    # Only names leave the executors: Spark needs the file list at hand to plan any scan.
-    files = sorted(row.file_path for row in wanted.select("file_path").collect())
-    if not files:
-        return LoadReport()
-
-    landed = FORMATS[target.ending](zone, files, target.separator, target.multi_line)
-    columns = target.columns or _file_columns(kept.get(target.table)) or landed.infer_schema()
-    refused = landed.misfits(columns)
+    ledger, wanted = warehouse.read(published[LOAD_LEDGER]), zone.discover(target.subfolder, target.ending)
+    if full_refresh:
+        drafts = {LOAD_LEDGER: published[LOAD_LEDGER].emptied()}
+    else:
+        drafts = {name: published[name] for name in (LOAD_LEDGER, target.table, target.quarantine) if name in published}
+        wanted = load_status(wanted, ledger, target.table).where("is_new")
+
+    def append(name: str, rows: DataFrame) -> None:
+        drafts[name] = warehouse.draft(name, rows, onto=drafts.get(name))
+
+    loaded, refused = 0, {}
+    for files in _pages(wanted):
+        landed = FORMATS[target.ending](zone, files, target.separator, target.multi_line)
+        columns = target.columns or _file_columns(drafts.get(target.table)) or landed.infer_schema()
+        refused |= landed.misfits(columns)
+        if accepted := [file for file in files if file not in refused]:
+            content = landed.read(accepted, columns)
+            append(target.table, with_lineage(content.rows, load_time))
+            if content.bad_lines is not None:
+                append(target.quarantine, with_lineage(content.bad_lines, load_time))
+            names = small_frame(warehouse.spark, zip(accepted), "file_path string").hint("rebalance")
+            append(LOAD_LEDGER, ledger_entries(names, target.table, load_time))
+            loaded += len(accepted)
+
     for file, reason in refused.items():
         log.warning("%s refuses %s, which %s", target.table, file, reason)
-    accepted = [file for file in files if file not in refused]
-    if not accepted:
-        return LoadReport(refused=refused)
-
-    content = landed.read(accepted, columns)
-    drafts = [
-        warehouse.draft(name, with_lineage(rows, load_time), onto=kept.get(name))
-        for name, rows in {target.table: content.rows, target.quarantine: content.bad_lines}.items()
-        if rows is not None
-    ]
-    entries = ledger_entries(small_frame(warehouse.spark, zip(accepted), "file_path string"), target.table, load_time)
-    if full_refresh:
-        entries, ledger = entries.union(warehouse.read(ledger).where(~is_entry_of(target.table))), ledger.emptied()
-    warehouse.publish(*drafts, warehouse.draft(LOAD_LEDGER, entries.hint("rebalance"), onto=ledger))
-    log.info("loaded %d files into %s", len(accepted), target.table)
-    return LoadReport(accepted, refused)
+    if loaded:
+        if full_refresh:
+            append(LOAD_LEDGER, ledger.where(~is_entry_of(target.table)))
+        warehouse.publish(*drafts.values())
+        log.info("loaded %d files into %s", loaded, target.table)
+    return LoadReport(loaded, refused)
 
 
 def dry_run(zone: LandingZone, ledger: DataFrame, targets: Sequence[Target]) -> DataFrame:
@@ -134,5 +139,15 @@ def load_overview(warehouse: Warehouse, zone: LandingZone, targets: Sequence[Tar
     return union_all(map(overview_of, targets))
 
 
+def _pages(files: DataFrame) -> Iterator[list[str]]:
+    """Every `file_path` in order, a bounded list at a time: Spark needs the names at hand to plan a scan."""
+    remaining = files
+    while page := [row.file_path for row in remaining.orderBy("file_path").take(FILES_PER_SCAN)]:
+        yield page
+        if len(page) < FILES_PER_SCAN:
+            return
+        remaining = files.where(F.col("file_path") > page[-1])
+
+
 def _file_columns(table: Table | None) -> StructType | None:
     return table and StructType([column for column in table.schema if column.name not in LINEAGE.names])

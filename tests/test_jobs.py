@@ -94,7 +94,7 @@ def test_a_batch_of_several_files_ranks_its_versions_like_one_file(spark, stocke
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rivals = frame(spark, [bar("AAA", "01-04", open=price) for price in range(40, 0, -1)], BAR)
     report = run_jobs(stocked, zone, rivals, exclusions, NOW)
-    assert len(report.ingest.load.loaded) > 1
+    assert report.ingest.load.loaded > 1
     assert rows(stocked.read(PRICE_FACT).where("is_latest_price"), "open_price") == [(40,)]
 
 

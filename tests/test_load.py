@@ -24,7 +24,7 @@ def test_each_file_is_loaded_once_whatever_its_name_or_later_content(warehouse,
     land(landing, "a b+c%41 {é}.parquet", "A", "A")
     land(landing, "deep/ticker=X/b.parquet", None)
     land(landing, "c.parquet.tmp", "UNFINISHED")
-    assert len(load_files(warehouse, zone, PRICE_FILES, NOW).loaded) == 2
+    assert load_files(warehouse, zone, PRICE_FILES, NOW).loaded == 2
 
     land(landing, "deep/ticker=X/b.parquet", "REWRITTEN")
     before = warehouse.relations()
@@ -32,7 +32,7 @@ def test_each_file_is_loaded_once_whatever_its_name_or_later_content(warehouse,
     assert warehouse.relations() == before
 
     land(landing, "d.parquet", "D")
-    assert load_files(warehouse, zone, PRICE_FILES, LATER).loaded == ["prices/d.parquet"]
+    assert load_files(warehouse, zone, PRICE_FILES, LATER).loaded == 1
     assert rows(warehouse.read(RAW_PRICES), "ticker", "metafile_name", "metafile_modified") == [
         *[("A", "prices/a b+c%41 {é}.parquet", FIRST)] * 2,
         ("D", "prices/d.parquet", SECOND),
@@ -60,6 +60,17 @@ def test_a_stopped_load_shows_nothing_and_can_be_run_again(warehouse, zone, land
     assert warehouse.read(LOAD_LEDGER).count() == 2
 
 
+def test_more_files_than_one_scan_takes_are_still_loaded_all_or_nothing(warehouse, zone, landing, monkeypatch):
+    monkeypatch.setattr("lotbook.plans.load.FILES_PER_SCAN", 2)
+    for ticker in "ABCD":
+        land(landing, f"{ticker}.parquet", ticker)
+    with stopped_at(warehouse, "draft", call=3):
+        load_files(warehouse, zone, PRICE_FILES, NOW)
+    assert warehouse.read(RAW_PRICES).isEmpty()
+    assert load_files(warehouse, zone, PRICE_FILES, NOW).loaded == warehouse.read(LOAD_LEDGER).count() == 4
+    assert rows(warehouse.read(RAW_PRICES), "ticker") == list(zip("ABCD"))
+
+
 def test_a_load_that_another_has_overtaken_fails_and_doubles_nothing(spark, warehouse, zone, landing, monkeypatch):
     land(landing, "a.parquet", "A")
     discover = zone.discover
@@ -101,7 +112,8 @@ def test_parquet_files_with_other_columns_are_refused_and_the_rest_loaded(wareho
     write_lines(landing / "prices/damaged.parquet", "not a Parquet file at all")
 
     report = load_files(warehouse, zone, PRICE_FILES, NOW)
-    assert report.loaded == ["prices/blank.parquet", "prices/reordered.parquet"]
+    loaded = rows(warehouse.read(RAW_PRICES), "metafile_name")
+    assert report.loaded == 2 and loaded == [("prices/blank.parquet",), ("prices/reordered.parquet",)]
     assert "volume" in report.refused["prices/lacking.parquet"]
     waiting = dry_run(zone, warehouse.read(LOAD_LEDGER), [PRICE_FILES]).where("is_new")
     assert rows(waiting, "file_path") == list(zip(sorted(report.refused))) and len(report.refused) == 4
