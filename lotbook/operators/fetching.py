@@ -129,7 +129,9 @@ def batch_outlook(bars: DataFrame, requests: DataFrame) -> Outlook:
         .groupBy("ticker", "date")
         .agg(F.expr("count(*) AS bars"), F.expr(f"max(struct({', '.join(BAR_VALUES)})) AS bar"))
     )
-    covered = _within_windows(requests, days)
+    salting = Salting(requests, "ticker")
+    in_window = "date BETWEEN coalesce(window_start, date) AND window_end"
+    covered = salting.fan_out(salting.spread(requests, by="run_id"), days, where=in_window)
     per_request = covered.groupBy("run_id", "ticker", "salt").agg(
         F.expr("sum(bars) AS bars"), F.expr("min(date) AS first_date"), F.expr("max(date) AS last_date")
     )
@@ -142,11 +144,3 @@ def batch_outlook(bars: DataFrame, requests: DataFrame) -> Outlook:
     place = "row_number() OVER (PARTITION BY run_id ORDER BY ticker, date) AS place"
     placed = covered.where("date IS NOT NULL").selectExpr("run_id", place, "ticker", "date", "bar.*")
     return Outlook(per_run.selectExpr("*", "bar_count > 0 AS passed"), placed.where(f"place <= {PREVIEW_ROWS}"))
-
-
-def _within_windows(requests: DataFrame, days: DataFrame) -> DataFrame:
-    """Pair each request with its ticker's days in its window; `days` has one row per ticker and date."""
-    salting = Salting(requests, "ticker")
-    offered = salting.dealt(salting.replicate(days)).withColumnsRenamed({"ticker": "bar_ticker", "salt": "bar_salt"})
-    covers = "ticker = bar_ticker AND salt = bar_salt AND date BETWEEN coalesce(window_start, date) AND window_end"
-    return salting.dealt(salting.spread(requests, by="run_id")).join(offered, F.expr(covers), "left")

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+LOOKUP_SALTS = 8
 ROWS_PER_SALT = 500
 MOST_SALTS = 4096
 MOST_SALTED_KEYS = 10_000
@@ -34,9 +35,14 @@ def lookup(
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, by: str = "id") -> DataFrame:
-    """A left `lookup` that salts the hot keys itself, for rows that are cheap to read twice."""
-    salting = Salting(rows, key)
-    return salting.spread(rows, by).join(salting.replicate(table), [key, "salt"], "left").drop("salt")
+    """A left `lookup` that also cuts every key into a few parts, chosen by the columns `by`.
+
+    This needs no pass to find the hot keys. It covers those that are too small in bytes for adaptive
+    execution to notice, which then splits the large parts further.
+    """
+    spread = rows.selectExpr("*", f"pmod(xxhash64({by}), {LOOKUP_SALTS}) AS salt")
+    copies = table.selectExpr("*", f"explode(sequence(0L, {LOOKUP_SALTS - 1})) AS salt")
+    return spread.join(copies, [key, "salt"], "left").drop("salt")
 
 
 class Salting:
@@ -58,13 +64,6 @@ class Salting:
             .selectExpr(f"{key} AS _hot_key", f"least(ceil(count / {ROWS_PER_SALT}), {MOST_SALTS}) AS _salts")
         )
 
-    def dealt(self, salted: DataFrame, *leading_keys: str) -> DataFrame:
-        """Shuffle by key and salt into a fixed number of tasks, which a small input does not shrink."""
-        spark = salted.sparkSession
-        configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-        tasks = max(configured, spark.sparkContext.defaultParallelism)
-        return salted.repartition(tasks, *leading_keys, self.key, "salt")
-
     def spread(self, rows: DataFrame, by: str) -> DataFrame:
         """Give each row one `salt` of its key, chosen by the columns `by` so that retries agree."""
         return self._with_salt(rows, f"pmod(xxhash64({by}), coalesce(_salts, 1))")
@@ -73,6 +72,20 @@ class Salting:
         """Repeat each row for every `salt` of its key, to meet the spread rows in a join."""
         return self._with_salt(rows, "explode(sequence(0, coalesce(_salts, 1) - 1))")
 
+    def dealt(self, salted: DataFrame, *leading_keys: str) -> DataFrame:
+        """Shuffle by key and salt into a fixed number of tasks, which a small input does not shrink."""
+        spark = salted.sparkSession
+        configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+        tasks = max(configured, spark.sparkContext.defaultParallelism)
+        return salted.repartition(tasks, *leading_keys, self.key, "salt")
+
+    def fan_out(self, spread: DataFrame, other: DataFrame, *leading_keys: str, where: str = "true") -> DataFrame:
+        """Left-join `spread` rows to `other` on the keys and `where`, leaving each task's rows in key order."""
+        other_keys = {key: f"_other_{key}" for key in (*leading_keys, self.key, "salt")}
+        copies = self.dealt(self.replicate(other), *leading_keys).withColumnsRenamed(other_keys).hint("merge")
+        matches = F.expr(" AND ".join([*(f"{key} = {name}" for key, name in other_keys.items()), f"({where})"]))
+        return self.dealt(spread, *leading_keys).join(copies, matches, "left").drop(*other_keys.values())
+
     def _with_salt(self, rows: DataFrame, salt: str) -> DataFrame:
         counted = rows.join(self._hot_keys, F.expr(f"{self.key} <=> _hot_key"), "left")
         return counted.selectExpr("* EXCEPT (_hot_key, _salts)", f"{salt} AS salt")

@@ -36,8 +36,7 @@ def held_series(
     lots of one ticker. `bars` must have at most one row per ticker and date, and no null in either.
     """
     salting = Salting(lots, "ticker")
-    series = salting.dealt(salting.replicate(ticker_series(bars))).hint("merge")
-    joined = salting.dealt(salting.spread(lots, by=key)).join(series, ["ticker", "salt"], "left").drop("salt")
+    joined = salting.fan_out(salting.spread(lots, by=key), ticker_series(bars)).drop("salt")
     if since is None:
         return joined
     bounded = joined.selectExpr(

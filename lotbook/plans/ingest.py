@@ -19,7 +19,7 @@ from lotbook.relations import EXCLUSIONS, RAW_LOTS
 from lotbook.schemas import EXCLUSION, LOT, RAW_PRICE
 from lotbook.sources.frames import small_frame
 from lotbook.sources.landing import LandingZone
-from lotbook.sources.scratch import checkpoint
+from lotbook.sources.scratch import checkpoint, written
 from lotbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -105,7 +105,7 @@ class _Run:
 
     def serve(self, plan: DataFrame, label: str) -> IngestReport:
         """Fetch what the plan asks for, and land and load it unless it fails a check."""
-        plan, batch = checkpoint(plan), self.offered
+        plan, batch = written(plan), self.offered
         if not missing_bar_columns(batch):
             batch = checkpoint(fetching.requested_bars(batch, plan))
         tickers, row_count, preview = plan.select("ticker").distinct(), batch.count(), batch.take(fetching.PREVIEW_ROWS)

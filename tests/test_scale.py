@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotbook.operators.history import gain_loss_history, history_by_quarter
-from lotbook.operators.joins import ROWS_PER_SALT, Salting, lookup
+from lotbook.operators.joins import ROWS_PER_SALT, Salting, lookup, salted_lookup
 from lotbook.operators.numbering import with_row_numbers
 from lotbook.operators.staging import stage_lots, stage_prices
 from lotbook.queries.index import QUERIES
+from lotbook.queries.inputs import Inputs
 from lotbook.queries.sql import statements
 from lotbook.schemas import EXCLUSION, LOT, RAW_PRICE
 from lotbook.sources.frames import small_frame
@@ -68,6 +69,21 @@ def test_the_history_of_one_crowded_ticker_is_spread_over_tasks(spark, set_conf,
     assert largest_task_share(history) < 0.3
 
 
+def test_the_history_needs_no_sort_to_be_written_by_quarter(spark, data_dirs, capsys):
+    data = Inputs(spark, data_dirs["awkward"])
+    in_order = history_by_quarter(data.lots, data.prices, dt.date(2024, 2, 1)).sortWithinPartitions("quarter")
+    plan = plan_of(in_order, capsys)
+    assert plan.index("SortMergeJoin") < plan.index("Sort [")
+
+
+def test_a_salted_lookup_spreads_one_key_over_tasks(spark, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    many = spark.range(4000).selectExpr("id", "IF(id = 0, NULL, 'hot') AS key")
+    joined = salted_lookup(many, many.groupBy("key").agg(F.expr("count(*) AS size")), "key")
+    assert rows(joined.groupBy("key", "size").count()) == [("hot", 3999, 3999), (None, None, 1)]
+    assert largest_task_share(joined) < 0.5
+
+
 def test_row_numbers_equal_a_sorted_list_and_use_many_tasks(spark, set_conf):
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     pick = random.Random(1).choice
