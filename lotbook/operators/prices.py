@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotbook.conventions import LARGEST_PLAUSIBLE_RETURN
 from lotbook.functions.dates import date_literal, days_between
 from lotbook.operators.joins import lookup
-from lotbook.operators.staging import HAS_OPEN, VERSION_ORDER, stage_prices
+from lotbook.operators.staging import HAS_OPEN, NEWEST_VERSION, stage_prices
 from lotbook.schemas import PRICE_VALUES
 from lotbook.sources.scratch import written
 
@@ -27,7 +27,7 @@ def price_table(raw_prices: DataFrame) -> DataFrame:
 
 def latest_versions(raw_prices: DataFrame) -> DataFrame:
     """The raw row behind each ticker's newest bar, found in one pass without staging the others."""
-    newest = F.expr(f"max(struct(date, {VERSION_ORDER})) AS bar")
+    newest = F.expr(f"{NEWEST_VERSION} AS bar")
     latest = raw_prices.where(HAS_OPEN).groupBy("ticker").agg(newest)
     return latest.selectExpr("ticker", "bar.*")
 

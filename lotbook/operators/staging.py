@@ -1,6 +1,6 @@
 """The staging layer: typed lots, and one bar per ticker and day out of the append-only price table.
 
-Both models are SQL text, so the same definition serves as a function and as a stored view.
+Each model is a function and also the SQL text of a stored view, both made of the same expressions.
 """
 
 from pyspark.sql import DataFrame
@@ -17,34 +17,42 @@ VERSION_ORDER = f"""
     metafile_modified, metafile_name, open, {nan_as_null("high")} AS high,
     {nan_as_null("low")} AS low, {nan_as_null("close")} AS close, volume"""
 
+# Aggregates that pick the version that counts, and that version of the newest bar.
+WINNING_VERSION = f"max(struct({VERSION_ORDER}))"
+NEWEST_VERSION = f"max(struct(date, {VERSION_ORDER}))"
+
+STAGED_PRICE_COLUMNS = (
+    "CAST(ticker AS STRING) AS ticker",
+    "CAST(date AS DATE) AS date",
+    "CAST(bar.open AS DOUBLE) AS open_price",
+    "CAST(bar.high AS DOUBLE) AS high_price",
+    "CAST(bar.low AS DOUBLE) AS low_price",
+    "CAST(bar.close AS DOUBLE) AS close_price",
+    "CAST(bar.volume AS BIGINT) AS traded_volume",
+    "CAST(bar.metafile_name AS STRING) AS metafile_name",
+    "CAST(bar.metafile_modified AS TIMESTAMP_NTZ) AS metafile_modified",
+)
+
+STAGED_LOT_COLUMNS = (
+    "CAST(id AS BIGINT) AS id",
+    "CAST(holder AS STRING) AS holder",
+    "CAST(account AS STRING) AS account",
+    "CAST(sym AS STRING) AS ticker",
+    f"{nan_as_null('CAST(shares AS DOUBLE)')} AS shares",
+    "CAST(buy_date AS DATE) AS buy_date",
+    f"{nan_as_null('CAST(buy_price AS DOUBLE)')} AS buy_price",
+    "CAST(close_date AS DATE) AS close_date",
+    f"{nan_as_null('CAST(close_price AS DOUBLE)')} AS close_price",
+    "CAST(last_edited AS TIMESTAMP) AS last_edited",
+)
+
 STAGE_PRICES_SQL = f"""
-SELECT CAST(ticker AS STRING) AS ticker,
-       CAST(date AS DATE) AS date,
-       CAST(bar.open AS DOUBLE) AS open_price,
-       CAST(bar.high AS DOUBLE) AS high_price,
-       CAST(bar.low AS DOUBLE) AS low_price,
-       CAST(bar.close AS DOUBLE) AS close_price,
-       CAST(bar.volume AS BIGINT) AS traded_volume,
-       CAST(bar.metafile_name AS STRING) AS metafile_name,
-       CAST(bar.metafile_modified AS TIMESTAMP_NTZ) AS metafile_modified
-FROM (SELECT ticker, date, max(struct({VERSION_ORDER})) AS bar
-      FROM {{raw_prices}}
-      WHERE {HAS_OPEN}
-      GROUP BY ticker, date)
+SELECT {", ".join(STAGED_PRICE_COLUMNS)}
+FROM (SELECT ticker, date, {WINNING_VERSION} AS bar FROM {{raw_prices}} WHERE {HAS_OPEN} GROUP BY ticker, date)
 """
 
-# Spark broadcasts the list behind NOT IN. It is kept by hand and does not grow with the data.
 STAGE_LOTS_SQL = f"""
-SELECT CAST(id AS BIGINT) AS id,
-       CAST(holder AS STRING) AS holder,
-       CAST(account AS STRING) AS account,
-       CAST(sym AS STRING) AS ticker,
-       {nan_as_null("CAST(shares AS DOUBLE)")} AS shares,
-       CAST(buy_date AS DATE) AS buy_date,
-       {nan_as_null("CAST(buy_price AS DOUBLE)")} AS buy_price,
-       CAST(close_date AS DATE) AS close_date,
-       {nan_as_null("CAST(close_price AS DOUBLE)")} AS close_price,
-       CAST(last_edited AS TIMESTAMP) AS last_edited
+SELECT {", ".join(STAGED_LOT_COLUMNS)}
 FROM {{raw_lots}}
 WHERE sym NOT IN (SELECT delisted_tickers FROM {{exclusions}})
 """
@@ -54,17 +62,24 @@ def stage_prices(raw_prices: DataFrame) -> DataFrame:
     """The version that counts of each bar, whole and with its lineage.
 
     It is an aggregate, so every task reduces its own versions before the shuffle and a bar that was
-    loaded a million times costs no more than any other.
+    loaded a million times reaches its final task as one row from each.
     """
-    return raw_prices.sparkSession.sql(STAGE_PRICES_SQL, raw_prices=raw_prices)
+    return _winners(raw_prices).selectExpr(*STAGED_PRICE_COLUMNS)
 
 
 def current_versions(raw_prices: DataFrame) -> DataFrame:
     """The rows of `stage_prices` under the raw table's column names, so they can compete again."""
-    winners = raw_prices.where(HAS_OPEN).groupBy("ticker", "date").agg(F.expr(f"max(struct({VERSION_ORDER})) AS bar"))
-    return winners.selectExpr("ticker", "date", "bar.*").select(raw_prices.columns)
+    return _winners(raw_prices).selectExpr("ticker", "date", "bar.*").select(raw_prices.columns)
 
 
 def stage_lots(raw_lots: DataFrame, exclusions: DataFrame) -> DataFrame:
-    """Typed lots without those of excluded symbols. Lots with no symbol go too, unless the list is empty."""
-    return raw_lots.sparkSession.sql(STAGE_LOTS_SQL, raw_lots=raw_lots, exclusions=exclusions)
+    """Typed lots without those of excluded symbols. Lots with no symbol go too, unless the list is empty.
+
+    Spark broadcasts the list, which is kept by hand and does not grow with the data.
+    """
+    is_excluded = F.col("sym").isin(exclusions.select("delisted_tickers"))
+    return raw_lots.where(~is_excluded).selectExpr(*STAGED_LOT_COLUMNS)
+
+
+def _winners(raw_prices: DataFrame) -> DataFrame:
+    return raw_prices.where(HAS_OPEN).groupBy("ticker", "date").agg(F.expr(f"{WINNING_VERSION} AS bar"))

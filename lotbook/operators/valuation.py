@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotbook.functions.dates import date_literal, wall_time_literal
 from lotbook.functions.numbers import percent
 from lotbook.operators.joins import salted_lookup
-from lotbook.operators.staging import HAS_OPEN, VERSION_ORDER
+from lotbook.operators.staging import HAS_OPEN, NEWEST_VERSION
 
 
 def valuation_columns(last_price: str, last_date: str, *further_measures: str) -> list[str]:
@@ -73,13 +73,12 @@ def valuation_as_known_at(lots: DataFrame, raw_prices: DataFrame, day: dt.date,
     `restatement` is how far everything loaded since has moved that value.
     """
     end = date_literal(day)
-    newest = f"max(struct(date, {VERSION_ORDER}))"
     bars = (
         raw_prices.where(f"{HAS_OPEN} AND date <= {end}")
         .groupBy("ticker")
         .agg(
-            F.expr(f"{newest} FILTER (WHERE metafile_modified < {wall_time_literal(known_at)}) AS known"),
-            F.expr(f"{newest} AS restated"),
+            F.expr(f"{NEWEST_VERSION} FILTER (WHERE metafile_modified < {wall_time_literal(known_at)}) AS known"),
+            F.expr(f"{NEWEST_VERSION} AS restated"),
         )
     )
     held = lots.where(f"buy_date <= {end} AND (close_date IS NULL OR close_date > {end})")

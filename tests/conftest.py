@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "2g",
         "spark.stage.maxConsecutiveAttempts": "200",
         "spark.ui.showConsoleProgress": "false",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = build_session("local[*]", settings)

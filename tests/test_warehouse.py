@@ -85,14 +85,17 @@ def test_the_exclusion_list_survives_its_csv_file(spark, tmp_path):
     assert rows(read_exclusions(spark, str(tmp_path / "list"))) == sorted(zip(symbols))
 
 
-def test_working_space_is_in_the_folder_that_the_session_names(spark):
-    assert fresh_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
+def session_on(master, **settings):
+    """A stand-in for a session on a made-up cluster."""
+    return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
 
-def test_only_a_single_machine_may_fall_back_to_a_temporary_folder():
-    def session_on(master):
-        return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+def test_working_space_is_in_the_folder_that_the_session_names():
+    session = session_on("yarn", **{"spark.checkpoint.dir": "hdfs://cluster/shared/"})
+    assert fresh_folder(session, "trial").startswith("hdfs://cluster/shared/trial-")
+
 
+def test_only_a_single_machine_may_fall_back_to_a_temporary_folder():
     assert shared_folder(session_on("local[2]")).startswith("file:")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_on("yarn"))
