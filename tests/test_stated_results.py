@@ -11,11 +11,12 @@ from tests.compare import assert_same_rows, run_duckdb
 
 STATEMENTS = statements()
 
-# These return the names of files that they have just landed, which Spark chooses.
-NAMING_NEW_FILES = ("ingest_daily_prices", "ingest_requested_prices")
+# These return the names of files that they have just landed. SQL states their other columns.
+BATCHES = {"ingest_daily_prices": "daily_batch", "ingest_requested_prices": "requested_batch"}
+STATED = [name for name in QUERIES if BATCHES.get(name, name) in STATEMENTS]
 
 
-@pytest.fixture(scope="module", params=[name for name in QUERIES if name in STATEMENTS])
+@pytest.fixture(scope="module", params=STATED)
 def results(request, spark, data_dirs):
     """A query's name and its rows on each set of tables. The runs are mostly waiting, so they overlap."""
 
@@ -29,15 +30,15 @@ def results(request, spark, data_dirs):
 @pytest.mark.parametrize("tables", ["realistic", "awkward", "empty"])
 def test_query_matches_its_sql(results, data_dirs, tables):
     name, actual = results[0], results[1][tables]
-    expected = run_duckdb(STATEMENTS[name], data_dirs[tables])
-    if name in NAMING_NEW_FILES:
+    expected = run_duckdb(STATEMENTS[BATCHES.get(name, name)], data_dirs[tables])
+    if name in BATCHES:
         assert all(file.endswith(".snappy.parquet") for file in actual["metafile_name"].to_pylist())
-        actual, expected = actual.drop_columns("metafile_name"), expected.drop_columns("metafile_name")
+        actual = actual.drop_columns("metafile_name")
     assert_same_rows(actual, expected)
     assert len(actual) or tables == "empty"
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
 def test_query_without_sql_takes_empty_tables(spark, data_dirs, name):
     overall_rows = 1 if name == "approx_active_counts" else 0
     assert len(QUERIES[name](spark, data_dirs["empty"]).collect()) == overall_rows
