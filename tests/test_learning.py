@@ -7,10 +7,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from lotbook.analytics import activity, cash_flows
+from lotbook.analytics import activity, cash_flows, performance
 from lotbook.analytics.portfolio_scores import CRITERIA
 from lotbook.learning import bad_bars, clusters, factor, neighbours, sectors, volatility
-from lotbook.learning.risk_parity import RISK_FLOOR, equal_risk_weights
+from lotbook.learning.risk_parity import RISK_FLOOR, equal_risk_weights, risk_parity_weights
 from lotbook.queries.index import QUERIES
 from lotbook.queries.sql import statements
 from lotbook.schemas import LOT
@@ -103,6 +103,12 @@ def test_equal_risk_is_found_for_twins_opposites_and_idle_tickers():
         np.testing.assert_allclose(risks, risks.mean(), rtol=1e-6)
 
 
+def test_holdings_without_any_return_get_equal_weights(spark):
+    holdings = small_frame(spark, [("h", "X", 1), ("h", "Y", 3)], "holder string, ticker string, market_value double")
+    weights = risk_parity_weights(holdings, closes_of(spark, market(1, 5)))
+    assert rows(weights, "current_weight", "target_weight") == [(0.25, 0.5), (0.75, 0.5)]
+
+
 def leading_loadings(returns: np.ndarray) -> np.ndarray:
     loadings = returns @ np.linalg.svd(returns, full_matrices=False).Vh[0]
     return loadings * np.sign(loadings.sum())
@@ -123,6 +129,10 @@ def test_a_calendar_longer_than_the_subspace_converges_to_the_same_factor(spark)
     np.testing.assert_allclose([loading for _, loading in loadings], leading_loadings(returns), atol=1e-8)
 
 
+def test_prices_that_never_move_load_on_no_factor(spark):
+    assert rows(factor.leading_factor(closes_of(spark, np.zeros((2, 9)))).loadings, "days", "loading") == [(9, 0)] * 2
+
+
 def assert_near_best(found: pd.DataFrame, returns: pd.DataFrame, shortfall: float):
     unit = returns.div(np.linalg.norm(returns, axis=1), axis=0)
     cosines = unit @ unit.T - 9 * np.eye(len(unit))
@@ -139,6 +149,12 @@ def test_neighbours_within_one_block_are_exact(spark, data_dir):
     assert_near_best(result(spark, "approx_similar_tickers", data_dir), usable, shortfall=1e-12)
 
 
+@pytest.mark.parametrize("tickers", [1, 3])
+def test_with_few_tickers_each_has_all_others_as_neighbours(spark, tickers):
+    found = neighbours.similar_tickers(closes_of(spark, market(tickers, 70)))
+    assert rows(found, "ticker", "neighbour") == list(itertools.permutations([f"T{n:04}" for n in range(tickers)], 2))
+
+
 def test_neighbours_across_many_blocks_are_nearly_the_best_despite_a_crowd_of_copies(spark):
     returns = market(600, 200, groups=8)
     returns[:200] = returns[0]
@@ -304,3 +320,12 @@ def test_percentiles_are_actual_values_near_their_rank(spark, data_dir):
     for (date, multiples), percent in itertools.product(days, (5, 25, 50, 75, 95)):
         places = np.flatnonzero(np.sort(multiples) == found.at[date, f"p{percent:02}"]) + 1
         assert np.abs(places - percent / 100 * len(multiples)).min() <= 0.005 * len(multiples) + 1
+
+
+def test_percentiles_of_a_day_with_far_more_rows_than_a_sketch_holds(spark):
+    count = 400_000
+    columns = ["DATE '2024-01-02' AS last_date", "id + 1D AS market_value", "1D AS cost_basis"]
+    history = spark.range(count).selectExpr(*columns)
+    ((_, lots, *estimates),) = rows(performance.gain_percentiles(history))
+    assert lots == count and all(estimate.is_integer() for estimate in estimates)
+    assert estimates == pytest.approx([share * count for share in performance.PERCENTILES.values()], abs=0.005 * count)
