@@ -26,17 +26,16 @@ def load_status(files: DataFrame, ledger: DataFrame, target: str) -> DataFrame:
     return compared.selectExpr("file_path", "last_loaded IS NULL AS is_new", "last_loaded")
 
 
-def with_lineage(rows: DataFrame, load_time: dt.datetime) -> DataFrame:
-    """Turn `file_path` into the two lineage columns. All files of one load share its time."""
-    stamped = rows.selectExpr("*", "file_path AS metafile_name", f"{wall_time_literal(load_time)} AS metafile_modified")
-    return stamped.drop("file_path")
+def with_load_time(rows: DataFrame, load_time: dt.datetime) -> DataFrame:
+    """Complete the lineage of rows that have a `metafile_name`. All files of one load share its time."""
+    return rows.withColumn("metafile_modified", F.expr(wall_time_literal(load_time)))
 
 
 def ledger_entries(files: DataFrame, target: str, load_time: dt.datetime) -> DataFrame:
-    """The ledger rows that record each `file_path` as loaded into the target."""
+    """The ledger rows that record each `metafile_name` as loaded into the target."""
     layer, name = target.split(".")
-    named = files.select(F.lit(layer).alias("target_schema"), F.lit(name).alias("target_table"), "file_path")
-    return with_lineage(named, load_time)
+    named = files.select(F.lit(layer).alias("target_schema"), F.lit(name).alias("target_table"), "metafile_name")
+    return with_load_time(named, load_time)
 
 
 def reconcile_ledger(rows: DataFrame, ledger: DataFrame, target: str) -> DataFrame:

@@ -7,12 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from lotbook.concurrency import side_by_side
 from lotbook.conventions import BENCHMARK
 from lotbook.operators.joins import union_all
 from lotbook.operators.staging import STAGE_LOTS_SQL, STAGE_PRICES_SQL
 from lotbook.operators.valuation import value_lots
 from lotbook.plans.audit import store_failures
-from lotbook.plans.concurrency import side_by_side
 from lotbook.plans.history_table import rebuild_history, refresh_history
 from lotbook.plans.price_table import rebuild_prices, refresh_prices
 from lotbook.relations import (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotbook.operators.joins import union_all
-from lotbook.operators.ledger import is_entry_of, ledger_entries, load_status, with_lineage
+from lotbook.operators.ledger import is_entry_of, ledger_entries, load_status, with_load_time
 from lotbook.relations import LOAD_LEDGER, RAW_PRICES
 from lotbook.schemas import BAR, LEDGER, LINEAGE, layout
 from lotbook.sources.formats import FORMATS
@@ -96,10 +96,10 @@ def load_files(
         refused |= landed.misfits(columns)
         if accepted := [file for file in files if file not in refused]:
             content = landed.read(accepted, columns)
-            append(target.table, with_lineage(content.rows, load_time))
+            append(target.table, with_load_time(content.rows, load_time))
             if content.bad_lines is not None:
-                append(target.quarantine, with_lineage(content.bad_lines, load_time))
-            names = small_frame(warehouse.spark, zip(accepted), "file_path string").hint("rebalance")
+                append(target.quarantine, with_load_time(content.bad_lines, load_time))
+            names = small_frame(warehouse.spark, zip(accepted), "metafile_name string").hint("rebalance")
             append(LOAD_LEDGER, ledger_entries(names, target.table, load_time))
             loaded += len(accepted)
 

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from lotbook.operators.joins import lookup
-from lotbook.operators.ledger import recorded_files, with_lineage
+from lotbook.operators.ledger import recorded_files, with_load_time
 from lotbook.operators.prices import latest_bars, positive_closes
 from lotbook.operators.staging import stage_lots, stage_prices
 from lotbook.operators.tickers import company_profiles
@@ -92,4 +92,4 @@ class Inputs(Dataset):
         """The landed bars that the ledger lacks, as the raw rows that a load at `load_time` makes of them."""
         finished = self.read("landed_bars").where("endswith(file_path, '.parquet')")
         unseen = lookup(finished, recorded_files(self.read("load_ledger"), RAW_PRICES), ["file_path"], "left_anti")
-        return with_lineage(unseen, load_time)
+        return with_load_time(unseen.withColumnRenamed("file_path", "metafile_name"), load_time)

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lotbook.concurrency import side_by_side
 from lotbook.functions.json import json_of_type
 from lotbook.functions.parsing import quoted
 from lotbook.sources.inference import infer_csv_schema, infer_json_schema
@@ -24,7 +25,7 @@ CONTENT_ERRORS = ("CANNOT_MERGE_SCHEMAS", "is not a Parquet file")
 
 @dataclass(frozen=True)
 class Content:
-    """What files hold: `rows` with their `file_path`, and for text the `bad_lines` that gave no row."""
+    """What files hold: `rows` with their `metafile_name`, and for text the `bad_lines` that gave no row."""
 
     rows: DataFrame
     bad_lines: DataFrame | None = None
@@ -61,13 +62,14 @@ class ParquetFiles(LandedFiles):
     def misfits(self, schema: StructType) -> dict[str, str]:
         found = self._unlike(self.paths, schema)
         remaining = [path for path in self.paths if path not in found]
-        for path in self._with_blank_column(remaining, schema) if remaining else []:
-            found |= self._unlike([path], schema)
+        suspects = self._with_blank_column(remaining, schema) if remaining else []
+        for verdict in side_by_side(self.zone.spark, *(partial(self._unlike, [path], schema) for path in suspects)):
+            found |= verdict
         return found
 
     def read(self, paths: Sequence[str], schema: StructType) -> Content:
         scan = self.zone.spark.read.schema(schema).parquet(*self.zone.addresses(paths), recursiveFileLookup=True)
-        return Content(scan.select("*", self.zone.file_path))
+        return Content(scan.select("*", self.zone.file_path.alias("metafile_name")))
 
     def _merged_schema(self, paths: Sequence[str]) -> StructType:
         return self.zone.spark.read.parquet(*self.zone.addresses(paths), mergeSchema=True).schema
@@ -92,8 +94,8 @@ class ParquetFiles(LandedFiles):
         """A merged schema hides a column that only some files lack, but those read as all null in it."""
         counts = ", ".join(f"count({quoted(name)})" for name in schema.names)
         blank = F.expr(f"array_contains(array({counts}), 0) AS blank")
-        suspects = self.read(paths, schema).rows.groupBy("file_path").agg(blank).where("blank")
-        return [suspect.file_path for suspect in suspects.collect()]
+        suspects = self.read(paths, schema).rows.groupBy("metafile_name").agg(blank).where("blank")
+        return [suspect.metafile_name for suspect in suspects.collect()]
 
 
 class CsvFiles(LandedFiles):
@@ -148,6 +150,6 @@ def _columns_of(schema: StructType) -> set[str]:
 def _sorted_out(parsed_lines: DataFrame) -> Content:
     parsed = checkpoint(parsed_lines)
     return Content(
-        rows=parsed.where("bad_line IS NULL").select("row.*", "file_path"),
-        bad_lines=parsed.where("bad_line IS NOT NULL").selectExpr("bad_line AS line", "file_path"),
+        rows=parsed.where("bad_line IS NULL").selectExpr("row.*", "file_path AS metafile_name"),
+        bad_lines=parsed.where("bad_line IS NOT NULL").selectExpr("bad_line AS line", "file_path AS metafile_name"),
     )

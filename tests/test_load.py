@@ -1,5 +1,6 @@
 """The loader: each file once, all or nothing, in three formats."""
 
+import json
 from dataclasses import replace
 
 import pytest
@@ -196,6 +197,17 @@ def test_json_files_may_be_whole_documents(warehouse, zone, landing):
     assert rows(warehouse.read(target.quarantine), "metafile_name") == [("notes/cut.json",)]
 
 
+def test_files_may_have_columns_named_like_the_loaders_own(warehouse, zone, landing):
+    record = {"file_path": "a", "line": "b", "header": "c"}
+    write_parquet(landing / "logs/x.parquet", [record], layout(**dict.fromkeys(record, STRING)))
+    write_lines(landing / "logs/x.csv", ",".join(record), ",".join(record.values()))
+    write_lines(landing / "logs/x.json", json.dumps(record))
+    for ending in ("parquet", "csv", "json"):
+        load_files(warehouse, zone, Target(f"raw.{ending}_logs", "logs", ending), NOW)
+        loaded = rows(warehouse.read(f"raw.{ending}_logs"), *record, "metafile_name")
+        assert loaded == [("a", "b", "c", f"logs/x.{ending}")]
+
+
 def test_a_parquet_target_keeps_the_columns_of_its_first_file(warehouse, zone, landing):
     target = Target("raw.counts", "counts")
     write_parquet(landing / "counts/b.parquet", [{"n": 1}], layout(n=BIGINT))

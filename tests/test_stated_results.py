@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from lotbook.plans.concurrency import side_by_side
+from lotbook.concurrency import side_by_side
 from lotbook.queries.index import QUERIES
 from lotbook.queries.sql import statements
 from tests.compare import assert_same_rows, run_duckdb
