@@ -28,7 +28,7 @@ FILES_PER_SCAN = 20_000
 class Target:
     """A table, `layer.name`, fed by the files of one format at any depth under `subfolder`.
 
-    Without `columns`, the table takes the columns and types of the first files loaded into it.
+    A new table gets `columns`, or without them the columns and types of the first files loaded into it.
     `separator` parts the cells of CSV files, and `multi_line` takes each JSON file as one document.
     """
 
@@ -92,7 +92,7 @@ def load_files(
     loaded, refused = 0, {}
     for files in _pages(wanted):
         landed = FORMATS[target.ending](zone, files, target.separator, target.multi_line)
-        columns = target.columns or _file_columns(drafts.get(target.table)) or landed.infer_schema()
+        columns = _file_columns(drafts.get(target.table)) or target.columns or landed.infer_schema()
         refused |= landed.misfits(columns)
         if accepted := [file for file in files if file not in refused]:
             content = landed.read(accepted, columns)

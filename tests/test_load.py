@@ -208,6 +208,13 @@ def test_files_may_have_columns_named_like_the_loaders_own(warehouse, zone, land
         assert loaded == [("a", "b", "c", f"logs/x.{ending}")]
 
 
+def test_an_existing_table_is_held_to_its_own_columns_and_not_to_newly_declared_ones(warehouse, zone, landing):
+    load_files(warehouse, zone, PRICE_FILES, NOW)
+    write_parquet(landing / "prices/a.parquet", [{"n": 1}], layout(n=BIGINT))
+    report = load_files(warehouse, zone, replace(PRICE_FILES, columns=layout(n=BIGINT)), LATER)
+    assert list(report.refused) == ["prices/a.parquet"] and warehouse.read(RAW_PRICES).isEmpty()
+
+
 def test_a_parquet_target_keeps_the_columns_of_its_first_file(warehouse, zone, landing):
     target = Target("raw.counts", "counts")
     write_parquet(landing / "counts/b.parquet", [{"n": 1}], layout(n=BIGINT))
