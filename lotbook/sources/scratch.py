@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotbook.sources.storage import literal_path
+from lotbook.sources.storage import hadoop_path, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -40,7 +40,31 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def written(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet. The planner then knows their size and broadcasts them if it is small."""
-    path = fresh_folder(rows.sparkSession, "rows")
+    return _written_to(fresh_folder(rows.sparkSession, "rows"), rows)
+
+
+class Scratch:
+    """Intermediate tables in a new folder of their own, which goes when the `with` block ends.
+
+    What is to outlive the block must be computed inside it, with `written` or into a warehouse.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._own_folder = fresh_folder(spark, "scratch")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        files, path = hadoop_path(self._spark, self._own_folder)
+        files.delete(path, True)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        return _written_to(f"{self._own_folder}/{uuid.uuid4().hex}", rows)
+
+
+def _written_to(path: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 

@@ -10,15 +10,20 @@ def literal_path(path: str) -> str:
     return "".join(f"\\{char}" if char in GLOB_CHARACTERS else char for char in path)
 
 
+def hadoop_path(spark: SparkSession, address: str) -> tuple:
+    """Hadoop's file system for an address, and the address as a full path on it."""
+    given = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(str(address))
+    files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files, files.makeQualified(given)
+
+
 class Folder:
     """A root folder whose contents are named by relative paths. It never deletes or overwrites."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._jvm = spark.sparkContext._jvm
         self._new_path = self._jvm.org.apache.hadoop.fs.Path
-        given = self._new_path(str(root))
-        self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._root = self._files.makeQualified(given)
+        self._files, self._root = hadoop_path(spark, root)
         self.root: str = self._root.toString().rstrip("/")
 
     def path(self, name: str) -> str:
