@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.analytics.price_audits import BAR_PROBLEMS, NEIGHBOURING, with_neighbours
+from lotbook.functions.numbers import nan_as_null
 from lotbook.operators.joins import lookup
 from lotbook.operators.prices import dated_bars
+from lotbook.operators.series import held_series
 
 # What is watched on each bar, on a log scale. A true move stays, so a price counts by its nearer neighbour.
 SIGNALS = {
@@ -30,6 +32,9 @@ SMALLEST_SPREAD = 0.002
 # At this many spreads from the habit, an error is taken to be as likely as not. True moves have heavy tails.
 EVEN_ODDS_DEVIATION = 6
 
+# An incoming close is compared with the median of this many stored ones, of which one may itself be an error.
+REFERENCE_CLOSES = 3
+
 
 def bar_signals(prices: DataFrame) -> DataFrame:
     """Each dated bar's SIGNALS, whether it `is_repeat` of the bar before, and what the fixed rules say of it."""
@@ -57,20 +62,55 @@ def score_bars(signals: DataFrame, habits: DataFrame) -> DataFrame:
 
     High scores without `breaks_fixed_rule` are the errors that would otherwise go unnoticed.
     """
-    spread = f"greatest((usual_{{0}}[2] - usual_{{0}}[0]) / 2, {SMALLEST_SPREAD}D)".format
-    deviations = {name: f"abs({name} - usual_{name}[1]) / {spread(name)}" for name in SIGNALS}
+    deviations = {name: f"abs({name} - usual_{name}[1]) / {_spread(name)}" for name in SIGNALS}
     deviations["repeat"] = "IF(is_repeat, -2 * ln(greatest(repeat_rate, 1e-4)), 0D)"
     choices = (f"struct(coalesce({size}, 0D) AS deviation, '{name}' AS signal)" for name, size in deviations.items())
     strayed = lookup(signals, habits, ["ticker"]).selectExpr("*", f"greatest({', '.join(choices)}) AS worst")
     return strayed.selectExpr(
         "ticker",
         "date",
-        f"IF(is_impossible, 1D, 1 - 1 / (1 + pow(worst.deviation / {EVEN_ODDS_DEVIATION}, 4))) AS score",
+        f"IF(is_impossible, 1D, {_odds('worst.deviation')}) AS score",
         "IF(is_impossible, 'impossible', worst.signal) AS signal",
         "worst.deviation",
         "breaks_fixed_rule",
     )
 
 
+def screen_bars(incoming: DataFrame, habits: DataFrame, closes: DataFrame, probe_factor: float = 1.5) -> DataFrame:
+    """Score raw bars that are not loaded yet, each on its own, by stored `habits` and stored `closes`.
+
+    The close is compared with the last stored ones before it, allowing for the trading days since, and the
+    day's range with the usual range. `probe_score` is the score that the row would get if all its prices were
+    off by `probe_factor`. Both are null where nothing is known to compare with.
+    """
+    bars = incoming.selectExpr("ticker", "date AS day", "struct(*) AS bar")
+    recent = f"sort_array(slice(reverse(close), 1, {REFERENCE_CLOSES}))"
+    known = held_series(bars, closes, "DATE '0001-01-01'", "day - 1", key="bar").selectExpr(
+        "ticker",
+        "bar",
+        f"get({recent}, least(size(close), {REFERENCE_CLOSES}) DIV 2) AS expected",
+        "greatest(datediff(day, try_element_at(date, -1)) * 5 / 7, 1) AS days_since",
+    )
+
+    def score(factor: float) -> str:
+        move = f"abs(ln({factor}D * bar.close) - ln(expected)) / sqrt(days_since + 1)"
+        width = "abs(ln(bar.high) - ln(bar.low) - usual_range[1])"
+        strays = (f"{move} / (usual_close[1] + {_spread('close')})", f"{width} / {_spread('range')}")
+        worst = f"greatest({', '.join(map(nan_as_null, strays))})"
+        is_impossible = f"least(bar.open, bar.high, bar.low, bar.close) <= 0 OR bar.high < {nan_as_null('bar.low')}"
+        return f"IF({is_impossible} OR bar.volume < 0, 1D, {_odds(worst)})"
+
+    scores = (f"{score(1.0)} AS score", f"{score(probe_factor)} AS probe_score")
+    return lookup(known, habits, ["ticker"]).selectExpr("bar.*", *scores)
+
+
+def _spread(signal: str) -> str:
+    return f"greatest((usual_{signal}[2] - usual_{signal}[0]) / 2, {SMALLEST_SPREAD}D)"
+
+
+def _odds(deviation: str) -> str:
+    return f"1 - 1 / (1 + pow({deviation} / {EVEN_ODDS_DEVIATION}, 4))"
+
+
 def _has_any(problems: Iterable[str]) -> str:
     return f"({' OR '.join(f'({BAR_PROBLEMS[name]})' for name in problems)}) IS TRUE"

@@ -17,7 +17,8 @@ from lotbook.sources.scratch import checkpoint
 
 PROFILES = 4
 STARTS = 30
-MOST_STEPS = 50
+
+# Steps go on for as long as each lowers the error by this share, so they always come to an end.
 SETTLED_GAIN = 1e-3
 
 # Cells per standard deviation near the mean. They widen further out, which keeps their number small.
@@ -79,7 +80,7 @@ def _assigned(points: DataFrame, centres: list[tuple[float, float]]) -> DataFram
 def _refined(points: DataFrame, centres: list[tuple[float, float]]) -> list[tuple[float, float]]:
     """Lloyd steps over all points. While groups are missing, the farthest point starts another."""
     error = np.inf
-    for _ in range(MOST_STEPS):
+    while True:
         sums = ("avg(x) AS x", "avg(y) AS y", "sum(distance) AS error", "max(array(distance, x, y)) AS farthest")
         found = _assigned(points, centres).groupBy("cluster").agg(*map(F.expr, sums)).collect()
         groups = sorted(found, key=lambda group: (group.y, group.x))
@@ -112,7 +113,7 @@ def _seeds(cells: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
 
 def _lloyd(cells: np.ndarray, sizes: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
     error = np.inf
-    for _ in range(MOST_STEPS):
+    while True:
         distances = _squared_distances(cells, centres)
         previous_error, error = error, sizes @ distances.min(axis=0)
         if error >= previous_error * (1 - SETTLED_GAIN):

@@ -1,6 +1,5 @@
 """The one daily factor that explains most of all tickers' returns."""
 
-import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,10 +15,8 @@ from lotbook.operators.series import Batches, in_slices, ticker_series, unpacked
 from lotbook.sources.frames import small_frame
 from lotbook.sources.scratch import checkpoint
 
-log = logging.getLogger(__name__)
-
-SUBSPACE_SIZE = 512
-RESIDUAL_TOLERANCE = 1e-9
+SUBSPACE_SIZE = 64
+RESIDUAL_TOLERANCE = 1e-10
 MOST_PASSES = 100
 
 
@@ -53,7 +50,7 @@ def leading_factor(closes: DataFrame, subspace_size: int = SUBSPACE_SIZE) -> Fac
 
 
 def _leading_direction(series: DataFrame, calendar: np.ndarray, subspace_size: int) -> np.ndarray:
-    """Subspace iteration. A subspace as large as the calendar spans it, and one pass is then exact."""
+    """Subspace iteration, with one pass over the series per step."""
     images = np.random.default_rng(0).normal(size=(len(calendar), min(len(calendar), subspace_size)))
     for _ in range(MOST_PASSES):
         basis = np.linalg.qr(images).Q
@@ -61,10 +58,8 @@ def _leading_direction(series: DataFrame, calendar: np.ndarray, subspace_size: i
         strengths, mixes = np.linalg.eigh(basis.T @ images)
         direction = basis @ mixes[:, -1]
         if np.linalg.norm(images @ mixes[:, -1] - strengths[-1] * direction) <= RESIDUAL_TOLERANCE * strengths[-1]:
-            break
-    else:
-        log.warning("the leading factor has near-equal rivals and had not settled after %d passes", MOST_PASSES)
-    return direction
+            return direction
+    raise ArithmeticError(f"the leading factor has too many near-equal rivals to settle in {MOST_PASSES} passes")
 
 
 def _gram_product(series: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> np.ndarray:

@@ -1,12 +1,13 @@
 """For every ticker, the others whose returns move most like its own, without comparing all pairs.
 
 Tickers are lined up by which of a few sampled pivot tickers they resemble most, and the line is cut
-into blocks of equal size. Only tickers in one block are compared, so the work grows in step with
-their number and no crowd of look-alikes can overload a task. Further line-ups with other pivots are
-added until an exact search for a sample of tickers shows that little similarity is being missed.
+into blocks of equal size. A block is compared only with itself and the blocks next to it, so the work
+grows in step with the tickers and no crowd of look-alikes can overload a task. Passes with other pivots
+and a longer reach are added until an exact search for a sample of tickers shows that little similarity
+is being missed. A reach over the whole line misses nothing, so the passes always end.
 """
 
-import logging
+import itertools
 import math
 from collections.abc import Sequence
 
@@ -19,17 +20,16 @@ from pyspark.sql import functions as F
 from lotbook.learning.matrices import calendar_of, kept_returns, return_matrix
 from lotbook.operators.numbering import with_row_numbers
 from lotbook.operators.series import Batches, ticker_series
+from lotbook.sources.frames import small_frame
 from lotbook.sources.scratch import checkpoint
 
-log = logging.getLogger(__name__)
-
 NEIGHBOURS = 5
 FEWEST_RETURNS = 60
-BLOCK_SIZE = 2048
+BLOCK_SIZE = 1024
+FEWEST_BLOCKS = 8
 PIVOTS = 128
 PIVOTS_IN_SORT_KEY = 3
 LINE_UPS_PER_PASS = 2
-MOST_PASSES = 8
 AUDITED_TICKERS = 128
 ACCEPTED_SHORTFALL = 0.025
 
@@ -42,22 +42,20 @@ def similar_tickers(closes: DataFrame, block_size: int = BLOCK_SIZE) -> DataFram
     packed = ticker_series(kept_returns(closes)).selectExpr("*", norm)
     series = checkpoint(packed.where(f"size(date) >= {FEWEST_RETURNS} AND norm > 0"))
     count = series.count()
-    if count <= block_size:
-        return _best(series.selectExpr("*", "0 AS block").groupBy("block").applyInArrow(_search_block, PAIR))
+    found = _best(small_frame(closes.sparkSession, [], PAIR))
+    if count < 2:
+        return found
 
+    block_count = min(count, max(FEWEST_BLOCKS, math.ceil(count / block_size)))
     audited = _sample(series, AUDITED_TICKERS, seed=-1)
     attainable = _mean_similarity(_best(series.mapInArrow(_search_all_for(audited), PAIR)))
-    found = None
-    for seed in range(MOST_PASSES):
-        blocks = _blocks(series, count, math.ceil(count / block_size), seed)
-        pairs = series.join(blocks, "ticker").groupBy("line_up", "block").applyInArrow(_search_block, PAIR)
-        found = checkpoint(_best(pairs if found is None else pairs.unionByName(found.drop("rank"))))
+    for seed in itertools.count():
+        placed = series.join(_blocks(series, count, block_count, seed), "ticker")
+        pairs = _search_blocks(placed, block_count, reach=min(2**seed, block_count // 2))
+        found = checkpoint(_best(pairs.unionByName(found.drop("rank"))))
         shortfall = attainable - _mean_similarity(found.where(F.col("ticker").isin(audited["ticker"].to_pylist())))
-        if shortfall <= ACCEPTED_SHORTFALL:
-            break
-    else:
-        log.warning("the neighbours found are on average %.3f less similar than the true best", shortfall)
-    return found
+        if shortfall <= ACCEPTED_SHORTFALL and found.count() == count * min(NEIGHBOURS, count - 1):
+            return found
 
 
 def _best(pairs: DataFrame) -> DataFrame:
@@ -78,7 +76,7 @@ def _blocks(series: DataFrame, count: int, block_count: int, seed: int) -> DataF
     """(ticker, line_up, block) for one pass; block sizes differ by at most one."""
     sample = _sample(series, PIVOTS * LINE_UPS_PER_PASS, seed)
     calendar = calendar_of(sample)
-    pivot_sets = [_chained(part) for part in np.array_split(_unit_rows(sample, calendar), LINE_UPS_PER_PASS)]
+    pivot_sets = [*map(_chained, np.array_split(_unit_rows(sample, calendar), LINE_UPS_PER_PASS))]
     keys = series.mapInArrow(_sort_keys(pivot_sets, calendar), "ticker string, line_up long, sort_key long")
     placed = with_row_numbers(checkpoint(keys), "place", ["sort_key", "ticker"], within=["line_up"])
     return placed.selectExpr("ticker", "line_up", f"(place - 1) * {block_count} DIV {count} AS block")
@@ -116,8 +114,14 @@ def _search_all_for(seekers: pa.Table):
     return search
 
 
-def _search_block(block: pa.Table) -> pa.Table:
-    return _nearest(block, block)
+def _search_blocks(placed: DataFrame, block_count: int, reach: int) -> DataFrame:
+    """Compare each block with those up to `reach` further along the line, which closes into a ring, both ways."""
+    met = placed.selectExpr("*", f"explode(sequence({-reach}, {reach})) AS offset").selectExpr(
+        "*", f"pmod(block - greatest(offset, 0), {block_count}) AS first_block", "abs(offset) AS distance"
+    )
+    meeting = ("line_up", "first_block", "distance")
+    tasks = max(placed.sparkSession.sparkContext.defaultParallelism, block_count * reach)
+    return met.repartition(tasks, *meeting).groupBy(*meeting).applyInArrow(lambda both: _nearest(both, both), PAIR)
 
 
 def _nearest(seekers: pa.Table, candidates: pa.Table) -> pa.Table:

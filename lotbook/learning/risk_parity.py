@@ -5,8 +5,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotbook.learning.matrices import kept_returns, return_matrix
-from lotbook.operators.series import Batches, held_series, in_slices
+from lotbook.learning.matrices import kept_returns
+from lotbook.operators.joins import lookup
+from lotbook.operators.series import Batches, ticker_series
+from lotbook.sources.scratch import written
 
 # Added to each ticker's own sum of squared returns, so that one without returns still has some risk.
 RISK_FLOOR = 1e-4
@@ -17,40 +19,64 @@ MOST_NEWTON_STEPS = 500
 def risk_parity_weights(largest_holdings: DataFrame, closes: DataFrame) -> DataFrame:
     """The current and the equal-risk weight of each holding; a holder must have only a few.
 
-    Two tickers' joint risk is the sum of the products of their returns on shared days.
+    Two tickers' joint risk is the sum of the products of their returns on shared days. It is computed once
+    for each pair that anybody holds, so return series never travel with the holdings.
     """
-    held = held_series(largest_holdings, kept_returns(closes), key="holder")
-    holdings = F.expr("collect_list(struct(ticker, market_value, date, daily_return)) AS holdings")
-    columns = "holder string, ticker string, current_weight double, target_weight double"
-    return held.groupBy("holder").agg(holdings).mapInArrow(_weigh, columns)
+    portfolios = largest_holdings.groupBy("holder").agg(
+        F.expr("sort_array(collect_list(struct(ticker, market_value))) AS holdings")
+    )
+    pairs = (
+        portfolios.selectExpr("*", "posexplode(holdings) AS (row, own)")
+        .selectExpr("holder", "row", "own.*", "posexplode(slice(holdings.ticker, 1, row + 1)) AS (column, other)")
+    )
+    risks = _joint_risks(pairs.select("ticker", "other").distinct(), closes)
+    cells = F.expr("collect_list(struct(row, column, coalesce(risk, 0D) AS risk, ticker, market_value)) AS cells")
+    matrices = lookup(pairs, risks, ["ticker", "other"]).groupBy("holder").agg(cells)
+    return matrices.mapInArrow(_weigh, "holder string, ticker string, current_weight double, target_weight double")
 
 
-def equal_risk_weights(joint_risk: np.ndarray) -> np.ndarray:
-    """Minimise x'Sx / 2 - sum(log x) by damped Newton steps (Spinu, 2013), and scale x to sum to 1."""
-    weights = np.diag(joint_risk) ** -0.5
-    weights *= np.sqrt(len(weights) / (weights @ joint_risk @ weights))
+def equal_risk_weights(joint_risks: np.ndarray) -> np.ndarray:
+    """For a stack of matrices S, minimise x'Sx / 2 - sum(log x) by damped Newton steps (Spinu, 2013); x sums to 1."""
+    identity = np.eye(joint_risks.shape[-1])
+    weights = np.linalg.diagonal(joint_risks) ** -0.5
+    weights *= np.sqrt(len(identity) / np.einsum("...i,...ij,...j", weights, joint_risks, weights))[..., None]
     for _ in range(MOST_NEWTON_STEPS):
-        slope = joint_risk @ weights - 1 / weights
-        step = np.linalg.solve(joint_risk + np.diag(weights**-2), slope)
-        decrement = abs(slope @ step) ** 0.5
-        weights -= step / (1 + np.abs(step / weights).max())
-        if decrement < NEWTON_TOLERANCE:
-            return weights / weights.sum()
+        slope = np.einsum("...ij,...j", joint_risks, weights) - 1 / weights
+        step = np.linalg.solve(joint_risks + identity * weights[..., None] ** -2, slope[..., None])[..., 0]
+        weights -= step / (1 + np.abs(step / weights).max(axis=-1, keepdims=True))
+        if np.abs((slope * step).sum(axis=-1)).max() < NEWTON_TOLERANCE**2:
+            return weights / weights.sum(axis=-1, keepdims=True)
     raise ArithmeticError("the equal-risk weights did not converge")
 
 
+def _joint_risks(pairs: DataFrame, closes: DataFrame) -> DataFrame:
+    """Each series has an entry for every calendar day from its first, so two are aligned by an offset."""
+    gap = "IF(step = 0, 0, datediff(date[step], date[step - 1]) - 1)"
+    daily = f"flatten(transform(daily_return, (move, step) -> array_append(array_repeat(0D, {gap}), move))) AS moves"
+    series = written(ticker_series(kept_returns(closes)).selectExpr("ticker", "date[0] AS since", daily))
+    both = pairs.join(series, "ticker").join(series.toDF("other", "other_since", "other_moves"), "other")
+    products = "transform(moves, (move, day) -> move * coalesce(get(other_moves, day + shift), 0D))"
+    return both.withColumn("shift", F.datediff("since", "other_since")).selectExpr(
+        "ticker", "other", f"aggregate({products}, 0D, (total, product) -> total + product) AS risk"
+    )
+
+
 def _weigh(batches: Batches) -> Batches:
-    for holders in in_slices(batches):
-        owners = holders["holdings"].value_parent_indices().to_numpy()
-        holdings = pa.RecordBatch.from_struct_array(holders["holdings"].flatten())
-        portfolios = np.split(return_matrix(holdings), np.bincount(owners).cumsum()[:-1])
-        risks = (returns @ returns.T + RISK_FLOOR * np.eye(len(returns)) for returns in portfolios)
-        values = holdings["market_value"].to_numpy()
+    """Small portfolios are padded with holdings that are independent of all others and so change no ratio."""
+    for holders in batches:
+        owner = holders["cells"].value_parent_indices().to_numpy()
+        cells = pa.RecordBatch.from_struct_array(holders["cells"].flatten())
+        row, column, risk, value = (cells[name].to_numpy() for name in ("row", "column", "risk", "market_value"))
+        matrices = np.zeros((len(holders), row.max() + 1, row.max() + 1))
+        matrices[owner, row, column] = matrices[owner, column, row] = risk
+        held = np.flatnonzero(row == column)
+        owner, value = owner[held], value[held]
+        target = equal_risk_weights(matrices + RISK_FLOOR * np.eye(row.max() + 1))[owner, row[held]]
         yield pa.record_batch(
             {
-                "holder": holders["holder"].take(owners),
-                "ticker": holdings["ticker"],
-                "current_weight": values / np.bincount(owners, values)[owners],
-                "target_weight": np.concatenate([equal_risk_weights(risk) for risk in risks]),
+                "holder": holders["holder"].take(owner),
+                "ticker": cells["ticker"].take(held),
+                "current_weight": value / np.bincount(owner, value)[owner],
+                "target_weight": target / np.bincount(owner, target)[owner],
             }
         )
