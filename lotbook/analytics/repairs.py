@@ -9,8 +9,10 @@ from lotbook.analytics.price_audits import LEVEL_SHIFT, with_neighbours
 from lotbook.functions.dates import date_literal
 from lotbook.operators.joins import union_all
 
-# A lasting jump is taken for a split if it is this close to a whole ratio.
-SPLIT_TOLERANCE = 0.1
+# The ratios in which shares are usually split or merged. A lasting jump is taken for a split if it is within the
+# tolerance, a day's ordinary move, of one of them; that leaves gaps between all neighbouring ratios.
+USUAL_SPLITS = (2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 25, 30, 40, 50, 100)
+SPLIT_TOLERANCE = 0.05
 
 
 def repair_plan(gaps: DataFrame, drift: DataFrame, today: dt.date) -> DataFrame:
@@ -29,11 +31,10 @@ def repair_plan(gaps: DataFrame, drift: DataFrame, today: dt.date) -> DataFrame:
 
 def split_adjusted_closes(closes: DataFrame) -> DataFrame:
     """Each close in terms of today's shares. `split_ratio`, new shares per old one, marks a split's first day."""
-    jumps = with_neighbours(closes).selectExpr(
-        "*", "before_1 / close AS jump", "IF(jump >= 1, round(jump), 1 / round(close / before_1)) AS whole_ratio"
-    )
-    is_split = f"{LEVEL_SHIFT} AND abs(jump - whole_ratio) <= {SPLIT_TOLERANCE}D * whole_ratio"
-    splits = jumps.selectExpr("ticker", "date", "close", f"CASE WHEN {is_split} THEN whole_ratio END AS split_ratio")
+    ratios = ", ".join(f"{size}D, 1D / {size}" for size in USUAL_SPLITS)
+    matched = f"get(filter(array({ratios}), ratio -> abs(before_1 / close / ratio - 1) <= {SPLIT_TOLERANCE}D), 0)"
+    split_ratio = f"CASE WHEN {LEVEL_SHIFT} THEN {matched} END AS split_ratio"
+    splits = with_neighbours(closes).selectExpr("ticker", "date", "close", split_ratio)
     later = Window.partitionBy("ticker").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
     return splits.withColumn("since", F.product("split_ratio").over(later)).selectExpr(
         "* EXCEPT (since)", "try_divide(close, coalesce(since, 1D)) AS adjusted_close"

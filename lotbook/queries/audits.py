@@ -27,7 +27,7 @@ def price_repair_plan(spark: SparkSession, data_dir: str, today: dt.date = AS_OF
 
 
 def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every close, restated for the splits that show in the stored prices as lasting jumps by a whole ratio."""
+    """Every close, restated for the splits that show in the stored prices as lasting jumps by a usual ratio."""
     return repairs.split_adjusted_closes(Inputs(spark, data_dir).closes)
 
 
