@@ -22,9 +22,9 @@ def instant_literal(moment: dt.datetime) -> str:
     return f"TIMESTAMP_LTZ '{utc_wall_time(moment).isoformat()}Z'"
 
 
-def quarter_of(day: str) -> str:
-    """The first day of the calendar quarter, the unit in which dated tables are stored."""
-    return f"trunc({day}, 'quarter')"
+def month_of(day: str) -> str:
+    """The first day of the calendar month, the unit in which dated tables are stored."""
+    return f"trunc({day}, 'month')"
 
 
 def days_between(first: str, last: str) -> str:

@@ -1,14 +1,14 @@
-"""Strict reading of JSON: a number must be a JSON number, and nothing may follow the document."""
+"""Strict reading of JSON: a number must be a JSON number, and nothing may follow the document.
 
-from collections.abc import Mapping
+Everything goes through one parser. Arrays are cut into their items first and each item is read on its own, so
+an odd item never changes how another is read.
+"""
 
-from lotbook.functions.parsing import cell_as, quoted, text_literal
+from lotbook.functions.parsing import NUMERIC_KINDS, cell_as, cell_exactly, text_literal
 
 STRICT_OPTIONS = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"""
-
-# How a typed parse takes the types that it would otherwise read too leniently.
-CHECKED_AFTERWARDS = {"string": "variant", "date": "string", "timestamp": "string"}
+JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def json_of_type(text: str, kind: str) -> str:
@@ -19,42 +19,29 @@ def json_of_type(text: str, kind: str) -> str:
     """
     layout = text_literal(f"parts ARRAY<{kind}>, fault STRING")
     parsed = f"""from_json(concat('{{"parts":[', {text}, ',null]}}'), {layout}, {STRICT_OPTIONS})"""
-    return _once(parsed, "it", "CASE WHEN it.fault IS NULL AND size(it.parts) = 2 THEN it.parts[0] END")
-
-
-def json_record_type(kinds: Mapping[str, str]) -> str:
-    """The type under which to parse objects with these keys and SQL types; `json_field` finishes each."""
-    fields = (f"{quoted(name)} {CHECKED_AFTERWARDS.get(kind, kind)}" for name, kind in kinds.items())
-    return f"STRUCT<{', '.join(fields)}>"
-
-
-def json_field(field: str, kind: str) -> str:
-    """A field of a `json_record_type` as the SQL type `kind`; null if it is not one."""
-    parsed_as = CHECKED_AFTERWARDS.get(kind, kind)
-    if parsed_as == "variant":
-        return json_as(field, kind)
-    return cell_as(field, kind) if parsed_as == "string" else field
+    return f"transform(array({parsed}), it -> IF(it.fault IS NULL AND size(it.parts) = 2, it.parts[0], NULL))[0]"
 
 
-def is_json_field_filled(field: str, kind: str) -> str:
-    """Whether a field of a `json_record_type` held anything but JSON's null."""
-    return is_json_filled(field) if CHECKED_AFTERWARDS.get(kind, kind) == "variant" else f"{field} IS NOT NULL"
+def json_items(text: str, key: str = "") -> str:
+    """The items of a JSON array, or of the array under `key` in an object, each as JSON text; else null.
 
+    The parser takes the quotes off an item that is a string. A copy in which all strings but the key are
+    emptied shows which items these are.
+    """
 
-def json_document(text: str) -> str:
-    """The text as a variant, which is slower to take apart than a typed value but holds any JSON."""
-    parsed = f"try_cast(try_parse_json(concat('[', {text}, ',null]')) AS ARRAY<VARIANT>)"
-    return _once(parsed, "parts", "CASE WHEN size(parts) = 2 AND is_variant_null(parts[1]) THEN parts[0] END")
-
+    def items_of(source: str) -> str:
+        if not key:
+            return json_of_type(source, "ARRAY<STRING>")
+        return f"{json_of_type(source, f'STRUCT<{key} ARRAY<STRING>>')}.{key}"
 
-def json_elements(value: str) -> str:
-    """The elements of a JSON array as variants; null for any other value."""
-    return f"try_cast({value} AS ARRAY<VARIANT>)"
+    shapes = items_of(f"""regexp_replace({text}, r'"({key})"|{JSON_STRING}', '"$1"')""")
+    as_json = f"IF(shape IN ('', '{key}'), to_json(CAST(item AS VARIANT)), coalesce(item, 'null'))"
+    return f"zip_with({items_of(text)}, {shapes}, (item, shape) -> {as_json})"
 
 
-def json_members(value: str) -> str:
-    """The members of a JSON object as a map of variants; null for any other value."""
-    return f"try_cast({value} AS MAP<STRING, VARIANT>)"
+def json_object(text: str) -> str:
+    """The members of a JSON object as a map of variants; null for any other text."""
+    return json_of_type(text, "MAP<STRING, VARIANT>")
 
 
 def is_json_filled(value: str) -> str:
@@ -63,19 +50,25 @@ def is_json_filled(value: str) -> str:
 
 
 def json_as(value: str, kind: str) -> str:
-    """A variant as the SQL type `kind`. Numbers must be JSON numbers; text and dates JSON strings."""
+    """A variant as the SQL type `kind`. Numbers must be JSON numbers, text and dates JSON strings; 1.0 is whole."""
     found = f"schema_of_variant({value})"
-    conditions = {
+    conditions = dict.fromkeys(NUMERIC_KINDS, _is_number(value)) | {
         "variant": is_json_filled(value),
         "boolean": f"{found} = 'BOOLEAN'",
-        "bigint": f"{found} = 'BIGINT'",
-        "double": f"substring_index({found}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')",
+        "bigint": f"{_is_number(value)} AND try_cast({value} AS DOUBLE) % 1 = 0",
     }
     if kind in conditions:
         return f"CASE WHEN {conditions[kind]} THEN try_cast({value} AS {kind}) END"
     return f"CASE WHEN {found} = 'STRING' THEN {cell_as(f'try_cast({value} AS STRING)', kind)} END"
 
 
-def _once(value: str, name: str, expression: str) -> str:
-    """`expression` with `name` bound to `value`, which is computed once however often it is used."""
-    return f"transform(array({value}), {name} -> {expression})[0]"
+def json_exactly(value: str, kind: str) -> str:
+    """Like `json_as`, but null also for a number of which the type would lose digits."""
+    if kind not in NUMERIC_KINDS:
+        return json_as(value, kind)
+    is_fit = f"schema_of_variant({value}) = 'BIGINT'" if kind == "bigint" else _is_number(value)
+    return f"CASE WHEN {is_fit} THEN {cell_exactly(f'to_json({value})', kind)} END"
+
+
+def _is_number(value: str) -> str:
+    return f"substring_index(schema_of_variant({value}), '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"

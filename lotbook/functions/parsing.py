@@ -12,6 +12,22 @@ CELL_PATTERNS = {
     "boolean": r"(?i:true|false)",
 }
 
+# The numbers that each type holds without loss. They are written as in JSON, so a code such as 0700 is none.
+EXACT_NUMBERS = {
+    "bigint": r"-?(0|[1-9][0-9]*)",
+    "double": (
+        r"-?(?![0-9]{16,}\z)(?![0.]*+(\.?[0-9]){17}[0.]*[1-9])"  # Up to 15 digits if whole, and otherwise 17.
+        r"(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-2]?[0-9]{1,2})?"
+    ),
+    "decimal(38,0)": r"-?(0|[1-9][0-9]*)",
+    "decimal(38,18)": r"-?(0|[1-9][0-9]*)(\.[0-9]{1,18})?",
+}
+NUMERIC_KINDS = tuple(EXACT_NUMBERS)
+
+# The separators that are detected in CSV files, by their names; the first is taken in a tie.
+SEPARATORS = {",": "comma", ";": "semicolon", "\t": "tab", "|": "pipe"}
+INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
+
 
 def quoted(name: str) -> str:
     """A column name that is safe to put into SQL, whatever it contains."""
@@ -31,14 +47,49 @@ def cell_as(cell: str, kind: str) -> str:
     return rf"CASE WHEN {cell} RLIKE r'\A{CELL_PATTERNS[kind]}\z' THEN try_cast({text} AS {kind}) END"
 
 
-def csv_cells(line: str, separator: str = ",") -> str:
-    """The cells of one CSV line, as many as it has, with their double quotes undone."""
-    gap = rf"\x{{{ord(separator):x}}}"
-    inside_quotes = '[^"]*+(?:""[^"]*+)*+'
-    cell = rf'{gap}((?:"{inside_quotes}"?)?+[^{gap}]*+)'
-    cells = f"regexp_extract_all(concat({text_literal(separator)}, {line}), r'{cell}', 1)"
-    unquoted = rf"""replace(regexp_replace(cell, r'\A"({inside_quotes})"?', '$1'), '""', '"')"""
+def cell_exactly(cell: str, kind: str) -> str:
+    """Like `cell_as`, but null also for a number of which the type would lose a digit."""
+    if kind not in EXACT_NUMBERS:
+        return cell_as(cell, kind)
+    return rf"CASE WHEN {cell} RLIKE r'\A{EXACT_NUMBERS[kind]}\z' THEN try_cast({cell} AS {kind}) END"
+
+
+def without_byte_order_mark(text: str) -> str:
+    return rf"IF(startswith({text}, '﻿'), substr({text}, 2), {text})"
+
+
+def likely_separator(header: str) -> str:
+    """The one of the SEPARATORS that a header line has most often outside quotes."""
+    bare = f"""regexp_replace({header}, '"[^"]*"', '')"""
+    ranked = (
+        f"struct(length(replace({bare}, {text_literal(sign)})) AS rest, {place} AS place, {text_literal(sign)} AS sign)"
+        for place, sign in enumerate(SEPARATORS)
+    )
+    return f"least({', '.join(ranked)}).sign"
+
+
+def csv_cells(line: str, blank: str = "''") -> str:
+    """The cells of a CSV record under its row's `separator`, with their double quotes undone.
+
+    `blank` is SQL for what a cell becomes that has not even quotes.
+    """
+    cell = _under_separator(f'~((?:"{INSIDE_QUOTES}"?)?+[^~]*+)')
+    unquoted = rf"""replace(regexp_replace(cell, r'\A"({INSIDE_QUOTES})"?', '$1'), '""', '"')"""
+    bare = f"IF(cell = '', {blank}, cell)"
     return f"""
         CASE WHEN contains({line}, '"')
-             THEN transform({cells}, cell -> IF(startswith(cell, '"'), {unquoted}, cell))
-             ELSE split({line}, r'{gap}') END"""
+             THEN transform(regexp_extract_all(concat(separator, {line}), {cell}, 1),
+                            cell -> IF(startswith(cell, '"'), {unquoted}, {bare}))
+             ELSE transform(split({line}, {_under_separator("~")}), cell -> {bare}) END"""
+
+
+def csv_records(text: str) -> str:
+    """The records of a CSV text under its row's `separator`. One whose quotes do not pair up ends with its line."""
+    cell = rf'(?:"{INSIDE_QUOTES}"|(?!")[^~\n]*+)'
+    record = _under_separator(rf"({cell}(?:~{cell})*+\r?|[^\n]*+)(?:\n|\z)")
+    return f"regexp_extract_all({text}, {record}, 1)"
+
+
+def _under_separator(pattern: str) -> str:
+    """A regular expression in which ~ stands for the row's `separator`."""
+    return rf"replace(r'{pattern}', '~', concat('\\', separator))"

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from lotbook.functions.dates import date_literal
 from lotbook.functions.market import provider_of
 from lotbook.operators.joins import Salting, lookup
+from lotbook.operators.numbering import with_row_numbers
 from lotbook.schemas import BAR_VALUES
 
 DEFAULT_PERIOD = "5d"
 PREVIEW_ROWS = 5
+TICKERS_PER_WIDE_REQUEST = 100
+TICKER_LIST = ("sort_array(collect_list(ticker)) AS tickers", "count(*) AS ticker_count")
 
 # A look-back period: a count of calendar days, months or years.
 PERIOD_PATTERN = r"\A([0-9]{1,3})(d|mo|y)\z"
@@ -38,22 +41,40 @@ def whole_past_plan(tickers: DataFrame, today: dt.date) -> DataFrame:
     return tickers.selectExpr("ticker", "CAST(NULL AS DATE) AS window_start", f"{date_literal(today)} AS window_end")
 
 
-def fetch_groups(tickers: DataFrame, marks: DataFrame, parts: int = 1) -> DataFrame:
-    """Lists of tickers that one provider request can serve, newest mark first.
+def fetch_groups(tickers: DataFrame, marks: DataFrame) -> DataFrame:
+    """The tickers whose requests start on the same day, as one list each, newest mark first.
 
-    Mode 'incremental' groups the tickers whose stored prices end on the same day, and 'full_refresh'
-    takes them all. A list has to fit in a row, so `parts` cuts each group into that many requests.
-    The ingestion job itself plans ticker by ticker and never builds these lists.
+    Mode 'incremental' groups the tickers by the day their stored prices end, and 'full_refresh' takes them
+    all. A list has to fit in a row; `provider_requests` gives the same in lists of bounded size.
     """
-    modes = "stack(2, 'incremental', max_date, 'full_refresh', NULL) AS (mode, max_date)"
-    return (
-        tickers.join(marks, "ticker", "left")
-        .selectExpr("ticker", f"pmod(xxhash64(ticker), {parts}) AS part", modes)
-        .groupBy("mode", "max_date", "part")
-        .agg(F.expr("sort_array(collect_list(ticker)) AS tickers"), F.expr("count(*) AS ticker_count"))
-        .orderBy(F.desc_nulls_last("max_date"), F.desc("mode"), "part")
-        .drop("part")
+    groups = _in_both_modes(tickers, marks).groupBy("mode", "max_date").agg(*map(F.expr, TICKER_LIST))
+    return groups.orderBy(F.desc_nulls_last("max_date"), F.desc("mode"))
+
+
+def provider_requests(
+    tickers: DataFrame, marks: DataFrame, today: dt.date, wide_size: int = TICKERS_PER_WIDE_REQUEST
+) -> DataFrame:
+    """The calls of each mode: one ticker each to the end-of-day provider, and up to `wide_size` to the other.
+
+    Tickers with the same provider and window fill the requests in ascending order.
+    """
+    if wide_size < 1:
+        raise ValueError("a request must have room for a ticker")
+    group = ["mode", "provider", "window_start"]
+    wanted = _in_both_modes(tickers, marks).selectExpr(
+        "ticker", "mode", f"{provider_of('ticker')} AS provider", "max_date AS window_start"
     )
+    placed = with_row_numbers(wanted, "place", ["ticker"], within=group).selectExpr(
+        "*",
+        f"{date_literal(today)} AS window_end",
+        f"(place - 1) DIV IF(provider = 'eod', 1, {wide_size}) + 1 AS request_no",
+    )
+    return placed.groupBy(*group, "window_end", "request_no").agg(*map(F.expr, TICKER_LIST))
+
+
+def _in_both_modes(tickers: DataFrame, marks: DataFrame) -> DataFrame:
+    modes = "stack(2, 'incremental', max_date, 'full_refresh', NULL) AS (mode, max_date)"
+    return tickers.join(marks, "ticker", "left").selectExpr("ticker", modes)
 
 
 def request_plan(configs: DataFrame, today: dt.date) -> DataFrame:

@@ -72,19 +72,19 @@ class Salting:
         """Repeat each row for every `salt` of its key, to meet the spread rows in a join."""
         return self._with_salt(rows, "explode(sequence(0, coalesce(_salts, 1) - 1))")
 
-    def dealt(self, salted: DataFrame, *leading_keys: str) -> DataFrame:
+    def dealt(self, salted: DataFrame) -> DataFrame:
         """Shuffle by key and salt into a fixed number of tasks, which a small input does not shrink."""
         spark = salted.sparkSession
         configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
         tasks = max(configured, spark.sparkContext.defaultParallelism)
-        return salted.repartition(tasks, *leading_keys, self.key, "salt")
+        return salted.repartition(tasks, self.key, "salt")
 
-    def fan_out(self, spread: DataFrame, other: DataFrame, *leading_keys: str, where: str = "true") -> DataFrame:
+    def fan_out(self, spread: DataFrame, other: DataFrame, where: str = "true") -> DataFrame:
         """Left-join `spread` rows to `other` on the keys and `where`, leaving each task's rows in key order."""
-        other_keys = {key: f"_other_{key}" for key in (*leading_keys, self.key, "salt")}
-        copies = self.dealt(self.replicate(other), *leading_keys).withColumnsRenamed(other_keys).hint("merge")
+        other_keys = {key: f"_other_{key}" for key in (self.key, "salt")}
+        copies = self.dealt(self.replicate(other)).withColumnsRenamed(other_keys).hint("merge")
         matches = F.expr(" AND ".join([*(f"{key} = {name}" for key, name in other_keys.items()), f"({where})"]))
-        return self.dealt(spread, *leading_keys).join(copies, matches, "left").drop(*other_keys.values())
+        return self.dealt(spread).join(copies, matches, "left").drop(*other_keys.values())
 
     def _with_salt(self, rows: DataFrame, salt: str) -> DataFrame:
         counted = rows.join(self._hot_keys, F.expr(f"{self.key} <=> _hot_key"), "left")

@@ -7,22 +7,17 @@ from pyspark.sql import functions as F
 
 from lotbook.conventions import LARGEST_PLAUSIBLE_RETURN
 from lotbook.functions.dates import date_literal, days_between
-from lotbook.operators.joins import lookup
 from lotbook.operators.staging import HAS_OPEN, NEWEST_VERSION, stage_prices
 from lotbook.schemas import PRICE_VALUES
-from lotbook.sources.scratch import written
 
 # Once staged, a ticker has one row per day, so the calendar bounds this window whatever the skew.
 TICKER_BY_DATE = "PARTITION BY ticker ORDER BY date"
 
 
 def price_table(raw_prices: DataFrame) -> DataFrame:
-    """The staged bars with each ticker's newest one flagged. An undated bar is newest only when alone.
-
-    The newest dates are found first: if they are few enough to broadcast, flagging needs no shuffle.
-    """
-    bars = lookup(stage_prices(raw_prices), written(price_marks(raw_prices)), ["ticker"], match_nulls=True)
-    return bars.selectExpr("ticker", "date", *PRICE_VALUES, "date <=> max_date AS is_latest_price")
+    """The staged bars with each ticker's newest one flagged. An undated bar is newest only when alone."""
+    is_latest = "date <=> max(date) OVER (PARTITION BY ticker) AS is_latest_price"
+    return stage_prices(raw_prices).selectExpr("ticker", "date", *PRICE_VALUES, is_latest)
 
 
 def latest_versions(raw_prices: DataFrame) -> DataFrame:

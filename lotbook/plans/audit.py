@@ -1,9 +1,10 @@
 """Running a table's quality rules and keeping the rows that break them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lotbook.operators.quality import RULES, failing_rows
-from lotbook.sources.warehouse import Warehouse, partitioned
+from lotbook.sources.warehouse import Warehouse
 
 
 def failure_table(relation: str) -> str:
@@ -13,9 +14,10 @@ def failure_table(relation: str) -> str:
 
 def store_failures(warehouse: Warehouse, relation: str, rows: DataFrame) -> DataFrame:
     """Store the whole rows that break the relation's rules, replacing all of its earlier failures."""
-    return warehouse.store(failure_table(relation), partitioned(failing_rows(rows, RULES[relation]), "rule"))
+    failures = failing_rows(rows, RULES[relation]).hint("rebalance", "rule")
+    return warehouse.store(failure_table(relation), failures, partitioned_by="rule")
 
 
 def read_failures(warehouse: Warehouse, relation: str, rule: str) -> DataFrame:
     """The stored rows that break one rule, without reading those of the others."""
-    return warehouse.read(warehouse.table(failure_table(relation)).only([rule]))
+    return warehouse.read(failure_table(relation)).where(F.col("rule") == rule)

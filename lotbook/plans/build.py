@@ -27,7 +27,6 @@ from lotbook.relations import (
 )
 from lotbook.schemas import LOT, RAW_PRICE
 from lotbook.sources.seeds import read_exclusions
-from lotbook.sources.sql_catalog import attach
 from lotbook.sources.warehouse import Table, View, Warehouse
 
 log = logging.getLogger(__name__)
@@ -83,9 +82,9 @@ def build_models(
     also keeps the two valuations, which depend on it, from being rebuilt. With `incremental`, the
     price table and the history are updated only where their inputs have changed since the last build.
     """
-    seed = warehouse.draft(EXCLUSIONS, read_exclusions(warehouse.spark, exclusion_csv))
+    load_exclusions(warehouse, exclusion_csv)
     warehouse.create_if_absent(Table(RAW_PRICES, RAW_PRICE), Table(RAW_LOTS, LOT))
-    warehouse.publish(seed, *STAGING_VIEWS)
+    warehouse.publish(*STAGING_VIEWS)
 
     prices = refresh_prices(warehouse) if incremental else rebuild_prices(warehouse)
     failures = {PRICE_FACT: _check(warehouse, PRICE_FACT, prices)}
@@ -97,7 +96,7 @@ def build_models(
             lambda: _check(warehouse, LOT_VALUES, _build_values(warehouse, prices)),
             lambda: build_history(warehouse, as_of, benchmark),
         )
-    attach(warehouse, [RAW_PRICES, RAW_LOTS, *CONTROL_COLUMNS])
+    warehouse.attach([RAW_PRICES, RAW_LOTS, *CONTROL_COLUMNS])
 
     report = BuildReport(failures, skipped, blocking)
     if not report.succeeded:
@@ -105,9 +104,14 @@ def build_models(
     return report
 
 
+def load_exclusions(warehouse: Warehouse, exclusion_csv: str) -> None:
+    """Replace the stored exclusion list with that of a CSV file."""
+    warehouse.store(EXCLUSIONS, read_exclusions(warehouse.spark, exclusion_csv))
+
+
 def build_summary(warehouse: Warehouse, report: BuildReport) -> DataFrame:
     """One row per relation of a build, with its outcome and with totals measured on what is stored."""
-    relations = warehouse.relations()
+    relations = {name: warehouse.find(name) for name in CONTROL_COLUMNS}
 
     def summary_of(name: str) -> DataFrame:
         outcome = [f"'{name}' AS relation", f"'{report.status(name)}' AS status"]

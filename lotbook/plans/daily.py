@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from lotbook.conventions import BENCHMARK
 from lotbook.functions.dates import utc_wall_time
-from lotbook.plans.build import BuildReport, build_models
+from lotbook.plans.build import BuildReport, build_models, load_exclusions
 from lotbook.plans.ingest import IngestReport, ingest_prices
+from lotbook.plans.load import PRICE_FILES, Target
 from lotbook.sources.landing import LandingZone
 from lotbook.sources.warehouse import Warehouse
 
@@ -38,6 +39,7 @@ def run_jobs(
     jobs: Collection[str] = JOBS,
     benchmark: str = BENCHMARK,
     extra_tickers: Sequence[str] = (),
+    target: Target = PRICE_FILES,
     blocking: bool = False,
     incremental: bool = False,
 ) -> DailyReport:
@@ -49,7 +51,8 @@ def run_jobs(
         raise ValueError(f"unknown jobs {sorted(unknown)}; the jobs are {', '.join(JOBS)}")
     ingest = build = None
     if "ingest" in jobs:
-        ingest = ingest_prices(warehouse, zone, offered, run_time, extra_tickers=extra_tickers)
+        load_exclusions(warehouse, exclusion_csv)
+        ingest = ingest_prices(warehouse, zone, offered, run_time, extra_tickers=extra_tickers, target=target)
     if "build" in jobs:
         as_of = utc_wall_time(run_time).date()
         build = build_models(warehouse, exclusion_csv, as_of, benchmark, blocking=blocking, incremental=incremental)

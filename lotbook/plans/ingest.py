@@ -2,20 +2,24 @@
 
 import datetime as dt
 import logging
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from lotbook.analytics.price_audits import price_gaps, provider_drift
 from lotbook.analytics.repairs import repair_plan
 from lotbook.functions.dates import utc_wall_time
 from lotbook.operators import fetching
+from lotbook.operators.changes import restated_bars
 from lotbook.operators.prices import positive_closes, price_marks
 from lotbook.operators.quality import batch_problems, missing_bar_columns
 from lotbook.operators.staging import stage_lots, stage_prices
 from lotbook.plans.load import PRICE_FILES, LoadReport, Target, load_files
-from lotbook.relations import EXCLUSIONS, RAW_LOTS
+from lotbook.plans.price_table import rebuild_prices
+from lotbook.relations import EXCLUSIONS, RAW_LOTS, RAW_PRICES
 from lotbook.schemas import EXCLUSION, LOT, RAW_PRICE
 from lotbook.sources.frames import small_frame
 from lotbook.sources.landing import LandingZone
@@ -52,12 +56,14 @@ def ingest_prices(
     full_refresh: bool = False,
     extra_tickers: Sequence[str] = (),
     target: Target = PRICE_FILES,
+    planned_from: str = RAW_PRICES,
 ) -> IngestReport:
     """Take bars from those the providers have `offered`, land them and load them into the raw table.
 
     By default the job catches up on every held ticker, and on `extra_tickers` such as a benchmark that
     nobody holds. `requests`, a table of run settings, names tickers and windows instead. With
     `full_refresh`, held tickers are fetched whole and the raw table is rebuilt from all landed files.
+    `target` names the landing prefix and the table to load, and `planned_from` the prices to catch up with.
 
     `run_time` identifies the run: repeating it after a stop finishes the work without doubling it.
     """
@@ -67,14 +73,32 @@ def ingest_prices(
         invalid_runs = fetching.invalid_runs(planned)
         if skipped := invalid_runs.count():
             log.warning("%d runs give neither two dates nor a valid period and are not served", skipped)
-        return replace(run.serve(fetching.valid_requests(planned), "requested"), invalid_runs=invalid_runs)
+        plan = fetching.valid_requests(planned).select("ticker", "window_start", "window_end").distinct()
+        label = _label("requested", plan.selectExpr("bit_xor(xxhash64(to_json(struct(*))))").first())
+        return replace(run.serve(plan, label), invalid_runs=invalid_runs)
 
     lots = stage_lots(warehouse.read_or_empty(RAW_LOTS, LOT), warehouse.read_or_empty(EXCLUSIONS, EXCLUSION))
     extra = small_frame(warehouse.spark, zip(extra_tickers), "ticker string")
     tickers = fetching.held_tickers(lots.select("ticker").union(extra))
     if full_refresh:
-        return run.serve(fetching.whole_past_plan(tickers, run.today), "full")
-    return run.serve(fetching.catch_up_plan(tickers, price_marks(run.stored_prices()), run.today), "daily")
+        return run.serve(fetching.whole_past_plan(tickers, run.today), _label("full", extra_tickers))
+    marks = current_marks(warehouse, planned_from)
+    return run.serve(fetching.catch_up_plan(tickers, marks, run.today), _label("daily", extra_tickers))
+
+
+def current_marks(warehouse: Warehouse, table: str = RAW_PRICES) -> DataFrame:
+    """Each ticker's last stored day. The marks are kept, so that only the loads since the last call are read."""
+    name = f"meta.{table.replace('.', '__')}_marks"
+    raw, kept = warehouse.table(table, RAW_PRICE), warehouse.find(name)
+    if kept and kept.notes["built_from"] == raw.load_folder:
+        return warehouse.read(kept)
+    seen = kept and warehouse.published_in(kept.notes["built_from"])
+    marks = price_marks(warehouse.read(raw, since=seen))
+    if seen and raw.continues(seen):
+        marks = marks.union(warehouse.read(kept)).groupBy("ticker").agg(F.expr("max(max_date) AS max_date"))
+    kept = warehouse.draft(name, marks).noting(built_from=raw.load_folder)
+    warehouse.publish(kept)
+    return warehouse.read(kept)
 
 
 def repair_prices(
@@ -82,11 +106,25 @@ def repair_prices(
 ) -> IngestReport:
     """Ingest the gaps inside the stored prices, and the whole past of tickers that the providers have restated."""
     run = _Run(warehouse, zone, offered, run_time, target)
-    stored = run.stored_prices()
+    stored = warehouse.read_or_empty(target.table, RAW_PRICE)
     drift = checkpoint(provider_drift(positive_closes(stage_prices(stored)), offered))
     return run.serve(repair_plan(price_gaps(stored), drift, run.today), "repair")
 
 
+def repair_and_rebuild(
+    warehouse: Warehouse, zone: LandingZone, offered: DataFrame, run_time: dt.datetime
+) -> tuple[IngestReport, DataFrame]:
+    """Repair the raw prices and replace the price table. Returns the report and the bars added or restated."""
+    before = stage_prices(warehouse.read(RAW_PRICES))
+    report = repair_prices(warehouse, zone, offered, run_time)
+    return report, restated_bars(before, rebuild_prices(warehouse))
+
+
+def _label(kind: str, particulars: Sequence) -> str:
+    """Runs at one time share a batch only if they ask for the same."""
+    return f"{kind}-{zlib.crc32(repr(sorted(particulars)).encode()):08x}" if particulars else kind
+
+
 @dataclass(frozen=True)
 class _Run:
     warehouse: Warehouse
@@ -100,9 +138,6 @@ class _Run:
     def today(self) -> dt.date:
         return utc_wall_time(self.time).date()
 
-    def stored_prices(self) -> DataFrame:
-        return self.warehouse.read_or_empty(self.target.table, RAW_PRICE)
-
     def serve(self, plan: DataFrame, label: str) -> IngestReport:
         """Fetch what the plan asks for, and land and load it unless it fails a check."""
         plan, batch = written(plan), self.offered

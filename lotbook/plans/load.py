@@ -1,49 +1,59 @@
 """The loader: bring each landed file into its table exactly once."""
 
 import datetime as dt
+import functools
+import itertools
 import logging
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from lotbook.operators.joins import union_all
 from lotbook.operators.ledger import is_entry_of, ledger_entries, load_status, with_load_time
 from lotbook.relations import LOAD_LEDGER, RAW_PRICES
-from lotbook.schemas import BAR, LEDGER, LINEAGE, layout
-from lotbook.sources.formats import FORMATS
+from lotbook.schemas import BAR, LEDGER, LINEAGE, layout, source_name
+from lotbook.sources.formats import FORMATS, LandedFiles
 from lotbook.sources.frames import small_frame
+from lotbook.sources.inference import schema_from
 from lotbook.sources.landing import LandingZone
+from lotbook.sources.scratch import written
 from lotbook.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 FILES_PER_SCAN = 20_000
 
+# The note on a table that says which job feeds it. The two keep separate accounts of what they have loaded.
+FED_BY = "fed_by"
+
 
 @dataclass(frozen=True)
 class Target:
     """A table, `layer.name`, fed by the files of one format at any depth under `subfolder`.
 
-    A new table gets `columns`, or without them the columns and types of the first files loaded into it.
-    `separator` parts the cells of CSV files, and `multi_line` takes each JSON file as one document.
+    A new table gets `columns`. Without them it gets every column of the files of its first load, in types that
+    lose no value. `separator` parts the cells of CSV files, and `multi_line` says whether a record may span
+    lines: a quoted CSV cell, or a JSON file that is one document. Unless given, both are detected for each file.
     """
 
     table: str
     subfolder: str
     file_format: str = "parquet"
     columns: StructType | None = None
-    separator: str = ","
-    multi_line: bool = False
+    separator: str | None = None
+    multi_line: bool | None = None
 
     def __post_init__(self):
         if self.ending not in FORMATS:
             raise ValueError(f"cannot load {self.file_format!r} files; the formats are {', '.join(FORMATS)}")
         if not re.fullmatch(r"[A-Za-z]\w*\.[A-Za-z]\w*", self.table):
             raise ValueError(f"a target is named layer.name, not {self.table!r}")
+        if self.separator is not None and not re.fullmatch(r'[^\w"\r\n]', self.separator):
+            raise ValueError(f"{self.separator!r} cannot separate cells")
 
     @property
     def ending(self) -> str:
@@ -56,15 +66,19 @@ class Target:
 
 
 PRICE_FILES = Target(RAW_PRICES, "prices", "parquet", BAR)
-CSV_PRICE_FILES = Target("raw.csv_prices", "csv_prices", "csv", BAR)
-JSON_PRICE_FILES = Target("raw.json_prices", "json_prices", "json", BAR)
+CSV_PRICE_FILES = Target("raw.csv_prices", "csv_prices", "csv", BAR, separator=",", multi_line=False)
+JSON_PRICE_FILES = Target("raw.json_prices", "json_prices", "json", BAR, multi_line=False)
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """How many files went in, and which were refused and why. Refused files are tried again next time."""
+    """How many files went in and how many were refused. Refused files are tried again next time.
+
+    Every refusal is logged; `refused` repeats the reasons by file, as far as they fit in one scan's worth.
+    """
 
     loaded: int = 0
+    refusals: int = 0
     refused: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -73,44 +87,72 @@ def load_files(
 ) -> LoadReport:
     """Append the files that the ledger lacks to the target, with lineage, and record them.
 
-    With `full_refresh`, replace the target and its ledger rows from all files instead. Rows,
-    quarantined lines and ledger are published together; without a file to load, no row changes.
+    With `full_refresh`, replace the target and its ledger rows from all files instead, or change nothing if any
+    is refused. Rows, quarantined lines and ledger are published together; without a file to load, no row changes.
     """
+    return load_chosen_files(warehouse, zone, target, load_time, None, "the batch loader", full_refresh)
+
+
+def load_chosen_files(
+    warehouse: Warehouse,
+    zone: LandingZone,
+    target: Target,
+    load_time: dt.datetime,
+    chosen: DataFrame | None,
+    feeder: str,
+    full_refresh: bool = False,
+) -> LoadReport:
+    """`load_files` on behalf of `feeder`, for the `file_path`s in `chosen` or else for all of the target's."""
     declared = [Table(target.table, layout(target.columns, LINEAGE))] if target.columns else []
     warehouse.create_if_absent(Table(LOAD_LEDGER, LEDGER), *declared)
-    published = warehouse.relations()
-    ledger, wanted = warehouse.read(published[LOAD_LEDGER]), zone.discover(target.subfolder, target.ending)
+    drafts = {name: warehouse.find(name) for name in (target.table, target.quarantine, LOAD_LEDGER)}
+    check_feeder(drafts[target.table], feeder)
+    ledger, columns = warehouse.read(drafts[LOAD_LEDGER]), _file_columns(drafts[target.table])
+    wanted = zone.discover(target.subfolder, target.ending) if chosen is None else chosen
     if full_refresh:
-        drafts = {LOAD_LEDGER: published[LOAD_LEDGER].emptied()}
+        drafts, columns = dict.fromkeys(drafts), target.columns
     else:
-        drafts = {name: published[name] for name in (LOAD_LEDGER, target.table, target.quarantine) if name in published}
         wanted = load_status(wanted, ledger, target.table).where("is_new")
+    pages = _Pages(zone, target, wanted)
+    if not columns:
+        columns = schema_from(landed.census() for landed in pages)
+    schema = StructType([*columns, *LINEAGE])
+    drafts[target.table] = replace(drafts[target.table] or Table(target.table, schema), schema=schema)
 
     def append(name: str, rows: DataFrame) -> None:
-        drafts[name] = warehouse.draft(name, rows, onto=drafts.get(name))
-
-    loaded, refused = 0, {}
-    for files in _pages(wanted):
-        landed = FORMATS[target.ending](zone, files, target.separator, target.multi_line)
-        columns = _file_columns(drafts.get(target.table)) or target.columns or landed.infer_schema()
-        refused |= landed.misfits(columns)
-        if accepted := [file for file in files if file not in refused]:
+        drafts[name] = warehouse.draft(name, rows, onto=drafts[name])
+
+    loaded, refusals, refused = 0, 0, {}
+    for landed in pages:
+        misfits = landed.misfits(columns)
+        for file, reason in misfits.items():
+            log.warning("%s refuses %s, which %s", target.table, file, reason)
+        refusals += len(misfits)
+        refused |= itertools.islice(misfits.items(), FILES_PER_SCAN - len(refused))
+        accepted = [file for file in landed.paths if file not in misfits]
+        if accepted and not (full_refresh and refusals):
             content = landed.read(accepted, columns)
             append(target.table, with_load_time(content.rows, load_time))
             if content.bad_lines is not None:
                 append(target.quarantine, with_load_time(content.bad_lines, load_time))
-            names = small_frame(warehouse.spark, zip(accepted), "metafile_name string").hint("rebalance")
+            names = small_frame(warehouse.spark, zip(accepted), "metafile_name string").coalesce(1)
             append(LOAD_LEDGER, ledger_entries(names, target.table, load_time))
             loaded += len(accepted)
 
-    for file, reason in refused.items():
-        log.warning("%s refuses %s, which %s", target.table, file, reason)
-    if loaded:
-        if full_refresh:
-            append(LOAD_LEDGER, ledger.where(~is_entry_of(target.table)))
-        warehouse.publish(*drafts.values())
-        log.info("loaded %d files into %s", loaded, target.table)
-    return LoadReport(loaded, refused)
+    if not loaded or full_refresh and refusals:
+        return LoadReport(0, refusals, refused)
+    if full_refresh:
+        append(LOAD_LEDGER, ledger.where(~is_entry_of(target.table)))
+    drafts[target.table] = drafts[target.table].noting(**{FED_BY: feeder})
+    warehouse.publish(*filter(None, drafts.values()))
+    log.info("loaded %d files into %s", loaded, target.table)
+    return LoadReport(loaded, refusals, refused)
+
+
+def check_feeder(table: Table | None, feeder: str) -> None:
+    """Refuse a table that another kind of job feeds, since both would load every file."""
+    if table and table.notes.get(FED_BY, feeder) != feeder:
+        raise ValueError(f"{table.name} is fed by {table.notes[FED_BY]}, so {feeder} would load its files again")
 
 
 def dry_run(zone: LandingZone, ledger: DataFrame, targets: Sequence[Target]) -> DataFrame:
@@ -124,29 +166,52 @@ def dry_run(zone: LandingZone, ledger: DataFrame, targets: Sequence[Target]) ->
     return union_all(map(status_of, targets))
 
 
-def load_overview(warehouse: Warehouse, zone: LandingZone, targets: Sequence[Target]) -> DataFrame:
-    """The dry run, with each file's stored rows and quarantined lines and the columns of its target."""
+def load_overview(
+    warehouse: Warehouse, zone: LandingZone, targets: Sequence[Target], ledger: DataFrame | None = None
+) -> DataFrame:
+    """The dry run against `ledger` or the stored one, with each file's rows and bad lines and its target's columns."""
+    ledger = warehouse.read_or_empty(LOAD_LEDGER, LEDGER) if ledger is None else ledger
 
     def overview_of(target: Target) -> DataFrame:
-        files = dry_run(zone, warehouse.read_or_empty(LOAD_LEDGER, LEDGER), [target])
-        for table, name in {target.table: "table_rows", target.quarantine: "bad_lines"}.items():
+        files = dry_run(zone, ledger, [target])
+        for table, name in {target.table: "loaded_rows", target.quarantine: "bad_lines"}.items():
             stored = warehouse.read_or_empty(table, LINEAGE).groupBy(F.expr("metafile_name AS file_path"))
             files = files.join(stored.agg(F.expr(f"count(*) AS {name}")), "file_path", "left").fillna({name: 0})
-        schema = _file_columns(warehouse.relations().get(target.table))
-        columns = ", ".join(column.simpleString() for column in schema or ())
-        return files.selectExpr("target_table", "* EXCEPT (target_table)").withColumn("target_columns", F.lit(columns))
+        columns = _file_columns(warehouse.find(target.table)) or ()
+        numeric = [column for column in columns if isinstance(column.dataType, NumericType)]
+        return files.selectExpr("target_table", "* EXCEPT (target_table)").withColumns(
+            {
+                "inferred_columns": F.lit(",".join(sorted(map(source_name, columns)))),
+                "numeric_columns": F.lit(",".join(sorted(map(source_name, numeric)))),
+                "column_types": F.lit(", ".join(column.simpleString() for column in columns)),
+            }
+        )
 
     return union_all(map(overview_of, targets))
 
 
-def _pages(files: DataFrame) -> Iterator[list[str]]:
-    """Every `file_path` in order, a bounded list at a time: Spark needs the names at hand to plan a scan."""
-    remaining = files
-    while page := [row.file_path for row in remaining.orderBy("file_path").take(FILES_PER_SCAN)]:
-        yield page
-        if len(page) < FILES_PER_SCAN:
-            return
-        remaining = files.where(F.col("file_path") > page[-1])
+def file_dialects(zone: LandingZone, target: Target) -> DataFrame:
+    """(file_path, dialect) for each readable file of a target: its separator or JSON layout, as a load detects it."""
+    pages = _Pages(zone, target, zone.discover(target.subfolder, target.ending))
+    columns = "file_path string, dialect string"
+    found = (written(small_frame(zone.spark, landed.dialects().items(), columns)) for landed in pages)
+    return union_all([small_frame(zone.spark, [], columns), *found])
+
+
+class _Pages:
+    """The files of a load, a bounded set at a time: Spark needs the names at hand to plan a scan.
+
+    The list is computed once. Going through it again reuses its shuffle, and what is known of the last set.
+    """
+
+    def __init__(self, zone: LandingZone, target: Target, files: DataFrame):
+        self._files = files.select("file_path").hint("rebalance")
+        options = {"separator": target.separator, "multi_line": target.multi_line}
+        self._open = functools.lru_cache(1)(functools.partial(FORMATS[target.ending], zone, **options))
+
+    def __iter__(self) -> Iterator[LandedFiles]:
+        for page in itertools.batched(self._files.toLocalIterator(), FILES_PER_SCAN):
+            yield self._open(tuple(sorted(row.file_path for row in page)))
 
 
 def _file_columns(table: Table | None) -> StructType | None:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from lotbook.analytics.holdings import month_end_holdings
 from lotbook.functions.dates import month_ends
+from lotbook.plans.partitions import is_among
 from lotbook.relations import STATEMENTS
-from lotbook.sources.warehouse import Warehouse, partitioned
+from lotbook.sources.warehouse import Warehouse
 
 
 def store_statements(
@@ -16,11 +17,11 @@ def store_statements(
     """Replace the statements of a span of months, leaving other months, and return the whole table."""
     ends = month_ends(first_month, last_month)
     rows = month_end_holdings(lots, closes, ends[0], ends[-1])
-    others = warehouse.table(STATEMENTS, rows.schema).without(ends)
-    warehouse.publish(warehouse.draft(STATEMENTS, partitioned(rows, "month_end"), onto=others))
+    stored = warehouse.table(STATEMENTS, rows.schema, partitioned_by="month_end")
+    warehouse.publish(warehouse.draft(STATEMENTS, rows.hint("rebalance", "month_end"), stored, replacing=ends))
     return warehouse.read(STATEMENTS)
 
 
 def read_statements(warehouse: Warehouse, month: dt.date) -> DataFrame:
     """The statements of the month in which `month` falls, without reading any other."""
-    return warehouse.read(warehouse.table(STATEMENTS).only(month_ends(month, month)))
+    return warehouse.read(STATEMENTS).where(is_among("month_end", month_ends(month, month)))

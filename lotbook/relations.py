@@ -2,6 +2,7 @@
 
 RAW_PRICES = "raw.stock_open_close_prices"
 RAW_LOTS = "raw.portfolio_positions"
+PRICE_ARCHIVE = "archive.stock_open_close_prices"
 LOAD_LEDGER = "meta.load_ledger"
 
 EXCLUSIONS = "seed.delisted"
@@ -17,6 +18,8 @@ PRICE_VERSIONS = "entity.price_version_history"
 PRICE_CHANGES = "audit.price_fact_changes"
 UNREADABLE_REPLIES = "quarantine.eod_replies"
 
+TICKER_HABITS = "model.ticker_habits"
+
 DAILY_VALUES = "mart.portfolio_daily_value"
 STATEMENTS = "mart.month_end_holdings"
 BUYING_SKETCHES = "mart.monthly_buying_sketches"

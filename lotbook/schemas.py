@@ -10,6 +10,9 @@ DATE = T.DateType()
 TIMESTAMP = T.TimestampType()
 TIMESTAMP_NTZ = T.TimestampNTZType()
 
+# The key under which an inferred column's metadata holds its name in the files.
+SOURCE_NAME = "source_name"
+
 
 def layout(*parts: T.StructType, **columns: T.DataType) -> T.StructType:
     """The fields of `parts` followed by the named columns, all nullable."""
@@ -17,6 +20,16 @@ def layout(*parts: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in [*inherited, *columns.items()]])
 
 
+def source_name(column: T.StructField) -> str:
+    """What a table's column is called in the files that feed it."""
+    return column.metadata.get(SOURCE_NAME, column.name)
+
+
+def is_inferred(schema: T.StructType) -> bool:
+    """Whether the columns were found in files and not declared."""
+    return all(SOURCE_NAME in column.metadata for column in schema)
+
+
 BAR = layout(ticker=STRING, date=DATE, open=DOUBLE, high=DOUBLE, low=DOUBLE, close=DOUBLE, volume=BIGINT)
 BAR_VALUES = ("open", "high", "low", "close", "volume")
 PRICE_VALUES = ("open_price", "high_price", "low_price", "close_price", "traded_volume")

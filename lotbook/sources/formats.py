@@ -1,26 +1,29 @@
-"""Sets of landed files by format. Each can find its columns, name the files that do not fit, and be read."""
+"""Sets of landed files by format. Each can count its columns, name the files that do not fit, and be read.
+
+A table with declared columns wants all of them in every file. A table whose columns were inferred takes files
+that lack some, but none with a column that it would have to drop.
+"""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from lotbook.concurrency import side_by_side
-from lotbook.functions.json import json_of_type
-from lotbook.functions.parsing import quoted
-from lotbook.sources.inference import infer_csv_schema, infer_json_schema
+from pyspark.sql.types import StructField, StructType
+
+from lotbook.functions.json import json_items, json_of_type
+from lotbook.functions.parsing import SEPARATORS, csv_cells, likely_separator, text_literal
+from lotbook.schemas import is_inferred, source_name
+from lotbook.sources.footers import parquet_schemas
+from lotbook.sources.frames import small_frame
+from lotbook.sources.inference import Census, csv_census, json_census
 from lotbook.sources.landing import LandingZone
-from lotbook.sources.scratch import checkpoint, written
-from lotbook.sources.text_files import CsvLines, first_lines, parse_csv, parse_json
-
-# How Spark reports footers that conflict or are damaged, as opposed to trouble with the cluster.
-CONTENT_ERRORS = ("CANNOT_MERGE_SCHEMAS", "is not a Parquet file")
+from lotbook.sources.scratch import checkpoint
+from lotbook.sources.storage import literal_path
+from lotbook.sources.text_files import CsvLines, parse_csv, parse_json
 
 
 @dataclass(frozen=True)
@@ -33,118 +36,169 @@ class Content:
 
 @dataclass
 class LandedFiles(ABC):
-    """Files of one format, by their paths in the zone, with the options of the text formats."""
+    """Files of one format, by their paths in the zone. Options that are None are detected file by file."""
 
     zone: LandingZone
     paths: Sequence[str]
-    separator: str = ","
-    multi_line: bool = False
+    separator: str | None = None
+    multi_line: bool | None = None
 
     @abstractmethod
-    def infer_schema(self) -> StructType:
-        """The columns of a new table for these files."""
+    def census(self) -> Census:
+        """The columns of the readable files, and the types that can hold them."""
 
+    @abstractmethod
     def misfits(self, schema: StructType) -> dict[str, str]:
         """The files that cannot go into a table of this schema, with the reason."""
-        return {}
 
     @abstractmethod
     def read(self, paths: Sequence[str], schema: StructType) -> Content:
         """The content of some of the files, none of them a misfit."""
 
+    @abstractmethod
+    def dialects(self) -> dict[str, str]:
+        """In a word, how each readable file is written."""
+
+    @cached_property
+    def _addresses(self) -> dict[str, str]:
+        return {path: self.zone.readable_address(path) for path in self.paths}
+
+    def _lines(self, paths: Iterable[str], whole_files: bool = False) -> DataFrame:
+        return self.zone.lines([self._addresses[path] for path in paths], whole_files)
+
 
 class ParquetFiles(LandedFiles):
-    """A file must have exactly the target's columns and types, in any order."""
+    """Columns are matched by name, in any order, and must have the table's types."""
 
-    def infer_schema(self) -> StructType:
-        return self._merged_schema(self.paths[:1])
+    def census(self) -> Census:
+        columns, spellings = {}, {}
+        for column in (column for own in self._schemas.values() for column in own or ()):
+            columns.setdefault(spellings.setdefault(column.name.lower(), column.name), Counter())[column.dataType] += 1
+        return columns
 
     def misfits(self, schema: StructType) -> dict[str, str]:
-        found = self._unlike(self.paths, schema)
-        remaining = [path for path in self.paths if path not in found]
-        suspects = self._with_blank_column(remaining, schema) if remaining else []
-        for verdict in side_by_side(self.zone.spark, *(partial(self._unlike, [path], schema) for path in suspects)):
-            found |= verdict
+        wanted, found = _typed_names(schema), {}
+        for path, own in self._schemas.items():
+            if own is None:
+                found[path] = "is no readable Parquet"
+            elif differing := _typed_names(own) - wanted if is_inferred(schema) else _typed_names(own) ^ wanted:
+                found[path] = f"differs in columns: {', '.join(sorted(differing))}"
         return found
 
     def read(self, paths: Sequence[str], schema: StructType) -> Content:
-        scan = self.zone.spark.read.schema(schema).parquet(*self.zone.addresses(paths), recursiveFileLookup=True)
-        return Content(scan.select("*", self.zone.file_path.alias("metafile_name")))
-
-    def _merged_schema(self, paths: Sequence[str]) -> StructType:
-        return self.zone.spark.read.parquet(*self.zone.addresses(paths), mergeSchema=True).schema
-
-    def _unlike(self, paths: Sequence[str], schema: StructType) -> dict[str, str]:
-        """Merge the files' footers in one Spark job, and halve the list only if the result is off."""
-        try:
-            differing = _columns_of(self._merged_schema(paths)) ^ _columns_of(schema)
-            if not differing:
-                return {}
-            reason = f"differs in columns: {', '.join(sorted(differing))}"
-        except (PySparkException, Py4JJavaError) as error:
-            if not any(sign in str(error) for sign in CONTENT_ERRORS):
-                raise
-            reason = "is no readable Parquet"
-        if len(paths) == 1:
-            return {paths[0]: reason}
-        middle = len(paths) // 2
-        return self._unlike(paths[:middle], schema) | self._unlike(paths[middle:], schema)
-
-    def _with_blank_column(self, paths: Sequence[str], schema: StructType) -> list[str]:
-        """A merged schema hides a column that only some files lack, but those read as all null in it."""
-        counts = ", ".join(f"count({quoted(name)})" for name in schema.names)
-        blank = F.expr(f"array_contains(array({counts}), 0) AS blank")
-        suspects = self.read(paths, schema).rows.groupBy("metafile_name").agg(blank).where("blank")
-        return [suspect.metafile_name for suspect in suspects.collect()]
+        as_landed = StructType([StructField(source_name(column), column.dataType) for column in schema])
+        addresses = (literal_path(self._addresses[path]) for path in paths)
+        scan = self.zone.spark.read.schema(as_landed).parquet(*addresses, recursiveFileLookup=True)
+        return Content(scan.select("*", self.zone.file_path).toDF(*schema.names, "metafile_name"))
+
+    def dialects(self) -> dict[str, str]:
+        return {path: "parquet" for path, own in self._schemas.items() if own is not None}
+
+    @cached_property
+    def _schemas(self) -> dict[str, StructType | None]:
+        return parquet_schemas(self.zone.spark, self._addresses)
 
 
 class CsvFiles(LandedFiles):
-    """A file's header must name all the target's columns; their order and extra columns do not matter."""
+    """Each file has its own separator and header. One in which a line ends inside quotes is read by one task."""
 
-    def infer_schema(self) -> StructType:
-        return infer_csv_schema(self.lines(self.paths))
+    def census(self) -> Census:
+        return csv_census(self._records(self._heads))
 
     def misfits(self, schema: StructType) -> dict[str, str]:
-        missing = F.array_except(F.lit(schema.names), "header").alias("missing")
-        lacking = self.lines(self.paths).headers.select("file_path", missing).where("size(missing) > 0")
-        return {path: f"lacks columns: {', '.join(names)}" for path, names in lacking.collect()}
+        names = [source_name(column) for column in schema]
+        found = {path: "has no header" for path in self.paths if path not in self._heads}
+        for path, head in self._heads.items():
+            if is_inferred(schema):
+                problem, columns = "has unknown or repeated columns", Counter(head.header) - Counter(names)
+            else:
+                problem, columns = "lacks columns", Counter(names) - Counter(head.header)
+            if columns:
+                found[path] = f"{problem}: {', '.join(columns)}"
+        return found
 
     def read(self, paths: Sequence[str], schema: StructType) -> Content:
-        return _sorted_out(parse_csv(self.lines(paths), schema))
+        return _sorted_out(parse_csv(self._records(paths), schema))
+
+    def dialects(self) -> dict[str, str]:
+        return {path: SEPARATORS.get(head.separator, head.separator) for path, head in self._heads.items()}
 
-    def lines(self, paths: Sequence[str]) -> CsvLines:
-        return CsvLines.from_scan(self.zone.lines(paths), self._first_lines, self.separator)
+    def _records(self, paths: Iterable[str]) -> CsvLines:
+        own = [self._heads[path] for path in paths]
+        columns = "file_path string, first_line string, spans_lines boolean, separator string, header array<string>"
+        heads = small_frame(self.zone.spark, own, columns)
+        plain = CsvLines.from_scan(self._lines(head.file_path for head in own if not head.spans_lines), heads)
+        texts = self._lines((head.file_path for head in own if head.spans_lines), whole_files=True)
+        spanning = CsvLines.from_texts(texts, self.separator).records.select(plain.records.columns)
+        return CsvLines(plain.headers, plain.records.union(spanning))
 
     @cached_property
-    def _first_lines(self) -> DataFrame:
-        return written(first_lines(self.zone.lines(self.paths)))
+    def _heads(self) -> dict[str, Row]:
+        ends_quoted = "false" if self.multi_line is False else """regexp_count(line, '"') % 2 = 1"""
+        lines = _numbered(self._lines(self.paths).where(f"block_start = 0 OR {ends_quoted}"))
+        heads = lines.groupBy("file_path").agg(
+            F.expr("min_by(line, position) AS first_line"), F.expr(f"bool_or({ends_quoted}) AS spans_lines")
+        )
+        separator = text_literal(self.separator) if self.separator else likely_separator("first_line")
+        heads = heads.withColumn("separator", F.expr(separator))
+        return {head.file_path: head for head in heads.withColumn("header", F.expr(csv_cells("first_line"))).collect()}
 
 
 class JsonFiles(LandedFiles):
-    """One object per line, or with `multi_line` one object or array of objects per file.
+    """A file holds one object per line, or is one document: an object or an array of objects.
 
-    Every object names its own keys, so objects are set aside one by one and no file is a misfit.
+    Every object names its own keys, so objects are set aside one by one. A document is read by one task.
     """
 
-    def infer_schema(self) -> StructType:
-        return infer_json_schema(self._records(self.paths))
+    def census(self) -> Census:
+        return json_census(self._records(self.dialects()))
+
+    def misfits(self, schema: StructType) -> dict[str, str]:
+        return {path: "is no well-formed JSON" for path, layout in self._layouts.items() if layout is None}
 
     def read(self, paths: Sequence[str], schema: StructType) -> Content:
         return _sorted_out(parse_json(self._records(paths), schema))
 
-    def _records(self, paths: Sequence[str]) -> DataFrame:
-        if not self.multi_line:
-            return self.zone.lines(paths)
-        elements = f"coalesce({json_of_type('line', 'ARRAY<STRING>')}, array(line))"
-        return self.zone.lines(paths, whole_files=True).selectExpr("file_path", f"explode({elements}) AS line")
+    def dialects(self) -> dict[str, str]:
+        return {path: layout for path, layout in self._layouts.items() if layout}
+
+    def _records(self, paths: Iterable[str]) -> DataFrame:
+        def texts(layout: str) -> DataFrame:
+            own = (path for path in paths if self._layouts[path] == layout)
+            return self._lines(own, whole_files=layout != "lines").select("file_path", "line")
+
+        items = texts("array").selectExpr("file_path", f"explode({json_items('line')}) AS line")
+        return texts("lines").union(texts("object")).union(items)
+
+    @cached_property
+    def _layouts(self) -> dict[str, str | None]:
+        """Only a file that opens like a document is tried as one. If its first line is whole, it may still be lines."""
+        layouts = dict.fromkeys(self.paths, "lines")
+        tried = dict.fromkeys(self.paths if self.multi_line else ())
+        if self.multi_line is None:
+            lines = _numbered(self._lines(self.paths).where("block_start = 0 AND trim(line) != ''"))
+            firsts = lines.groupBy("file_path").agg(F.expr("trim(min_by(line, position)) AS line"))
+            otherwise = f"CASE WHEN {json_of_type('line', 'STRING')} IS NOT NULL THEN 'lines' END"
+            tried = dict(firsts.where("line = '{' OR line LIKE '[%'").selectExpr("file_path", otherwise).collect())
+        if tried:
+            opening = r"map('[', 'array', '{', 'object')[regexp_extract(line, r'\A\s*(.)')]"
+            layout = f"CASE WHEN {json_of_type('line', 'STRING')} IS NOT NULL THEN {opening} END"
+            found = self._lines(tried, whole_files=True).selectExpr("file_path", layout).collect()
+            layouts |= tried | {path: layout for path, layout in found if layout}
+        return layouts
 
 
 # The formats that can be loaded, by their file ending.
 FORMATS: dict[str, type[LandedFiles]] = {"parquet": ParquetFiles, "csv": CsvFiles, "json": JsonFiles}
 
 
-def _columns_of(schema: StructType) -> set[str]:
-    return {field.simpleString() for field in schema}
+def _typed_names(schema: StructType) -> set[str]:
+    return {f"{source_name(column).lower()}:{column.dataType.simpleString()}" for column in schema}
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """A text scan delivers each block's lines in order."""
+    return lines.selectExpr("*", "struct(block_start, monotonically_increasing_id()) AS position")
 
 
 def _sorted_out(parsed_lines: DataFrame) -> Content:

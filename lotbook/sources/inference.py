@@ -1,60 +1,70 @@
-"""Finding the columns and types of text files.
+"""Finding columns and types for files, such that no column and no value of any of them is lost."""
 
-Spark's own inference turns a column of prices into text because of one 'n/a'. Here a column gets the
-narrowest type that nearly all its values fit, and the loader sets the few other lines aside.
-"""
-
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
-from lotbook.functions.json import is_json_filled, json_as, json_document, json_members
-from lotbook.functions.parsing import cell_as, quoted
+from lotbook.functions.json import is_json_filled, json_exactly, json_object
+from lotbook.functions.parsing import cell_exactly
+from lotbook.schemas import LINEAGE, SOURCE_NAME
 from lotbook.sources.text_files import CsvLines
+from lotbook.sources.warehouse import LOAD_ID
 
-NARROWEST_FIRST = ("boolean", "bigint", "double", "date", "timestamp", "string")
-FITTING_SHARE = 0.9
-MOST_COLUMNS = 2000
+NARROWEST_FIRST = (
+    T.BooleanType(),
+    T.LongType(),
+    T.DoubleType(),
+    T.DecimalType(38, 0),
+    T.DecimalType(38, 18),
+    T.DateType(),
+    T.TimestampType(),
+    T.StringType(),
+)
 
+# For each column in the order of first appearance: how many of its values, or files, each type can hold.
+Census = dict[str, Counter[T.DataType]]
 
-def infer_csv_schema(lines: CsvLines) -> StructType:
-    """The columns that more than half of the files have, in the order of the first file that has each."""
-    headings = lines.headers.selectExpr("file_path", "posexplode(array_distinct(header)) AS (place, name)")
-    common = (
-        headings.where("name != ''")
-        .groupBy("name")
-        .agg(F.expr("count(*) AS files"), F.expr("min(struct(file_path, place)) AS first_seen"))
-        .where(F.expr("2 * files") > lines.headers.selectExpr("count(*)").scalar())
-    )
-    whole_lines = lines.cells().where("size(cells) = size(header)")
-    cells = whole_lines.selectExpr("inline(arrays_zip(header, cells)) AS (name, value)")
-    fits = _fit_counts(cells, "value != ''", cell_as, NARROWEST_FIRST)
-    return _schema_of(common.join(fits, "name", "left").orderBy("first_seen"), NARROWEST_FIRST)
 
+def schema_from(censuses: Iterable[Census]) -> T.StructType:
+    """Every column that any file has, with the first of the types that hold the most.
 
-def infer_json_schema(lines: DataFrame) -> StructType:
-    """Every key that some line has, by name. Nested and mixed values are kept as variants."""
-    members = lines.selectExpr(f"explode({json_members(json_document('line'))}) AS (name, value)")
-    kinds = (*NARROWEST_FIRST, "variant")
-    return _schema_of(_fit_counts(members, is_json_filled("value"), json_as, kinds).orderBy("name"), kinds)
+    A name that a table cannot take, because it is empty, reserved or there already in another case, gets a
+    trailing '_'. Each column remembers its name in the files.
+    """
+    columns: Census = {}
+    for census in censuses:
+        for name, fits in census.items():
+            columns.setdefault(name, Counter()).update(fits)
+    schema, taken = T.StructType(), {"", LOAD_ID, *LINEAGE.names}
+    for source, fits in columns.items():
+        name = source
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        schema.add(name, max(fits, key=fits.get) if fits.total() else T.StringType(), metadata={SOURCE_NAME: source})
+    return schema
 
 
-def _fit_counts(values: DataFrame, filled: str, read_as: Callable[[str, str], str], kinds: Sequence[str]) -> DataFrame:
-    fits = (F.expr(f"count({read_as('value', kind)}) FILTER (WHERE {filled}) AS {quoted(kind)}") for kind in kinds)
-    return values.groupBy("name").agg(F.expr(f"count_if({filled}) AS filled"), *fits)
+def csv_census(lines: CsvLines) -> Census:
+    headings = lines.headers.selectExpr("file_path", "posexplode(header) AS (place, name)")
+    names = headings.groupBy("name").agg(F.expr("min(struct(file_path, place)) AS first_seen")).collect()
+    whole_lines = lines.cells().where("size(cells) = size(header)")
+    cells = whole_lines.selectExpr("inline(arrays_zip(header, cells)) AS (name, value)").where("value != ''")
+    fits = _fit_counts(cells, cell_exactly, NARROWEST_FIRST)
+    return {row.name: fits.get(row.name, Counter()) for row in sorted(names, key=lambda row: row.first_seen)}
 
 
-def _schema_of(fit_counts: DataFrame, kinds: Sequence[str]) -> StructType:
-    columns = fit_counts.take(MOST_COLUMNS + 1)
-    if not 0 < len(columns) <= MOST_COLUMNS:
-        raise ValueError(f"the files must show from 1 to {MOST_COLUMNS} columns")
-    return StructType.fromDDL(", ".join(f"{quoted(fits['name'])} {_best_kind(fits, kinds)}" for fits in columns))
+def json_census(records: DataFrame) -> Census:
+    """Keys come in order of name. Nested and mixed values are kept as variants."""
+    members = records.selectExpr(f"explode({json_object('line')}) AS (name, value)")
+    values = members.selectExpr("name", f"CASE WHEN {is_json_filled('value')} THEN value END AS value")
+    return dict(sorted(_fit_counts(values, json_exactly, (*NARROWEST_FIRST, T.VariantType())).items()))
 
 
-def _best_kind(fits, kinds: Sequence[str]) -> str:
-    if not fits["filled"]:
-        return "string"
-    kind = next(kind for kind in kinds if fits[kind] >= FITTING_SHARE * fits["filled"])
-    return "double" if kind == "bigint" and fits["double"] > fits["bigint"] else kind
+def _fit_counts(values: DataFrame, read_as: Callable[[str, str], str], kinds: Sequence[T.DataType]) -> Census:
+    counts = ", ".join(f"count({read_as('value', kind.simpleString())})" for kind in kinds)
+    fits = values.groupBy("name").agg(F.expr(f"array({counts}) AS fits")).collect()
+    return {name: Counter(dict(zip(kinds, own))) for name, own in fits}

@@ -1,19 +1,33 @@
 """The landing zone: a folder tree in which batches of rows wait as files until they are loaded."""
 
 import datetime as dt
+import itertools
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotbook.functions.dates import utc_wall_time
-from lotbook.schemas import BAR, STRING, layout
-from lotbook.sources.frames import empty_frame
+from lotbook.functions.parsing import without_byte_order_mark
+from lotbook.schemas import BAR, BIGINT, STRING, layout
+from lotbook.sources.frames import empty_frame, small_frame
+from lotbook.sources.scratch import written
 from lotbook.sources.storage import Folder, literal_path
 
+FILES_PER_LISTING = 200_000
+
+# Folders of writes that are not finished: this package's own and those of Spark and Hadoop.
+INCOMING = "_incoming"
+UNFINISHED = (INCOMING, "_temporary")
+
+
+def is_hidden_from_spark(file_path: str) -> bool:
+    """Spark's own listings pass over files and folders whose name starts with '_' or '.'."""
+    return any(name.startswith(".") or name.startswith("_") and "=" not in name for name in file_path.split("/"))
+
 
 class LandingZone:
     """Files are known by their `file_path` relative to the root, so the zone can move without reloads."""
@@ -27,33 +41,46 @@ class LandingZone:
         """For a scan of this zone, the relative path of each row's file, with Spark's URL encoding undone."""
         address, prefix = F.col("_metadata.file_path"), self.folder.uri_prefix()
         relative = F.substr(address, F.instr(address, prefix) + len(prefix))
-        return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_path")
+        original = F.regexp_replace(relative, rf"\A{INCOMING}/\w+/(.*/)?copy", "$1")
+        return F.url_decode(F.replace(original, F.lit("+"), F.lit("%2B"))).alias("file_path")
 
-    def addresses(self, file_paths: Sequence[str]) -> list[str]:
-        """What to hand to a Spark reader for exactly these files."""
-        return [literal_path(self.folder.path(file_path)) for file_path in file_paths]
+    def readable_address(self, file_path: str) -> str:
+        """Where Spark can read a file. It opens none with a hidden name, so such a file is copied out of sight."""
+        parent, name = posixpath.split(file_path)
+        if is_hidden_from_spark(name):
+            copy = posixpath.join(INCOMING, uuid.uuid4().hex, parent, f"copy{name}")
+            self.folder.copy(file_path, copy)
+            return self.folder.path(copy)
+        return self.folder.path(file_path)
 
-    def discover(self, subfolder: str, ending: str) -> DataFrame:
-        """The `file_path` of every `*.<ending>` at any depth, without opening any.
+    def files(self, subfolder: str, ending: str) -> Iterator[str]:
+        """Every `*.<ending>` at any depth, whatever its name or size, except in unfinished writes."""
+        if self.folder.exists(subfolder):
+            found = self.folder.walk(subfolder, lambda name: name in UNFINISHED or name.startswith(".spark-staging"))
+            yield from (file_path for file_path in found if file_path.endswith(f".{ending}"))
 
-        As everywhere in Spark, empty files and names that start with '_' or '.' are passed over.
-        """
-        if not self.folder.exists(subfolder):
-            return empty_frame(self.spark, layout(file_path=STRING))
-        reader = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*.{ending}")
-        return reader.load(self.addresses([subfolder])).select(self.file_path)
+    def discover(self, subfolder: str, ending: str) -> DataFrame:
+        """The `files` as a table of `file_path`. A long listing goes to the shared folder page by page."""
+        pages = itertools.batched(self.files(subfolder, ending), FILES_PER_LISTING)
+        found = small_frame(self.spark, zip(next(pages, ())), "file_path string")
+        for page in pages:
+            found = found.union(written(small_frame(self.spark, zip(page), "file_path string")))
+        return found
 
-    def lines(self, file_paths: Sequence[str], whole_files: bool = False) -> DataFrame:
+    def lines(self, addresses: Sequence[str], whole_files: bool = False) -> DataFrame:
         """(file_path, block_start, line) for every line of the text files, or with each file as one line."""
-        scan = self.spark.read.text(self.addresses(file_paths), wholetext=whole_files, recursiveFileLookup=True)
-        return scan.select(self.file_path, F.expr("_metadata.file_block_start AS block_start"), F.expr("value AS line"))
+        if not addresses:
+            return empty_frame(self.spark, layout(file_path=STRING, block_start=BIGINT, line=STRING))
+        scan = self.spark.read.text([*map(literal_path, addresses)], wholetext=whole_files, recursiveFileLookup=True)
+        line = F.expr(f"{without_byte_order_mark('value') if whole_files else 'value'} AS line")
+        return scan.select(self.file_path, F.expr("_metadata.file_block_start AS block_start"), line)
 
     def bars(self, subfolder: str) -> DataFrame:
         """All bars that lie in Parquet files under a folder."""
         if not self.folder.exists(subfolder):
             return empty_frame(self.spark, BAR)
         reader = self.spark.read.schema(BAR).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-        return reader.parquet(*self.addresses([subfolder]))
+        return reader.parquet(literal_path(self.folder.path(subfolder)))
 
     def land_bars(self, bars: DataFrame, subfolder: str, run_time: dt.datetime, label: str) -> str:
         """Write a batch as Snappy Parquet under the UTC date of its run, and return its folder.
@@ -65,7 +92,7 @@ class LandingZone:
         moment = utc_wall_time(run_time).replace(tzinfo=dt.UTC)
         batch = posixpath.join(subfolder, f"{moment:year=%Y/month=%m/day=%d}", f"{int(moment.timestamp())}-{label}")
         if not self.folder.exists(batch):
-            unfinished = f"_incoming/{uuid.uuid4().hex}"
+            unfinished = f"{INCOMING}/{uuid.uuid4().hex}"
             ordered = bars.selectExpr(*BAR.names, "spark_partition_id() AS source").orderBy(*BAR.names, "source")
             ordered.drop("source").write.parquet(self.folder.path(unfinished), compression="snappy")
             self.folder.rename(unfinished, batch)

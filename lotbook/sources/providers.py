@@ -4,19 +4,9 @@ The wide provider answers for many tickers at once, side by side. The end-of-day
 one ticker with a JSON array.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
-from lotbook.functions.json import (
-    json_as,
-    json_document,
-    json_elements,
-    json_field,
-    json_members,
-    json_of_type,
-    json_record_type,
-)
+from lotbook.functions.json import STRICT_OPTIONS, json_as, json_items, json_of_type
 from lotbook.functions.market import is_eod_ticker
 from lotbook.functions.numbers import is_set
 from lotbook.functions.parsing import cell_as
@@ -32,11 +22,6 @@ EOD_RECORD = {
     "volume": "bigint",
 }
 
-# Nearly all replies have nothing wrong in them, and are read several times faster in one typed parse.
-FLAWLESS_RECORDS = json_of_type("body", f"ARRAY<{json_record_type(EOD_RECORD)}>")
-
-LISTING = "STRUCT<fields ARRAY<STRING>, data ARRAY<ARRAY<STRING>>>"
-
 
 def wide_bars(replies: DataFrame) -> DataFrame:
     """One bar per complete quote. A ticker that did not trade has a quote of NaNs, which is dropped."""
@@ -59,19 +44,21 @@ def eod_bars(replies: DataFrame) -> DataFrame:
 
     The other values stay unadjusted. One that is missing or of the wrong type is null, and the bar stays.
     """
-    objects = f"transform({json_elements(json_document('body'))}, item -> {json_members('item')})"
-    typed = f"coalesce({_eod_records(FLAWLESS_RECORDS, json_field)}, {_eod_records(objects, json_as)})"
-    records = replies.selectExpr("reply_id", "ticker", f"explode({typed}) AS bar")
-    return records.select("reply_id", "ticker", "bar.*").withColumnRenamed("adjusted_close", "close")
+    items = replies.selectExpr("reply_id", "ticker", f"explode({json_items('body')}) AS item")
+    keys = ", ".join(f"{name} VARIANT" for name in EOD_RECORD)
+    records = items.where("startswith(item, '{')").selectExpr(
+        "reply_id", "ticker", f"inline(array(from_json(item, '{keys}', {STRICT_OPTIONS})))"
+    )
+    values = (f"{json_as(name, kind)} AS {name}" for name, kind in EOD_RECORD.items())
+    return records.selectExpr("reply_id", "ticker", *values).withColumnRenamed("adjusted_close", "close")
 
 
 def unreadable_replies(replies: DataFrame) -> DataFrame:
     """The end-of-day replies whose body is no well-formed JSON array, with the `reason`."""
-    document = json_document("body")
     reason = f"""CASE WHEN coalesce(trim(body), '') = '' THEN 'no_body'
-                      WHEN {document} IS NULL THEN 'malformed'
+                      WHEN {json_of_type("body", "STRING")} IS NULL AND trim(body) != 'null' THEN 'malformed'
                       ELSE 'not_an_array' END AS reason"""
-    unreadable = replies.where(f"{FLAWLESS_RECORDS} IS NULL AND {json_elements(document)} IS NULL")
+    unreadable = replies.where(f"{json_of_type('body', 'ARRAY<STRING>')} IS NULL")
     return unreadable.selectExpr("reply_id", "ticker", "body", reason)
 
 
@@ -86,17 +73,12 @@ def listings(documents: DataFrame) -> DataFrame:
 
     Documents that are malformed or lack either key give nothing; a field that is absent is null.
     """
-    typed = f"coalesce({json_of_type('body', LISTING)}, try_cast({json_document('body')} AS {LISTING}))"
-    parsed = documents.selectExpr("payload_id", f"inline(array({typed}))").where("fields IS NOT NULL")
-    cell = "get(cells, CAST(array_position(fields, '{}') AS INT) - 1)".format
-    return parsed.selectExpr("payload_id", "fields", "posexplode(data) AS (place, cells)").selectExpr(
-        "payload_id",
-        "place + 1L AS row_no",
-        f"{cell_as(cell('cik'), 'bigint')} AS cik",
-        *(f"{cell(name)} AS {name}" for name in ("name", "ticker", "exchange")),
+    fields = f"{json_of_type('body', 'STRUCT<fields ARRAY<STRING>>')}.fields AS fields"
+    named = documents.selectExpr("payload_id", "body", f"inline(array(struct({fields})))").where("fields IS NOT NULL")
+    entries = named.selectExpr("payload_id", "fields", f"posexplode({json_items('body', 'data')}) AS (place, entry)")
+    cell = "get(cells, CAST(array_position(fields, '{0}') AS INT) - 1) AS {0}".format
+    cells = entries.selectExpr("*", f"{json_of_type('entry', 'ARRAY<STRING>')} AS cells").selectExpr(
+        "payload_id", "place + 1L AS row_no", *map(cell, ("cik", "name", "ticker", "exchange"))
     )
-
-
-def _eod_records(records: str, read_as: Callable[[str, str], str]) -> str:
-    fields = ", ".join(f"{read_as(f'record.{name}', kind)} AS {name}" for name, kind in EOD_RECORD.items())
-    return f"transform(array_compact({records}), record -> struct({fields}))"
+    whole = f"CASE WHEN {cell_as('cik', 'double')} % 1 = 0 THEN try_cast(try_cast(cik AS DECIMAL(38)) AS BIGINT) END"
+    return cells.selectExpr("payload_id", "row_no", f"{whole} AS cik", "name", "ticker", "exchange")

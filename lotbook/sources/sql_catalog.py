@@ -1,84 +1,33 @@
-"""SQL access to a warehouse: its relations under `layer.name` in Spark's own catalog."""
+"""Views under `layer.name` in Spark's own catalog that point into a warehouse."""
 
-import posixpath
-import re
 import threading
-from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from lotbook.functions.parsing import quoted, text_literal
-from lotbook.sources.storage import Folder, literal_path
-from lotbook.sources.warehouse import PARTITION, Table, View, Warehouse
 
-OWN_ENTRY = "Points into a lotbook warehouse"
+OWN_ENTRY = "Points into the lotbook warehouse at "
 
 # The names are shared by the whole session, so threads take turns at pointing and resolving them.
-_NAMES = threading.RLock()
+NAMES = threading.RLock()
 
 
-def run_sql(warehouse: Warehouse, text: str, parameters: Mapping | list | None = None) -> DataFrame:
-    """Answer any SQL over the published relations; `parameters` fill its `:name` or `?` markers."""
-    with _NAMES:
-        attach(warehouse, warehouse.relations())
-        return warehouse.spark.sql(text, args=parameters)
-
-
-def attach(warehouse: Warehouse, names: Collection[str]) -> None:
-    """Create the missing layers as databases and point each `layer.name` at its published relation, if any."""
-    spark = warehouse.spark
-    relations = [relation for name, relation in warehouse.relations().items() if name in names]
-    with _NAMES:
-        for layer in {relation.name.split(".")[0] for relation in relations}:
-            location = text_literal(warehouse.folder.path(layer))
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(layer)} LOCATION {location}")
-        for relation in sorted(relations, key=lambda relation: isinstance(relation, View)):
-            _forget_own_entry(spark, _sql_name(relation.name))
-            if isinstance(relation, View):
-                inputs = {alias: _sql_name(name) for alias, name in relation.inputs.items()}
-                _create_view(spark, relation.name, relation.sql.format(**inputs))
-            else:
-                _create_table(warehouse, relation)
-
-
-def _create_table(warehouse: Warehouse, table: Table) -> None:
-    """An external table if one location covers its folders, and otherwise a view over all of them."""
-    folders = sorted(warehouse.addresses(table)) or [warehouse.folder.path("_empty")]
-    location = _one_location(warehouse.spark, folders)
-    if location:
-        warehouse.spark.catalog.createTable(
-            _sql_name(table.name), location, "parquet", table.schema, OWN_ENTRY, recursiveFileLookup="true"
-        )
-    else:
-        columns = ", ".join(map(quoted, table.schema.names))
-        scans = [f"SELECT {columns} FROM parquet.{quoted(literal_path(folder))}" for folder in folders]
-        _create_view(warehouse.spark, table.name, " UNION ALL ".join(scans))
-
-
-def _create_view(spark: SparkSession, name: str, query: str) -> None:
-    spark.sql(f"CREATE VIEW {_sql_name(name)} COMMENT '{OWN_ENTRY}' AS {query}")
+def sql_name(name: str) -> str:
+    return ".".join(map(quoted, name.split(".")))
 
 
-def _one_location(spark: SparkSession, folders: list[str]) -> str | None:
-    """A pattern for exactly these folders. Its alternatives cannot span file systems or hold escapes."""
-    if len(folders) == 1:
-        return literal_path(folders[0])
-    parent = Folder(spark, posixpath.dirname(folders[0]))
-    if folders == sorted(map(parent.path, parent.matching(f"{PARTITION}=*"))):
-        return literal_path(parent.root)
-    file_systems, paths = zip(*(re.fullmatch(r"([^:]+:(?://[^/]*)?)/(.*)", folder).groups() for folder in folders))
-    if len(set(file_systems)) > 1 or any("," in path or literal_path(path) != path for path in paths):
-        return None
-    return f"{file_systems[0]}/{{{','.join(paths)}}}"
+def follows(spark: SparkSession, name: str, root: str) -> bool:
+    """Whether the name points into the warehouse at `root`."""
+    return _comment(spark, name) == OWN_ENTRY + root
 
 
-def _forget_own_entry(spark: SparkSession, name: str) -> None:
-    """Drop an earlier pointer, which holds no data. Anyone else's table of that name is left alone."""
-    if spark.catalog.tableExists(name):
-        entry = spark.catalog.getTable(name)
-        if entry.description == OWN_ENTRY:
-            spark.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} {name}")
+def point(spark: SparkSession, name: str, query: str, root: str) -> None:
+    """Create or repoint a view, and its layer if that is missing. Anyone else's table of that name is an error."""
+    layer = name.split(".")[0]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(layer)} LOCATION {text_literal(f'{root}/{layer}')}")
+    create = "CREATE OR REPLACE" if _comment(spark, name).startswith(OWN_ENTRY) else "CREATE"
+    spark.sql(f"{create} VIEW {sql_name(name)} COMMENT {text_literal(OWN_ENTRY + root)} AS {query}")
 
 
-def _sql_name(name: str) -> str:
-    return ".".join(map(quoted, name.split(".")))
+def _comment(spark: SparkSession, name: str) -> str:
+    return spark.catalog.tableExists(sql_name(name)) and spark.catalog.getTable(sql_name(name)).description or ""

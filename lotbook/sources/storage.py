@@ -1,5 +1,10 @@
 """Folder operations on any file system that Spark can reach: local, HDFS or an object store."""
 
+import re
+from collections.abc import Callable, Iterator
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 GLOB_CHARACTERS = "\\*?[]{}"
@@ -17,6 +22,12 @@ def hadoop_path(spark: SparkSession, address: str) -> tuple:
     return files, files.makeQualified(given)
 
 
+def arrow_path(address: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system for a full Hadoop address, and the path on it, for tasks that open a file themselves."""
+    scheme, authority, path = re.fullmatch(r"([\w+.-]+):(?://([^/]*))?(/.*)", address, re.DOTALL).groups()
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}{quote(path)}")
+
+
 class Folder:
     """A root folder whose contents are named by relative paths. It never deletes or overwrites."""
 
@@ -44,15 +55,23 @@ class Folder:
         """The relative names that match a wildcard pattern, ascending."""
         return [self._name_of(status) for status in self._glob(pattern)]
 
-    def last_matching(self, pattern: str) -> str | None:
-        """The greatest name that matches a wildcard pattern."""
-        found = self._glob(pattern)
-        return self._name_of(found[-1]) if found else None
+    def descending(self, pattern: str) -> Iterator[str]:
+        """The names of `matching` from the greatest down, each fetched only when it is needed."""
+        return map(self._name_of, reversed(self._glob(pattern)))
+
+    def walk(self, name: str, is_skipped: Callable[[str], bool]) -> Iterator[str]:
+        """The files at any depth under a folder, one listing at a time, but not in folders whose name is skipped."""
+        for status in self._files.listStatus(self._at(name)):
+            entry = self._name_of(status)
+            if not status.isDirectory():
+                yield entry
+            elif not is_skipped(entry.rpartition("/")[2]):
+                yield from self.walk(entry, is_skipped)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:
-            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
@@ -64,6 +83,11 @@ class Folder:
         finally:
             stream.close()
 
+    def copy(self, name: str, new_name: str) -> None:
+        """Copy a file to a name that is free."""
+        copy_file = self._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy_file(self._files, self._at(name), self._files, self._at(new_name), False, False, self._files.getConf())
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a finished file or folder its public name, which must be free."""
         target = self._at(new_name)

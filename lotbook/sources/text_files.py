@@ -1,7 +1,7 @@
-"""Typed rows out of the lines of CSV and JSON files. A record is one line.
+"""Typed rows out of the records of CSV and JSON files.
 
-Spark's CSV reader applies one header to every file of a scan. Landed files differ in column order, so
-here each line is matched with the header of its own file.
+Spark's CSV reader applies one header and one separator to every file of a scan. Landed files differ in both,
+so here each record is matched with those of its own file.
 """
 
 from collections.abc import Sequence
@@ -11,77 +11,113 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotbook.functions.json import is_json_field_filled, json_field, json_of_type, json_record_type
-from lotbook.functions.parsing import cell_as, csv_cells, quoted
+from lotbook.functions.json import is_json_filled, json_as, json_exactly, json_object
+from lotbook.functions.parsing import (
+    cell_as,
+    cell_exactly,
+    csv_cells,
+    csv_records,
+    likely_separator,
+    quoted,
+    text_literal,
+)
 from lotbook.operators.joins import lookup
+from lotbook.schemas import is_inferred, source_name
 
 
 @dataclass(frozen=True)
 class CsvLines:
-    """CSV files as `headers` (file_path, header) and non-empty `records` (file_path, line)."""
+    """CSV files as `headers` (file_path, separator, header) and non-empty `records` (file_path, line)."""
 
     headers: DataFrame
     records: DataFrame
-    separator: str = ","
 
     @classmethod
-    def from_numbered(cls, lines: DataFrame, separator: str = ",") -> "CsvLines":
-        """From (file_path, line_no, line) rows, in which line 1 is the header."""
-        headers = lines.where("line_no = 1").selectExpr("file_path", f"{csv_cells('line', separator)} AS header")
-        return cls(headers, lines.where("line_no > 1 AND line != ''").select("file_path", "line"), separator)
+    def from_numbered(cls, lines: DataFrame) -> "CsvLines":
+        """From comma-separated (file_path, line_no, line) rows, in which line 1 is the header."""
+        firsts = lines.where("line_no = 1").selectExpr("*", "',' AS separator")
+        headers = firsts.selectExpr("file_path", "separator", f"{csv_cells('line')} AS header")
+        return cls(headers, lines.where("line_no > 1 AND line != ''"))
 
     @classmethod
-    def from_scan(cls, lines: DataFrame, first: DataFrame, separator: str = ",") -> "CsvLines":
-        """From a text scan (file_path, block_start, line) and the `first_lines` of its files.
+    def from_scan(cls, lines: DataFrame, heads: DataFrame) -> "CsvLines":
+        """From a text scan (file_path, block_start, line), and its files' headers with their `first_line`.
 
         Two scans may be split differently, so the header is taken out by its text and not by its
         position, and later lines with the same text are put back.
         """
-        beside = lookup(lines.where("line != ''"), first, ["file_path"], "inner")
+        beside = lookup(lines.where("line != ''"), heads.select("file_path", "first_line"), ["file_path"], "inner")
         copies = beside.where("line = first_line").groupBy("file_path", "block_start", "line").count()
         again = "explode(array_repeat(line, CAST(count AS INT) - IF(block_start = 0, 1, 0)))"
         records = beside.where("line != first_line").select("file_path", "line")
-        headers = first.selectExpr("file_path", f"{csv_cells('first_line', separator)} AS header")
-        return cls(headers, records.union(copies.selectExpr("file_path", again)), separator)
-
-    def cells(self) -> DataFrame:
-        """Each record with its `cells` and its file's `header`."""
-        headed = lookup(self.records, self.headers, ["file_path"])
-        return headed.selectExpr("*", f"{csv_cells('line', self.separator)} AS cells")
-
-    def picked(self, names: Sequence[str]) -> DataFrame:
-        """The rows of `cells` plus `picked`: the cells under `names`, null where empty or absent."""
-        cell = "nullif(get(cells, CAST(array_position(header, name) AS INT) - 1), '')"
-        named = self.cells().withColumn("names", F.lit(list(names)))
-        return named.selectExpr("* EXCEPT (names)", f"transform(names, name -> {cell}) AS picked")
-
-    def text_columns(self, names: Sequence[str]) -> DataFrame:
-        """Every record as `file_path` and one text column per name. Surplus cells are ignored."""
-        columns = (f"picked[{index}] AS {quoted(name)}" for index, name in enumerate(names))
-        return self.picked(names).selectExpr("file_path", *columns)
+        headers = heads.select("file_path", "separator", "header")
+        return cls(headers, records.union(copies.selectExpr("file_path", again)))
+
+    @classmethod
+    def from_texts(cls, texts: DataFrame, separator: str | None = None) -> "CsvLines":
+        """From whole files (file_path, line) whose quoted cells may hold line breaks. Records get a `line_no`.
 
+        Lines are joined only if that gives the header's number of cells, so a cut line swallows no others.
+        """
+        gap = text_literal(separator) if separator else likely_separator("first_line")
+        files = (
+            texts.selectExpr("file_path", "line AS text", r"regexp_extract(line, r'\A([^\r\n]*)') AS first_line")
+            .withColumn("separator", F.expr(gap))
+            .withColumn("header", F.expr(csv_cells("first_line")))
+        )
+        joined = files.selectExpr("file_path", "separator", "header", f"posexplode({csv_records('text')}) AS (place, text)")
+        is_one = rf"NOT contains(text, '\n') OR size({csv_cells('text')}) = size(header)"
+        lines = joined.where("place > 0").selectExpr(
+            "file_path", "place", rf"posexplode(IF({is_one}, array(text), split(text, '\n'))) AS (part, line)"
+        )
+        records = lines.selectExpr("file_path", "struct(place, part) AS line_no", r"trim(TRAILING '\r' FROM line) AS line")
+        return cls(files.select("file_path", "separator", "header"), records.where("line != ''"))
+
+    def cells(self, blank: str = "''") -> DataFrame:
+        """Each record with its `cells` and its file's `header`. `blank` is SQL for a cell without even quotes."""
+        return lookup(self.records, self.headers, ["file_path"]).selectExpr("*", f"{csv_cells('line', blank)} AS cells")
+
+    def picked(self, names: Sequence[str], keep_empty_text: bool = False) -> DataFrame:
+        """The rows of `cells` plus `picked`: the cells under `names`, null where empty or absent.
+
+        With `keep_empty_text`, a cell of just two quotes is empty text instead.
+        """
+        cell = "get(cells, CAST(array_position(header, name) AS INT) - 1)"
+        cells, cell = (self.cells("NULL"), cell) if keep_empty_text else (self.cells(), f"nullif({cell}, '')")
+        return cells.selectExpr("*", f"transform({_texts(names)}, name -> {cell}) AS picked")
 
-def first_lines(lines: DataFrame) -> DataFrame:
-    """(file_path, first_line) from a text scan, which delivers each block's lines in order."""
-    placed = lines.where("block_start = 0").selectExpr("*", "monotonically_increasing_id() AS position")
-    return placed.groupBy("file_path").agg(F.expr("min_by(line, position) AS first_line"))
+    def text_columns(self, names: Sequence[str], keep_empty_text: bool = False) -> DataFrame:
+        """Every record with one text column per name in place of its line. Surplus cells are ignored."""
+        columns = (f"picked[{index}] AS {quoted(name)}" for index, name in enumerate(names))
+        return self.picked(names, keep_empty_text).selectExpr(*self.records.drop("line").columns, *columns)
 
 
 def parse_csv(lines: CsvLines, schema: StructType) -> DataFrame:
-    """Each record as (file_path, row, bad_line). A line is bad if its cells do not match its header."""
+    """Each record as (file_path, row, bad_line). A line is bad if its cells do not match its header or their types."""
+    read_as = cell_exactly if is_inferred(schema) else cell_as
     cells = {field.name: (f"picked[{index}]", field.dataType.simpleString()) for index, field in enumerate(schema)}
-    values = {name: cell_as(cell, kind) for name, (cell, kind) in cells.items()}
+    values = {name: read_as(cell, kind) for name, (cell, kind) in cells.items()}
     filled = {name: f"{cell} IS NOT NULL" for name, (cell, _) in cells.items()}
-    return _judged(lines.picked(schema.names), values, filled, malformed="size(cells) != size(header)")
+    return _judged(lines.picked([*map(source_name, schema)]), values, filled, malformed="size(cells) != size(header)")
 
 
 def parse_json(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Each non-empty line as `parse_csv` returns it. Missing keys are null and extra keys ignored."""
-    kinds = {field.name: field.dataType.simpleString() for field in schema}
-    records = lines.where("line != ''").selectExpr("*", f"{json_of_type('line', json_record_type(kinds))} AS record")
-    values = {name: json_field(f"record.{quoted(name)}", kind) for name, kind in kinds.items()}
-    filled = {name: is_json_field_filled(f"record.{quoted(name)}", kind) for name, kind in kinds.items()}
-    return _judged(records, values, filled, malformed="record IS NULL")
+    """Each non-empty line as `parse_csv` returns it. Missing keys are null.
+
+    Extra keys are ignored under declared columns. Under inferred ones they make the line bad, so that it is kept.
+    """
+    read_as, malformed = json_as, "record IS NULL"
+    if is_inferred(schema):
+        extra_keys = f"array_except(map_keys(record), {_texts([*map(source_name, schema)])})"
+        read_as, malformed = json_exactly, f"record IS NULL OR size({extra_keys}) > 0"
+    members = {field.name: f"record[{text_literal(source_name(field))}]" for field in schema}
+    values = {field.name: read_as(members[field.name], field.dataType.simpleString()) for field in schema}
+    records = lines.where("line != ''").selectExpr("*", f"{json_object('line')} AS record")
+    return _judged(records, values, {name: is_json_filled(member) for name, member in members.items()}, malformed)
+
+
+def _texts(names: Sequence[str]) -> str:
+    return f"CAST(array({', '.join(map(text_literal, names))}) AS ARRAY<STRING>)"
 
 
 def _judged(records: DataFrame, values: dict[str, str], filled: dict[str, str], malformed: str) -> DataFrame:

@@ -1,208 +1,235 @@
-"""Layered Parquet tables and SQL views under one root, changed by write-then-publish.
+"""Layers of plain Parquet tables under one root. Nothing in them is changed or deleted.
 
-Spark cannot change a plain Parquet table in a transaction, so nothing here is changed in place. Every
-write goes to a new folder, and publishing adds a small catalog file that says which folders make up
-each table. A job that stops before publishing leaves readers on the old state and can simply run
-again; tables published in one call change together.
+    <layer>/<name>/v000002/load_id=000000007/month=2024-06-01/part-....parquet
+    <layer>/<name>/v000002/load_id=000000007/_PUBLISHED
+
+Replacing a table starts a new version folder, and appending adds a `load_id` partition to the current one.
+A load counts once its small marker is there, which is written last. A reader scans the version folder with a
+filter on `load_id`, so Spark finds and prunes the partitions, and a job that has stopped can simply run again.
 """
 
 import json
-import threading
-import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
+from lotbook.functions.parsing import quoted, text_literal
+from lotbook.sources import sql_catalog
 from lotbook.sources.frames import empty_frame
 from lotbook.sources.storage import Folder, literal_path
 
-PARTITION = "_partition"
-WRITE_PATTERN = "[0-9a-f]" * 32
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+LOAD_ID = "load_id"
+MARKER = "_PUBLISHED"
+NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ConcurrentChange(RuntimeError):
     """Publishing would undo what another job has published to the same table in the meantime."""
 
 
-def partition_label(value: object) -> str:
-    """The text under which Spark files a partition value: a date, a plain word or None."""
-    return NULL_PARTITION if value is None else str(value)
+@dataclass(frozen=True)
+class Relation:
+    """Something stored under `layer.name`. Version 0 means that nothing of it has been written yet."""
+
+    name: str
+    version: int = field(default=0, kw_only=True)
+    load_id: int = field(default=0, kw_only=True)
 
+    @property
+    def version_folder(self) -> str:
+        return f"{self.name.replace('.', '/')}/v{self.version:06d}"
 
-def partitioned(rows: DataFrame, by: str) -> DataFrame:
-    """Mark rows to be stored apart by the SQL expression `by`, in evenly sized files."""
-    return rows.selectExpr("*", f"{by} AS {PARTITION}").hint("rebalance", PARTITION)
+    @property
+    def load_folder(self) -> str:
+        return f"{self.version_folder}/{LOAD_ID}={self.load_id:09d}"
 
 
 @dataclass(frozen=True)
-class Table:
-    """One state of a table. `folders` maps each of its Parquet folders to a partition label, if any.
+class Table(Relation):
+    """A table as of one load; this is what the load's marker says.
 
-    Folders are named relative to the warehouse's root; only data that lies elsewhere has a full address.
-    `revision` is the publication that this state derives from, or None for one that replaces any other.
+    `abandoned` are the earlier loads that were never published. `rewritten` gives, for a value of the column
+    `partitioned_by`, the load that last replaced its rows. `inherited` is Parquet data that lies elsewhere and
+    that the table starts from. `notes` are a job's own, such as a stream's progress.
     """
 
-    name: str
     schema: StructType
-    folders: Mapping[str, str | None] = field(default_factory=dict)
-    notes: Mapping[str, str | int] = field(default_factory=dict)
-    revision: int | None = field(default=None, compare=False)
+    partitioned_by: str | None = None
+    abandoned: Sequence[int] = field(default_factory=list)
+    rewritten: Mapping[str, int] = field(default_factory=dict)
+    inherited: str | None = None
+    notes: Mapping[str, object] = field(default_factory=dict)
     kind = "table"
 
-    def only(self, partitions: Collection[object]) -> "Table":
-        """The part of this table that is filed under the given partition values."""
-        labels = {partition_label(value) for value in partitions}
-        return replace(self, folders={path: part for path, part in self.folders.items() if part in labels})
-
-    def without(self, partitions: Collection[object]) -> "Table":
-        """The part of this table that is filed under other partition values."""
-        return self.beyond(self.only(partitions))
-
-    def beyond(self, other: "Table") -> "Table":
-        """The part of this table that is not stored in the same folders as `other`."""
-        own = {path: part for path, part in self.folders.items() if path not in other.folders}
-        return replace(self, folders=own)
-
-    def emptied(self) -> "Table":
-        """This table without rows, to draft a replacement onto."""
-        return replace(self, folders={})
-
-    def plus(self, *others: "Table") -> "Table":
-        """This table with the rows of the others added."""
-        return replace(self, folders={path: part for table in (self, *others) for path, part in table.folders.items()})
-
-    def named(self, name: str) -> "Table":
-        """The same stored rows under another name, which keeps this state readable once the table moves on."""
-        return replace(self, name=name, revision=None)
-
-    def noting(self, **notes: str | int) -> "Table":
-        """This table with notes, such as a stream's progress, that are published together with its rows."""
+    @property
+    def counting_loads(self) -> str:
+        """The SQL condition on the partition columns that picks this table's rows from its folder."""
+        conditions = [f"{LOAD_ID} <= {self.load_id}"]
+        if self.abandoned:
+            conditions.append(f"{LOAD_ID} NOT IN ({', '.join(map(str, self.abandoned))})")
+        if self.rewritten:
+            loads = ", ".join(f"{text_literal(label)}, {load_id}" for label, load_id in self.rewritten.items())
+            label = f"coalesce(CAST({self.partitioned_by} AS STRING), '{NULL_LABEL}')"
+            conditions.append(f"{LOAD_ID} >= coalesce(map({loads})[{label}], 0)")
+        return " AND ".join(conditions)
+
+    def continues(self, earlier: Relation) -> bool:
+        """Whether this is `earlier` with further loads, and not a replacement of it."""
+        is_included = earlier.load_id <= self.load_id and earlier.load_id not in self.abandoned
+        return earlier.version == self.version and is_included
+
+    def noting(self, **notes: object) -> "Table":
         return replace(self, notes={**self.notes, **notes})
 
 
 @dataclass(frozen=True)
-class View:
+class View(Relation):
     """SQL text whose `{placeholders}` stand for the relations that `inputs` names."""
 
-    name: str
     sql: str
     inputs: Mapping[str, str]
     kind = "view"
 
 
 class Warehouse:
-    """The relations stored under `root`, each named `layer.name`."""
+    """The relations stored under `root`. One job at a time may write to a table."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
-        self._publishing = threading.Lock()
+
+    def find(self, name: str) -> Table | View | None:
+        """A relation as of its latest published load."""
+        for version in self.folder.descending(f"{name.replace('.', '/')}/v[0-9]*"):
+            for load in self.folder.descending(f"{version}/{LOAD_ID}=*"):
+                if relation := self.published_in(load):
+                    return relation
+        return None
+
+    def published_in(self, load_folder: str) -> Table | View | None:
+        """A relation as of the load in this folder, if that was published."""
+        marker = self._marker(load_folder)
+        deciding = marker and marker.pop("together_with")
+        if not marker or deciding != load_folder and not self._marker(deciding):
+            return None
+        return View(**marker) if "sql" in marker else Table(**marker | {"schema": StructType.fromJson(marker["schema"])})
 
     def relations(self) -> dict[str, Table | View]:
         """Everything that is published, by name."""
-        return self._catalog()[1]
+        found = (self.find(folder.replace("/", ".")) for folder in self.folder.matching("[^_]*/*"))
+        return {relation.name: relation for relation in found if relation}
 
-    def table(self, name: str, default_schema: StructType | None = None) -> Table:
-        """The published state of a table. With `default_schema`, an absent table counts as empty."""
-        found = self.relations().get(name)
+    def table(self, name: str, default_schema: StructType | None = None, partitioned_by: str | None = None) -> Table:
+        """A published table. With `default_schema`, an absent table counts as empty."""
+        found = self.find(name)
         if isinstance(found, Table):
             return found
         if found or default_schema is None:
             raise LookupError(f"{self.folder.root} has no table {name}")
-        return Table(name, default_schema, revision=0)
+        return Table(name, default_schema, partitioned_by)
 
-    def read(self, relation: str | Table | View) -> DataFrame:
-        """The rows of a published name, or of one particular state of a table."""
+    def read(self, relation: str | Table | View, since: Table | None = None) -> DataFrame:
+        """The rows of a relation. With `since`, an earlier state of the table, only those written after it."""
         if isinstance(relation, str):
-            relation = self.relations().get(relation) or self.table(relation)
+            relation = self.find(relation) or self.table(relation)
         if isinstance(relation, View):
-            inputs = {alias: self.read(name) for alias, name in relation.inputs.items()}
-            return self.spark.sql(relation.sql, **inputs)
-        if not relation.folders:
+            return self.spark.sql(relation.sql, **{alias: self.read(name) for alias, name in relation.inputs.items()})
+        is_partial = since is not None and relation.continues(since)
+        after, parts = since.load_id if is_partial else 0, []
+        if relation.inherited and not is_partial:
+            parts.append(self.spark.read.schema(relation.schema).parquet(literal_path(relation.inherited)))
+        if relation.load_id > after:
+            reader = self.spark.read.schema(StructType([*relation.schema, StructField(LOAD_ID, LongType())]))
+            loads = reader.parquet(literal_path(self.folder.path(relation.version_folder)))
+            counting = loads.where(f"{LOAD_ID} > {after} AND {relation.counting_loads}")
+            parts.append(counting.select(*map(quoted, relation.schema.names)))
+        if not parts:
             return empty_frame(self.spark, relation.schema)
-        return self.spark.read.schema(relation.schema).parquet(*map(literal_path, self.addresses(relation)))
-
-    def addresses(self, table: Table) -> list[str]:
-        """The full paths of a table's folders."""
-        return [folder if ":/" in folder else self.folder.path(folder) for folder in table.folders]
+        return parts[0].union(parts[1]) if len(parts) > 1 else parts[0]
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         """The rows of a table, or none under `schema` if it does not exist yet."""
         return self.read(self.table(name, schema))
 
-    def draft(self, name: str, rows: DataFrame, onto: Table | None = None) -> Table:
-        """Write rows that readers do not see yet: a whole table, or an addition to the state `onto`."""
-        batch = f"{name.replace('.', '/')}/{uuid.uuid4().hex}"
-        if PARTITION in rows.columns:
-            rows.write.partitionBy(PARTITION).parquet(self.folder.path(batch))
-            parts = self.folder.matching(f"{literal_path(batch)}/{PARTITION}=*")
-            written = {part: part.rpartition("=")[2] for part in parts}
-        else:
-            rows.write.parquet(self.folder.path(batch))
-            written = {batch: None}
-        base = onto or Table(name, StructType([column for column in rows.schema if column.name != PARTITION]))
-        return replace(base, folders={**base.folders, **written})
+    def draft(self, name: str, rows: DataFrame, onto: Table | None = None, replacing: Collection = ()) -> Table:
+        """Write rows that readers do not see yet: a whole table, or one more load of `onto`.
+
+        The load takes the place of the earlier rows in the partitions that `replacing` names by value.
+        """
+        table = self._next_load(onto or Table(name, rows.schema))
+        rows.write.parquet(self.folder.path(table.load_folder), "append", table.partitioned_by)
+        labels = (NULL_LABEL if value is None else str(value) for value in replacing)
+        return replace(table, rewritten={**table.rewritten, **dict.fromkeys(labels, table.load_id)})
 
     def publish(self, *relations: Table | View) -> None:
-        """Make the relations visible, all at once, or none if one derives from a state that is outdated."""
-        with self._publishing:
-            number, catalog = self._catalog()
-            for relation in relations:
-                catalog[relation.name] = _succeeding(catalog.get(relation.name), relation, number + 1)
-            entries = [{"kind": relation.kind, **vars(relation)} for relation in catalog.values()]
-            pending = f"_catalog/{uuid.uuid4().hex}.pending"
-            self.folder.write_text(pending, json.dumps(entries, default=StructType.jsonValue))
-            self.folder.rename(pending, f"_catalog/{number + 1:012d}.json")
-
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write the markers. Each counts only once the last is there, so the relations change together."""
+        relations = [each if self._is_draft(each) else self._next_load(each) for each in relations]
+        for relation in relations:
+            current = self.find(relation.name)
+            if current and current.version >= relation.version and not relation.continues(current):
+                raise ConcurrentChange(f"another job has changed {relation.name}; run this one again")
+        for relation in relations:
+            marker = vars(relation) | {"together_with": relations[-1].load_folder}
+            self.folder.write_text(f"{relation.load_folder}/{MARKER}", json.dumps(marker, default=StructType.jsonValue))
+        with sql_catalog.NAMES:
+            self.attach([each.name for each in relations if sql_catalog.follows(self.spark, each.name, self.folder.root)])
+
+    def store(self, name: str, rows: DataFrame, partitioned_by: str | None = None) -> DataFrame:
         """Replace a table with the rows and return them as stored."""
-        table = self.draft(name, rows)
+        table = self.draft(name, rows, Table(name, rows.schema, partitioned_by))
         self.publish(table)
         return self.read(table)
 
     def create_if_absent(self, *tables: Table) -> None:
         """Publish those of the tables whose names are still free."""
-        present = self.relations()
-        if absent := [table for table in tables if table.name not in present]:
+        if absent := [table for table in tables if not self.find(table.name)]:
             self.publish(*absent)
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that has grown by many appends as one folder of evenly sized files."""
-        table = self.table(name)
-        if len(table.folders) > 1 and not any(table.folders.values()):
-            self.publish(self.draft(name, self.read(table).hint("rebalance"), onto=table.emptied()))
-
-    def existing(self, name: str, path: str, schema: StructType) -> Table:
-        """Parquet data that lies elsewhere, as a table to publish. It is read in place, never changed."""
-        return Table(name, schema, {Folder(self.spark, path).root: None})
-
-    def unused_folders(self) -> list[str]:
-        """Writes that no published table needs. They may be expired once no running job uses them."""
-        tables = [relation for relation in self.relations().values() if isinstance(relation, Table)]
-        used = {path.split(f"/{PARTITION}=")[0] for table in tables for path in table.folders}
-        return [write for write in self.folder.matching(f"[^_]*/*/{WRITE_PATTERN}") if write not in used]
-
-    def _catalog(self) -> tuple[int, dict[str, Table | View]]:
-        newest = self.folder.last_matching("_catalog/*.json")
-        if newest is None:
-            return 0, {}
-        number = int(newest.removeprefix("_catalog/").removesuffix(".json"))
-        entries = json.loads(self.folder.read_text(newest))
-        return number, {entry["name"]: _relation(**entry) for entry in entries}
-
-
-def _succeeding(current: Table | View | None, new: Table | View, revision: int) -> Table | View:
-    if isinstance(new, View):
-        return new
-    if isinstance(current, Table) and new.revision not in (None, current.revision):
-        raise ConcurrentChange(f"another job has changed {new.name}; run this one again")
-    return replace(new, revision=revision)
-
-
-def _relation(kind: str, **entry) -> Table | View:
-    if kind == View.kind:
-        return View(**entry)
-    return Table(**{**entry, "schema": StructType.fromJson(entry["schema"])})
+    def attach(self, names: Collection[str]) -> None:
+        """Make relations reachable as `layer.name` in Spark's catalog. From then on they follow every publish."""
+        with sql_catalog.NAMES:
+            for relation in sorted(filter(None, map(self.find, names)), key=lambda relation: relation.kind):
+                sql_catalog.point(self.spark, relation.name, self._query_for(relation), self.folder.root)
+
+    def sql(self, text: str, parameters: Mapping | list | None = None) -> DataFrame:
+        """Answer any SQL over the published relations; `parameters` fill its `:name` or `?` markers."""
+        with sql_catalog.NAMES:
+            self.attach(self.relations())
+            return self.spark.sql(text, args=parameters)
+
+    def _next_load(self, base: Table | View) -> Table | View:
+        """`base` moved on to a new, empty folder. A folder that a stopped job has left is never used again."""
+        if base.version:
+            load_id = self._last_number(f"{base.version_folder}/{LOAD_ID}=") + 1
+            moved = replace(base, load_id=load_id, abandoned=[*base.abandoned, *range(base.load_id + 1, load_id)])
+        else:
+            moved = replace(base, version=self._last_number(f"{base.name.replace('.', '/')}/v") + 1, load_id=1)
+        self.folder.create_folder(moved.load_folder)
+        return moved
+
+    def _last_number(self, prefix: str) -> int:
+        return int(next(self.folder.descending(f"{prefix}[0-9]*"), "0").removeprefix(prefix))
+
+    def _is_draft(self, relation: Relation) -> bool:
+        return relation.version > 0 and not self.folder.exists(f"{relation.load_folder}/{MARKER}")
+
+    def _marker(self, load_folder: str) -> dict | None:
+        name = f"{load_folder}/{MARKER}"
+        try:
+            return json.loads(self.folder.read_text(name)) if self.folder.exists(name) else None
+        except json.JSONDecodeError:  # Its job has stopped in the middle of it.
+            return None
+
+    def _query_for(self, relation: Table | View) -> str:
+        if isinstance(relation, View):
+            return relation.sql.format(**{alias: sql_catalog.sql_name(name) for alias, name in relation.inputs.items()})
+        kinds = {quoted(column.name): column.dataType.simpleString() for column in relation.schema}
+        columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in kinds.items())
+        sources = {relation.inherited: "true"} if relation.inherited else {}
+        if any(self.folder.descending(f"{relation.version_folder}/*/[^_]*")):
+            sources[self.folder.path(relation.version_folder)] = relation.counting_loads
+        scans = [f"SELECT {columns} FROM parquet.{quoted(literal_path(at))} WHERE {only}" for at, only in sources.items()]
+        nothing = f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in kinds.items())} WHERE false"
+        return " UNION ALL ".join(scans) or nothing

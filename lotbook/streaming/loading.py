@@ -1,17 +1,22 @@
 """Streams on the way in: provider replies to landed files, and landed files to the raw table."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.operators.joins import union_all
-from lotbook.plans.load import PRICE_FILES
+from lotbook.plans.load import FED_BY, PRICE_FILES, Target, check_feeder, load_chosen_files
 from lotbook.relations import UNREADABLE_REPLIES
 from lotbook.schemas import BAR, RAW_PRICE
+from lotbook.sources.frames import small_frame
 from lotbook.sources.landing import LandingZone
 from lotbook.sources.providers import eod_bars, unreadable_replies
 from lotbook.sources.scratch import checkpoint
 from lotbook.sources.warehouse import Table, Warehouse
-from lotbook.streaming.runner import parquet_stream, run_stream
+from lotbook.streaming.runner import hidden_files, parquet_stream, run_stream
+
+FEEDER = "the file stream"
 
 # In a stream this is the time of the batch, which Spark records and keeps when it replays one.
 BATCH_TIME = "convert_timezone('UTC', localtimestamp())"
@@ -26,16 +31,22 @@ def load_landed_files(
 ) -> DataFrame:
     """Append every landed Parquet file to the raw table once, with lineage.
 
-    The stream's checkpoint takes the place of the load ledger, so a table is fed either by this job
-    or by the batch loader, not by both.
+    The stream's checkpoint takes the place of the load ledger, so a table that the batch loader feeds is
+    refused. The few files whose names hide them from the stream are loaded after it, by way of the ledger.
     """
+    check_feeder(warehouse.find(table), FEEDER)
     bars = parquet_stream(zone, subfolder, BAR, files_per_batch)
     rows = bars.select("*", zone.file_path.alias("metafile_name"), F.expr(f"{BATCH_TIME} AS metafile_modified"))
 
     def append(batch: DataFrame, _batch_id: int) -> list[Table]:
-        return [warehouse.draft(table, batch, onto=warehouse.table(table, RAW_PRICE))]
+        return [warehouse.draft(table, batch, onto=warehouse.table(table, RAW_PRICE)).noting(**{FED_BY: FEEDER})]
 
-    return run_stream(rows, warehouse, table, append)
+    loaded = run_stream(rows, warehouse, table, append)
+    if hidden := hidden_files(zone, subfolder):
+        chosen, target = small_frame(zone.spark, zip(hidden), "file_path string"), Target(table, subfolder, columns=BAR)
+        load_chosen_files(warehouse, zone, target, dt.datetime.now(dt.UTC), chosen, FEEDER)
+        return warehouse.read(table)
+    return loaded
 
 
 def land_eod_replies(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.operators.staging import HAS_OPEN, current_versions
-from lotbook.plans.quarters import by_quarter, quarters_of
+from lotbook.plans.partitions import is_among, partition_values
 from lotbook.schemas import RAW_PRICE
 from lotbook.sources.warehouse import Table, Warehouse
 from lotbook.streaming.runner import run_stream
@@ -17,13 +17,12 @@ LATE_AFTER_DAYS = 7
 
 
 def keep_current_bars(warehouse: Warehouse, raw_rows: DataFrame) -> DataFrame:
-    """Keep the version that counts of each bar. Only the quarters that a batch touches are rewritten."""
+    """Keep the version that counts of each bar. Only the days that a batch touches are read and rewritten."""
 
     def upsert(batch: DataFrame, _batch_id: int) -> list[Table]:
-        stored = warehouse.table(CURRENT_BARS, RAW_PRICE)
-        touched = quarters_of(batch)
-        merged = current_versions(warehouse.read(stored.only(touched)).unionByName(batch))
-        return [warehouse.draft(CURRENT_BARS, by_quarter(merged), onto=stored.without(touched))]
+        stored, touched = warehouse.table(CURRENT_BARS, RAW_PRICE, "date"), partition_values(batch, "date")
+        merged = current_versions(warehouse.read(stored).where(is_among("date", touched)).unionByName(batch))
+        return [warehouse.draft(CURRENT_BARS, merged.hint("rebalance", "date"), stored, replacing=touched)]
 
     return run_stream(raw_rows, warehouse, CURRENT_BARS, upsert)
 
