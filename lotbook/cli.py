@@ -2,9 +2,11 @@
 
 import argparse
 import datetime as dt
+import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,10 +15,11 @@ from lotbook.conventions import BENCHMARK
 from lotbook.functions.dates import utc_wall_time
 from lotbook.operators import exposure
 from lotbook.operators.fetching import DEFAULT_PERIOD
+from lotbook.plans import screening, upkeep
 from lotbook.plans.build import build_models
 from lotbook.plans.daily import JOBS, run_jobs
-from lotbook.plans.ingest import ingest_prices, repair_prices
-from lotbook.plans.load import Target, load_files, load_overview
+from lotbook.plans.ingest import ingest_prices, repair_and_rebuild
+from lotbook.plans.load import PRICE_FILES, Target, load_files, load_overview
 from lotbook.plans.positions import SaveRefused, read_positions, save_positions
 from lotbook.queries.index import QUERIES
 from lotbook.relations import STAGED_LOTS
@@ -26,7 +29,7 @@ from lotbook.sources.dataset import Dataset
 from lotbook.sources.frames import small_frame
 from lotbook.sources.landing import LandingZone
 from lotbook.sources.providers import provider_bars
-from lotbook.sources.sql_catalog import run_sql
+from lotbook.sources.sheets import read_sheet, write_sheet
 from lotbook.sources.warehouse import Warehouse
 from lotbook.streaming.loading import land_eod_replies, load_landed_files
 from lotbook.streaming.lots import keep_lot_values, raise_loss_alerts
@@ -45,13 +48,18 @@ ARGUMENTS = {
     ),
     "table": dict(help="as layer.name"),
     "subfolder": dict(help="folder of the landing zone to take files from"),
-    "edit": dict(help="Parquet table of all lots, with their row_no"),
+    "edit": dict(help="all lots: a CSV sheet, a folder of sheets, or a *.parquet table with a row_no"),
+    "sheet": dict(help="new folder for the CSV sheet"),
     "text": dict(help="SQL over layer.name relations"),
     "--warehouse": dict(required=True, help="root folder of the warehouse"),
     "--landing": dict(required=True, help="root folder of the landing zone"),
     "--replies": dict(required=True, help="folder with wide_quotes.parquet and eod_payloads.parquet"),
     "--exclusions": dict(required=True, help="CSV file of delisted symbols"),
     "--run-time": dict(type=dt.datetime.fromisoformat, help="UTC unless it names a zone; by default now"),
+    "--prefix": dict(default=PRICE_FILES.subfolder, help="folder of the landing zone to land in and load from"),
+    "--target": dict(default=PRICE_FILES.table, help="table to load, as layer.name"),
+    "--before": dict(required=True, type=dt.datetime.fromisoformat, help="move only rows loaded before this time"),
+    "--learn": dict(action="store_true", help="fit and store the tickers' habits first"),
     "--jobs": dict(nargs="+", choices=JOBS, default=JOBS),
     "--benchmark": dict(default=BENCHMARK),
     "--blocking": dict(action="store_true", help="skip what depends on a table that breaks a rule, and fail"),
@@ -63,8 +71,8 @@ ARGUMENTS = {
     "--end": dict(type=dt.date.fromisoformat),
     "--period": dict(default=DEFAULT_PERIOD, help="such as 5d, 3mo, 1y or max"),
     "--format": dict(default="parquet", help="parquet, csv or json"),
-    "--separator": dict(default=",", help="between the cells of CSV files"),
-    "--multi-line": dict(action="store_true", help="each JSON file is one object or one array of objects"),
+    "--separator": dict(help="between the cells of CSV files; by default detected for each file"),
+    "--multi-line": dict(action=argparse.BooleanOptionalAction, help="whether records span lines; by default detected"),
     "--dry-run": dict(action="store_true", help="only show which files are new"),
     "--holders": dict(nargs="+", help="by default all"),
     "--top": dict(type=int, default=exposure.DEFAULT_TOP_SYMBOLS),
@@ -72,6 +80,14 @@ ARGUMENTS = {
     "--out": dict(help="write the result to this new Parquet folder instead of showing its first rows"),
 }
 
+# How `query --parameter` reads a value, by the parameter's type.
+PARAMETER_TYPES = {
+    int: int,
+    dt.date: dt.date.fromisoformat,
+    dt.datetime: dt.datetime.fromisoformat,
+    **dict.fromkeys((Sequence[str], Sequence[str] | None), lambda text: text.split(",")),
+}
+
 
 def daily(spark: SparkSession, given: Namespace) -> bool:
     """Ingest the missing prices, then build the models; or only one of the two jobs."""
@@ -83,6 +99,7 @@ def daily(spark: SparkSession, given: Namespace) -> bool:
         jobs=given.jobs,
         benchmark=given.benchmark,
         extra_tickers=given.also,
+        target=_price_target(given),
         blocking=given.blocking,
         incremental=given.incremental,
     )
@@ -99,13 +116,24 @@ def ingest(spark: SparkSession, given: Namespace) -> bool:
         requests=small_frame(spark, [settings], FETCH_CONFIG) if given.tickers else None,
         full_refresh=given.full_refresh,
         extra_tickers=given.also,
+        target=_price_target(given),
     )
     return report.succeeded
 
 
 def repair(spark: SparkSession, given: Namespace) -> bool:
-    """Fetch the gaps inside the stored prices, and the whole past of tickers that were restated."""
-    return repair_prices(*_places(spark, given), _offered(spark, given), given.run_time).succeeded
+    """Fetch the gaps inside the stored prices, and the whole past of restated tickers, and show what changed."""
+    report, changed = repair_and_rebuild(*_places(spark, given), _offered(spark, given), given.run_time)
+    return _deliver(changed, given) and report.succeeded
+
+
+def screen(spark: SparkSession, given: Namespace) -> bool:
+    """Score the bars in a folder of the landing zone as possible provider errors, the likeliest first."""
+    warehouse, zone = _places(spark, given)
+    if given.learn:
+        screening.learn_habits(warehouse)
+    scored = screening.screen_rows(warehouse, zone.bars(given.subfolder))
+    return _deliver(scored.orderBy("score", ascending=False), given)
 
 
 def build(spark: SparkSession, given: Namespace) -> bool:
@@ -127,7 +155,7 @@ def load(spark: SparkSession, given: Namespace) -> bool:
     target = Target(given.table, given.subfolder, given.format, separator=given.separator, multi_line=given.multi_line)
     if given.dry_run:
         return _deliver(load_overview(warehouse, zone, [target]), given)
-    return not load_files(warehouse, zone, target, given.run_time, full_refresh=given.full_refresh).refused
+    return not load_files(warehouse, zone, target, given.run_time, full_refresh=given.full_refresh).refusals
 
 
 def stream(spark: SparkSession, given: Namespace) -> bool:
@@ -153,10 +181,18 @@ def stream(spark: SparkSession, given: Namespace) -> bool:
     return True
 
 
+def export(spark: SparkSession, given: Namespace) -> bool:
+    """Write the stored lots as a CSV sheet in id order, to edit and then save."""
+    write_sheet(read_positions(Warehouse(spark, given.warehouse)), given.sheet)
+    return True
+
+
 def save(spark: SparkSession, given: Namespace) -> bool:
     """Replace the stored lots with an edited table."""
+    is_table = given.edit.rstrip("/").endswith(".parquet")
+    edit = spark.read.parquet(given.edit) if is_table else read_sheet(spark, given.edit)
     try:
-        save_positions(Warehouse(spark, given.warehouse), spark.read.parquet(given.edit), given.run_time)
+        save_positions(Warehouse(spark, given.warehouse), edit, given.run_time)
     except SaveRefused as refusal:
         log.error("nothing was saved: %s", refusal)
         return False
@@ -166,46 +202,68 @@ def save(spark: SparkSession, given: Namespace) -> bool:
 def dashboard(spark: SparkSession, given: Namespace) -> bool:
     """Show the holders, the headline exposure and the largest symbols of the open lots."""
     board = exposure.dashboard(read_positions(Warehouse(spark, given.warehouse)), given.holders, given.top)
-    for part in (board.holders, board.headline, board.top_symbols):
-        part.show(exposure.MOST_TOP_SYMBOLS, truncate=False)
+    if given.out:
+        for name in ("holders", "headline", "top_symbols"):
+            getattr(board, name).write.parquet(f"{given.out}/{name}")
+        return True
+    for (holder,) in board.holders.toLocalIterator():
+        print(holder)
+    for part in (board.headline, board.top_symbols):
+        part.show(given.top, truncate=False)
     return True
 
 
 def sql(spark: SparkSession, given: Namespace) -> bool:
     """Answer SQL over the stored layers."""
-    return _deliver(run_sql(Warehouse(spark, given.warehouse), given.text, dict(given.parameter)), given)
+    return _deliver(Warehouse(spark, given.warehouse).sql(given.text, dict(given.parameter)), given)
 
 
 def query(spark: SparkSession, given: Namespace) -> bool:
-    """Run a named query over a folder of input tables."""
-    return _deliver(QUERIES[given.name](spark, given.data_dir), given)
+    """Run a named query over a folder of input tables. Its dates run from the first price to the run time."""
+    function, today = QUERIES[given.name], utc_wall_time(given.run_time).date()
+    accepted = inspect.signature(function).parameters
+    arguments = dict.fromkeys(("run_time", "saved_at"), given.run_time)
+    arguments |= dict.fromkeys(("as_of", "today", "last_day", "last_month"), today)
+    if accepted.keys() & {"first_day", "first_month"}:
+        first = Dataset(spark, given.data_dir).read("raw_prices").selectExpr("min(date)").first()[0]
+        arguments |= dict.fromkeys(("first_day", "first_month"), min(first or today, today))
+    arguments = {name: value for name, value in arguments.items() if name in accepted}
+    for name, text in given.parameter:
+        if name not in accepted:
+            raise SystemExit(f"{given.name} has no parameter {name}")
+        arguments[name] = PARAMETER_TYPES.get(accepted[name].annotation, str)(text)
+    return _deliver(function(spark, given.data_dir, **arguments), given)
 
 
 def compact(spark: SparkSession, given: Namespace) -> bool:
     """Rewrite a table that has grown by many appends into evenly sized files."""
-    Warehouse(spark, given.warehouse).compact(given.table)
+    upkeep.compact(Warehouse(spark, given.warehouse), given.table)
     return True
 
 
-def unused(spark: SparkSession, given: Namespace) -> bool:
-    """List the warehouse's folders that no published table needs any more."""
-    print(*Warehouse(spark, given.warehouse).unused_folders(), sep="\n")
+def archive(spark: SparkSession, given: Namespace) -> bool:
+    """Move old raw price rows that no longer count to the archive."""
+    log.info("archived %d rows", upkeep.archive_superseded(Warehouse(spark, given.warehouse), given.before))
     return True
 
 
+FETCHING = "--warehouse --landing --replies --run-time"
+
 COMMANDS: dict[Callable[[SparkSession, Namespace], bool], str] = {
-    daily: "--warehouse --landing --replies --exclusions --run-time --jobs --also --benchmark --blocking --incremental",
-    ingest: "--warehouse --landing --replies --run-time --full-refresh --also --tickers --start --end --period",
-    repair: "--warehouse --landing --replies --run-time",
+    daily: f"{FETCHING} --exclusions --jobs --also --prefix --target --benchmark --blocking --incremental",
+    ingest: f"{FETCHING} --full-refresh --also --prefix --target --tickers --start --end --period",
+    repair: f"{FETCHING} --out",
+    screen: "subfolder --warehouse --landing --learn --out",
     build: "--warehouse --exclusions --run-time --benchmark --blocking --incremental",
     load: "table subfolder --warehouse --landing --format --separator --multi-line --full-refresh --dry-run --out",
     stream: "stream subfolder --warehouse --landing",
+    export: "sheet --warehouse",
     save: "edit --warehouse --run-time",
-    dashboard: "--warehouse --holders --top",
+    dashboard: "--warehouse --holders --top --out",
     sql: "text --warehouse --parameter --out",
-    query: "name data_dir --out",
+    query: "name data_dir --run-time --parameter --out",
     compact: "table --warehouse",
-    unused: "--warehouse",
+    archive: "--warehouse --before",
 }
 
 
@@ -228,6 +286,10 @@ def _places(spark: SparkSession, given: Namespace) -> tuple[Warehouse, LandingZo
     return Warehouse(spark, given.warehouse), LandingZone(spark, given.landing)
 
 
+def _price_target(given: Namespace) -> Target:
+    return replace(PRICE_FILES, table=given.target, subfolder=given.prefix)
+
+
 def _offered(spark: SparkSession, given: Namespace) -> DataFrame:
     replies = Dataset(spark, given.replies)
     return provider_bars(replies.read("wide_quotes"), replies.read("eod_payloads"))

@@ -10,10 +10,11 @@ from lotbook.operators.ledger import reconcile_ledger
 from lotbook.operators.lots import typed_lots
 from lotbook.operators.prices import price_marks
 from lotbook.operators.quality import csv_file_checks
-from lotbook.plans.ingest import ingest_prices
+from lotbook.plans.ingest import ingest_prices, repair_and_rebuild
 from lotbook.plans.load import CSV_PRICE_FILES
+from lotbook.plans.upkeep import archive_superseded
 from lotbook.queries.inputs import AS_OF, RUN_TIME, STARTING_TABLES, Inputs
-from lotbook.relations import RAW_PRICES, UNREADABLE_REPLIES
+from lotbook.relations import LOAD_LEDGER, PRICE_ARCHIVE, RAW_PRICES, UNREADABLE_REPLIES
 from lotbook.schemas import BAR, LINEAGE, LOT, RAW_PRICE
 from lotbook.sources import providers
 from lotbook.sources.text_files import CsvLines
@@ -28,7 +29,7 @@ def ingest_daily_prices(spark: SparkSession, data_dir: str, run_time: dt.datetim
     before = warehouse.table(RAW_PRICES)
     ingest_prices(warehouse, data.zone, data.offered, run_time)
     run_folder = "regexp_extract(metafile_name, 'year=[0-9]+/month=[0-9]+/day=[0-9]+', 0) AS run_folder"
-    appended = warehouse.read(warehouse.table(RAW_PRICES).beyond(before))
+    appended = warehouse.read(RAW_PRICES, since=before)
     return appended.selectExpr(*BAR.names, run_folder, *LINEAGE.names)
 
 
@@ -40,6 +41,23 @@ def ingest_requested_prices(spark: SparkSession, data_dir: str, run_time: dt.dat
     return warehouse.read_or_empty(RAW_PRICES, RAW_PRICE)
 
 
+def backfill_and_restate_prices(spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN_TIME) -> DataFrame:
+    """Fetch gaps and restated pasts again, rebuild the price table, and return the bars that this changed."""
+    data = Inputs(spark, data_dir)
+    _, changed = repair_and_rebuild(data.warehouse(RAW_PRICES, LOAD_LEDGER), data.zone, data.offered, run_time)
+    return changed
+
+
+def archive_superseded_prices(
+    spark: SparkSession, data_dir: str, cut_off: dt.datetime = dt.datetime(2024, 6, 1, tzinfo=dt.UTC)
+) -> DataFrame:
+    """The raw table and its archive, by `location`, after old rows that no longer count have been moved."""
+    warehouse = Inputs(spark, data_dir).warehouse(RAW_PRICES, LOAD_LEDGER)
+    archive_superseded(warehouse, cut_off)
+    archived = warehouse.read_or_empty(PRICE_ARCHIVE, RAW_PRICE).selectExpr("'archive' AS location", "*")
+    return archived.union(warehouse.read(RAW_PRICES).selectExpr("'raw'", "*"))
+
+
 def daily_fetch_plan(spark: SparkSession, data_dir: str, today: dt.date = AS_OF) -> DataFrame:
     """The window that the daily job would request for each held ticker."""
     data = Inputs(spark, data_dir)
@@ -52,6 +70,15 @@ def fetch_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetching.fetch_groups(fetching.held_tickers(data.lots), price_marks(data.read("raw_prices")))
 
 
+def provider_requests(
+    spark: SparkSession, data_dir: str, today: dt.date = AS_OF, wide_size: int = fetching.TICKERS_PER_WIDE_REQUEST
+) -> DataFrame:
+    """The calls to send to each provider, every one of bounded size and together covering all held tickers."""
+    data = Inputs(spark, data_dir)
+    marks = price_marks(data.read("raw_prices"))
+    return fetching.provider_requests(fetching.held_tickers(data.lots), marks, today, wide_size)
+
+
 def fetch_plan(spark: SparkSession, data_dir: str, today: dt.date = AS_OF) -> DataFrame:
     """Run settings turned into requests: provider, ticker and window, or the verdict 'invalid'."""
     return fetching.request_plan(Inputs(spark, data_dir).read("fetch_configs"), today)
@@ -95,7 +122,7 @@ def landed_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_positions_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept sheets of lots under the lot schema, with null for each cell that does not fit."""
     sheets = CsvLines.from_numbered(_csv_lines(Inputs(spark, data_dir), "positions"))
-    return typed_lots(sheets.text_columns(LOT.names))
+    return typed_lots(sheets.text_columns(LOT.names).drop("line_no"))
 
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,10 @@ from lotbook.relations import EXCLUSIONS, LOAD_LEDGER, RAW_LOTS, RAW_PRICES
 from lotbook.sources.dataset import INPUT_TABLES, Dataset
 from lotbook.sources.landing import LandingZone
 from lotbook.sources.providers import provider_bars
-from lotbook.sources.scratch import fresh_folder
+from lotbook.sources.scratch import fresh_folder, written
 from lotbook.sources.seeds import write_exclusions
-from lotbook.sources.warehouse import Warehouse
+from lotbook.sources.storage import Folder
+from lotbook.sources.warehouse import Table, Warehouse
 
 RUN_TIME = dt.datetime(2024, 6, 29, 1, tzinfo=dt.UTC)
 AS_OF = RUN_TIME.date()
@@ -48,6 +49,11 @@ class Inputs(Dataset):
         """The staged bars."""
         return stage_prices(self.read("raw_prices"))
 
+    @cached_property
+    def opens_and_closes(self) -> DataFrame:
+        """What a history needs of the staged bars, computed once because it reads them several times."""
+        return written(self.prices.select("ticker", "date", "open_price", "close_price"))
+
     @cached_property
     def closes(self) -> DataFrame:
         """The dated, positive closes."""
@@ -73,13 +79,13 @@ class Inputs(Dataset):
         """A landing zone that starts empty."""
         return LandingZone(self.spark, fresh_folder(self.spark, "landing"))
 
-    def warehouse(self, *starting_with: str) -> Warehouse:
-        """A new warehouse in which the named tables start as their input tables, without a copy."""
-        warehouse = Warehouse(self.spark, fresh_folder(self.spark, "warehouse"))
-        sources = {name: STARTING_TABLES[name] for name in starting_with}
-        tables = [warehouse.existing(name, self.path(table), INPUT_TABLES[table]) for name, table in sources.items()]
-        if tables:
-            warehouse.publish(*tables)
+    def warehouse(self, *starting_with: str, at: str | None = None) -> Warehouse:
+        """The warehouse `at` a folder, or a new one, where the named tables start as their inputs, without a copy."""
+        warehouse = Warehouse(self.spark, at or fresh_folder(self.spark, "warehouse"))
+        for name in starting_with:
+            source = STARTING_TABLES[name]
+            address = Folder(self.spark, self.path(source)).root
+            warehouse.create_if_absent(Table(name, INPUT_TABLES[source], inherited=address))
         return warehouse
 
     def exclusion_csv(self) -> str:

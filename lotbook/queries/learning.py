@@ -1,4 +1,4 @@
-"""Fitting models to returns. Each model is stored in the `model` layer, to score later data with."""
+"""Fitting models to returns. To score later data with, name a warehouse as `store_in`: its `model` layer keeps them."""
 
 import datetime as dt
 import logging
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from lotbook.analytics.holdings import largest_holdings, open_holdings
 from lotbook.analytics.risk import ticker_betas
 from lotbook.learning import bad_bars, clusters, factor, neighbours, risk_parity, sectors, volatility
-from lotbook.queries.inputs import Inputs
+from lotbook.plans import screening
+from lotbook.queries.inputs import RUN_TIME, Inputs
+from lotbook.relations import RAW_PRICES, TICKER_HABITS
 from lotbook.sources.scratch import checkpoint
 from lotbook.sources.warehouse import Warehouse
 
@@ -22,11 +24,11 @@ def risk_parity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_parity.risk_parity_weights(checkpoint(largest_holdings(open_holdings(data.lot_values))), data.closes)
 
 
-def leading_return_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+def leading_return_factor(spark: SparkSession, data_dir: str, store_in: str | None = None) -> DataFrame:
     """Each ticker's loading on the factor that explains most of all returns."""
     data = Inputs(spark, data_dir)
     fitted = factor.leading_factor(data.closes)
-    data.warehouse().store("model.return_factor", fitted.values)
+    data.warehouse(at=store_in).store("model.return_factor", fitted.values)
     return fitted.loadings
 
 
@@ -40,46 +42,59 @@ def approx_similar_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.similar_tickers(Inputs(spark, data_dir).closes)
 
 
-def ticker_risk_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticker_risk_clusters(spark: SparkSession, data_dir: str, store_in: str | None = None) -> DataFrame:
     """The tickers grouped into four risk profiles by beta and volatility."""
     data = Inputs(spark, data_dir)
     fitted = clusters.fit_risk_profiles(ticker_betas(data.closes))
-    data.warehouse().store("model.risk_profiles", fitted.model)
+    data.warehouse(at=store_in).store("model.risk_profiles", fitted.model)
     return fitted.members
 
 
-def sector_imputation(spark: SparkSession, data_dir: str, hold_out_before: str = "G") -> DataFrame:
+def sector_imputation(
+    spark: SparkSession, data_dir: str, hold_out_before: str = "G", store_in: str | None = None
+) -> DataFrame:
     """A proposed sector for each unlabelled ticker, and for those held out of training to test it."""
     data = Inputs(spark, data_dir)
     tickers = checkpoint(sectors.labelled_moves(data.closes, data.profiles))
     trains = F.col("known_sector").isNotNull() & (F.col("ticker") >= hold_out_before)
-    warehouse = data.warehouse()
+    warehouse = data.warehouse(at=store_in)
     model = warehouse.store("model.sector_moves", sectors.fit_sector_model(tickers.where(trains)))
     predictions = checkpoint(sectors.predict_sectors(tickers.where(~trains), model))
     _report(warehouse, "model.sector_accuracy", sectors.accuracy_report(predictions, tickers.where(trains)))
     return predictions
 
 
-def volatility_forecast(spark: SparkSession, data_dir: str, test_from: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+def volatility_forecast(
+    spark: SparkSession, data_dir: str, test_from: dt.date = dt.date(2024, 1, 1), store_in: str | None = None
+) -> DataFrame:
     """Each ticker's forecast and actual movement from the month of `test_from` on, trained on earlier months."""
     data = Inputs(spark, data_dir)
     months = checkpoint(volatility.monthly_movements(data.closes))
     is_tested = F.col("month") >= test_from.replace(day=1)
-    warehouse = data.warehouse()
+    warehouse = data.warehouse(at=store_in)
     model = warehouse.store("model.movement_blend", volatility.fit_movement_model(months.where(~is_tested)))
     forecasts = volatility.forecast_movements(months.where(is_tested), model)
     _report(warehouse, "model.movement_errors", volatility.error_report(forecasts))
     return forecasts
 
 
-def bad_bar_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def bad_bar_scores(spark: SparkSession, data_dir: str, store_in: str | None = None) -> DataFrame:
     """Every bar scored by how likely it is a provider error, given its ticker's habits."""
     data = Inputs(spark, data_dir)
     signals = checkpoint(bad_bars.bar_signals(data.prices))
-    habits = data.warehouse().store("model.ticker_habits", bad_bars.fit_habits(signals))
+    habits = data.warehouse(at=store_in).store(TICKER_HABITS, bad_bars.fit_habits(signals))
     return bad_bars.score_bars(signals, habits)
 
 
+def screen_landed_bars(spark: SparkSession, data_dir: str, store_in: str | None = None) -> DataFrame:
+    """Every landed row that is not loaded yet, scored as a possible provider error by the stored habits."""
+    data = Inputs(spark, data_dir)
+    warehouse, models = data.warehouse(RAW_PRICES), data.warehouse(at=store_in)
+    screening.learn_habits(warehouse, models)
+    scored = screening.screen_rows(warehouse, data.unloaded_prices(RUN_TIME), models)
+    return scored.selectExpr("metafile_name AS file_path", "ticker", "date", "close", "score", "probe_score")
+
+
 def _report(warehouse: Warehouse, name: str, figures: DataFrame) -> None:
     """Keep a model's one row of test figures beside it, and log them."""
     log.info("%s: %s", name, warehouse.store(name, figures).first().asDict())

@@ -14,11 +14,10 @@ from lotbook.plans import build, positions
 from lotbook.plans.audit import store_failures
 from lotbook.plans.daily import run_jobs
 from lotbook.plans.history_table import rebuild_history, refresh_history, store_history
+from lotbook.plans.partitions import MONTH
 from lotbook.plans.price_table import merge_prices, store_prices
 from lotbook.queries.inputs import AS_OF, RUN_TIME, STARTING_TABLES, Inputs
 from lotbook.relations import EXCLUSIONS, LOT_VALUES, PRICE_FACT, PRICE_VERSIONS, RAW_LOTS, RAW_PRICES, STAGED_LOTS
-from lotbook.sources.scratch import written
-from lotbook.sources.sql_catalog import run_sql
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +52,7 @@ def stage_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored price table, with each ticker's newest bar flagged."""
     data = Inputs(spark, data_dir)
-    return store_prices(data.warehouse(), data.read("raw_prices"))
+    return store_prices(data.warehouse(), data.read("raw_prices")).drop(MONTH)
 
 
 def position_gain_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +66,7 @@ def gain_loss_history(
 ) -> DataFrame:
     """The stored history: each lot on every trading day it was held, beside the benchmark."""
     data = Inputs(spark, data_dir)
-    prices = written(data.prices.select("ticker", "date", "open_price", "close_price"))
-    return store_history(data.warehouse(), data.lots, prices, as_of, benchmark)
+    return store_history(data.warehouse(), data.lots, data.opens_and_closes, as_of, benchmark).drop(MONTH)
 
 
 def lot_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +141,7 @@ def query_stored_layers(
     warehouse = data.warehouse()
     warehouse.store(STAGED_LOTS, stage_positions(spark, data_dir))
     store_prices(warehouse, data.read("raw_prices"))
-    return run_sql(warehouse, BOUGHT_SHARE_OF_VOLUME, {"first_day": first_day, "last_day": last_day})
+    return warehouse.sql(BOUGHT_SHARE_OF_VOLUME, {"first_day": first_day, "last_day": last_day})
 
 
 def merge_price_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +150,7 @@ def merge_price_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = data.warehouse()
     store_prices(warehouse, data.read("raw_prices"))
     changed = merge_prices(warehouse, data.unloaded_prices(RUN_TIME))
-    return changes.with_actions(warehouse.read(PRICE_FACT), changed)
+    return changes.with_actions(warehouse.read(PRICE_FACT).drop(MONTH), changed)
 
 
 def refresh_history_incrementally(spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN_TIME) -> DataFrame:

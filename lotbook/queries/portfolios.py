@@ -1,4 +1,4 @@
-"""Holdings, performance and risk of each holder."""
+"""Holdings, performance and risk of each holder. Stored reports go to the warehouse at `store_in`, if one is named."""
 
 import datetime as dt
 
@@ -24,11 +24,15 @@ def top_holdings_per_holder(spark: SparkSession, data_dir: str, top_n: int = hol
 
 
 def month_end_holdings(
-    spark: SparkSession, data_dir: str, first_month: dt.date = FIRST_DAY, last_month: dt.date = LAST_DAY
+    spark: SparkSession,
+    data_dir: str,
+    first_month: dt.date = FIRST_DAY,
+    last_month: dt.date = LAST_DAY,
+    store_in: str | None = None,
 ) -> DataFrame:
     """The stored monthly statements: what each account held at every month end, and its value then."""
     data = Inputs(spark, data_dir)
-    return store_statements(data.warehouse(), data.lots, data.closes, first_month, last_month)
+    return store_statements(data.warehouse(at=store_in), data.lots, data.closes, first_month, last_month)
 
 
 def realised_gains_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,11 +40,13 @@ def realised_gains_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdings.realised_gains_by_year(Inputs(spark, data_dir).read("raw_positions"))
 
 
-def portfolio_daily_value(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def portfolio_daily_value(
+    spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, store_in: str | None = None
+) -> DataFrame:
     """The stored curve of each holder's daily cost, value and benchmark value."""
     data = Inputs(spark, data_dir)
-    history = gain_loss_history(data.lots, data.prices, as_of, by_holder=True)
-    return data.warehouse().store(DAILY_VALUES, performance.portfolio_daily_value(history))
+    history = gain_loss_history(data.lots, data.opens_and_closes, as_of)
+    return data.warehouse(at=store_in).store(DAILY_VALUES, performance.portfolio_daily_value(history))
 
 
 def portfolio_daily_value_filled(
@@ -86,17 +92,17 @@ def holder_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.value_at_risk(risk.scenario_losses(data.lot_values, data.closes))
 
 
-def approx_active_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_counts(spark: SparkSession, data_dir: str, store_in: str | None = None) -> DataFrame:
     """Estimated distinct buyers and symbols per month, year and overall, from stored monthly sketches."""
     data = Inputs(spark, data_dir)
-    sketches = data.warehouse().store(BUYING_SKETCHES, activity.monthly_sketches(data.read("raw_positions")))
+    sketches = data.warehouse(at=store_in).store(BUYING_SKETCHES, activity.monthly_sketches(data.read("raw_positions")))
     return activity.activity_by_period(sketches)
 
 
 def approx_gain_percentiles(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Estimated daily percentiles of the lots' value over their cost."""
     data = Inputs(spark, data_dir)
-    return performance.gain_percentiles(gain_loss_history(data.lots, data.prices, as_of))
+    return performance.gain_percentiles(gain_loss_history(data.lots, data.opens_and_closes, as_of))
 
 
 def portfolio_scores(spark: SparkSession, data_dir: str) -> DataFrame:

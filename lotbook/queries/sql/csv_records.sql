@@ -5,6 +5,6 @@ WITH lines AS (
     FROM landed_lines
     WHERE ends_with(file_path, '.csv')
 )
-SELECT file_path, record.cells, first_line.cells AS header
+SELECT file_path, record.line_no, record.cells, first_line.cells AS header
 FROM (FROM lines WHERE line_no > 1 AND line <> '') record
 LEFT JOIN (FROM lines WHERE line_no = 1) first_line USING (file_path)

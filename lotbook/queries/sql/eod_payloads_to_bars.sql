@@ -3,11 +3,11 @@ WITH records AS (
 ),
 objects AS (
     SELECT *, [if(json_type(record, key) IN ('BIGINT', 'UBIGINT', 'DOUBLE'), record ->> key, NULL)::DOUBLE
-               FOR key IN ['open', 'high', 'low', 'adjusted_close']] AS numbers
+               FOR key IN ['open', 'high', 'low', 'adjusted_close', 'volume']] AS numbers
     FROM records
     WHERE json_type(record) = 'OBJECT'
 )
 SELECT reply_id, ticker, try_cast(regexp_extract(record ->> 'date', '^\d{4}-\d\d-\d\d$') AS DATE) AS date,
        numbers[1] AS open, numbers[2] AS high, numbers[3] AS low, numbers[4] AS close,
-       if(json_type(record, 'volume') LIKE '%BIGINT', try_cast(record ->> 'volume' AS BIGINT), NULL) AS volume
+       if(numbers[5] % 1 = 0, try_cast(record ->> 'volume' AS BIGINT), NULL) AS volume
 FROM objects

@@ -10,7 +10,7 @@ entries AS (
     FROM documents
 )
 SELECT payload_id, row_no,
-       try_cast(regexp_extract(cells[list_position(fields, 'cik')], '^[+-]?[0-9]+$') AS BIGINT) AS cik,
+       try_cast(regexp_extract(cells[list_position(fields, 'cik')], '^[+-]?[0-9]+(\.0*)?$') AS BIGINT) AS cik,
        cells[list_position(fields, 'name')] AS name,
        cells[list_position(fields, 'ticker')] AS ticker,
        cells[list_position(fields, 'exchange')] AS exchange
