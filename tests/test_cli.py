@@ -3,8 +3,9 @@
 import pytest
 
 from lotbook.cli import main
-from lotbook.schemas import EDITED_LOT, RAW_PRICE
-from tests.samples import loaded, lot, rows, write_lines, write_parquet
+from lotbook.relations import RAW_LOTS, RAW_PRICES
+from lotbook.schemas import EDITED_LOT, LOT, RAW_PRICE
+from tests.samples import frame, loaded, lot, rows, write_dataset, write_lines, write_parquet
 
 
 @pytest.fixture
@@ -28,7 +29,9 @@ def test_from_typed_lots_to_an_answer_in_sql(spark, data_dirs, stored_in, landin
     assert main(["sql", question, *stored_in, *options]) == 0
     assert rows(spark.read.parquet(str(tmp_path / "answer"))) == [("AAB",), ("ZED",)]
     assert main(["dashboard", *stored_in]) == 0 and "$10" in capsys.readouterr().out
-    assert main(["unused", *stored_in]) == 0 and "position_gain_loss" in capsys.readouterr().out
+    assert main(["archive", *stored_in, "--before", "2100-01-01"]) == 0
+    assert main(["screen", "prices", *stored_in, "--landing", str(landing), "--learn"]) == 0
+    assert "probe_score" in capsys.readouterr().out
 
 
 def test_a_dry_run_shows_what_a_load_then_takes(stored_in, landing, capsys):
@@ -56,3 +59,41 @@ def test_a_refused_save_fails_the_command(stored_in, tmp_path):
 def test_a_query_runs_by_name(spark, data_dirs, capsys):
     assert main(["query", "open_lot_holders", data_dirs["awkward"]]) == 0
     assert "O'Neil" in capsys.readouterr().out
+
+
+def test_a_sheet_is_exported_edited_and_saved(spark, warehouse, tmp_path):
+    names = [None, "", " pad ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "lone\rcr", "é", "a\\b", '"', "#x"]
+    lots = [lot(id, name, shares=0.1 + 0.2) for id, name in enumerate(names)] + [lot(20, shares=float("inf"))]
+    before, at = rows(warehouse.store(RAW_LOTS, frame(spark, lots, LOT))), ["--warehouse", warehouse.folder.root]
+    assert main(["export", str(tmp_path / "sheet"), *at]) == main(["save", str(tmp_path / "sheet"), *at]) == 0
+    assert rows(warehouse.read(RAW_LOTS)) == before
+
+    (exported,) = (tmp_path / "sheet").glob("*.csv")
+    (tmp_path / "edited.csv").write_bytes(exported.read_bytes() + b",Zoe,,ZED,many,2024-02-30\r\n,Abe,,AAA,2\r\n")
+    assert main(["save", str(tmp_path / "edited.csv"), *at]) == 0
+    assert rows(warehouse.read(RAW_LOTS))[:-2] == before
+    assert rows(warehouse.read(RAW_LOTS), "id", "holder", "shares")[-2:] == [(21, "Zoe", None), (22, "Abe", 2)]
+    with pytest.raises(ValueError, match="lacks columns"):
+        main(["save", write_lines(tmp_path / "other.csv", "id,fee", "1,2"), *at])
+
+
+def test_ingestion_takes_a_landing_prefix_and_a_target(warehouse, landing, data_dirs):
+    feeds = ["--warehouse", warehouse.folder.root, "--landing", str(landing), "--replies", data_dirs["awkward"]]
+    assert main(["ingest", *feeds, "--also", "ZED", "--prefix", "by hand", "--target", "trial.prices"]) == 0
+    assert {name.split("/")[0] for (name,) in rows(warehouse.read("trial.prices"), "metafile_name")} == {"by hand"}
+    assert warehouse.find(RAW_PRICES) is None
+
+
+def test_the_dashboard_lists_every_holder(spark, warehouse, tmp_path, capsys):
+    warehouse.store(RAW_LOTS, frame(spark, [lot(id, f"holder {id:03}") for id in range(120)], LOT))
+    assert main(["dashboard", "--warehouse", warehouse.folder.root]) == 0 and "holder 119" in capsys.readouterr().out
+    assert main(["dashboard", "--warehouse", warehouse.folder.root, "--out", str(tmp_path / "board")]) == 0
+    assert spark.read.parquet(str(tmp_path / "board/holders")).count() == 120
+
+
+def test_a_query_covers_the_users_own_dates(spark, tmp_path, capsys):
+    prices = [loaded("AAA", date) for date in ("2021-03-01", "2025-02-03")]
+    tables = write_dataset(tmp_path, {"raw_prices": prices, "raw_positions": [lot(1, bought="2021-01-01")]})
+    assert main(["query", "gain_loss_history", tables]) == 0 and "2025-02-03" in capsys.readouterr().out
+    assert main(["query", "month_end_holdings", tables, "--parameter", "last_month", "2021-04-01"]) == 0
+    assert "2021-03-31" in capsys.readouterr().out

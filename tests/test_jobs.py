@@ -1,6 +1,7 @@
 """Ingesting prices, building models and saving lots, with stops and restarts."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -8,9 +9,10 @@ from lotbook.operators.staging import stage_prices
 from lotbook.plans.audit import read_failures
 from lotbook.plans.build import build_models
 from lotbook.plans.daily import run_jobs
-from lotbook.plans.ingest import ingest_prices, repair_prices
+from lotbook.plans.ingest import current_marks, ingest_prices, repair_prices
 from lotbook.plans.positions import SaveRefused, read_positions, save_positions
-from lotbook.relations import LOT_HISTORY, LOT_VALUES, PRICE_FACT, RAW_LOTS, RAW_PRICES, STAGED_PRICES
+from lotbook.plans.upkeep import archive_superseded
+from lotbook.relations import LOT_HISTORY, LOT_VALUES, PRICE_ARCHIVE, PRICE_FACT, RAW_LOTS, RAW_PRICES, STAGED_PRICES
 from lotbook.schemas import BAR, EDITED_LOT, FETCH_CONFIG, LOT, RAW_PRICE
 from tests.samples import EDITED, LATER, NAN, NOW, bar, day, frame, loaded, lot, rows, write_lines
 from tests.stops import stopped_at
@@ -46,6 +48,48 @@ def test_the_daily_run_catches_up_and_lands_under_its_utc_date(stocked, zone, of
     assert rows(stocked.read(RAW_PRICES).groupBy("ticker").count()) == [("AAA", 3), ("NEW", 3)]
 
 
+def test_marks_follow_new_loads_without_reading_the_old_ones(spark, stocked, zone, offered):
+    first = Path(stocked.folder.path(stocked.table(RAW_PRICES).load_folder).removeprefix("file:"))
+    ingest_prices(stocked, zone, offered.where("ticker = 'NEW'"), NOW)
+    # Damage made up for the test: reading the first load again would fail.
+    for file in first.glob("*.parquet"):
+        file.write_text("unreadable")
+    assert rows(current_marks(stocked)) == [("AAA", day("01-03")), ("NEW", day("01-04"))]
+    stocked.store(RAW_PRICES, frame(spark, [loaded("AAA", "01-02")], RAW_PRICE))
+    assert rows(current_marks(stocked)) == [("AAA", day("01-02"))]
+
+
+def test_different_requests_at_one_run_time_all_land_and_a_repeated_one_does_not(spark, warehouse, zone, offered):
+    for ticker in ("AAA", "NEW", "AAA"):
+        request = frame(spark, [{"run_id": 1, "tickers": [ticker], "period": "max"}], FETCH_CONFIG)
+        ingest_prices(warehouse, zone, offered, NOW, requests=request)
+    assert rows(warehouse.read(RAW_PRICES).groupBy("ticker").count()) == [("AAA", 3), ("NEW", 3)]
+
+
+def test_the_first_run_already_leaves_out_excluded_symbols(stocked, zone, offered, tmp_path):
+    exclusions = write_lines(tmp_path / "delisted.csv", "delisted_tickers", "NEW")
+    assert rows(run_jobs(stocked, zone, offered, exclusions, NOW, jobs=["ingest"]).ingest.tickers) == [("AAA",)]
+
+
+def test_the_staging_view_shows_a_save_at_once(spark, stocked, exclusions):
+    build_models(stocked, exclusions, NOW.date())
+    save_positions(stocked, edit_of(spark, lot(7), lot(8), lot(9, sym="GONE")), NOW)
+    assert rows(spark.table("staging.stage_positions"), "id") == [(7,), (8,)]
+
+
+def test_archiving_moves_old_superseded_rows_once_and_loading_goes_on(spark, stocked, zone, offered):
+    versions = [loaded("AAA", "01-02"), loaded("AAA", "01-02"), loaded("AAA", "01-03", open=None)]
+    versions += [loaded("NEW", "01-02", load=load) for load in (1, 5, 6)]
+    staged = rows(stage_prices(stocked.store(RAW_PRICES, frame(spark, versions, RAW_PRICE))))
+    cut_off = dt.datetime(2024, 2, 5)
+    with stopped_at(stocked.folder, "write_text", call=2):
+        archive_superseded(stocked, cut_off)
+    assert [archive_superseded(stocked, cut_off) for _ in range(2)] == [3, 0]
+    assert rows(stocked.read(PRICE_ARCHIVE)) == rows(frame(spark, versions[1:4], RAW_PRICE))
+    assert rows(stage_prices(stocked.read(RAW_PRICES))) == staged
+    assert ingest_prices(stocked, zone, offered, NOW).row_count + 3 == stocked.read(RAW_PRICES).count()
+
+
 def test_extra_tickers_are_fetched_although_nobody_holds_them(warehouse, zone, offered):
     ingest_prices(warehouse, zone, offered, NOW, extra_tickers=["OTHER"])
     assert rows(warehouse.read(RAW_PRICES), "ticker") == [("OTHER",)] * 3
@@ -63,6 +107,7 @@ def test_a_run_repeated_after_a_stop_at_any_step_loads_its_batch_once(stocked, z
 
 @pytest.mark.parametrize("full_refresh", [False, True])
 def test_an_empty_or_incomplete_batch_changes_nothing(stocked, zone, landing, offered, full_refresh):
+    current_marks(stocked)
     before = stocked.relations()
     for batch in (offered.where("ticker = 'OTHER'"), offered.drop("volume"), offered.drop("date")):
         report = ingest_prices(stocked, zone, batch, NOW, full_refresh=full_refresh)

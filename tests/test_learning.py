@@ -129,6 +129,12 @@ def test_a_calendar_longer_than_the_subspace_converges_to_the_same_factor(spark)
     np.testing.assert_allclose([loading for _, loading in loadings], leading_loadings(returns), atol=1e-8)
 
 
+def test_a_factor_that_has_not_settled_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(factor, "MOST_PASSES", 2)
+    with pytest.raises(ArithmeticError):
+        factor.leading_factor(closes_of(spark, market(40, 90)), subspace_size=2)
+
+
 def test_prices_that_never_move_load_on_no_factor(spark):
     assert rows(factor.leading_factor(closes_of(spark, np.zeros((2, 9)))).loadings, "days", "loading") == [(9, 0)] * 2
 
@@ -143,10 +149,10 @@ def assert_near_best(found: pd.DataFrame, returns: pd.DataFrame, shortfall: floa
     assert found.similarity.mean() >= np.sort(cosines)[:, -5:].mean() - shortfall
 
 
-def test_neighbours_within_one_block_are_exact(spark, data_dir):
+def test_neighbours_are_nearly_the_best(spark, data_dir):
     returns = return_table(data_dir)
     usable = returns[(returns.count(axis=1) >= 60) & (returns.abs().sum(axis=1) > 0)].fillna(0)
-    assert_near_best(result(spark, "approx_similar_tickers", data_dir), usable, shortfall=1e-12)
+    assert_near_best(result(spark, "approx_similar_tickers", data_dir), usable, shortfall=neighbours.ACCEPTED_SHORTFALL)
 
 
 @pytest.mark.parametrize("tickers", [1, 3])
@@ -198,6 +204,20 @@ def test_few_or_crowded_points_get_a_cluster_each_however_they_are_partitioned(s
         assert [cluster for _, cluster in rows(fitted.members, "ticker", "cluster")] == expected
 
 
+def test_a_model_is_read_back_from_where_it_was_stored_and_scores_new_tickers(spark, data_dirs, warehouse):
+    members = QUERIES["ticker_risk_clusters"](spark, data_dirs["realistic"], store_in=warehouse.folder.root)
+    newcomers = members.selectExpr("concat('new ', ticker) AS ticker", "beta + 1e-9 AS beta", "volatility")
+    assigned = clusters.assign_risk_profiles(newcomers, warehouse.read("model.risk_profiles"))
+    assert rows(assigned, "volatility", "cluster") == rows(members, "volatility", "cluster")
+
+
+def test_screening_tells_prices_that_are_off_by_half_from_true_ones(spark, data_dirs):
+    scored = result(spark, "screen_landed_bars", data_dirs["realistic"])
+    assert len(scored) == len(stated("unloaded_prices", data_dirs["realistic"]))
+    scored = scored.query("close > 0").dropna()
+    assert len(scored) > 200 and (scored.probe_score.to_numpy()[:, None] > scored.score.to_numpy()).mean() > 0.93
+
+
 def test_held_out_sectors_beat_the_commonest_guess(spark, data_dirs):
     found = result(spark, "sector_imputation", data_dirs["realistic"])
     held_out = found.dropna(subset="known_sector")

@@ -5,7 +5,15 @@ from dataclasses import replace
 
 import pytest
 
-from lotbook.plans.load import CSV_PRICE_FILES, JSON_PRICE_FILES, PRICE_FILES, Target, dry_run, load_files
+from lotbook.plans.load import (
+    CSV_PRICE_FILES,
+    JSON_PRICE_FILES,
+    PRICE_FILES,
+    Target,
+    dry_run,
+    file_dialects,
+    load_files,
+)
 from lotbook.relations import LOAD_LEDGER, RAW_PRICES
 from lotbook.schemas import BAR, BIGINT, LEDGER, RAW_PRICE, STRING, layout
 from lotbook.sources.landing import LandingZone
@@ -42,6 +50,42 @@ def test_each_file_is_loaded_once_whatever_its_name_or_later_content(warehouse,
     assert warehouse.read(LOAD_LEDGER).count() == 3
 
 
+def test_files_with_hidden_names_are_loaded_and_empty_ones_reported(warehouse, zone, landing):
+    names = [".d/.e.parquet", "_c.parquet", "_late/b.parquet", "a.parquet"]
+    for name in (*names, "_temporary/0/unfinished.parquet"):
+        land(landing, name, name)
+    (landing / "prices/empty.parquet").touch()
+    for _ in range(2):
+        assert list(load_files(warehouse, zone, replace(PRICE_FILES, subfolder=""), NOW).refused) == [
+            "prices/empty.parquet"
+        ]
+    assert rows(warehouse.read(RAW_PRICES), "ticker", "metafile_name") == [(name, f"prices/{name}") for name in names]
+
+
+def test_a_full_refresh_with_a_refused_file_changes_nothing(warehouse, zone, landing):
+    land(landing, "a.parquet", "A")
+    land(landing, "b.parquet", "B")
+    load_files(warehouse, zone, PRICE_FILES, NOW)
+    before = warehouse.relations()
+    # Damage made up for the test.
+    write_lines(landing / "prices/b.parquet", "no longer Parquet")
+    report = load_files(warehouse, zone, PRICE_FILES, LATER, full_refresh=True)
+    assert (report.loaded, report.refusals) == (0, 1) and warehouse.relations() == before
+
+
+def test_odd_files_cost_no_further_jobs(spark, warehouse, zone, landing):
+    jobs = []
+    for subfolder, odd_files in {"warm": 0, "plain": 0, "odd": 8}.items():
+        write_parquet(landing / f"{subfolder}/good.parquet", [bar("A", "01-02")])
+        for number in range(odd_files):
+            write_parquet(landing / f"{subfolder}/blank{number}.parquet", [bar("A", None)])
+            write_parquet(landing / f"{subfolder}/other{number}.parquet", [], layout(**{f"n{number}": BIGINT}))
+        spark.sparkContext.setJobGroup(subfolder, subfolder)
+        load_files(warehouse, zone, replace(PRICE_FILES, subfolder=subfolder), NOW)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(subfolder)))
+    assert jobs[2] == jobs[1]
+
+
 def test_target_and_ledger_are_created_before_any_file_lands(warehouse, zone):
     load_files(warehouse, zone, PRICE_FILES, NOW)
     assert [warehouse.read(name).schema for name in (RAW_PRICES, LOAD_LEDGER)] == [RAW_PRICE, LEDGER]
@@ -157,24 +201,66 @@ def test_a_csv_file_that_is_split_over_tasks_keeps_its_header(warehouse, zone, l
 def test_json_values_must_have_their_own_type(warehouse, zone, landing):
     # The broken lines are made up for the test.
     bad = ['{"ticker": 5}', '{"close": "5"}', '{"volume": 1.5}', '{"date": "2024-1-2"}', '{"open": 1', "{} {}", "[{}]"]
-    good = ['{"volume": 5, "Close": 1, "extra": [1], "ticker": "A"}', "{}"]
+    good = ['{"volume": 5.0, "Close": 1, "extra": [1], "ticker": "A"}', "{}"]
     write_lines(landing / "json_prices/a.json", *good, "", *bad)
     load_files(warehouse, zone, JSON_PRICE_FILES, NOW)
     assert rows(warehouse.read(JSON_PRICE_FILES.table), "ticker", "close", "volume") == [("A", None, 5), (None,) * 3]
     assert rows(warehouse.read(JSON_PRICE_FILES.quarantine), "line") == list(zip(sorted(bad)))
 
 
-def test_a_csv_target_takes_the_types_that_nearly_all_values_fit(warehouse, zone, landing):
-    target = Target("raw.fees", "fees", "csv", separator=";")
-    usual = [f"{number};{number};2024-01-02;true;x{number};" for number in range(20)]
-    write_lines(landing / "fees/a.csv", "id;fee (net);day;paid;row;blank", *usual, "20;1.5;;;;", "n/a;1;;;;")
+def test_a_csv_target_takes_the_narrowest_types_that_lose_no_value(warehouse, zone, landing):
+    target = Target("raw.fees", "fees", "csv")
+    usual = [f"{number};{number};2024-01-02;true;0700;;{number};1" for number in range(20)]
+    odd = "20;1.5;;;AAPL;;n/a;12345678901234567890"
+    write_lines(landing / "fees/a.csv", "id;fee (net);day;paid;row;blank;code;big", *usual, odd)
     load_files(warehouse, zone, target, NOW)
-    write_lines(landing / "fees/b.csv", "blank;row;paid;day;fee (net);id", "now filled;y;false;;2;21")
+    write_lines(landing / "fees/b.csv", "blank,id", "now filled,21", "zero in front,022")
     load_files(warehouse, zone, target, LATER)
     fees = warehouse.read(target.table)
-    assert [kind for _, kind in fees.dtypes[:6]] == ["bigint", "double", "date", "boolean", "string", "string"]
-    assert rows(fees, "id") == list(zip(range(22)))
-    assert rows(warehouse.read(target.quarantine), "line") == [("n/a;1;;;;",)]
+    kinds = ["bigint", "double", "date", "boolean", "string", "string", "string", "decimal(38,0)"]
+    assert [kind for _, kind in fees.dtypes[:8]] == kinds
+    assert rows(fees, "id", "row") == [*((id, "0700") for id in range(20)), (20, "AAPL"), (21, None)]
+    assert rows(warehouse.read(target.quarantine), "line") == [("zero in front,022",)]
+
+
+def test_a_first_load_keeps_every_column_of_every_file(warehouse, zone, landing, monkeypatch):
+    monkeypatch.setattr("lotbook.plans.load.FILES_PER_SCAN", 2)
+    records = [{"id": 1}, {"id": 2}, {"id": 3, "note": "x", "load_id": "y"}]
+    for number, record in enumerate(records):
+        columns = layout(**dict.fromkeys(record, STRING) | {"id": BIGINT})
+        write_parquet(landing / f"fees/{number}.parquet", [record], columns)
+        write_lines(landing / f"fees/{number}.csv", ",".join(record), ",".join(map(str, record.values())))
+        write_lines(landing / f"fees/{number}.json", json.dumps(record))
+    # A damaged upload that sorts first, made up for the test.
+    write_lines(landing / "fees/!.parquet", "not a Parquet file at all")
+    for ending in ("parquet", "csv", "json"):
+        report = load_files(warehouse, zone, Target(f"raw.{ending}_fees", "fees", ending), NOW)
+        assert (report.loaded, report.refusals) == (3, ending == "parquet")
+        loaded = rows(warehouse.read(f"raw.{ending}_fees"), "id", "note", "load_id_")
+        assert loaded == [(1, None, None), (2, None, None), (3, "x", "y")]
+
+
+def test_names_that_differ_in_case_stay_apart_and_later_columns_are_not_dropped(warehouse, zone, landing):
+    sheets, notes = Target("raw.sheets", "in", "csv"), Target("raw.notes", "in", "json")
+    for name, record in {"a": {"n": 1, "N": 2}, "b": {"n": 3, "new": 4}}.items():
+        write_lines(landing / f"in/{name}.csv", ",".join(record), ",".join(map(str, record.values())))
+        write_lines(landing / f"in/{name}.json", json.dumps(record))
+        report, _ = (load_files(warehouse, zone, target, NOW) for target in (sheets, notes))
+    assert rows(warehouse.read(sheets.table), "n", "N_") == rows(warehouse.read(notes.table), "n_", "N") == [(1, 2)]
+    assert list(report.refused) == ["in/b.csv"] and warehouse.read(notes.quarantine).count() == 1
+
+
+def test_separators_and_quoted_line_breaks_are_detected_file_by_file(warehouse, zone, landing):
+    target = Target("raw.notes", "notes", "csv", layout(n=BIGINT, note=STRING))
+    write_lines(landing / "notes/a.csv", "\ufeffnote|n\r", '"a|b,""c""\r', "note|n", 'd"|1\r')
+    write_lines(landing / "notes/b.csv", 'n\t"x,y,z"\tnote', "2\t\tone, two")
+    # A cut line, made up for the test.
+    write_lines(landing / "notes/c.csv", "n;note;more", '3;"cut', "4;whole;", '5;"a;b";')
+    load_files(warehouse, zone, target, NOW)
+    notes = [(1, 'a|b,"c"\r\nnote|n\nd'), (2, "one, two"), (4, "whole"), (5, "a;b")]
+    assert rows(warehouse.read(target.table), "n", "note") == notes
+    assert rows(warehouse.read(target.quarantine), "line") == [('3;"cut',)]
+    assert [dialect for _, dialect in rows(file_dialects(zone, target))] == ["pipe", "tab", "semicolon"]
 
 
 def test_a_json_target_keeps_nested_values(warehouse, zone, landing):
@@ -186,15 +272,15 @@ def test_a_json_target_keeps_nested_values(warehouse, zone, landing):
     assert rows(notes.selectExpr("n", "to_json(tags)")) == [(1, '["x"]'), (2, None)]
 
 
-def test_json_files_may_be_whole_documents(warehouse, zone, landing):
-    target = Target("raw.notes", "notes", "json", multi_line=True)
+@pytest.mark.parametrize("multi_line", [True, None], ids=["named", "detected"])
+def test_json_files_may_be_whole_documents(warehouse, zone, landing, multi_line):
+    target = Target("raw.notes", "notes", "json", multi_line=multi_line)
     write_lines(landing / "notes/array.json", "[", '  {"n": 1.0},', '  {"n": 2}', "]")
     write_lines(landing / "notes/object.json", "{", '  "n": 3', "}")
     # A cut upload, made up for the test.
     write_lines(landing / "notes/cut.json", "[", '  {"n": 4},')
-    load_files(warehouse, zone, target, NOW)
+    assert list(load_files(warehouse, zone, target, NOW).refused) == ["notes/cut.json"]
     assert rows(warehouse.read(target.table), "n") == [(1,), (2,), (3,)]
-    assert rows(warehouse.read(target.quarantine), "metafile_name") == [("notes/cut.json",)]
 
 
 def test_files_may_have_columns_named_like_the_loaders_own(warehouse, zone, landing):
@@ -215,7 +301,7 @@ def test_an_existing_table_is_held_to_its_own_columns_and_not_to_newly_declared_
     assert list(report.refused) == ["prices/a.parquet"] and warehouse.read(RAW_PRICES).isEmpty()
 
 
-def test_a_parquet_target_keeps_the_columns_of_its_first_file(warehouse, zone, landing):
+def test_a_parquet_target_keeps_the_columns_of_its_first_load(warehouse, zone, landing):
     target = Target("raw.counts", "counts")
     write_parquet(landing / "counts/b.parquet", [{"n": 1}], layout(n=BIGINT))
     load_files(warehouse, zone, target, NOW)

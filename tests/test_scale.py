@@ -6,10 +6,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from lotbook.operators.history import gain_loss_history, history_by_quarter
+from lotbook.operators.history import gain_loss_history
 from lotbook.operators.joins import ROWS_PER_SALT, Salting, lookup, salted_lookup
 from lotbook.operators.numbering import with_row_numbers
 from lotbook.operators.staging import stage_lots, stage_prices
+from lotbook.plans.price_table import store_prices
 from lotbook.queries.index import QUERIES
 from lotbook.queries.inputs import Inputs
 from lotbook.queries.sql import statements
@@ -59,21 +60,31 @@ def test_salting_splits_only_frequent_keys_and_loses_no_match(spark):
     assert spread.join(copies, ["key", "salt"]).count() == many.count()
 
 
-@pytest.mark.parametrize("history_of", [gain_loss_history, history_by_quarter])
-def test_the_history_of_one_crowded_ticker_is_spread_over_tasks(spark, set_conf, history_of):
+def test_the_history_of_one_crowded_ticker_is_spread_over_tasks(spark, set_conf):
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     copies = frame(spark, [lot(0)], LOT).selectExpr("explode(sequence(1L, 30000L)) AS id", "* EXCEPT (id)")
     prices = stage_prices(frame(spark, [loaded("AAA", f"01-{day}") for day in range(10, 20)], RAW_PRICE))
-    history = history_of(stage_lots(copies, frame(spark, [], EXCLUSION)), prices, dt.date(2024, 2, 1))
+    history = gain_loss_history(stage_lots(copies, frame(spark, [], EXCLUSION)), prices, dt.date(2024, 2, 1))
     assert history.count() == 300_000
     assert largest_task_share(history) < 0.3
 
 
-def test_the_history_needs_no_sort_to_be_written_by_quarter(spark, data_dirs, capsys):
-    data = Inputs(spark, data_dirs["awkward"])
-    in_order = history_by_quarter(data.lots, data.prices, dt.date(2024, 2, 1)).sortWithinPartitions("quarter")
-    plan = plan_of(in_order, capsys)
+def test_the_history_is_made_in_month_order_with_few_months_in_each_task(spark, data_dirs, capsys):
+    data = Inputs(spark, data_dirs["realistic"])
+    history = gain_loss_history(data.lots, data.opens_and_closes, dt.date(2024, 6, 29))
+    plan = plan_of(history.sortWithinPartitions("month"), capsys)
     assert plan.index("SortMergeJoin") < plan.index("Sort [")
+    files = rows(history.select("month", F.spark_partition_id()).distinct())
+    assert len(files) < len({month for month, _ in files}) + spark.sparkContext.defaultParallelism
+
+
+def test_a_filter_on_the_price_table_prunes_its_folders(spark, data_dirs, set_conf, capsys):
+    set_conf({"spark.sql.maxMetadataStringLength": "1000"})
+    data = Inputs(spark, data_dirs["awkward"])
+    warehouse = data.warehouse()
+    for prices in (store_prices(warehouse, data.read("raw_prices")), warehouse.sql("FROM entity.price_fact")):
+        plan = plan_of(prices.where("month >= '2024-01-01'"), capsys)
+        assert ">= 2024-01-01" in plan.partition("PartitionFilters: [")[2].partition("]")[0]
 
 
 def test_a_salted_lookup_spreads_one_key_over_tasks(spark, set_conf):

@@ -2,16 +2,18 @@
 
 import json
 import os
+from dataclasses import replace
 
 import pytest
 
 from lotbook.operators.staging import stage_lots
+from lotbook.plans.load import PRICE_FILES, load_files
 from lotbook.schemas import EOD_REPLY, EXCLUSION, LOT, RAW_PRICE
 from lotbook.streaming.loading import land_eod_replies, load_landed_files, reply_outcomes
-from lotbook.streaming.lots import keep_lot_values, raise_loss_alerts
-from lotbook.streaming.prices import DAILY_LOADS, keep_current_bars, monitor_loads
-from lotbook.streaming.runner import parquet_stream
-from tests.samples import bar, day, frame, loaded, lot, rows, write_parquet
+from lotbook.streaming.lots import LOSS_ALERTS, OPEN_LOT_VALUES, keep_lot_values, raise_loss_alerts
+from lotbook.streaming.prices import CURRENT_BARS, DAILY_LOADS, keep_current_bars, monitor_loads
+from lotbook.streaming.runner import CheckpointLost, parquet_stream
+from tests.samples import NOW, bar, day, frame, loaded, lot, rows, write_parquet
 from tests.stops import Stopped, stopped_at
 
 
@@ -95,3 +97,43 @@ def test_replies_land_or_are_quarantined_once_across_a_stop(warehouse, zone, arr
     quarantine = land_eod_replies(warehouse, zone, arrive(replies[0], schema=EOD_REPLY))
     assert rows(quarantine, "reply_id", "body") == [(1, body[:-1])]
     assert rows(reply_outcomes(warehouse, zone), "bars", "bad_replies", "close_sum") == [(2, 1, 12)]
+
+
+def test_the_stream_also_loads_files_with_hidden_names_once(warehouse, zone, landing):
+    for name in ("_c", "_late/b", "a"):
+        write_parquet(landing / f"prices/{name}.parquet", [bar(name, "01-02")])
+        stored = load_landed_files(warehouse, zone)
+    assert rows(stored, "ticker") == [("_c",), ("_late/b",), ("a",)]
+
+
+def test_the_two_loaders_refuse_each_others_tables(warehouse, zone, landing):
+    write_parquet(landing / "prices/a.parquet", [bar("A", "01-02")])
+    load_files(warehouse, zone, PRICE_FILES, NOW)
+    load_landed_files(warehouse, zone, table="raw.streamed")
+    with pytest.raises(ValueError, match="fed by the batch loader"):
+        load_landed_files(warehouse, zone)
+    with pytest.raises(ValueError, match="fed by the file stream"):
+        load_files(warehouse, zone, replace(PRICE_FILES, table="raw.streamed"), NOW)
+
+
+def test_a_stream_that_has_lost_its_checkpoint_fails_instead_of_skipping_batches(warehouse, arrive):
+    monitor_loads(warehouse, arrive(loaded("A", "01-02")))
+    warehouse.folder.rename("_streams", "_mislaid")
+    with pytest.raises(CheckpointLost):
+        monitor_loads(warehouse, arrive(loaded("A", "01-03")))
+
+
+def test_one_bar_rewrites_only_its_own_partition(warehouse, arrive, lots):
+    def run_all(stream):
+        keep_current_bars(warehouse, stream)
+        raise_loss_alerts(warehouse, stream, lots)
+        return keep_lot_values(warehouse, stream, lots)
+
+    run_all(arrive(loaded("AAA", "01-04", close=7), loaded("BBB", "01-05", close=7)))
+    before = warehouse.relations()
+    assert rows(run_all(arrive(loaded("AAA", "01-04", close=6, load=2))), "id", "last_price") == [(1, 6), (2, 7)]
+    for table in (CURRENT_BARS, LOSS_ALERTS, OPEN_LOT_VALUES):
+        assert rows(warehouse.read(table, since=before[table]), "ticker") == [("AAA",)]
+    edited = lots.withColumn("shares", lots.shares * 2)
+    values = keep_lot_values(warehouse, arrive(loaded("OTHER", "01-04")), edited)
+    assert rows(values, "id", "market_value") == [(1, 12), (2, 14)]

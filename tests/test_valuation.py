@@ -7,7 +7,7 @@ import pytest
 from lotbook.analytics.repairs import split_adjusted_closes
 from lotbook.operators import exposure, fetching, quality
 from lotbook.operators.changes import price_versions
-from lotbook.operators.history import gain_loss_history, history_by_quarter
+from lotbook.operators.history import gain_loss_history
 from lotbook.operators.prices import latest_bars, price_marks, price_table
 from lotbook.operators.staging import stage_lots, stage_prices
 from lotbook.operators.tickers import company_profiles
@@ -111,9 +111,8 @@ def test_lots_are_valued_at_their_sale_or_else_the_latest_close(lots, raw_prices
     ]
 
 
-@pytest.mark.parametrize("history_of", [gain_loss_history, history_by_quarter])
-def test_history_has_a_row_per_day_held_and_one_for_a_lot_without_bars(lots, raw_prices, history_of):
-    history = history_of(lots, stage_prices(raw_prices), AS_OF)
+def test_history_has_a_row_per_day_held_and_one_for_a_lot_without_bars(lots, raw_prices):
+    history = gain_loss_history(lots, stage_prices(raw_prices), AS_OF)
     assert rows(history.selectExpr("id", "last_date", "market_value", "round(benchmark_gain_loss, 9)")) == [
         (1, day("01-02"), 110, 10),
         (1, day("01-03"), 130, 20),
@@ -129,9 +128,8 @@ def test_history_has_a_row_per_day_held_and_one_for_a_lot_without_bars(lots, raw
     ]
 
 
-@pytest.mark.parametrize("history_of", [gain_loss_history, history_by_quarter])
-def test_history_takes_another_date_and_benchmark(lots, raw_prices, history_of):
-    history = history_of(lots, stage_prices(raw_prices), day("01-03"), "BBB").where("id = 1")
+def test_history_takes_another_date_and_benchmark(lots, raw_prices):
+    history = gain_loss_history(lots, stage_prices(raw_prices), day("01-03"), "BBB").where("id = 1")
     assert rows(history, "last_date", "benchmark_market_value") == [(day("01-02"), 96), (day("01-03"), 90)]
 
 
@@ -171,7 +169,7 @@ def test_the_dashboard_takes_holders_and_a_size(raw_lots):
             exposure.dashboard(raw_lots, top_n=size)
 
 
-def test_fetch_groups_come_newest_first_and_can_be_cut_into_parts(lots, raw_prices):
+def test_fetch_groups_come_newest_first_and_requests_are_bounded(lots, raw_prices):
     tickers, marks = fetching.held_tickers(lots), price_marks(raw_prices)
     assert [tuple(group)[:3] for group in fetching.fetch_groups(tickers, marks).collect()] == [
         ("incremental", day("01-08"), ["AAA"]),
@@ -179,8 +177,8 @@ def test_fetch_groups_come_newest_first_and_can_be_cut_into_parts(lots, raw_pric
         ("incremental", None, ["CCC"]),
         ("full_refresh", None, ["AAA", "BBB", "CCC"]),
     ]
-    parts = fetching.fetch_groups(tickers, marks, parts=1000).where("mode = 'full_refresh'")
-    assert rows(parts, "tickers") == [(["AAA"],), (["BBB"],), (["CCC"],)]
+    requests = fetching.provider_requests(tickers, marks, AS_OF, wide_size=2).where("mode = 'full_refresh'")
+    assert rows(requests, "request_no", "tickers") == [(1, ["AAA", "BBB"]), (2, ["CCC"])]
 
 
 def test_the_past_is_adjusted_for_splits_but_not_for_spikes_or_crashes(spark):
@@ -191,6 +189,13 @@ def test_the_past_is_adjusted_for_splits_but_not_for_spikes_or_crashes(spark):
     assert [close for _, close in rows(adjusted, "date", "adjusted_close")] == pytest.approx(expected)
 
 
+def test_falls_between_the_usual_split_ratios_stay_crashes(spark):
+    falls = {"crash": 18.2, "deeper crash": 13.4, "ninefold": 11.1, "split": 20.4}
+    bars = [(name, day(f"01-1{n}"), 100 if n < 2 else low) for name, low in falls.items() for n in range(4)]
+    adjusted = split_adjusted_closes(small_frame(spark, bars, "ticker string, date date, close double"))
+    assert rows(adjusted.dropna(), "ticker", "split_ratio") == [("split", 5)]
+
+
 def test_market_cap_bounds_are_inclusive(spark):
     caps = [None, NAN, -1, 249_999_999, 250e6, 2e9, 10e9, 200e9]
     info = frame(spark, [{"ticker": str(n), "fast_market_cap": cap} for n, cap in enumerate(caps)], COMPANY_PROFILE)

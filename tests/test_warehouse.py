@@ -1,17 +1,19 @@
 """Write-then-publish storage, SQL access to it, and the shared working folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from lotbook.plans.upkeep import compact
 from lotbook.schemas import BAR, EXCLUSION
 from lotbook.sources.frames import small_frame
-from lotbook.sources.scratch import fresh_folder, shared_folder
+from lotbook.sources.scratch import Scratch, fresh_folder, shared_folder, written
 from lotbook.sources.seeds import read_exclusions, write_exclusions
-from lotbook.sources.sql_catalog import run_sql
-from lotbook.sources.warehouse import Table, View, Warehouse, partitioned
+from lotbook.sources.warehouse import MARKER, Table, View, Warehouse
 from tests.samples import bar, frame, rows, write_parquet
+from tests.stops import stopped_at
 
 
 def test_drafts_are_invisible_until_published_together(spark, warehouse):
@@ -24,29 +26,35 @@ def test_drafts_are_invisible_until_published_together(spark, warehouse):
     assert [table.count() for table in (begun_earlier, reader.read("one.a"), reader.read("two.b"))] == [1, 2, 2]
 
 
-def test_one_partition_can_be_read_and_replaced_alone(spark, warehouse):
-    warehouse.store("one.a", partitioned(spark.range(6), "nullif(id % 3, 0)"))
-    stored = warehouse.table("one.a")
-    assert rows(warehouse.read(stored.only([None]))) == [(0,), (3,)]
-    replacement = partitioned(spark.range(7, 8), "id % 3")
-    warehouse.publish(warehouse.draft("one.a", replacement, onto=stored.without([1, None])))
-    assert rows(warehouse.read("one.a")) == [(2,), (5,), (7,)]
+def test_loads_stopped_between_or_within_their_markers_never_count(spark, warehouse):
+    def drafts(value):
+        row = spark.range(value, value + 1)
+        return [warehouse.draft(name, row, warehouse.table(name, row.schema)) for name in ("one.a", "one.b")]
 
+    warehouse.publish(*drafts(1))
+    with stopped_at(warehouse.folder, "write_text", call=2):
+        warehouse.publish(*drafts(2))
+    # A marker that was cut short, made up for the test.
+    warehouse.folder.write_text(f"{drafts(3)[0].load_folder}/{MARKER}", '{"name": "one')
+    assert rows(warehouse.read("one.a")) == [(1,)]
+    first = warehouse.table("one.a")
+    warehouse.publish(*drafts(4))
+    assert rows(warehouse.read("one.a")) == rows(warehouse.read("one.b")) == [(1,), (4,)]
+    assert rows(warehouse.read("one.a", since=first)) == [(4,)]
 
-def test_unused_folders_are_those_replaced_or_never_published(spark, warehouse):
-    warehouse.store("one.a", spark.range(1))
-    unused = [*warehouse.table("one.a").folders, *warehouse.draft("one.a", spark.range(1)).folders]
-    warehouse.store("one.a", partitioned(spark.range(2), "id"))
-    assert warehouse.unused_folders() == sorted(unused)
 
+def test_partitions_are_replaced_alone_and_survive_compaction(spark, warehouse):
+    def numbers(*bounds):
+        return spark.range(*bounds).selectExpr("id", "nullif(id % 3, 0) AS rest")
 
-def test_compacting_keeps_rows_and_notes(spark, warehouse):
-    first = warehouse.draft("one.a", spark.range(2))
-    warehouse.publish(warehouse.draft("one.a", spark.range(1), onto=first).noting(batch_id=7))
-    warehouse.compact("one.a")
-    compacted = warehouse.table("one.a")
-    assert (len(compacted.folders), compacted.notes) == (1, {"batch_id": 7})
-    assert rows(warehouse.read(compacted)) == [(0,), (0,), (1,)]
+    warehouse.store("one.parts", numbers(6), partitioned_by="rest")
+    replaced = warehouse.draft("one.parts", numbers(7, 8), warehouse.table("one.parts"), replacing=[1, None])
+    warehouse.publish(replaced.noting(batch_id=7))
+    assert rows(warehouse.read("one.parts")) == rows(warehouse.sql("FROM one.parts")) == [(2, 2), (5, 2), (7, 1)]
+    compact(warehouse, "one.parts")
+    compacted = warehouse.table("one.parts")
+    assert (compacted.version, compacted.load_id, compacted.notes) == (2, 1, {"batch_id": 7})
+    assert rows(spark.read.parquet(warehouse.folder.path(compacted.version_folder)), "id") == [(2,), (5,), (7,)]
 
 
 def test_an_unknown_table_is_an_error_unless_a_schema_is_given(warehouse):
@@ -55,30 +63,36 @@ def test_an_unknown_table_is_an_error_unless_a_schema_is_given(warehouse):
     assert warehouse.read_or_empty("one.a", BAR).schema == BAR
 
 
-@pytest.mark.parametrize("file, kind", [("older.parquet", "EXTERNAL"), ("older, [kept].parquet", "VIEW")])
-def test_sql_reaches_tables_and_views_by_layer_and_follows_changes(spark, warehouse, tmp_path, file, kind):
+@pytest.mark.parametrize("file", ["older.parquet", "older, [kept].parquet"])
+def test_sql_reaches_tables_and_views_by_layer_and_follows_changes(spark, warehouse, tmp_path, file):
     write_parquet(tmp_path / file, [bar("OLD", "01-02")])
-    older = warehouse.existing("one.bars", str(tmp_path / file), BAR)
     both = "SELECT ticker FROM {a} UNION ALL SELECT ticker FROM {b}"
     view = View("two.tickers", both, {"a": "one.bars", "b": "one.none"})
-    warehouse.publish(older, Table("one.none", BAR), view)
-    question = "SELECT * FROM two.tickers WHERE ticker != :unwanted"
-    assert rows(run_sql(warehouse, question, {"unwanted": "'"})) == [("OLD",)]
-    added = frame(spark, [bar("NEW", "01-03"), bar("'", "01-03")], BAR)
-    warehouse.publish(warehouse.draft("one.bars", added, onto=older))
-    assert rows(run_sql(warehouse, question, {"unwanted": "'"})) == [("NEW",), ("OLD",)]
-    assert [spark.catalog.getTable(name).tableType for name in ("one.bars", "two.tickers")] == [kind, "VIEW"]
+    warehouse.publish(Table("one.bars", BAR, inherited=str(tmp_path / file)), Table("one.none", BAR), view)
+    assert rows(warehouse.sql("SELECT * FROM two.tickers WHERE ticker != :unwanted", {"unwanted": "'"})) == [("OLD",)]
+    added = frame(spark, [bar("NEW", "01-03")], BAR)
+    warehouse.publish(warehouse.draft("one.bars", added, onto=warehouse.table("one.bars")))
+    Warehouse(spark, str(tmp_path / "another")).store("one.bars", added)
+    assert rows(spark.table("two.tickers")) == [("NEW",), ("OLD",)]
 
 
 def test_sql_access_never_replaces_someone_elses_table(spark, warehouse):
     spark.sql("CREATE DATABASE theirs")
     spark.range(3).write.saveAsTable("theirs.numbers")
     warehouse.store("theirs.numbers", spark.range(1))
-    with pytest.raises(AnalysisException, match="already exists"):
-        run_sql(warehouse, "SELECT 1")
+    with pytest.raises(AnalysisException, match="theirs"):
+        warehouse.sql("SELECT 1")
     assert spark.table("theirs.numbers").count() == 3
 
 
+def test_scratch_tables_go_with_their_job_and_written_ones_stay(spark):
+    with Scratch(spark) as scratch:
+        passing = scratch.table(spark.range(3))
+        lasting = written(passing)
+    assert not any(Path(file.removeprefix("file://")).exists() for file in passing.inputFiles())
+    assert lasting.count() == 3
+
+
 def test_the_exclusion_list_survives_its_csv_file(spark, tmp_path):
     symbols = ["", " PAD ", "A,B", 'Q"Q', "two\nlines", "back\\slash", "#1", "TWICE", "TWICE", "delisted_tickers"]
     write_exclusions(small_frame(spark, zip(symbols), EXCLUSION), str(tmp_path / "list"))
