@@ -4,21 +4,17 @@ The folder may be on any file system that both Spark and PyArrow reach: a shared
 """
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
-from lotbook.sources.storage import Folder
+from lotbook.sources.storage import Folder, arrow_path
 
 BUFFER_BYTES = 1 << 20
-ARROW_SCHEMES = {"s3a": "s3"}
 
 
 def new_output_folder(spark: SparkSession, address: str) -> Folder:
@@ -40,7 +36,7 @@ def create_file(address: str) -> Iterator[pa.NativeFile]:
 
     A lost task therefore leaves nothing that a reader sees, and its retry cannot add a second copy.
     """
-    files, path = _resolved(address)
+    files, path = arrow_path(address)
     unfinished = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.unfinished")
     with files.open_output_stream(unfinished, compression=None, buffer_size=BUFFER_BYTES) as stream:
         yield stream
@@ -49,10 +45,5 @@ def create_file(address: str) -> Iterator[pa.NativeFile]:
 
 def open_file(address: str) -> pa.NativeFile:
     """Stream a file, which is decompressed on the way if its name ends in '.gz'."""
-    files, path = _resolved(address)
+    files, path = arrow_path(address)
     return files.open_input_stream(path, buffer_size=BUFFER_BYTES)
-
-
-def _resolved(address: str) -> tuple[FileSystem, str]:
-    scheme, authority, path = re.fullmatch(r"([\w+.-]+):(?://([^/]*))?(/.*)", address).groups()
-    return FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}{quote(path)}")
