@@ -83,16 +83,20 @@ class _Tokens:
         self._trains = np.append(False, np.repeat(trains, np.diff(self.ends)))
 
     def ngrams(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length: at which tokens an n-gram ends that stays within its document, and these n-grams' keys."""
+        """For each length: at which tokens an n-gram ends that stays within its document, and these n-grams' keys.
+
+        A key derives from the keys of its history and its word. Should two histories share a key, they are
+        then one state with one arc per word, and the automaton stays deterministic.
+        """
         fits = np.ones(len(self.hashes), bool)
-        yield fits, self.hashes & HASH_BITS | np.uint64(1 << 1)
-        rolling = self.hashes
+        keys = words = self.hashes & HASH_BITS | np.uint64(1 << 1)
+        yield fits, words
         for length in range(2, self.order + 1):
             fits = np.append(False, fits[:-1])
             if length > 2:
                 fits[self.ends[:-1] + 1] = False
-            rolling = mix(np.roll(rolling, 1) * GOLDEN + self.hashes)
-            yield fits, rolling[fits] & self._mask | np.uint64(length << 1)
+            keys = mix(np.roll(keys, 1) * GOLDEN + words) & self._mask | np.uint64(length << 1)
+            yield fits, keys[fits]
 
     def training_counts(self) -> tuple[np.ndarray, np.ndarray]:
         marked = np.concatenate([keys | self._trains[fits] for fits, keys in self.ngrams()])

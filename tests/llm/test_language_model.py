@@ -5,9 +5,11 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from lotbook.llm import queries
+from lotbook.llm.corpus_counts import Blocks
 from lotbook.llm.language_model import score_documents
 from tests.llm.samples import ODD_ROWS, documents, in_order, prose
 from tests.samples import rows
@@ -63,6 +65,14 @@ def test_odd_rows_in_many_blocks_follow_the_formula_although_executors_are_lost(
     assert_scores(found, scores_by_formula(docs, lambda id: id is not None and id % 3 == 0, order))
 
 
+def test_ngrams_that_share_a_key_still_make_one_automaton(spark, monkeypatch):
+    monkeypatch.setattr(Blocks, "key_mask", np.uint64(0xFF << 56))
+    docs = [(n, prose(n, 300, vocabulary=40)) for n in range(10)]
+    found, expected = rows(score_documents(documents(spark, docs))), scores_by_formula(docs, lambda _: False, 3)
+    assert [row[5] for row in found] == pytest.approx([row[5] for row in expected])
+    assert all(math.isfinite(row[6]) for row in found)
+
+
 def test_word_order_matters_only_to_the_whole_model(spark):
     words = prose(0, 50).split()
     texts = [" ".join(random.Random(0).sample(words, 50)), *[" ".join(words)] * 9]
