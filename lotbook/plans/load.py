@@ -15,7 +15,7 @@ from pyspark.sql.types import NumericType, StructType
 from lotbook.operators.joins import union_all
 from lotbook.operators.ledger import is_entry_of, ledger_entries, load_status, with_load_time
 from lotbook.relations import LOAD_LEDGER, RAW_PRICES
-from lotbook.schemas import BAR, LEDGER, LINEAGE, layout, source_name
+from lotbook.schemas import BAR, LEDGER, LINEAGE, is_inferred, layout, source_name
 from lotbook.sources.formats import FORMATS, LandedFiles
 from lotbook.sources.frames import small_frame
 from lotbook.sources.inference import schema_from
@@ -36,8 +36,9 @@ class Target:
     """A table, `layer.name`, fed by the files of one format at any depth under `subfolder`.
 
     A new table gets `columns`. Without them it gets every column of the files of its first load, in types that
-    lose no value. `separator` parts the cells of CSV files, and `multi_line` says whether a record may span
-    lines: a quoted CSV cell, or a JSON file that is one document. Unless given, both are detected for each file.
+    lose no value, and later CSV or JSON files may add more. `separator` parts the cells of CSV files, and
+    `multi_line` says whether a record may span lines: a quoted CSV cell, or a JSON file that is one document.
+    Unless given, both are detected for each file.
     """
 
     table: str
@@ -114,8 +115,8 @@ def load_chosen_files(
     else:
         wanted = load_status(wanted, ledger, target.table).where("is_new")
     pages = _Pages(zone, target, wanted)
-    if not columns:
-        columns = schema_from(landed.census() for landed in pages)
+    if not columns or is_inferred(columns) and FORMATS[target.ending].adds_columns:
+        columns = schema_from((landed.census() for landed in pages), columns or ())
     schema = StructType([*columns, *LINEAGE])
     drafts[target.table] = replace(drafts[target.table] or Table(target.table, schema), schema=schema)
 

@@ -27,7 +27,7 @@ def source_name(column: T.StructField) -> str:
 
 def is_inferred(schema: T.StructType) -> bool:
     """Whether the columns were found in files and not declared."""
-    return all(SOURCE_NAME in column.metadata for column in schema)
+    return not schema or any(SOURCE_NAME in column.metadata for column in schema)
 
 
 BAR = layout(ticker=STRING, date=DATE, open=DOUBLE, high=DOUBLE, low=DOUBLE, close=DOUBLE, volume=BIGINT)

@@ -44,7 +44,7 @@ def _schema_in(address: str) -> str | None:
         # Spark writes instants as INT96, which Arrow reads without a zone.
         instants = {column.path for column in stored if column.physical_type == "INT96"}
         zoned = pa.timestamp("us", "UTC")
-        columns = [column.with_type(zoned) if column.name in instants else column for column in stored.to_arrow_schema()]
+        columns = [field.with_type(zoned) if field.name in instants else field for field in stored.to_arrow_schema()]
         return from_arrow_schema(pa.schema(columns), prefer_timestamp_ntz=True).toNullable().json()
     except (pa.ArrowInvalid, OSError, PySparkTypeError):
         return None

@@ -43,6 +43,9 @@ class LandedFiles(ABC):
     separator: str | None = None
     multi_line: bool | None = None
 
+    # Whether later files may bring new columns to a table whose columns were inferred.
+    adds_columns = True
+
     @abstractmethod
     def census(self) -> Census:
         """The columns of the readable files, and the types that can hold them."""
@@ -70,6 +73,8 @@ class LandedFiles(ABC):
 class ParquetFiles(LandedFiles):
     """Columns are matched by name, in any order, and must have the table's types."""
 
+    adds_columns = False
+
     def census(self) -> Census:
         columns, spellings = {}, {}
         for column in (column for own in self._schemas.values() for column in own or ()):
@@ -110,7 +115,7 @@ class CsvFiles(LandedFiles):
         found = {path: "has no header" for path in self.paths if path not in self._heads}
         for path, head in self._heads.items():
             if is_inferred(schema):
-                problem, columns = "has unknown or repeated columns", Counter(head.header) - Counter(names)
+                problem, columns = "repeats columns", Counter(head.header) - Counter(names)
             else:
                 problem, columns = "lacks columns", Counter(names) - Counter(head.header)
             if columns:

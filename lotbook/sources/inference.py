@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from lotbook.functions.json import is_json_filled, json_exactly, json_object
 from lotbook.functions.parsing import cell_exactly
-from lotbook.schemas import LINEAGE, SOURCE_NAME
+from lotbook.schemas import LINEAGE, SOURCE_NAME, source_name
 from lotbook.sources.text_files import CsvLines
 from lotbook.sources.warehouse import LOAD_ID
 
@@ -28,8 +28,8 @@ NARROWEST_FIRST = (
 Census = dict[str, Counter[T.DataType]]
 
 
-def schema_from(censuses: Iterable[Census]) -> T.StructType:
-    """Every column that any file has, with the first of the types that hold the most.
+def schema_from(censuses: Iterable[Census], known: Sequence[T.StructField] = ()) -> T.StructType:
+    """The `known` columns and every other that any file has, with the first of the types that hold the most.
 
     A name that a table cannot take, because it is empty, reserved or there already in another case, gets a
     trailing '_'. Each column remembers its name in the files.
@@ -38,7 +38,10 @@ def schema_from(censuses: Iterable[Census]) -> T.StructType:
     for census in censuses:
         for name, fits in census.items():
             columns.setdefault(name, Counter()).update(fits)
-    schema, taken = T.StructType(), {"", LOAD_ID, *LINEAGE.names}
+    for column in known:
+        columns.pop(source_name(column), None)
+    schema = T.StructType(list(known))
+    taken = {"", LOAD_ID, *LINEAGE.names, *map(str.lower, schema.names)}
     for source, fits in columns.items():
         name = source
         while name.lower() in taken:

@@ -65,13 +65,15 @@ class CsvLines:
             .withColumn("separator", F.expr(gap))
             .withColumn("header", F.expr(csv_cells("first_line")))
         )
-        joined = files.selectExpr("file_path", "separator", "header", f"posexplode({csv_records('text')}) AS (place, text)")
+        headers = files.select("file_path", "separator", "header")
+        joined = files.selectExpr(*headers.columns, f"posexplode({csv_records('text')}) AS (place, text)")
         is_one = rf"NOT contains(text, '\n') OR size({csv_cells('text')}) = size(header)"
         lines = joined.where("place > 0").selectExpr(
             "file_path", "place", rf"posexplode(IF({is_one}, array(text), split(text, '\n'))) AS (part, line)"
         )
-        records = lines.selectExpr("file_path", "struct(place, part) AS line_no", r"trim(TRAILING '\r' FROM line) AS line")
-        return cls(files.select("file_path", "separator", "header"), records.where("line != ''"))
+        line = r"trim(TRAILING '\r' FROM line) AS line"
+        records = lines.selectExpr("file_path", "struct(place, part) AS line_no", line)
+        return cls(headers, records.where("line != ''"))
 
     def cells(self, blank: str = "''") -> DataFrame:
         """Each record with its `cells` and its file's `header`. `blank` is SQL for a cell without even quotes."""
@@ -84,7 +86,8 @@ class CsvLines:
         """
         cell = "get(cells, CAST(array_position(header, name) AS INT) - 1)"
         cells, cell = (self.cells("NULL"), cell) if keep_empty_text else (self.cells(), f"nullif({cell}, '')")
-        return cells.selectExpr("*", f"transform({_texts(names)}, name -> {cell}) AS picked")
+        wanted = f"CAST(array({', '.join(map(text_literal, names))}) AS ARRAY<STRING>)"
+        return cells.selectExpr("*", f"transform({wanted}, name -> {cell}) AS picked")
 
     def text_columns(self, names: Sequence[str], keep_empty_text: bool = False) -> DataFrame:
         """Every record with one text column per name in place of its line. Surplus cells are ignored."""
@@ -102,22 +105,13 @@ def parse_csv(lines: CsvLines, schema: StructType) -> DataFrame:
 
 
 def parse_json(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Each non-empty line as `parse_csv` returns it. Missing keys are null.
-
-    Extra keys are ignored under declared columns. Under inferred ones they make the line bad, so that it is kept.
-    """
-    read_as, malformed = json_as, "record IS NULL"
-    if is_inferred(schema):
-        extra_keys = f"array_except(map_keys(record), {_texts([*map(source_name, schema)])})"
-        read_as, malformed = json_exactly, f"record IS NULL OR size({extra_keys}) > 0"
+    """Each non-empty line as `parse_csv` returns it. Missing keys are null and extra keys ignored."""
+    read_as = json_exactly if is_inferred(schema) else json_as
     members = {field.name: f"record[{text_literal(source_name(field))}]" for field in schema}
     values = {field.name: read_as(members[field.name], field.dataType.simpleString()) for field in schema}
     records = lines.where("line != ''").selectExpr("*", f"{json_object('line')} AS record")
-    return _judged(records, values, {name: is_json_filled(member) for name, member in members.items()}, malformed)
-
-
-def _texts(names: Sequence[str]) -> str:
-    return f"CAST(array({', '.join(map(text_literal, names))}) AS ARRAY<STRING>)"
+    filled = {name: is_json_filled(member) for name, member in members.items()}
+    return _judged(records, values, filled, malformed="record IS NULL")
 
 
 def _judged(records: DataFrame, values: dict[str, str], filled: dict[str, str], malformed: str) -> DataFrame:

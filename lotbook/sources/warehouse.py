@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lotbook.functions.parsing import quoted, text_literal
+from lotbook.schemas import is_inferred
 from lotbook.sources import sql_catalog
 from lotbook.sources.frames import empty_frame
 from lotbook.sources.storage import Folder, literal_path
@@ -114,7 +115,9 @@ class Warehouse:
         deciding = marker and marker.pop("together_with")
         if not marker or deciding != load_folder and not self._marker(deciding):
             return None
-        return View(**marker) if "sql" in marker else Table(**marker | {"schema": StructType.fromJson(marker["schema"])})
+        if "sql" in marker:
+            return View(**marker)
+        return Table(**marker | {"schema": StructType.fromJson(marker["schema"])})
 
     def relations(self) -> dict[str, Table | View]:
         """Everything that is published, by name."""
@@ -174,7 +177,8 @@ class Warehouse:
             marker = vars(relation) | {"together_with": relations[-1].load_folder}
             self.folder.write_text(f"{relation.load_folder}/{MARKER}", json.dumps(marker, default=StructType.jsonValue))
         with sql_catalog.NAMES:
-            self.attach([each.name for each in relations if sql_catalog.follows(self.spark, each.name, self.folder.root)])
+            names = [relation.name for relation in relations]
+            self.attach([name for name in names if sql_catalog.follows(self.spark, name, self.folder.root)])
 
     def store(self, name: str, rows: DataFrame, partitioned_by: str | None = None) -> DataFrame:
         """Replace a table with the rows and return them as stored."""
@@ -230,6 +234,11 @@ class Warehouse:
         sources = {relation.inherited: "true"} if relation.inherited else {}
         if any(self.folder.descending(f"{relation.version_folder}/*/[^_]*")):
             sources[self.folder.path(relation.version_folder)] = relation.counting_loads
-        scans = [f"SELECT {columns} FROM parquet.{quoted(literal_path(at))} WHERE {only}" for at, only in sources.items()]
+        # Only a table with inferred columns can have gained some that its older files lack.
+        options = f"WITH (mergeSchema = {is_inferred(relation.schema)})"
+        scans = [
+            f"SELECT {columns} FROM parquet.{quoted(literal_path(folder))} {options} WHERE {counting}"
+            for folder, counting in sources.items()
+        ]
         nothing = f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in kinds.items())} WHERE false"
         return " UNION ALL ".join(scans) or nothing

@@ -95,13 +95,15 @@ def test_growth_is_not_moved_by_a_large_purchase(answer):
 def test_of_21_scenarios_the_second_worst_is_the_value_at_risk(answer):
     # Falls of 50%, 20% and 10% on a holding that is now worth 72.
     prices = series(BENCHMARK, *[1] * 22) + series("AAA", 100, 50, 40, 36)
-    assert answer("holder_value_at_risk", raw_positions=[lot(1, shares=2)], raw_prices=prices) == [("h1", 72, 14.4, 25.2)]
+    risks = answer("holder_value_at_risk", raw_positions=[lot(1, shares=2)], raw_prices=prices)
+    assert risks == [("h1", 72, 14.4, 25.2)]
 
 
 def test_a_weekend_purchase_enters_the_benchmark_on_monday(answer):
     index = [loaded(BENCHMARK, "01-05", open=50), loaded(BENCHMARK, "01-08", open=100, close=150)]
     lots = [lot(1, "friday", bought="01-05"), lot(2, "saturday", bought="01-06"), lot(3, "early", bought="2023-12-01")]
-    assert answer("holder_benchmark_ranking", raw_positions=lots, raw_prices=[*index, loaded("AAA", "01-09", close=12)]) == [
+    prices = [*index, loaded("AAA", "01-09", close=12)]
+    assert answer("holder_benchmark_ranking", raw_positions=lots, raw_prices=prices) == [
         ("friday", 1, 10, 12, 30, 0.4, 2),
         ("saturday", 1, 10, 12, 15, 0.8, 1),
     ]

@@ -240,14 +240,16 @@ def test_a_first_load_keeps_every_column_of_every_file(warehouse, zone, landing,
         assert loaded == [(1, None, None), (2, None, None), (3, "x", "y")]
 
 
-def test_names_that_differ_in_case_stay_apart_and_later_columns_are_not_dropped(warehouse, zone, landing):
+def test_names_that_differ_in_case_stay_apart_and_later_columns_are_added(warehouse, zone, landing):
     sheets, notes = Target("raw.sheets", "in", "csv"), Target("raw.notes", "in", "json")
     for name, record in {"a": {"n": 1, "N": 2}, "b": {"n": 3, "new": 4}}.items():
         write_lines(landing / f"in/{name}.csv", ",".join(record), ",".join(map(str, record.values())))
         write_lines(landing / f"in/{name}.json", json.dumps(record))
-        report, _ = (load_files(warehouse, zone, target, NOW) for target in (sheets, notes))
-    assert rows(warehouse.read(sheets.table), "n", "N_") == rows(warehouse.read(notes.table), "n_", "N") == [(1, 2)]
-    assert list(report.refused) == ["in/b.csv"] and warehouse.read(notes.quarantine).count() == 1
+        for target in (sheets, notes):
+            load_files(warehouse, zone, target, NOW)
+    expected = [(1, 2, None), (3, None, 4)]
+    assert rows(warehouse.read(sheets.table), "n", "N_", "new") == expected
+    assert rows(warehouse.sql("SELECT n_, N, new FROM raw.notes")) == expected
 
 
 def test_separators_and_quoted_line_breaks_are_detected_file_by_file(warehouse, zone, landing):
