@@ -19,7 +19,7 @@ WITH payloads AS (
 )
 SELECT page_id, payload_bytes,
        array_to_string(
-           ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || substr(bits, place, 5))::INT + 1] FOR place IN range(1, 160, 5)],
+           ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || substr(bits, n, 5))::INT + 1] FOR n IN range(1, 160, 5)],
            ''
        ) AS payload_digest,
        CASE WHEN page_id IS DISTINCT FROM original_id THEN 'revisit' ELSE 'response' END AS record_type,

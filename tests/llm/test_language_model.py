@@ -35,11 +35,14 @@ def scores_by_formula(docs: list[tuple], is_held_out, order: int) -> list[tuple]
         reserve = 10 * max(seen, 1) ** 0.75
         return (counts[ngram] + reserve * probability(ngram[1:])) / (seen + reserve)
 
+    def known(own):
+        return sum((word,) in counts for word in own[1:])
+
     def score(own, length):
         return sum(math.log10(probability(own[max(at - length + 1, 0) : at + 1])) for at in range(1, len(own)))
 
     return in_order(
-        (id, is_held_out(id), len(own) - 1, sum((w,) in counts for w in own[1:]), total, score(own, 1), score(own, order))
+        (id, is_held_out(id), len(own) - 1, known(own), total, score(own, 1), score(own, order))
         for (id, _), own in zip(docs, tokens)
     )
 

@@ -60,7 +60,7 @@ def test_edited_notices_are_chained_and_related_ones_told_apart(spark):
         f"{LONGEST['lgpl']}. {LONGEST['gpl']}",
         "released under the MIT umbrella",
     ]
-    spans = [spans for _, spans in sorted(scan_licenses(documents(spark, enumerate(texts)))["doc_id", "spans"].collect())]
+    spans = [row.spans for row in sorted(scan_licenses(documents(spark, enumerate(texts))).collect())]
     assert [[span.label for span in own] for own in spans] == [["bsd"], ["mit"], [], [], ["lgpl", "gpl"], []]
     assert spans[0][0][1:] == (10, 48, 37 / 39) and spans[1][0].coverage == 1
 

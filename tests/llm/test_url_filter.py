@@ -61,18 +61,20 @@ def test_hosts_and_paths_match_at_their_boundaries(spark, capsys):
     }
     captures = captures_of(spark, verdicts)
     judged = judge_captures(captures.union(captures), entries)
-    assert rows(judged, "page_id", "verdict", "action")[::2] == [(*each, "mine") for each in enumerate(verdicts.values())]
+    expected = [(page_id, verdict, "mine") for page_id, verdict in enumerate(verdicts.values())]
+    assert rows(judged, "page_id", "verdict", "action") == sorted(expected * 2)
     assert rows(drop_blocked(captures, entries)) == rows(captures)[2:7]
     judged.explain()
-    assert not any(step in capsys.readouterr().out for step in ("Python", "Arrow", "NestedLoop", "Cartesian"))
+    plan = capsys.readouterr().out
+    assert not any(step in plan for step in ("Python", "Arrow", "NestedLoop", "Cartesian"))
 
 
 def test_verdicts_equal_a_replay_of_the_log(spark, without_broadcasts):
     pick = random.Random(2)
     patterns = ["example", "a.example", "a.example/x", "a.example/x/y", "w.a.example", "b.example"]
-    moments = pick.sample(range(300), 60)
+    moments, actions = pick.sample(range(300), 60), ["block", "allow", "remove"]
     log = [
-        (pick.choice("pq"), pick.choice(patterns), pick.choice(["block", "allow", "remove"]), at, at + pick.randrange(90))
+        (pick.choice("pq"), pick.choice(patterns), pick.choice(actions), at, at + pick.randrange(90))
         for at in sorted(moments)
     ]
     urls = [(host, path) for host in ("a.example", "w.a.example", "b.example") for path in ("/", "/x/", "/x/y/z/")]
@@ -94,5 +96,6 @@ def test_verdicts_equal_a_replay_of_the_log(spark, without_broadcasts):
 
 
 def test_either_table_may_be_empty(spark):
-    assert rows(judge_captures(captures_of(spark, [("a.example", 0)]), entries_of(spark, [])), "verdict") == [("unlisted",)]
+    one = captures_of(spark, [("a.example", 0)])
+    assert rows(judge_captures(one, entries_of(spark, [])), "verdict") == [("unlisted",)]
     assert rows(judge_captures(captures_of(spark, []), entries_of(spark, [("a", "example", "block", 0, None)]))) == []
