@@ -33,7 +33,7 @@ SMALLEST_SPREAD = 0.002
 EVEN_ODDS_DEVIATION = 6
 
 # An incoming close is compared with the median of this many stored ones, of which one may itself be an error.
-REFERENCE_CLOSES = 3
+RECENT_CLOSES = 3
 
 
 def bar_signals(prices: DataFrame) -> DataFrame:
@@ -84,11 +84,11 @@ def screen_bars(incoming: DataFrame, habits: DataFrame, closes: DataFrame, probe
     off by `probe_factor`. Both are null where nothing is known to compare with.
     """
     bars = incoming.selectExpr("ticker", "date AS day", "struct(*) AS bar")
-    recent = f"sort_array(slice(reverse(close), 1, {REFERENCE_CLOSES}))"
+    recent = f"sort_array(slice(reverse(close), 1, {RECENT_CLOSES}))"
     known = held_series(bars, closes, "DATE '0001-01-01'", "day - 1", key="bar").selectExpr(
         "ticker",
         "bar",
-        f"get({recent}, least(size(close), {REFERENCE_CLOSES}) DIV 2) AS expected",
+        f"get({recent}, least(size(close), {RECENT_CLOSES}) DIV 2) AS expected",
         "greatest(datediff(day, try_element_at(date, -1)) * 5 / 7, 1) AS days_since",
     )
 

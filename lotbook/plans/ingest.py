@@ -24,7 +24,7 @@ from lotbook.schemas import EXCLUSION, LOT, RAW_PRICE
 from lotbook.sources.frames import small_frame
 from lotbook.sources.landing import LandingZone
 from lotbook.sources.scratch import checkpoint, written
-from lotbook.sources.warehouse import Warehouse
+from lotbook.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -82,23 +82,18 @@ def ingest_prices(
     tickers = fetching.held_tickers(lots.select("ticker").union(extra))
     if full_refresh:
         return run.serve(fetching.whole_past_plan(tickers, run.today), _label("full", extra_tickers))
-    marks = current_marks(warehouse, planned_from)
-    return run.serve(fetching.catch_up_plan(tickers, marks, run.today), _label("daily", extra_tickers))
+    kept = warehouse.find(marks_table(planned_from))
+    marks = _current_marks(warehouse, planned_from, kept)
+    plan = fetching.catch_up_plan(tickers, warehouse.read(marks), run.today)
+    report = run.serve(plan, _label("daily", extra_tickers))
+    if marks is not kept and not report.problems:
+        warehouse.publish(marks)
+    return report
 
 
-def current_marks(warehouse: Warehouse, table: str = RAW_PRICES) -> DataFrame:
-    """Each ticker's last stored day. The marks are kept, so that only the loads since the last call are read."""
-    name = f"meta.{table.replace('.', '__')}_marks"
-    raw, kept = warehouse.table(table, RAW_PRICE), warehouse.find(name)
-    if kept and kept.notes["built_from"] == raw.load_folder:
-        return warehouse.read(kept)
-    seen = kept and warehouse.published_in(kept.notes["built_from"])
-    marks = price_marks(warehouse.read(raw, since=seen))
-    if seen and raw.continues(seen):
-        marks = marks.union(warehouse.read(kept)).groupBy("ticker").agg(F.expr("max(max_date) AS max_date"))
-    kept = warehouse.draft(name, marks).noting(built_from=raw.load_folder)
-    warehouse.publish(kept)
-    return warehouse.read(kept)
+def marks_table(prices: str) -> str:
+    """The table that keeps each ticker's last day in a raw price table, as of the last daily run's start."""
+    return f"meta.{prices.replace('.', '__')}_marks"
 
 
 def repair_prices(
@@ -120,6 +115,18 @@ def repair_and_rebuild(
     return report, restated_bars(before, rebuild_prices(warehouse))
 
 
+def _current_marks(warehouse: Warehouse, prices: str, kept: Table | None) -> Table:
+    """The kept marks, or a draft that brings them up to date by reading only the loads since."""
+    raw = warehouse.table(prices, RAW_PRICE)
+    seen = kept and warehouse.published_in(kept.notes["built_from"])
+    if seen == raw:
+        return kept
+    marks = price_marks(warehouse.read(raw, since=seen))
+    if seen and raw.continues(seen):
+        marks = marks.union(warehouse.read(kept)).groupBy("ticker").agg(F.expr("max(max_date) AS max_date"))
+    return warehouse.draft(marks_table(prices), marks).noting(built_from=raw.load_folder)
+
+
 def _label(kind: str, particulars: Sequence) -> str:
     """Runs at one time share a batch only if they ask for the same."""
     return f"{kind}-{zlib.crc32(repr(sorted(particulars)).encode()):08x}" if particulars else kind

@@ -162,7 +162,7 @@ class Warehouse:
         The load takes the place of the earlier rows in the partitions that `replacing` names by value.
         """
         table = self._next_load(onto or Table(name, rows.schema))
-        rows.write.parquet(self.folder.path(table.load_folder), "append", table.partitioned_by)
+        rows.write.parquet(self.folder.path(table.load_folder), partitionBy=table.partitioned_by)
         labels = (NULL_LABEL if value is None else str(value) for value in replacing)
         return replace(table, rewritten={**table.rewritten, **dict.fromkeys(labels, table.load_id)})
 
@@ -170,6 +170,7 @@ class Warehouse:
         """Write the markers. Each counts only once the last is there, so the relations change together."""
         relations = [each if self._is_draft(each) else self._next_load(each) for each in relations]
         for relation in relations:
+            self.folder.create_folder(relation.load_folder)
             current = self.find(relation.name)
             if current and current.version >= relation.version and not relation.continues(current):
                 raise ConcurrentChange(f"another job has changed {relation.name}; run this one again")
@@ -204,14 +205,11 @@ class Warehouse:
             return self.spark.sql(text, args=parameters)
 
     def _next_load(self, base: Table | View) -> Table | View:
-        """`base` moved on to a new, empty folder. A folder that a stopped job has left is never used again."""
-        if base.version:
-            load_id = self._last_number(f"{base.version_folder}/{LOAD_ID}=") + 1
-            moved = replace(base, load_id=load_id, abandoned=[*base.abandoned, *range(base.load_id + 1, load_id)])
-        else:
-            moved = replace(base, version=self._last_number(f"{base.name.replace('.', '/')}/v") + 1, load_id=1)
-        self.folder.create_folder(moved.load_folder)
-        return moved
+        """`base` moved on to a folder that does not exist yet. One that a stopped job has left is never used again."""
+        if not base.version:
+            return replace(base, version=self._last_number(f"{base.name.replace('.', '/')}/v") + 1, load_id=1)
+        load_id = self._last_number(f"{base.version_folder}/{LOAD_ID}=") + 1
+        return replace(base, load_id=load_id, abandoned=[*base.abandoned, *range(base.load_id + 1, load_id)])
 
     def _last_number(self, prefix: str) -> int:
         return int(next(self.folder.descending(f"{prefix}[0-9]*"), "0").removeprefix(prefix))

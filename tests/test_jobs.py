@@ -9,7 +9,7 @@ from lotbook.operators.staging import stage_prices
 from lotbook.plans.audit import read_failures
 from lotbook.plans.build import build_models
 from lotbook.plans.daily import run_jobs
-from lotbook.plans.ingest import current_marks, ingest_prices, repair_prices
+from lotbook.plans.ingest import ingest_prices, marks_table, repair_prices
 from lotbook.plans.positions import SaveRefused, read_positions, save_positions
 from lotbook.plans.upkeep import archive_superseded
 from lotbook.relations import LOT_HISTORY, LOT_VALUES, PRICE_ARCHIVE, PRICE_FACT, RAW_LOTS, RAW_PRICES, STAGED_PRICES
@@ -54,9 +54,10 @@ def test_marks_follow_new_loads_without_reading_the_old_ones(spark, stocked, zon
     # Damage made up for the test: reading the first load again would fail.
     for file in first.glob("*.parquet"):
         file.write_text("unreadable")
-    assert rows(current_marks(stocked)) == [("AAA", day("01-03")), ("NEW", day("01-04"))]
+    assert ingest_prices(stocked, zone, offered, LATER).row_count == 3
+    assert rows(stocked.read(marks_table(RAW_PRICES))) == [("AAA", day("01-03")), ("NEW", day("01-04"))]
     stocked.store(RAW_PRICES, frame(spark, [loaded("AAA", "01-02")], RAW_PRICE))
-    assert rows(current_marks(stocked)) == [("AAA", day("01-02"))]
+    assert ingest_prices(stocked, zone, offered, LATER + dt.timedelta(hours=1)).row_count == 6
 
 
 def test_different_requests_at_one_run_time_all_land_and_a_repeated_one_does_not(spark, warehouse, zone, offered):
@@ -107,7 +108,6 @@ def test_a_run_repeated_after_a_stop_at_any_step_loads_its_batch_once(stocked, z
 
 @pytest.mark.parametrize("full_refresh", [False, True])
 def test_an_empty_or_incomplete_batch_changes_nothing(stocked, zone, landing, offered, full_refresh):
-    current_marks(stocked)
     before = stocked.relations()
     for batch in (offered.where("ticker = 'OTHER'"), offered.drop("volume"), offered.drop("date")):
         report = ingest_prices(stocked, zone, batch, NOW, full_refresh=full_refresh)
