@@ -15,7 +15,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,9 +55,9 @@ def pack_documents(
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path, end_id)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        steps = _Steps(settings, TaskContext.get().partitionId())
-        pool, held = [], 0
+        steps, pool, held = None, [], 0
         for rows in portions(batches, min(PORTION_BYTES, settings.pool_tokens)):
+            steps = steps or _Steps(settings, rows["partition"][0].as_py())
             ids, offsets = tokenizer.encode(rows["text"])
             documents = zip(rows["doc_id"].to_pylist(), np.split(ids, offsets[1:-1]))
             pool += [Piece(doc_id, 0, len(own), own.copy()) for doc_id, own in documents]
@@ -69,10 +68,12 @@ def pack_documents(
         sequences, rest = pack_tiers(pool, settings.tiers)
         if rest:
             sequences[min(settings.tiers)].append(rest)
-        yield from steps.add(sequences, is_last=True)
+        if steps:
+            yield from steps.add(sequences, is_last=True)
 
     # A fixed order makes a retried task build the same sequences, and a hashed one mixes neighbouring documents.
-    return texts_of(docs).sortWithinPartitions(F.xxhash64("doc_id", "text")).mapInArrow(pack, PIECES)
+    ordered = texts_of(docs, "spark_partition_id() AS partition").sortWithinPartitions(F.xxhash64("doc_id", "text"))
+    return ordered.mapInArrow(pack, PIECES)
 
 
 @dataclass
@@ -143,10 +144,10 @@ def _fill_gaps(windows: list[Window], fillers: list[Piece], size: int) -> tuple[
 class _Steps:
     """Groups one task's sequences into steps. Those that do not fill a step wait for the next pool."""
 
-    def __init__(self, settings: PackingSettings, task: int):
+    def __init__(self, settings: PackingSettings, partition: int):
         self._settings = settings
         self._waiting: dict[int, list[Window]] = {size: [] for size in settings.tiers}
-        self._step_numbers, self._sequence_ids = itertools.count(task << 32), itertools.count(task << 32)
+        self._step_numbers, self._sequence_ids = itertools.count(partition << 32), itertools.count(partition << 32)
 
     def add(self, sequences: dict[int, list[Window]], is_last: bool = False) -> Iterator[pa.RecordBatch]:
         rows, ids = [], []

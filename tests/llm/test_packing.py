@@ -68,7 +68,8 @@ def test_odd_rows_in_small_pools_make_full_and_balanced_steps(spark):
     pick = random.Random(0)
     docs = [*ODD_ROWS, *((n, prose(n, int(pick.lognormvariate(2, 1.2)))) for n in range(10, 3000))]
     small = PackingSettings(tiers=(16, 64, 256), ranks=2, step_tokens=2048, pool_tokens=30_000)
-    pieces = pack_documents(documents(spark, docs, partitions=2), tokenizer_path(BYTE_BPE), 1, small).collect()
+    packed = pack_documents(documents(spark, docs, partitions=2), tokenizer_path(BYTE_BPE), 1, small)
+    pieces = packed.coalesce(1).collect()
     assert_whole_and_gapless(pieces, docs)
     tokens, costs = Counter(), Counter()
     for piece in pieces:
