@@ -111,12 +111,12 @@ def load_chosen_files(
     ledger, columns = warehouse.read(drafts[LOAD_LEDGER]), _file_columns(drafts[target.table])
     wanted = zone.discover(target.subfolder, target.ending) if chosen is None else chosen
     if full_refresh:
-        drafts, columns = dict.fromkeys(drafts), target.columns
+        drafts = dict.fromkeys(drafts)
     else:
         wanted = load_status(wanted, ledger, target.table).where("is_new")
     pages = _Pages(zone, target, wanted)
-    if not columns or is_inferred(columns) and FORMATS[target.ending].adds_columns:
-        columns = schema_from((landed.census() for landed in pages), columns or ())
+    if is_inferred(columns) and (full_refresh or not columns or FORMATS[target.ending].adds_columns):
+        columns = schema_from((landed.census() for landed in pages), () if full_refresh else columns)
     schema = StructType([*columns, *LINEAGE])
     drafts[target.table] = replace(drafts[target.table] or Table(target.table, schema), schema=schema)
 
@@ -178,7 +178,7 @@ def load_overview(
         for table, name in {target.table: "loaded_rows", target.quarantine: "bad_lines"}.items():
             stored = warehouse.read_or_empty(table, LINEAGE).groupBy(F.expr("metafile_name AS file_path"))
             files = files.join(stored.agg(F.expr(f"count(*) AS {name}")), "file_path", "left").fillna({name: 0})
-        columns = _file_columns(warehouse.find(target.table)) or ()
+        columns = _file_columns(warehouse.find(target.table))
         numeric = [column for column in columns if isinstance(column.dataType, NumericType)]
         return files.selectExpr("target_table", "* EXCEPT (target_table)").withColumns(
             {
@@ -215,5 +215,5 @@ class _Pages:
             yield self._open(tuple(sorted(row.file_path for row in page)))
 
 
-def _file_columns(table: Table | None) -> StructType | None:
-    return table and StructType([column for column in table.schema if column.name not in LINEAGE.names])
+def _file_columns(table: Table | None) -> StructType:
+    return StructType([column for column in (table.schema if table else ()) if column.name not in LINEAGE.names])
