@@ -29,7 +29,7 @@ GUARD_BITS = 16
 FEWEST_KEY_BITS = 40
 HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
 REQUESTS = "sender LONG, shard LONG, keys BINARY, counts BINARY"
-ANSWERS = "sender LONG, shard LONG, others BINARY, tallies ARRAY<LONG>"
+ANSWERS = "sender LONG, shard LONG, totals BINARY, tallies ARRAY<LONG>"
 
 # A block's distinct keys in ascending order, and what it counts for each.
 Counter = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
@@ -83,9 +83,7 @@ class Blocks:
                     yield _requests(block.as_py(), *count(_rows_in(content)), shard=0, depth=0, step=step)
 
         def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
-            rows = _rows_in(block["content"][0])
-            others, tallies = _gathered(answers)
-            return pa.table(finish(rows, others + count(rows)[1], tallies))
+            return pa.table(finish(_rows_in(block["content"][0]), *_gathered(answers)))
 
         blocks = self.table.select("block", "content")
         answers = _answers(blocks.mapInArrow(ask, REQUESTS), self.count, tally, step, step)
@@ -93,7 +91,7 @@ class Blocks:
 
 
 def _answers(requests: DataFrame, senders: int, tally: Tally, depth: int, step: int) -> DataFrame:
-    """For each request to a shard of `depth` leading bits, what all other senders have counted of its keys."""
+    """For each request to a shard of `depth` leading bits, the totals of its keys over all senders."""
 
     def settle(arrived: pa.Table) -> pa.Table:
         merged = _Merged(arrived)
@@ -105,8 +103,7 @@ def _answers(requests: DataFrame, senders: int, tally: Tally, depth: int, step:
         return pa.table(_requests(relay, merged.keys, merged.counts, shard, depth, step))
 
     def hand_back(arrived: pa.Table, answers: pa.Table) -> pa.Table:
-        merged, (others, tallies) = _Merged(arrived), _gathered(answers)
-        return merged.answers(merged.counts + others, tallies)
+        return _Merged(arrived).answers(*_gathered(answers))
 
     relays = math.ceil(senders / (1 << step))
     if relays <= 1:
@@ -124,15 +121,14 @@ class _Merged:
         self._addresses = {name: requests[name] for name in ("sender", "shard")}
         keys = [_keys_from(_unpack(packed)) for packed in requests["keys"]]
         self._offsets = offsets_of([len(part) for part in keys])
-        self._own = np.concatenate([_unpack(packed) for packed in requests["counts"]]).astype(np.int64)
         self.keys, self._place = np.unique(np.concatenate(keys), return_inverse=True)
-        self.counts = np.bincount(self._place, self._own).astype(np.int64)
+        counts = np.concatenate([_unpack(packed) for packed in requests["counts"]], dtype=np.float64)
+        self.counts = np.bincount(self._place, counts).astype(np.int64)
 
     def answers(self, totals: np.ndarray, tallies: list[int]) -> pa.Table:
-        """Most keys occur in one block only. Leaving out the sender's own counts makes their answer a cheap 0."""
-        others = [_pack(part) for part in np.split(totals[self._place] - self._own, self._offsets[1:-1])]
-        repeated = pa.array([tallies] * len(others), pa.list_(pa.int64()))
-        return pa.table({**self._addresses, "others": others, "tallies": repeated})
+        asked = [_pack(totals[places]) for places in np.split(self._place, self._offsets[1:-1])]
+        repeated = pa.array([tallies] * len(asked), pa.list_(pa.int64()))
+        return pa.table({**self._addresses, "totals": asked, "tallies": repeated})
 
 
 def _requests(sender: int, keys: np.ndarray, counts: np.ndarray, shard: int, depth: int, step: int) -> pa.RecordBatch:
@@ -151,8 +147,8 @@ def _requests(sender: int, keys: np.ndarray, counts: np.ndarray, shard: int, dep
 
 def _gathered(answers: pa.Table) -> tuple[np.ndarray, list[int]]:
     answers = answers.sort_by("shard")
-    others = np.concatenate([_unpack(packed) for packed in answers["others"]]).astype(np.int64)
-    return others, [sum(figures) for figures in zip(*answers["tallies"].to_pylist())]
+    totals = np.concatenate([_unpack(packed) for packed in answers["totals"]]).astype(np.int64)
+    return totals, [sum(figures) for figures in zip(*answers["tallies"].to_pylist())]
 
 
 def _rows_in(content: pa.Scalar) -> pa.RecordBatch:
