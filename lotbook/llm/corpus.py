@@ -1,5 +1,6 @@
 """Handing documents to tasks in portions of bounded size, and applying verdicts to them."""
 
+import gc
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,14 +23,31 @@ IDENTITY = ("doc_id", "text_hash")
 PORTION_BYTES = 1 << 20
 ROW_OVERHEAD = 64
 
+# By default Spark sends a Python task 64 MB of text at a time, and both sides hold several copies of it.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 
 def texts_of(docs: DataFrame, *extras: str) -> DataFrame:
-    """`doc_id`, a `text` that is never null, and the given SQL expressions."""
+    """`doc_id`, a `text` that is never null, and the given SQL expressions, ready to be sent to tasks.
+
+    A session that has not chosen a `BATCH_SETTING` is given a small one.
+    """
+    if docs.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_SETTING, str(BATCH_BYTES))
     return docs.selectExpr(DOC_ID, f"{TEXT} AS text", *extras)
 
 
+def release_memory() -> None:
+    """Hand back what earlier work has freed. Workers are reused, and each allocator would keep its own peak."""
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def portions(batches: Iterable[pa.RecordBatch], limit: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
     """Regroup a task's rows so that each portion ends with the row that brings its `text` to `limit` bytes."""
+    release_memory()
     held, room = [], limit
     for batch in batches:
         offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy() + ROW_OVERHEAD)

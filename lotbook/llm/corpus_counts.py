@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.llm.arrays import offsets_of
-from lotbook.llm.corpus import portions
+from lotbook.llm.corpus import portions, release_memory
 from lotbook.sources.scratch import Scratch
 
 BLOCK_BYTES = 8 << 20
@@ -83,6 +83,7 @@ class Blocks:
                     yield _requests(block.as_py(), *count(_rows_in(content)), shard=0, depth=0, step=step)
 
         def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
+            release_memory()
             return pa.table(finish(_rows_in(block["content"][0]), *_gathered(answers)))
 
         blocks = self.table.select("block", "content")
