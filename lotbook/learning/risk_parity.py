@@ -25,11 +25,10 @@ def risk_parity_weights(largest_holdings: DataFrame, closes: DataFrame) -> DataF
     portfolios = largest_holdings.groupBy("holder").agg(
         F.expr("sort_array(collect_list(struct(ticker, market_value))) AS holdings")
     )
-    pairs = (
-        portfolios.selectExpr("*", "posexplode(holdings) AS (row, own)")
-        .selectExpr("holder", "row", "own.*", "posexplode(slice(holdings.ticker, 1, row + 1)) AS (column, other)")
+    pairs = portfolios.selectExpr("*", "posexplode(holdings) AS (row, own)").selectExpr(
+        "holder", "row", "own.*", "posexplode(slice(holdings.ticker, 1, row + 1)) AS (column, other)"
     )
-    risks = _joint_risks(pairs.select("ticker", "other").distinct(), closes)
+    risks = _joint_risks(pairs.select("ticker", "other"), closes)
     cells = F.expr("collect_list(struct(row, column, coalesce(risk, 0D) AS risk, ticker, market_value)) AS cells")
     matrices = lookup(pairs, risks, ["ticker", "other"]).groupBy("holder").agg(cells)
     return matrices.mapInArrow(_weigh, "holder string, ticker string, current_weight double, target_weight double")
@@ -51,9 +50,11 @@ def equal_risk_weights(joint_risks: np.ndarray) -> np.ndarray:
 
 def _joint_risks(pairs: DataFrame, closes: DataFrame) -> DataFrame:
     """Each series has an entry for every calendar day from its first, so two are aligned by an offset."""
-    gap = "IF(step = 0, 0, datediff(date[step], date[step - 1]) - 1)"
-    daily = f"flatten(transform(daily_return, (move, step) -> array_append(array_repeat(0D, {gap}), move))) AS moves"
+    gaps = "zip_with(date, slice(array_prepend(date, date[0]), 1, size(date)), (day, last) -> datediff(day, last) - 1)"
+    daily = f"flatten(zip_with({gaps}, daily_return, (gap, move) -> array_append(array_repeat(0D, gap), move))) moves"
     series = written(ticker_series(kept_returns(closes)).selectExpr("ticker", "date[0] AS since", daily))
+    # The pairs are few bytes and much work, so they get their tasks explicitly.
+    pairs = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism, "ticker", "other").distinct()
     both = pairs.join(series, "ticker").join(series.toDF("other", "other_since", "other_moves"), "other")
     products = "transform(moves, (move, day) -> move * coalesce(get(other_moves, day + shift), 0D))"
     return both.withColumn("shift", F.datediff("since", "other_since")).selectExpr(

@@ -1,7 +1,9 @@
-"""The columns of many Parquet files, read from their footers in one distributed pass."""
+"""The columns of many Parquet files, read from their footers in one pass."""
 
 import json
+import math
 from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,23 +16,35 @@ from lotbook.sources.frames import small_frame
 from lotbook.sources.storage import arrow_path
 
 FOOTERS_PER_TASK = 256
+READS_AT_ONCE = 8
 
 
 def parquet_schemas(spark: SparkSession, addresses: Mapping[str, str]) -> dict[str, StructType | None]:
-    """The schema of each named file, or None if it is no Parquet that Spark can read."""
-    files = small_frame(spark, addresses.items(), "name string, address string")
-    footers = files.coalesce(len(addresses) // FOOTERS_PER_TASK + 1).mapInArrow(_read, "name string, schema string")
-    found = sorted(footers.collect())
+    """The schema of each named file, or None if it is no Parquet that Spark can read.
+
+    As with Spark's own listing of files, a job is started only for more work than one task would get.
+    """
+    if len(addresses) <= FOOTERS_PER_TASK:
+        found = list(zip(addresses, _schemas_in(addresses.values())))
+    else:
+        files = small_frame(spark, addresses.items(), "name string, address string")
+        dealt = files.repartition(math.ceil(len(addresses) / FOOTERS_PER_TASK))
+        found = sorted(dealt.mapInArrow(_read, "name string, schema string").collect())
     parsed = {text: StructType.fromJson(json.loads(text)) for text in {text for _, text in found if text}}
     return {name: parsed.get(text) for name, text in found}
 
 
 def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        schemas = pa.array(map(_schema_in, batch["address"].to_pylist()), pa.string())
+        schemas = pa.array(_schemas_in(batch["address"].to_pylist()), pa.string())
         yield pa.record_batch({"name": batch["name"], "schema": schemas})
 
 
+def _schemas_in(addresses: Iterable[str]) -> list[str | None]:
+    with ThreadPoolExecutor(READS_AT_ONCE) as pool:
+        return list(pool.map(_schema_in, addresses))
+
+
 def _schema_in(address: str) -> str | None:
     """The footer is fetched before it is parsed, so that trouble with the store is not taken for damage."""
     files, path = arrow_path(address)

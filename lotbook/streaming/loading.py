@@ -14,7 +14,7 @@ from lotbook.sources.landing import LandingZone
 from lotbook.sources.providers import eod_bars, unreadable_replies
 from lotbook.sources.scratch import checkpoint
 from lotbook.sources.warehouse import Table, Warehouse
-from lotbook.streaming.runner import hidden_files, parquet_stream, run_stream
+from lotbook.streaming.runner import hidden_files, run_stream, visible_rows
 
 FEEDER = "the file stream"
 
@@ -35,7 +35,7 @@ def load_landed_files(
     refused. The few files whose names hide them from the stream are loaded after it, by way of the ledger.
     """
     check_feeder(warehouse.find(table), FEEDER)
-    bars = parquet_stream(zone, subfolder, BAR, files_per_batch)
+    bars = visible_rows(zone, subfolder, BAR, files_per_batch)
     rows = bars.select("*", zone.file_path.alias("metafile_name"), F.expr(f"{BATCH_TIME} AS metafile_modified"))
 
     def append(batch: DataFrame, _batch_id: int) -> list[Table]:

@@ -142,7 +142,9 @@ def test_a_full_refresh_reloads_recorded_files_and_leaves_other_targets(warehous
     assert not load_files(warehouse, zone, PRICE_FILES, LATER).loaded
 
 
-def test_parquet_files_with_other_columns_are_refused_and_the_rest_loaded(warehouse, zone, landing):
+@pytest.mark.parametrize("per_task", [2, 100])
+def test_parquet_files_with_other_columns_are_refused_alone(warehouse, zone, landing, per_task, monkeypatch):
+    monkeypatch.setattr("lotbook.sources.footers.FOOTERS_PER_TASK", per_task)
     record = bar("A", "01-02")
     files = {
         "blank": (record | {"high": None}, BAR),
