@@ -4,6 +4,7 @@ import corpus_pipeline
 from lotbook.llm.queries import read_table
 from lotbook.sources.frames import small_frame
 from lotbook.sources.scratch import written
+from tests.llm.samples import ODD_ROWS, documents
 from tests.samples import rows
 
 
@@ -27,6 +28,14 @@ def test_each_stage_removes_its_own_cases(spark, corpus_dir):
     assert rows(packed.select("doc_id").distinct()) == rows(docs, "doc_id")
 
 
+def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark, corpus_dir):
+    given = docs = documents(spark, ODD_ROWS).selectExpr("*", "IF(doc_id = 5, 'one', NULL) AS lang")
+    for _, stage in corpus_pipeline.STAGES:
+        assert docs.dtypes == given.dtypes
+        docs = written(stage(spark, docs, corpus_dir))
+    assert rows(docs.where("start = 0"), "doc_id") == list(zip([-(2**63), 5, 5, 6, 7, 2**63 - 1]))
+
+
 def test_empty_tables_pass_through(spark, corpus_dir, tmp_path):
     for name in ("documents", "benchmark"):
         read_table(spark, corpus_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
