@@ -2,6 +2,10 @@
 
 Each stage is a function of (spark, docs, sf_dir). Its result is written as Parquet and read again as the
 next stage's `docs`, so a lost executor costs at most part of one stage.
+
+All stages but the last return the rows that stay with all their columns, whatever these are called. A null text
+counts as empty, and texts are processed whole. Ids may be null or repeated: a null id loses to any other, and of
+rows that tie, exactly one stays. An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +19,10 @@ from lotbook.sources.scratch import written
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' own labels, and drop texts that are in none of them clearly."""
+    """Learn the languages from the documents' own `lang`, and drop texts that are in none of them clearly.
+
+    Texts without a letter go too. A null `lang` only keeps a row out of training; without any label, nothing stays.
+    """
     return drop_unidentified(docs, fit_language_codes(docs))
 
 
