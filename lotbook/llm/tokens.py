@@ -2,11 +2,13 @@
 
 import itertools
 import json
+import unicodedata
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
@@ -17,6 +19,11 @@ CACHE_BITS = 22
 CALL_BYTES = 2048
 SEPARATOR = "\x01"
 
+# Consecutive ASCII signs, each of which ends a run of letters.
+WORD_ENDS = "!\"#$%&'()*+,-."
+# The cased Latin, Greek and Cyrillic letters. No normalizer below joins one of them with its neighbour.
+PLAIN_LETTERS = "".join(letter for letter in map(chr, range(0x530)) if unicodedata.category(letter) in ("Lu", "Ll"))
+
 # The pre-tokenizer steps and normalizers that are known never to look across the end of a word.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 WORD_SPLITTERS = (
@@ -65,6 +72,7 @@ class WordEncoder:
         self._cache_bits = cache_bits
         if self._by_word:
             self._separating = _with_separator(self._tokenizer)
+            self._plain_words = _PlainWords(self._tokenizer)
             self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -93,15 +101,20 @@ class WordEncoder:
         if 2 * self._words > len(self._hashes) or self._used > 4 * len(self._hashes):
             self._forget()
         slots, new = self._claim_slots(hash_spans(data, bounds[:-1], np.diff(bounds)) | np.uint64(1))
-        if len(new):
-            ids, counts = map(np.concatenate, zip(*self._in_few_calls(binary_column(data, bounds).take(new))))
-            if self._used + len(ids) > len(self._ids):
-                self._ids = np.resize(self._ids, 2 * (self._used + len(ids)))
-            self._ids[self._used : self._used + len(ids)] = ids
-            self._entries[slots[new]] = np.column_stack([self._used + offsets_of(counts)[:-1], counts])
-            self._words, self._used = self._words + len(new), self._used + len(ids)
+        words = binary_column(data, bounds).take(new).cast(pa.string())
+        plain = self._plain_words.among(words)
+        self._remember(slots[new[plain]], *self._plain_words.encode(words.filter(plain)))
+        if not plain.all():
+            self._remember(slots[new[~plain]], *map(np.concatenate, zip(*self._in_few_calls(words.filter(~plain)))))
         return self._entries.take(slots, axis=0).T
 
+    def _remember(self, slots: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        if self._used + len(ids) > len(self._ids):
+            self._ids = np.resize(self._ids, 2 * (self._used + len(ids)))
+        self._ids[self._used : self._used + len(ids)] = ids
+        self._entries[slots] = np.column_stack([self._used + offsets_of(counts)[:-1], counts])
+        self._words, self._used = self._words + len(slots), self._used + len(ids)
+
     def _claim_slots(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's slot by linear probing, and one occurrence of each word that had none."""
         slots = (hashes >> (64 - self._cache_bits)).view(np.int64)
@@ -120,7 +133,7 @@ class WordEncoder:
     def _in_few_calls(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """A call costs more than a word does, so words go in together, held apart by a token of their own."""
         separator = self._separating.token_to_id(SEPARATOR)
-        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False)
+        texts = words.to_numpy(zero_copy_only=False)
         for first, stop in stretches(flat_values(words)[1], CALL_BYTES):
             (joint,) = self._separating.encode_batch_fast([SEPARATOR.join(texts[first:stop])], add_special_tokens=False)
             ids = np.array([*joint.ids, separator])
@@ -135,6 +148,36 @@ class WordEncoder:
         return np.fromiter(itertools.chain.from_iterable(ids), self._id_type), np.fromiter(map(len, ids), np.int64)
 
 
+class _PlainWords:
+    """Words of plain letters after at most one space. They go straight to the model, at a quarter of the cost.
+
+    The normalizer and the pre-tokenizer treat such a word letter by letter, so they are asked once per letter.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        def pieces(text: str) -> list[str]:
+            normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+        space = pieces(" a")[0][:-1]
+        framed = {letter: pieces(f" a{letter}a") for letter in PLAIN_LETTERS}
+        spellings = {letter: found[0][len(space) + 1 : -1] for letter, found in framed.items() if len(found) == 1}
+        self._pattern = f"^ ?[{''.join(spellings)}]+$"
+        self._spellings = str.maketrans({" ": space, **spellings})
+        self._tokenize = tokenizer.model.tokenize
+
+    def among(self, words: pa.Array) -> np.ndarray:
+        return pc.match_substring_regex(words, self._pattern).to_numpy(zero_copy_only=False)
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids end to end, and how many each has."""
+        ids, offsets = [], [0]
+        for word in words.to_numpy(zero_copy_only=False):
+            ids += [token.id for token in self._tokenize(word.translate(self._spellings))]
+            offsets.append(len(ids))
+        return np.array(ids, np.int64), np.diff(offsets)
+
+
 def _with_separator(tokenizer: Tokenizer) -> Tokenizer:
     """A tokenizer on the same model that also knows `SEPARATOR`."""
     copy = Tokenizer(tokenizer.model)
@@ -153,7 +196,7 @@ def _cuts_at_words(definition: dict) -> bool:
 
     def is_plain(token: dict) -> bool:
         reaches_out = any(token[option] for option in ("single_word", "lstrip", "rstrip", "normalized"))
-        return not reaches_out and set(token["content"]).isdisjoint(f" \n.,{SEPARATOR}")
+        return not reaches_out and set(token["content"]).isdisjoint(f" \n{WORD_ENDS}{SEPARATOR}")
 
     splitters = steps("pre_tokenizer", "pretokenizers")
     return (
@@ -165,7 +208,7 @@ def _cuts_at_words(definition: dict) -> bool:
 
 
 def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Cut between texts, before a space or line end that follows no white space, and between a letter and . or ,"""
+    """Cut between texts, before a space or line end that follows no white space, and where a sign ends a word."""
     before, at = data[:-1], data[1:]
     after_ink = before - np.uint8(0x21) < 0x5E
     # Beyond ASCII, white space begins only with the bytes C2 and E1 to E3.
@@ -174,6 +217,6 @@ def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     after_letter = (before | np.uint8(0x20)) - np.uint8(ord("a")) < 26
     is_bound = np.zeros(len(data) + 1, bool)
     is_bound[1:-1] = after_ink & ((at == ord(" ")) | (at == ord("\n")))
-    is_bound[1:-1] |= after_letter & ((at == ord(".")) | (at == ord(",")))
+    is_bound[1:-1] |= after_letter & (at - np.uint8(ord(WORD_ENDS[0])) < len(WORD_ENDS))
     is_bound[offsets] = True
     return np.flatnonzero(is_bound)

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from lotbook.llm import queries
 from lotbook.llm.range_coder import LARGEST_ALPHABET, decode_ids, encode_ids
 from lotbook.llm.token_files import pack_block, read_token_files, unpack_blocks, write_token_files
-from lotbook.llm.tokens import WordEncoder
+from lotbook.llm.tokens import PLAIN_LETTERS, WORD_ENDS, WordEncoder
 from tests.llm.samples import ODD_ROWS, documents, in_order, tokenizer_path
 from tests.samples import rows
 
@@ -24,6 +24,7 @@ WORD_BPE = "word_bpe_49k.json"
 FRAGMENTS = [
     *"   \n\n\t\r..,,'\"-<|>19aZéßΣİ文あ한क🙂\0\x01\x1c\x85\xa0́   　",
     *("the", " The", "'s", "'ll", "<|endoftext|>", "<|startoftext|>", "...", "x" * 40),
+    *WORD_ENDS,
 ]
 
 
@@ -42,6 +43,16 @@ def test_caching_words_changes_no_id(name):
     assert_encodes_like_the_tokenizer(Path(tokenizer_path(name)).read_text())
 
 
+@pytest.mark.parametrize("name", [WORD_BPE, "byte_bpe_50k.json"])
+def test_words_that_go_straight_to_the_model_keep_their_ids(name):
+    pick, definition = random.Random(0), Path(tokenizer_path(name)).read_text()
+    texts = [f"{letter} {letter * 2} Ab{letter} {letter}s{pick.choice(WORD_ENDS)}s" for letter in PLAIN_LETTERS]
+    texts += ["".join(pick.choices(PLAIN_LETTERS + " " * 150, k=60)) for _ in range(500)]
+    ids, offsets = WordEncoder(definition).encode(pa.array(texts))
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [encoding.ids for encoding in expected]
+
+
 def test_a_tokenizer_that_depends_on_context_gets_whole_texts():
     definition = json.loads(Path(tokenizer_path("byte_bpe_50k.json")).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
