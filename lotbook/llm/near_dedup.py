@@ -5,8 +5,8 @@
    threshold with any other, so only the rest are sampled and banded.
 3. Each band bucket elects its most typical node as its head. The buckets of one head form a circle, so two nodes
    that share a bucket share a circle.
-4. Every node is compared with the heads of its circles. That settles a group of near copies in linear work.
-   The nodes that fail are then compared with their whole circle, in tiles of bounded size, so no link is lost.
+4. The nodes of a circle are verified against its head, and against each other where exact bounds allow a link
+   (see `circles`).
 5. Classes are the connected components of the verified links.
 """
 
@@ -18,8 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotbook.llm.arrays import flat_values, offsets_of, ranges, segment_sums
-from lotbook.llm.components import component_roots
+from lotbook.llm.arrays import segment_sums
+from lotbook.llm.circles import Verifier
 from lotbook.llm.corpus import TEXT_HASH, apply_verdicts, texts_of
 from lotbook.llm.corpus_counts import BLOCK_BYTES, Blocks
 from lotbook.llm.joins import lookup
@@ -28,12 +28,10 @@ from lotbook.sources.scratch import Scratch, written
 
 # Weights are stored in single precision, which must not push a similarity at the threshold below it.
 ROUNDING = 1e-6
-# A node counts in a tile as at least this many shingles, which bounds the nodes in a tile.
-LEAST_TILE_SHARE = 512
 
 SKETCH = pa.struct({"buckets": pa.list_(pa.int64()), "hashes": pa.binary(), "weights": pa.binary()})
 PROFILES = (
-    "row LONG, doc_id LONG, text_hash LONG, size LONG, typicality DOUBLE, digest BINARY, "
+    "row LONG, doc_id LONG, text_hash LONG, size LONG, shared DOUBLE, typicality DOUBLE, digest BINARY, "
     "sketch STRUCT<buckets: ARRAY<LONG>, hashes: BINARY, weights: BINARY>"
 )
 
@@ -69,7 +67,8 @@ def near_duplicates(docs: DataFrame, settings: NearDedupSettings = NearDedupSett
         nodes = scratch.table(profiles.where("digest IS NOT NULL").groupBy("digest").agg(F.min("row").alias("node")))
         sketched = profiles.where("size > 0 AND digest IS NOT NULL").withColumnRenamed("row", "node")
         circles = _circles(lookup(sketched, nodes.select("node"), ["node"], "inner"), scratch)
-        roots = component_roots(_verified_links(circles, sketched, settings, scratch), scratch)
+        verifier = Verifier(settings.threshold - ROUNDING, settings.tile_shingles, scratch)
+        roots = verifier.class_roots(circles, sketched.select("node", "shared", "sketch.hashes", "sketch.weights"))
         return written(_classes(profiles, nodes, roots, scratch))
 
 
@@ -120,6 +119,7 @@ def _profile_block(
         {
             **{name: rows[name] for name in ("row", "doc_id", "text_hash")},
             "size": sizes,
+            "shared": shared,
             "typicality": segment_sums(np.log(frequencies), offsets) / np.maximum(sizes, 1),
             "digest": pa.array(digests, pa.binary()),
             "sketch": pa.array(sketches, SKETCH),
@@ -138,79 +138,6 @@ def _circles(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.table(seated.select("head", "node", "size").distinct())
 
 
-def _verified_links(circles: DataFrame, nodes: DataFrame, settings: NearDedupSettings, scratch: Scratch) -> DataFrame:
-    """Links (a, b) that connect whatever the similar pairs within circles connect."""
-    vectors = nodes.select("node", "sketch.hashes", "sketch.weights")
-    by_head = circles.selectExpr("*", "node AS label", "node = head AS probes")
-    direct = scratch.table(_compare_in_tiles(by_head, vectors, settings, scratch))
-    passed = direct.selectExpr("a AS head", "b AS node", "true AS passed")
-    by_rest = lookup(circles.where("node != head"), passed, ["head", "node"], "left").selectExpr(
-        "* EXCEPT (passed)", "if(passed, head, node) AS label", "passed IS NULL AS probes"
-    )
-    return direct.union(_compare_in_tiles(by_rest, vectors, settings, scratch))
-
-
-def _compare_in_tiles(
-    members: DataFrame, vectors: DataFrame, settings: NearDedupSettings, scratch: Scratch
-) -> DataFrame:
-    """Compare the members that probe with all members of their circle, and link the labels of similar ones.
-
-    A circle's comparisons form a grid of tiles, with the probes dealt over its rows and all members over its
-    columns. Each tile is a group of its own, so a large circle spreads over many tasks.
-    """
-    share = f"greatest(size, {LEAST_TILE_SHARE})"
-    grids = members.groupBy("head").agg(
-        F.expr(f"least(ceil(sum({share}) FILTER (WHERE probes) / {settings.tile_shingles}), count_if(probes)) AS high"),
-        F.expr(f"least(ceil(sum({share}) / {settings.tile_shingles}), count(*)) AS wide"),
-        F.expr("count(*) AS nodes"),
-    )
-    grids = scratch.table(grids.where("high > 0 AND nodes > 1").drop("nodes"))
-    placed = lookup(members, grids, ["head"], "inner", spread_by="node").selectExpr(
-        "* EXCEPT (size, probes)",
-        "if(probes, pmod(xxhash64(node), high), NULL) AS own_row",
-        "pmod(xxhash64(node), wide) AS own_column",
-    )
-    down = "sequence(own_column, high * wide - 1, wide)"
-    across = "coalesce(sequence(own_row * wide, (own_row + 1) * wide - 1), array())"
-    tiled = (
-        lookup(vectors, scratch.table(placed), ["node"], "inner")
-        .selectExpr("*", f"explode(array_union({down}, {across})) AS tile")
-        .selectExpr(
-            "* EXCEPT (node, high, wide, own_row, own_column)",
-            "tile DIV wide <=> own_row AS is_probe",
-            "tile % wide = own_column AS is_target",
-        )
-    )
-    threshold = settings.threshold - ROUNDING
-    return tiled.groupBy("head", "tile").applyInArrow(lambda tile: _links_in(tile, threshold), "a LONG, b LONG")
-
-
-def _links_in(tile: pa.Table, threshold: float) -> pa.Table:
-    """A spanning forest over the labels of a tile's similar pairs, so never more links than nodes."""
-    hashes, offsets = flat_values(tile["hashes"], np.uint64)
-    weights, _ = flat_values(tile["weights"], np.float32)
-    totals, labels = segment_sums(weights, offsets), tile["label"].to_numpy().copy()
-    distinct, places = np.unique(hashes, return_inverse=True)
-    targets = np.flatnonzero(tile["is_target"].to_numpy())
-    sizes = np.diff(offsets)[targets]
-    entries, bounds = ranges(offsets[targets], sizes), offsets_of(sizes)
-    target_places, target_weights = places[entries], weights[entries]
-    dense, links = np.zeros(len(distinct), np.float32), []
-    for probe in np.flatnonzero(tile["is_probe"].to_numpy()):
-        own, label = slice(offsets[probe], offsets[probe + 1]), labels[probe]
-        if (labels[targets] == label).all():
-            continue
-        dense[places[own]] = weights[own]
-        common = segment_sums(np.minimum(dense.take(target_places), target_weights), bounds)
-        dense[places[own]] = 0
-        similar = targets[common >= threshold * (totals[probe] + totals[targets] - common)]
-        reached = list(set(labels[similar].tolist()) - {label})
-        links += [(label, other) for other in reached]
-        labels[np.isin(labels, reached)] = label
-    a, b = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"a": a, "b": b})
-
-
 def _classes(profiles: DataFrame, nodes: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
     rows = profiles.select("row", "doc_id", "text_hash", "digest")
     members = lookup(rows.where("digest IS NOT NULL"), nodes, ["digest"], "inner", spread_by="row")

@@ -10,8 +10,11 @@ import numpy as np
 import pytest
 
 from lotbook.llm import queries
+from lotbook.llm.circles import MEASURES, Verifier
 from lotbook.llm.near_dedup import NearDedupSettings, drop_near_duplicates, near_duplicates
 from lotbook.llm.weighted_minhash import weighted_samples
+from lotbook.sources.frames import small_frame
+from lotbook.sources.scratch import Scratch
 from tests.llm.samples import ODD_ROWS, documents, edited, in_order, prose
 from tests.samples import rows
 
@@ -61,6 +64,33 @@ def test_no_link_is_lost_in_a_large_group_with_strays_and_chains(spark, without_
     assert found == list(enumerate(classes_by_brute_force(texts)))
 
 
+def test_the_bounds_lose_no_link_among_rival_versions_and_shortened_copies(spark):
+    pick, base = random.Random(2), prose(0, 300)
+    versions = [base, edited(base, range(100, 150), "second"), edited(base, range(200, 232), "third")]
+    texts = [edited(versions[n % 3], pick.sample(range(300), pick.randrange(9)), f"v{n}x") for n in range(150)]
+    texts += [" ".join(text.split()[pick.randrange(50) :]) for text in texts[:40]]
+    texts += [prose(n, 20) for n in range(1, 500)]
+    classes = near_duplicates(documents(spark, enumerate(texts)), NearDedupSettings(tile_shingles=4096))
+    assert rows(classes, "doc_id", "class_id") == list(enumerate(classes_by_brute_force(texts)))
+
+
+def test_rival_groups_and_heavily_edited_copies_in_one_circle_cost_linear_work(spark):
+    pick = random.Random(3).uniform
+    # (distance, weight, heaviest match, label); a node without links is its own label.
+    close = [(pick(0, 0.15), pick(100, 110), 115.0, 0) for _ in range(3000)]
+    rivals = [(pick(0.4, 0.5), pick(100, 110), 115.0, -1) for _ in range(3000)]
+    worn = [(pick(0.21, 0.24), pick(116, 120), pick(91, 93), None) for _ in range(3000)]
+    odd = [(0.22, 100.0, 125.0, None), (0.16, 85.0, 106.0, 0)]
+    measured = enumerate([*close, *rivals, *worn, *odd], 1)
+    members = [(0, node, 100, *own, node if label is None else label) for node, (*own, label) in measured]
+    with Scratch(spark) as scratch:
+        seats = Verifier(0.8, 4096, scratch).seat_strays(small_frame(spark, members, f"{MEASURES}, label LONG"))
+        sides = Counter(rows(seats, "cohort", "probes"))
+    cohorts = {cohort for cohort, _ in sides}
+    assert sum(sides[cohort, True] for cohort in cohorts) == 6001
+    assert sum(sides[cohort, True] * sides[cohort, False] for cohort in cohorts) < 10 * len(members)
+
+
 def test_boilerplate_and_repetition_do_not_make_copies(spark):
     frame, refrain = prose(0, 200), prose(1, 20)
     texts = [f"{frame} {prose(n, 15)}" for n in range(2, 40)] + [f"{refrain} " * 2, f"{refrain} " * 9]
