@@ -1,12 +1,12 @@
 """Handing documents to tasks in portions of bounded size, and applying verdicts to them."""
 
 import gc
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotbook.llm.arrays import offsets_of
@@ -29,15 +29,23 @@ BATCH_BYTES = 4 << 20
 
 
 def texts_of(docs: DataFrame, *extras: str) -> DataFrame:
-    """`doc_id`, a `text` that is never null, and the given SQL expressions, ready to be sent to tasks.
-
-    A session that has not chosen a `BATCH_SETTING` is given a small one.
-    """
-    if docs.sparkSession.conf.get(BATCH_SETTING, None) is None:
-        docs.sparkSession.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+    """`doc_id`, a `text` that is never null, and the given SQL expressions, ready to be sent to tasks."""
+    _limit_batches(docs.sparkSession)
     return docs.selectExpr(DOC_ID, f"{TEXT} AS text", *extras)
 
 
+def keep_passing(docs: DataFrame, passes: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The documents whose text passes a test of its own, with all their columns. Nothing is joined or shuffled."""
+
+    @F.arrow_udf("boolean")
+    def stays(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in portions(pa.record_batch({"text": column}) for column in texts):
+            yield pa.array(passes(rows["text"]))
+
+    _limit_batches(docs.sparkSession)
+    return docs.where(stays(F.expr(TEXT)))
+
+
 def release_memory() -> None:
     """Hand back what earlier work has freed. Workers are reused, and each allocator would keep its own peak."""
     gc.collect()
@@ -77,3 +85,9 @@ def apply_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
         chosen = F.expr("min_by(document, xxhash64(CAST(document AS STRING))) AS document")
         staying = staying.union(marked.where("one_stays").groupBy(*IDENTITY).agg(chosen).select("document"))
     return staying.select("document.*")
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """A session that has not chosen a `BATCH_SETTING` is given a small one."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))

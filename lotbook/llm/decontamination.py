@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotbook.llm.arrays import GOLDEN, offsets_of, ranges, stretches
-from lotbook.llm.corpus import DOC_ID, IDENTITY, TEXT, TEXT_HASH, apply_verdicts, portions, texts_of
+from lotbook.llm.corpus import DOC_ID, IDENTITY, TEXT, TEXT_HASH, apply_verdicts, keep_passing, portions, texts_of
 from lotbook.llm.joins import lookup
 from lotbook.llm.words import Words, folded_words
 from lotbook.sources.scratch import written
@@ -64,11 +64,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, settings: SeedSett
     One row per passage and item: doc_id, text_hash, item_id, first_word, last_word. Words are runs of letters
     and digits, in lower case, counted from 0 in the document. Null texts on either side have no words.
     """
-    items = benchmark.selectExpr("CAST(item_id AS BIGINT) AS item_id", f"{TEXT} AS text")
-    parts = math.ceil((items.selectExpr("sum(octet_length(text) + 8)").first()[0] or 1) / settings.part_bytes)
-    part_of = F.pmod(F.xxhash64("item_id", "text"), parts)
-    scans = [written(_scan(docs, items.where(part_of == part).distinct(), settings)) for part in range(parts)]
-    return functools.reduce(DataFrame.union, scans)
+    return _overlaps_with(docs, _parts(benchmark, settings), settings)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, settings: SeedSettings = SeedSettings()) -> DataFrame:
@@ -87,25 +83,49 @@ def contamination(docs: DataFrame, benchmark: DataFrame, settings: SeedSettings
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: SeedSettings = SeedSettings()) -> DataFrame:
     """The documents that overlap no benchmark item, with all their columns."""
-    return apply_verdicts(docs, benchmark_overlaps(docs, benchmark, settings).withColumn("kept", F.lit(False)))
+    first, *others = _parts(benchmark, settings)
+    if others:
+        docs = apply_verdicts(docs, _overlaps_with(docs, others, settings).withColumn("kept", F.lit(False)))
+    items = _SharedItems(first, settings)
+    return keep_passing(docs, lambda texts: ~np.isin(np.arange(len(texts)), items.overlaps(texts)[0]))
+
+
+def _parts(benchmark: DataFrame, settings: SeedSettings) -> list[DataFrame]:
+    items = benchmark.selectExpr("CAST(item_id AS BIGINT) AS item_id", f"{TEXT} AS text")
+    parts = math.ceil((items.selectExpr("sum(octet_length(text) + 8)").first()[0] or 1) / settings.part_bytes)
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part).distinct() for part in range(parts)]
+
 
+def _overlaps_with(docs: DataFrame, parts: list[DataFrame], settings: SeedSettings) -> DataFrame:
+    return functools.reduce(DataFrame.union, [written(_scan(docs, _SharedItems(part, settings))) for part in parts])
 
-def _scan(docs: DataFrame, items: DataFrame, settings: SeedSettings) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast({"items": items.toArrow()})
 
+def _scan(docs: DataFrame, items: "_SharedItems") -> DataFrame:
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = shared.value
-        if "index" not in held:
-            held["index"] = _SeedIndex(held["items"]["text"].combine_chunks(), settings)
-        item_ids = held["items"]["item_id"].combine_chunks()
         for rows in portions(batches):
-            row, item, first, last = held["index"].overlaps(folded_words(rows["text"])).T
-            found = {"item_id": item_ids.take(item), "first_word": first, "last_word": last}
-            yield pa.record_batch({**{name: rows[name].take(row) for name in IDENTITY}, **found})
+            row, passages = items.overlaps(rows["text"])
+            yield pa.record_batch({**{name: rows[name].take(row) for name in IDENTITY}, **passages})
 
     return texts_of(docs, TEXT_HASH).mapInArrow(scan, OVERLAPS)
 
 
+class _SharedItems:
+    """One part of the benchmark, broadcast, and indexed once by each Python worker."""
+
+    def __init__(self, items: DataFrame, settings: SeedSettings):
+        self._shared = items.sparkSession.sparkContext.broadcast({"items": items.toArrow()})
+        self._settings = settings
+
+    def overlaps(self, texts: pa.Array) -> tuple[np.ndarray, dict]:
+        """For each shared passage the number of its text, and its item_id, first_word and last_word."""
+        held = self._shared.value
+        if "index" not in held:
+            held["index"] = _SeedIndex(held["items"]["text"].combine_chunks(), self._settings)
+        row, item, first, last = held["index"].overlaps(folded_words(texts)).T
+        item_ids = held["items"]["item_id"].take(item).combine_chunks()
+        return row, {"item_id": item_ids, "first_word": first, "last_word": last}
+
+
 class _SeedIndex:
     """The items' seeds in sorted order for each mask, behind a table of bits that turns most other seeds away."""
 

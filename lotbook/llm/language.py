@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotbook.llm.corpus import TEXT_HASH, apply_verdicts, portions, texts_of
+from lotbook.llm.corpus import TEXT_HASH, keep_passing, portions, texts_of
 from lotbook.llm.words import AT_NON_LETTERS, SPACE, folded_bytes
 from lotbook.sources.frames import small_frame
 from lotbook.sources.scratch import Scratch
@@ -63,6 +63,16 @@ class LanguageCodes:
         losses = (np.logaddexp(0, -margins * word) * trust for word, trust in zip(self.codewords, self.reliability))
         return np.column_stack([loss.sum(axis=1) for loss in losses])
 
+    def decode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Each text's language by the nearest codeword, and that one's share of the codewords' likelihoods."""
+        winner, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        if self.languages:
+            lettered = pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
+            distances = self.distances(self.margins(texts)[lettered])
+            winner[lettered] = distances.argmin(axis=1)
+            score[lettered] = 1 / np.exp(distances.min(axis=1, keepdims=True) - distances).sum(axis=1)
+        return pa.array([*self.languages, UNDETERMINED]).take(winner), score
+
 
 def fit_language_codes(docs: DataFrame, examples_per_language: int = 10_000) -> LanguageCodes:
     """Learn from the `text` and `lang` of the rows that have a label and a letter.
@@ -96,15 +106,9 @@ def identify_languages(docs: DataFrame, model: LanguageCodes, min_score: float =
 
     def identify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = LanguageCodes(**shared.value)
-        names = pa.array([*codes.languages, UNDETERMINED])
         for rows in portions(batches):
-            winner, score = np.full(len(rows), len(codes.languages)), np.zeros(len(rows))
-            if codes.languages:
-                lettered = pc.match_substring_regex(rows["text"], LETTER).to_numpy(zero_copy_only=False)
-                distances = codes.distances(codes.margins(rows["text"])[lettered])
-                winner[lettered] = distances.argmin(axis=1)
-                score[lettered] = 1 / np.exp(distances.min(axis=1, keepdims=True) - distances).sum(axis=1)
-            found = {"lang_pred": names.take(winner), "score": score, "ambiguous": (0 < score) & (score < min_score)}
+            language, score = codes.decode(rows["text"])
+            found = {"lang_pred": language, "score": score, "ambiguous": (0 < score) & (score < min_score)}
             yield pa.record_batch({"doc_id": rows["doc_id"], **found, "text_hash": rows["text_hash"]})
 
     schema = "doc_id LONG, lang_pred STRING, score DOUBLE, ambiguous BOOLEAN, text_hash LONG"
@@ -113,8 +117,13 @@ def identify_languages(docs: DataFrame, model: LanguageCodes, min_score: float =
 
 def drop_unidentified(docs: DataFrame, model: LanguageCodes, min_score: float = 0.7) -> DataFrame:
     """The documents whose language is neither undetermined nor ambiguous, with all their columns."""
-    rejected = identify_languages(docs, model, min_score).where(f"ambiguous OR lang_pred = '{UNDETERMINED}'")
-    return apply_verdicts(docs, rejected.withColumn("kept", F.lit(False)))
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+
+    def is_identified(texts: pa.Array) -> np.ndarray:
+        language, score = LanguageCodes(**shared.value).decode(texts)
+        return (language.to_numpy(zero_copy_only=False) != UNDETERMINED) & (score >= min_score)
+
+    return keep_passing(docs, is_identified)
 
 
 def codewords(languages: int) -> np.ndarray:

@@ -73,6 +73,15 @@ def test_odd_rows_short_items_and_passages_across_documents(spark, without_broad
     assert rows(report) == [(5, True, 1, 20), (12, True, 1, 20), (None, True, 1, 8)]
 
 
+@pytest.mark.parametrize("part_bytes", [300, 1 << 20], ids=["in parts", "whole"])
+def test_leaks_are_dropped_whatever_part_of_the_benchmark_they_come_from(spark, part_bytes):
+    items = [(n, prose(n, 20)) for n in range(8)]
+    docs = documents(spark, [(n, f"{prose(100 + n, 30)} {prose(n, 20)}") for n in range(12)])
+    kept = drop_contaminated(docs, benchmark_of(spark, items), SeedSettings(part_bytes=part_bytes))
+    assert rows(kept, "doc_id") == list(zip(range(8, 12)))
+
+
 def test_either_table_may_be_empty(spark):
     assert rows(contamination(documents(spark, [(1, prose(0, 20))]), benchmark_of(spark, []))) == [(1, False, 0, 0)]
+    assert rows(drop_contaminated(documents(spark, [(1, prose(0, 20))]), benchmark_of(spark, [])), "doc_id") == [(1,)]
     assert rows(contamination(documents(spark, []), benchmark_of(spark, [(1, prose(0, 20))]))) == []

@@ -36,6 +36,13 @@ def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark, corpus_di
     assert rows(docs.where("start = 0"), "doc_id") == list(zip([-(2**63), 5, 5, 6, 7, 2**63 - 1]))
 
 
+def test_stages_that_judge_each_text_alone_neither_join_nor_shuffle(spark, corpus_dir, capsys):
+    for stage in (corpus_pipeline.identify_language, corpus_pipeline.decontaminate):
+        stage(spark, read_table(spark, corpus_dir, "documents"), corpus_dir).explain()
+        plan = capsys.readouterr().out
+        assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
 def test_empty_tables_pass_through(spark, corpus_dir, tmp_path):
     for name in ("documents", "benchmark"):
         read_table(spark, corpus_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
