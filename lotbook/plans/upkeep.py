@@ -41,9 +41,16 @@ def archive_superseded(
 def compact(warehouse: Warehouse, name: str) -> None:
     """Rewrite a table that has grown by many loads as one load of evenly sized files."""
     table = warehouse.table(name)
-    rows = warehouse.read(table).hint("rebalance", *filter(None, [table.partitioned_by]))
+    rows = warehouse.read(table.as_filed).hint("rebalance", *filter(None, [table.partitioned_by]))
     warehouse.publish(warehouse.draft(name, rows, _successor(table)))
 
 
 def _successor(table: Table) -> Table:
-    return Table(table.name, table.schema, table.partitioned_by, notes=table.notes)
+    return Table(
+        table.name,
+        table.schema,
+        table.partitioned_by,
+        notes=table.notes,
+        computed=table.computed,
+        operands=table.operands,
+    )
