@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from lotbook.operators import staging
 from lotbook.operators.history import gain_loss_history
 from lotbook.operators.staging import stage_lots, stage_prices
 from lotbook.plans import history_table
@@ -21,6 +22,13 @@ DAYS = [f"{day('01-02') + dt.timedelta(days):%m-%d}" for days in range(56)]
 PRICES = [
     loaded(ticker, date, close=10 + place / 7) for ticker in ("AAA", "CSPX.AS") for place, date in enumerate(DAYS)
 ]
+RIVALS = [
+    loaded(ticker, date, open, close, load)
+    for ticker, loads in {"AAA": (1, 2), "CSPX.AS": (1, 2, 3, 4), None: (1, 2, 3)}.items()
+    for date in ("01-02", "01-03", "02-01", None)
+    for open, close in [(10, None), (10, 11), (9, 12), (None, 13), (10, float("nan"))]
+    for load in loads
+] + [loaded("UNDATED", None), loaded("AAA", "01-03", close=1, load=3), loaded("AAA", "03-01", open=None)]
 LOTS = [lot(1), lot(2, bought="02-05", sale_price=12, sold="02-09"), lot(3, sym="UNPRICED"), lot(4, bought=None)]
 
 
@@ -86,3 +94,14 @@ def test_a_refresh_copies_unchanged_rows_without_a_sort(spark, stocked, writes,
     assert rows(history_table.refresh_history(stocked, AS_OF)) == rows(expected_history(stocked))
     (plan,) = (plan_of(copied, capsys) for path, copied in writes.items() if path.endswith("month=2024-02-01"))
     assert join in plan and "Sort" not in plan
+
+
+@pytest.mark.parametrize("crowded_rows, rivals", [(50, 42), (1000, 146)])
+def test_opens_and_closes_are_staged_ticker_by_ticker(spark, set_conf, monkeypatch, crowded_rows, rivals):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(staging, "CROWDED_ROWS", crowded_rows)
+    raw = frame(spark, RIVALS, RAW_PRICE)
+    staged = staging.stage_opens_and_closes(raw)
+    assert staging.rival_versions(raw).count() == rivals
+    assert rows(staged) == rows(stage_prices(raw), "ticker", "date", "open_price", "close_price")
+    assert staged.selectExpr("ticker", "spark_partition_id()").distinct().count() == 4
