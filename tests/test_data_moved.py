@@ -10,7 +10,7 @@ from lotbook.operators import staging
 from lotbook.operators.history import gain_loss_history
 from lotbook.operators.staging import stage_lots, stage_prices
 from lotbook.plans import history_table
-from lotbook.plans.price_table import rebuild_prices
+from lotbook.plans.price_table import rebuild_prices, store_prices
 from lotbook.plans.upkeep import compact
 from lotbook.relations import EXCLUSIONS, LOT_HISTORY, RAW_LOTS, RAW_PRICES
 from lotbook.schemas import EXCLUSION, LOT, RAW_PRICE
@@ -105,3 +105,16 @@ def test_opens_and_closes_are_staged_ticker_by_ticker(spark, set_conf, monkeypat
     assert staging.rival_versions(raw).count() == rivals
     assert rows(staged) == rows(stage_prices(raw), "ticker", "date", "open_price", "close_price")
     assert staged.selectExpr("ticker", "spark_partition_id()").distinct().count() == 4
+
+
+def test_the_price_table_is_flagged_and_filed_in_the_shuffle_that_stages_it(
+    spark, warehouse, writes, monkeypatch, capsys
+):
+    monkeypatch.setattr(staging, "CROWDED_ROWS", 50)
+    monkeypatch.setattr(staging, "ROWS_PER_PART", 20)
+    raw = frame(spark, RIVALS, RAW_PRICE)
+    stored = store_prices(warehouse, raw).drop("month")
+    is_latest = "date <=> max(date) OVER (PARTITION BY ticker) AS is_latest_price"
+    assert rows(stored) == rows(stage_prices(raw).selectExpr("*", is_latest), *stored.columns)
+    (plan,) = (plan_of(table, capsys) for table in writes.values())
+    assert "Window" not in plan and plan.index("partial_max") < plan.index("Exchange")
