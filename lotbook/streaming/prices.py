@@ -22,7 +22,9 @@ def keep_current_bars(warehouse: Warehouse, raw_rows: DataFrame) -> DataFrame:
     def upsert(batch: DataFrame, _batch_id: int) -> list[Table]:
         stored, touched = warehouse.table(CURRENT_BARS, RAW_PRICE, "date"), partition_values(batch, "date")
         merged = current_versions(warehouse.read(stored).where(is_among("date", touched)).unionByName(batch))
-        return [warehouse.draft(CURRENT_BARS, merged.hint("rebalance", "date"), stored, replacing=touched)]
+        # With the bars of one file side by side, their lineage takes next to no room here or in the next shuffle.
+        in_order = merged.sortWithinPartitions("date", "metafile_modified", "metafile_name", "ticker")
+        return [warehouse.draft(CURRENT_BARS, in_order, stored, replacing=touched)]
 
     return run_stream(raw_rows, warehouse, CURRENT_BARS, upsert)
 

@@ -15,7 +15,9 @@ from lotbook.plans.upkeep import compact
 from lotbook.relations import EXCLUSIONS, LOT_HISTORY, RAW_LOTS, RAW_PRICES
 from lotbook.schemas import EXCLUSION, LOT, RAW_PRICE
 from lotbook.sources.warehouse import Table
-from tests.samples import day, frame, loaded, lot, rows
+from lotbook.streaming.prices import keep_current_bars
+from lotbook.streaming.runner import parquet_stream
+from tests.samples import day, frame, loaded, lot, rows, write_parquet
 
 AS_OF = day("03-31")
 DAYS = [f"{day('01-02') + dt.timedelta(days):%m-%d}" for days in range(56)]
@@ -118,3 +120,12 @@ def test_the_price_table_is_flagged_and_filed_in_the_shuffle_that_stages_it(
     assert rows(stored) == rows(stage_prices(raw).selectExpr("*", is_latest), *stored.columns)
     (plan,) = (plan_of(table, capsys) for table in writes.values())
     assert "Window" not in plan and plan.index("partial_max") < plan.index("Exchange")
+
+
+def test_current_bars_are_stored_by_the_tasks_that_pick_them(spark, warehouse, zone, landing, writes, capsys):
+    for batch in (0, 1):
+        write_parquet(landing / "in" / f"{batch}.parquet", RIVALS[batch::2], RAW_PRICE)
+    current = keep_current_bars(warehouse, parquet_stream(zone, "in", RAW_PRICE, files_per_batch=1))
+    assert rows(current) == rows(stage_prices(frame(spark, RIVALS, RAW_PRICE)))
+    plans = [plan_of(table, capsys) for table in writes.values()]
+    assert [plan.index("partial_max") < plan.index("Exchange") for plan in plans] == [True, True]
