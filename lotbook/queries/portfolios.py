@@ -45,7 +45,7 @@ def portfolio_daily_value(
 ) -> DataFrame:
     """The stored curve of each holder's daily cost, value and benchmark value."""
     data = Inputs(spark, data_dir)
-    history = gain_loss_history(data.lots, data.opens_and_closes, as_of)
+    history = gain_loss_history(data.lots, data.opens_and_closes, as_of, by_holder=True)
     return data.warehouse(at=store_in).store(DAILY_VALUES, performance.portfolio_daily_value(history))
 
 

@@ -129,3 +129,14 @@ def test_current_bars_are_stored_by_the_tasks_that_pick_them(spark, warehouse, z
     assert rows(current) == rows(stage_prices(frame(spark, RIVALS, RAW_PRICE)))
     plans = [plan_of(table, capsys) for table in writes.values()]
     assert [plan.index("partial_max") < plan.index("Exchange") for plan in plans] == [True, True]
+
+
+def test_a_history_by_holder_has_the_same_rows_and_each_holder_in_one_task(spark, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    odd = [lot(5, sym="CSPX.AS"), lot(6, bought="02-09", sale_price=12, sold="02-05"), lot(7, bought="03-20")]
+    lots = stage_lots(frame(spark, LOTS + odd, LOT), frame(spark, [], EXCLUSION))
+    lots = lots.withColumn("holder", (lots.id % 2).cast("string"))
+    prices = stage_prices(frame(spark, PRICES + RIVALS, RAW_PRICE))
+    history = gain_loss_history(lots, prices, AS_OF, by_holder=True)
+    assert rows(history) == rows(gain_loss_history(lots, prices, AS_OF))
+    assert history.selectExpr("holder", "spark_partition_id()").distinct().count() == 2
