@@ -10,16 +10,18 @@ from lotbook.operators import staging
 from lotbook.operators.history import gain_loss_history
 from lotbook.operators.staging import stage_lots, stage_prices
 from lotbook.plans import history_table
+from lotbook.plans.daily import run_jobs
 from lotbook.plans.price_table import rebuild_prices, store_prices
 from lotbook.plans.upkeep import compact
 from lotbook.relations import EXCLUSIONS, LOT_HISTORY, RAW_LOTS, RAW_PRICES
-from lotbook.schemas import EXCLUSION, LOT, RAW_PRICE
+from lotbook.schemas import BAR, EXCLUSION, LOT, RAW_PRICE
 from lotbook.sources.warehouse import Table
 from lotbook.streaming.prices import keep_current_bars
 from lotbook.streaming.runner import parquet_stream
-from tests.samples import day, frame, loaded, lot, rows, write_parquet
+from tests.samples import bar, day, frame, loaded, lot, rows, write_parquet
 
 AS_OF = day("03-31")
+RUN_TIME = dt.datetime.combine(AS_OF, dt.time(1), dt.UTC)
 DAYS = [f"{day('01-02') + dt.timedelta(days):%m-%d}" for days in range(56)]
 PRICES = [
     loaded(ticker, date, close=10 + place / 7) for ticker in ("AAA", "CSPX.AS") for place, date in enumerate(DAYS)
@@ -140,3 +142,12 @@ def test_a_history_by_holder_has_the_same_rows_and_each_holder_in_one_task(spark
     history = gain_loss_history(lots, prices, AS_OF, by_holder=True)
     assert rows(history) == rows(gain_loss_history(lots, prices, AS_OF))
     assert history.selectExpr("holder", "spark_partition_id()").distinct().count() == 2
+
+
+def test_the_daily_jobs_store_a_small_history_with_the_fetched_day(spark, stocked, zone, tmp_path):
+    stocked.store(RAW_LOTS, many_lots(spark))
+    (tmp_path / "delisted.csv").write_text("delisted_tickers\n")
+    offered = frame(spark, [bar("AAA", "03-01", close=20)], BAR)
+    assert run_jobs(stocked, zone, offered, str(tmp_path / "delisted.csv"), RUN_TIME).succeeded
+    assert rows(stocked.read(LOT_HISTORY).where("id = 9 AND month = '2024-03-01'"), "market_value") == [(60,)]
+    assert 0 < history_bytes_per_row(stocked) < 8
