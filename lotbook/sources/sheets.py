@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lotbook.functions.parsing import without_byte_order_mark
 from lotbook.schemas import DOUBLE, LOT
+from lotbook.sources.scratch import written
 from lotbook.sources.seeds import CSV_OPTIONS
 from lotbook.sources.storage import literal_path
 from lotbook.sources.text_files import CsvLines
@@ -26,7 +27,10 @@ def write_sheet(lots: DataFrame, folder: str) -> None:
 
 
 def read_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """The cells of a sheet, or of a folder of them, as text, with a `row_no` that orders by file and then by line."""
+    """The cells of a sheet, or of a folder of them, as text, with a `row_no` that orders by file and then by line.
+
+    They are parsed once and kept, since sorting, numbering and saving each pass over them again.
+    """
     files = spark.read.text(literal_path(path), wholetext=True)
     texts = files.selectExpr("_metadata.file_path", f"{without_byte_order_mark('value')} AS line")
     lines = CsvLines.from_texts(texts)
@@ -35,4 +39,4 @@ def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     if lacking := missing.where("size(missing) > 0").first():
         raise ValueError(f"{lacking.file_path} lacks columns: {', '.join(lacking.missing)}")
     cells = lines.text_columns(LOT.names, keep_empty_text=True)
-    return cells.selectExpr("struct(file_path, line_no) AS row_no", *LOT.names)
+    return written(cells.selectExpr("struct(file_path, line_no) AS row_no", *LOT.names))

@@ -87,7 +87,9 @@ class CsvLines:
         cell = "get(cells, CAST(array_position(header, name) AS INT) - 1)"
         cells, cell = (self.cells("NULL"), cell) if keep_empty_text else (self.cells(), f"nullif({cell}, '')")
         wanted = f"CAST(array({', '.join(map(text_literal, names))}) AS ARRAY<STRING>)"
-        return cells.selectExpr("*", f"transform({wanted}, name -> {cell}) AS picked")
+        # Without the outer function, Spark moves the splitting into the inner one and repeats it for every name.
+        picked = f"transform(array(cells), cells -> transform({wanted}, name -> {cell}))[0]"
+        return cells.selectExpr("*", f"{picked} AS picked")
 
     def text_columns(self, names: Sequence[str], keep_empty_text: bool = False) -> DataFrame:
         """Every record with one text column per name in place of its line. Surplus cells are ignored."""

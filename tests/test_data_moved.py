@@ -15,6 +15,7 @@ from lotbook.plans.price_table import rebuild_prices, store_prices
 from lotbook.plans.upkeep import compact
 from lotbook.relations import EXCLUSIONS, LOT_HISTORY, RAW_LOTS, RAW_PRICES
 from lotbook.schemas import BAR, EXCLUSION, LOT, RAW_PRICE
+from lotbook.sources.sheets import read_sheet, write_sheet
 from lotbook.sources.warehouse import Table
 from lotbook.streaming.prices import keep_current_bars
 from lotbook.streaming.runner import parquet_stream
@@ -151,3 +152,10 @@ def test_the_daily_jobs_store_a_small_history_with_the_fetched_day(spark, stocke
     assert run_jobs(stocked, zone, offered, str(tmp_path / "delisted.csv"), RUN_TIME).succeeded
     assert rows(stocked.read(LOT_HISTORY).where("id = 9 AND month = '2024-03-01'"), "market_value") == [(60,)]
     assert 0 < history_bytes_per_row(stocked) < 8
+
+
+def test_a_sheet_is_not_parsed_again_by_later_steps(spark, tmp_path, capsys):
+    write_sheet(frame(spark, LOTS, LOT).orderBy("id"), str(tmp_path / "sheet"))
+    cells = read_sheet(spark, str(tmp_path / "sheet"))
+    assert [row.id for row in cells.orderBy("row_no").collect()] == ["1", "2", "3", "4"]
+    assert "FileScan text" not in plan_of(cells, capsys)
