@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from lotbook.analytics.price_audits import price_gaps, provider_drift
 from lotbook.analytics.repairs import repair_plan
-from lotbook.functions.dates import utc_wall_time
+from lotbook.functions.dates import month_of, utc_wall_time
 from lotbook.operators import fetching
 from lotbook.operators.changes import restated_bars
+from lotbook.operators.joins import sieved
 from lotbook.operators.prices import positive_closes, price_marks
 from lotbook.operators.quality import batch_problems, missing_bar_columns
 from lotbook.operators.staging import stage_lots, stage_prices
@@ -28,6 +29,9 @@ from lotbook.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
+# Bars come in runs of days, so this tells nearly as well as their own key which ones a batch can meet.
+TICKER_MONTH = f"CAST(ticker AS STRING), {month_of('date')}"
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -102,17 +106,23 @@ def repair_prices(
     """Ingest the gaps inside the stored prices, and the whole past of tickers that the providers have restated."""
     run = _Run(warehouse, zone, offered, run_time, target)
     stored = warehouse.read_or_empty(target.table, RAW_PRICE)
-    drift = checkpoint(provider_drift(positive_closes(stage_prices(stored)), offered))
+    comparable = stage_prices(sieved(stored, offered, TICKER_MONTH))
+    drift = checkpoint(provider_drift(positive_closes(comparable), offered))
     return run.serve(repair_plan(price_gaps(stored), drift, run.today), "repair")
 
 
 def repair_and_rebuild(
     warehouse: Warehouse, zone: LandingZone, offered: DataFrame, run_time: dt.datetime
 ) -> tuple[IngestReport, DataFrame]:
-    """Repair the raw prices and replace the price table. Returns the report and the bars added or restated."""
-    before = stage_prices(warehouse.read(RAW_PRICES))
+    """Repair the raw prices and replace the price table. Returns the report and the bars added or restated.
+
+    Only a bar that has gained a version can have changed, so most of the others need no comparing.
+    """
+    raw = warehouse.table(RAW_PRICES)
     report = repair_prices(warehouse, zone, offered, run_time)
-    return report, restated_bars(before, rebuild_prices(warehouse))
+    added = warehouse.read(RAW_PRICES, since=raw)
+    before, after = (sieved(rows, added, TICKER_MONTH) for rows in (warehouse.read(raw), rebuild_prices(warehouse)))
+    return report, restated_bars(stage_prices(before), after)
 
 
 def _current_marks(warehouse: Warehouse, prices: str, kept: Table | None) -> Table:

@@ -2,14 +2,16 @@
 
 import datetime as dt
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from lotbook.operators import staging
 from lotbook.operators.history import gain_loss_history
+from lotbook.operators.joins import sieved
 from lotbook.operators.staging import stage_lots, stage_prices
-from lotbook.plans import history_table
+from lotbook.plans import history_table, ingest
 from lotbook.plans.daily import run_jobs
 from lotbook.plans.price_table import rebuild_prices, store_prices
 from lotbook.plans.upkeep import compact
@@ -19,7 +21,7 @@ from lotbook.sources.sheets import read_sheet, write_sheet
 from lotbook.sources.warehouse import Table
 from lotbook.streaming.prices import keep_current_bars
 from lotbook.streaming.runner import parquet_stream
-from tests.samples import bar, day, frame, loaded, lot, rows, write_parquet
+from tests.samples import NOW, bar, day, frame, loaded, lot, rows, write_parquet
 
 AS_OF = day("03-31")
 RUN_TIME = dt.datetime.combine(AS_OF, dt.time(1), dt.UTC)
@@ -159,3 +161,17 @@ def test_a_sheet_is_not_parsed_again_by_later_steps(spark, tmp_path, capsys):
     cells = read_sheet(spark, str(tmp_path / "sheet"))
     assert [row.id for row in cells.orderBy("row_no").collect()] == ["1", "2", "3", "4"]
     assert "FileScan text" not in plan_of(cells, capsys)
+
+
+def test_a_sieve_keeps_every_wanted_key_and_few_others(spark):
+    many = spark.range(20_000).selectExpr("id", "nullif(id, 0) AS key")
+    kept = {id for (id,) in rows(sieved(many, many.where("id % 10 = 0"), "key"), "id")}
+    assert kept >= set(range(0, 20_000, 10)) and len(kept) < 2100
+
+
+def test_a_repair_compares_only_the_months_of_tickers_that_gained_rows(spark, stocked, zone):
+    offered = frame(spark, [bar("AAA", "01-02", close=20), bar("AAA", "2023-12-29")], BAR)
+    with mock.patch.object(ingest, "restated_bars", wraps=ingest.restated_bars) as compare:
+        _, changed = ingest.repair_and_rebuild(stocked, zone, offered, NOW)
+    assert dict(rows(changed, "action", "previous_close")) == {"added": None, "restated": 10}
+    assert [side.count() for side in compare.call_args.args] == [30, 31]
