@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from lotbook.operators import staging
 from lotbook.operators.history import gain_loss_history
 from lotbook.operators.joins import sieved
+from lotbook.operators.prices import latest_bars, latest_versions, price_table
 from lotbook.operators.staging import stage_lots, stage_prices
 from lotbook.plans import history_table, ingest
 from lotbook.plans.daily import run_jobs
@@ -75,6 +76,17 @@ def many_lots(spark):
     return copies.withColumn("shares", copies.id**0.5)
 
 
+def monthly_prices(spark):
+    """A bar in each month of 2023 for each of 500 tickers."""
+    tickers = frame(spark, PRICES[:1], RAW_PRICE).selectExpr("explode(sequence(1, 500)) AS number", "*")
+    date = "explode(sequence(DATE '2023-01-02', DATE '2023-12-02', INTERVAL 1 MONTH)) AS date"
+    return tickers.selectExpr("concat('T', number) AS ticker", date, "* EXCEPT (number, ticker, date)")
+
+
+def task_sizes(table) -> list[int]:
+    return [size for _, size in rows(table.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+
+
 def history_bytes_per_row(warehouse) -> float:
     folder = Path(warehouse.folder.root.removeprefix("file:"), warehouse.table(LOT_HISTORY).version_folder)
     return sum(file.stat().st_size for file in folder.rglob("*.parquet")) / warehouse.read(LOT_HISTORY).count()
@@ -127,6 +139,42 @@ def test_the_price_table_is_flagged_and_filed_in_the_shuffle_that_stages_it(
     assert "Window" not in plan and plan.index("partial_max") < plan.index("Exchange")
 
 
+@pytest.mark.parametrize("staged", [price_table, staging.current_versions])
+def test_more_prices_are_staged_in_more_tasks_and_not_in_larger_ones(spark, set_conf, monkeypatch, staged):
+    set_conf({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(staging, "ROWS_PER_PART", 50)
+    sizes = task_sizes(staged(monthly_prices(spark)))
+    assert sum(sizes) == 6000 and max(sizes) < 250
+
+
+def test_the_price_table_is_stored_without_a_second_sort(spark, warehouse, writes, capsys):
+    store_prices(warehouse, frame(spark, PRICES, RAW_PRICE))
+    (plan,) = (plan_of(table.sortWithinPartitions("month"), capsys) for table in writes.values())
+    assert plan.index("partial_max") < plan.index("Sort [")
+
+
+def test_only_the_versions_of_a_last_day_are_ranked_for_the_latest_bars(spark):
+    raw = frame(spark, PRICES + RIVALS, RAW_PRICE)
+    with mock.patch("lotbook.operators.prices.latest_versions", wraps=latest_versions) as rank:
+        latest = latest_bars(raw)
+    assert rows(latest) == rows(latest_versions(raw), "ticker", "date", "close")
+    assert set(rows(rank.call_args.args[0], "ticker", "date")) == set(rows(latest, "ticker", "date"))
+
+
+def test_a_lot_visits_few_tasks_however_large_the_history(spark, monkeypatch):
+    copies = frame(spark, [lot(0, bought="2023-01-02")], LOT).selectExpr(
+        "explode(sequence(0L, 500L)) AS id", "* EXCEPT (id)"
+    )
+    lots = stage_lots(copies.selectExpr("* EXCEPT (sym)", "concat('T', id) AS sym"), frame(spark, [], EXCLUSION))
+    prices = stage_prices(monthly_prices(spark))
+    expected = rows(gain_loss_history(lots, prices, AS_OF, by_holder=True))
+    monkeypatch.setattr("lotbook.operators.history.ROWS_PER_TASK", 2000)
+    history = gain_loss_history(lots, prices, AS_OF)
+    assert len(expected) == 6001 and rows(history) == expected
+    assert max(task_sizes(history)) < 250
+    assert history.selectExpr("id", "spark_partition_id()").distinct().count() < 5 * 500
+
+
 def test_current_bars_are_stored_by_the_tasks_that_pick_them(spark, warehouse, zone, landing, writes, capsys):
     for batch in (0, 1):
         write_parquet(landing / "in" / f"{batch}.parquet", RIVALS[batch::2], RAW_PRICE)
